@@ -39,7 +39,8 @@ def rank_descending(rows: DataFrame, by: Sequence[str], value: str, name: str) -
     """Add ``name``: one plus the number of rows of the group with a larger ``value``, for groups of any size."""
     histogram = rows.groupBy(*by, value).count()
     ranked = running(histogram, by, [value], _larger=sum_after(F.col("count")))
-    return lookup(rows, ranked.select(*by, value, (F.col("_larger") + 1).cast("int").alias(name)), [*by, value])
+    ranks = ranked.select(*by, value, (F.col("_larger") + 1).cast("int").alias(name))
+    return lookup(rows, ranks, [*by, value]).select(*rows.columns, name)
 
 
 def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

@@ -1,0 +1 @@
+"""Checks on the CRM sources, and on what the cycle model has to guess or leave out."""

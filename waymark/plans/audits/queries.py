@@ -1,0 +1,60 @@
+"""The audits, over a folder of source tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waymark.plans.audits import cycle_quality, source_quality
+from waymark.plans.cycles.milestones import delivery_times
+from waymark.plans.cycles.model import Cycles
+from waymark.sources.catalog import Sources
+from waymark.sources.scratch import materialize, scratch_folder
+
+
+def source_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and dangling ids in each column that points from one CRM table to another."""
+    return source_quality.integrity_report(Sources.in_folder(spark, data_dir))
+
+
+def source_freshness(spark: SparkSession, data_dir: str, late_after_hours: int = 24) -> DataFrame:
+    """How late stages and events reach the warehouse, and so how far back each day's load changes history."""
+    return source_quality.freshness(Sources.in_folder(spark, data_dir), late_after_hours)
+
+
+def json_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined documents and customers, whose unreadable JSON the cycle table treats as missing."""
+    return source_quality.quarantine_unreadable_json(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+
+
+def doc_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents whose current status disagrees with their last event in the log."""
+    sources = Sources.in_folder(spark, data_dir)
+    return source_quality.status_disagreements(sources["crm_docs"], sources["crm_status"])
+
+
+def proposal_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signed sales stages that lack exactly one proposal with one contract, and why."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    sources = cycles.sources
+    return cycle_quality.proposal_problems(cycles.sales_groups, sources["crm_proposals"], sources["crm_contracts"])
+
+
+def delivery_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every delivery stage, whether the cycle table shows it, why not, and what is lost with it."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    cycles.links = materialize(cycles.links)
+    return cycle_quality.delivery_stage_outcomes(cycles.links, delivery_times(cycles.documents), cycles.timeline)
+
+
+def ambiguous_delivery_links(spark: SparkSession, data_dir: str, within_days: int = 90) -> DataFrame:
+    """The delivery stages whose link by time is doubtful because the customer had several recent leads."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    return cycle_quality.ambiguous_links(cycles.delivery_stages, cycles.leads, within_days)
+
+
+def shared_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that several cycles claim, which inflates the count of delivered products."""
+    return cycle_quality.deliveries_claimed_twice(Cycles.in_folder(spark, data_dir).timeline)
+
+
+def milestone_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarter, whether schedule, validation and completion are recorded in either stage or in both."""
+    return cycle_quality.recording_conflicts(Cycles.in_folder(spark, data_dir).timeline)

@@ -1,0 +1 @@
+"""Who buys the product and who sells it: needs, adoption, owners and the history of contracts."""

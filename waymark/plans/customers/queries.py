@@ -1,0 +1,69 @@
+"""The customer reports, over a folder of source tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waymark.operators.graphs import group_by_shared_values
+from waymark.plans.customers import activity, history, needs, sales
+from waymark.plans.cycles.model import Cycles
+from waymark.plans.cycles.rules import DEFAULT_RULES
+from waymark.sources.catalog import Sources
+from waymark.sources.scratch import materialize
+
+
+def needs_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which types of customers need how much more product, by year, with subtotals by segment and channel."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    sized = cycles.with_sizes(cycles.timeline).select("macro_id", "sales_creation_date", "incremental_needs")
+    described = cycles.with_traits(sized.dropna(subset="incremental_needs"), "segment", "channel")
+    return needs.needs_per_group(materialize(described))
+
+
+def proposal_design_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the delivered design departs from the signed proposal, by month of signing."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    return needs.design_gaps(cycles.with_design_size(cycles.with_proposal_size(cycles.timeline)))
+
+
+def owner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales owners compared per year by cycles signed, completed and terminated, speed and size sold."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    sold = cycles.with_contract(cycles.with_sizes(cycles.timeline))
+    return sales.scorecard(cycles.with_traits(sold, "sales_owner_id"))
+
+
+def product_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of existing customers ask for, buy and buy again the product, by segment and first year."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    sources = cycles.sources
+    return sales.adoption(cycles.timeline, sources["crm_main"], sources["crm_project_history"], sources["crm_macros"])
+
+
+def repeat_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's cycles in sequence, with the time since the previous one and the purchases before it."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    return sales.cycle_sequence(cycles.timeline, profile=cycles.leads)
+
+
+def project_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing log condensed into periods during which a project's contract and size stayed the same."""
+    return history.versions(Sources.in_folder(spark, data_dir)["crm_project_history"])
+
+
+def contract_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contract traced back through those it replaced to the original one, however long the chain."""
+    return history.lineage(Sources.in_folder(spark, data_dir)["crm_project_history"])
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by shared payers or projects, since their cycles and history cannot be told apart."""
+    accounts = Sources.in_folder(spark, data_dir)["crm_main"].where("macro_id IS NOT NULL")
+    return group_by_shared_values(accounts, "macro_id", ["customer_id", "project_id"])
+
+
+def approx_active_customers(
+    spark: SparkSession, data_dir: str, time_zone: str = DEFAULT_RULES.time_zone, spans: Sequence[int] = (1, 7, 28)
+) -> DataFrame:
+    """Estimated distinct customers with CRM activity on each day and in the trailing 7 and 28 days."""
+    return activity.active_customers(Sources.in_folder(spark, data_dir)["crm_status"], time_zone, spans)

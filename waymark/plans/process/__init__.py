@@ -1,0 +1 @@
+"""How the sales process performs: speed, progress, backlog and document reviews."""

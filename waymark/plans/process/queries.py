@@ -1,0 +1,81 @@
+"""The process reports, over a folder of source tables."""
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waymark.plans.cycles.model import Cycles
+from waymark.plans.process import progress, reviews, speed
+from waymark.sources.catalog import Sources
+from waymark.sources.scratch import scratch_folder
+from waymark.sources.tables import SnapshotTable
+
+REPORT_DATE = date(2023, 1, 1)
+
+
+def milestone_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each step of the cycle takes, by quarter, to find where the process is slow."""
+    return speed.step_durations(Cycles.in_folder(spark, data_dir).timeline)
+
+
+def sla_compliance(
+    spark: SparkSession,
+    data_dir: str,
+    target_days: Mapping[str, int] = speed.DEFAULT_TARGET_DAYS,
+    report_date: date = REPORT_DATE,
+) -> DataFrame:
+    """Each milestone measured against a service target that starts at the milestone before it."""
+    return speed.target_compliance(Cycles.in_folder(spark, data_dir).timeline, target_days, report_date)
+
+
+def completion_survival(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Time from signing to completion per customer segment, without the bias of ignoring running cycles."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    spans = cycles.timeline.select("macro_id", "new_signing_date", "new_completion_date", "new_termination_date")
+    signed = spans.dropna(subset="new_signing_date")
+    return speed.survival_to_completion(cycles.with_traits(signed, "segment"), "segment", report_date)
+
+
+def milestone_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's leads reach each milestone, lose interest or ask to terminate."""
+    return progress.funnel(Cycles.in_folder(spark, data_dir).timeline)
+
+
+def cycle_states(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Every cycle's state, furthest milestone and idle time, as a work list of ongoing cycles."""
+    return progress.work_list(Cycles.in_folder(spark, data_dir).timeline, report_date)
+
+
+def open_cycles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog: cycles opened, closed and still running on each day."""
+    return progress.daily_backlog(Cycles.in_folder(spark, data_dir).timeline)
+
+
+def milestone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which cycles really pass their milestones, exposing skipped steps and late paperwork."""
+    return progress.paths(Cycles.in_folder(spark, data_dir).timeline)
+
+
+def cycle_event_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One log of the sales and delivery events of every cycle, published at ``target``."""
+    log = progress.event_log(Cycles.in_folder(spark, data_dir).timeline)
+    return SnapshotTable(spark, target or scratch_folder(spark)).replace(log)
+
+
+def resubmission_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often milestone documents are approved again, and how much time that charges to the next milestone."""
+    sources = Sources.in_folder(spark, data_dir)
+    return reviews.reapprovals(sources["crm_docs"], sources["crm_status"])
+
+
+def review_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A map of the review process: which event follows which, how often and after how long."""
+    sources = Sources.in_folder(spark, data_dir)
+    return reviews.transitions(sources["crm_docs"], sources["crm_status"])
+
+
+def approx_approval_wait(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+    """Estimated percentiles of the wait from submission to first approval, per document type and quarter."""
+    sources = Sources.in_folder(spark, data_dir)
+    return reviews.approval_waits(sources["crm_docs"], sources["crm_status"], rank_error)
