@@ -1,0 +1 @@
+"""From landed job-board responses to extracts and vacancy tables."""

@@ -1,0 +1,48 @@
+"""The intake jobs, over a folder of source tables. Each writes to a scratch folder and returns what it wrote."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waymark.functions.times import timestamp_literal
+from waymark.plans.ingest import extracts, inspection, merging
+from waymark.sources.catalog import Sources
+from waymark.sources.scratch import scratch_folder
+
+
+def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict on every landed response, so that failed fetches are noticed and can be repeated."""
+    return inspection.validate_payloads(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and types each job board delivers, and when they were seen."""
+    return inspection.field_inventory(Sources.in_folder(spark, data_dir)["job_payloads"])
+
+
+def vacancy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The global board's records as read back from a CSV extract with a column per key."""
+    return extracts.extract_vacancies(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+
+
+def vacancy_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of each vacancy of both job boards, in one layout."""
+    return merging.merge_boards(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+
+
+def vacancy_upsert(
+    spark: SparkSession, data_dir: str, batch_ends: Sequence[datetime] = (datetime(2024, 11, 15),)
+) -> DataFrame:
+    """Past postings with the landed responses merged in, one batch up to each of ``batch_ends`` and one after."""
+    sources = Sources.in_folder(spark, data_dir)
+    stored = merging.StoredVacancies(spark, scratch_folder(spark))
+    stored.start_from(sources["job_postings"])
+    remaining = sources["job_payloads"]
+    for end in batch_ends:
+        in_batch = F.col("fetched_at") < timestamp_literal(end)
+        stored.merge(remaining.where(in_batch))
+        remaining = remaining.where(~in_batch)
+    stored.merge(remaining)
+    return stored.read()

@@ -1,0 +1 @@
+"""What the job market asks for: skills, roles and places, and how listings come and go."""

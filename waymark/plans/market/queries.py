@@ -1,0 +1,134 @@
+"""The job-market analyses, over a folder of source tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waymark.plans.market import combinations, demand, duplicates, listings, report, trends, vacancies
+from waymark.plans.market.vacancies import Market
+from waymark.sources.boards import GLOBAL_BOARD, REGIONAL_BOARD, newest_records, read_vacancies
+from waymark.sources.catalog import Sources
+from waymark.sources.scratch import scratch_folder
+from waymark.sources.tables import SnapshotTable
+
+
+def vacancy_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's ranking of skills, roles, places and regions, built from the landed responses."""
+    return report.publish_market_report(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+
+
+def vacancy_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vacancy's skills under their standard names, and whether title, tags or description names them."""
+    market = Market.in_folder(spark, data_dir)
+    return vacancies.skill_sources(market.vacancies, market.vocabulary)
+
+
+def vacancy_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One standard role per vacancy, from its free-text title."""
+    return Market.in_folder(spark, data_dir).classified("role", keep=["title"])
+
+
+def vacancy_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard countries or areas, and their regions, in each vacancy's free-text location."""
+    return Market.in_folder(spark, data_dir).classified("place").select("job_id", F.inline("located"))
+
+
+def vacancy_keyword_search(spark: SparkSession, data_dir: str, keyword: str = "data") -> DataFrame:
+    """The vacancies that mention a keyword, repeating the job board's search over stored postings."""
+    return vacancies.search(Market.in_folder(spark, data_dir).vacancies, keyword)
+
+
+def unmapped_tags(spark: SparkSession, data_dir: str, shortest_alias: int = 4) -> DataFrame:
+    """The tags that the skill vocabulary misses, by frequency, with a suggestion for likely misspellings."""
+    market = Market.in_folder(spark, data_dir)
+    return vacancies.tags_without_skill(market.vacancies, market.vocabulary, shortest_alias)
+
+
+def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills ranked by how many vacancies ask for them."""
+    market = Market.in_folder(spark, data_dir)
+    return demand.skill_ranking(market.classified("skill"), market.vocabulary)
+
+
+def role_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roles compared by the number of vacancies and of companies hiring for them."""
+    return demand.role_ranking(Market.in_folder(spark, data_dir).classified("role", keep=["employer"]))
+
+
+def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which regions vacancies are offered, and how many of them are fully remote."""
+    return demand.regional_spread(Market.in_folder(spark, data_dir).classified("place", keep=["work_mode"]))
+
+
+def top_skills_by_role_region(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The most wanted skills for each role in each region."""
+    return demand.top_skills(Market.in_folder(spark, data_dir).classified("skill", "role", "place"), top)
+
+
+def demand_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Distinct vacancies by skill, role and place with all subtotals, published at ``target`` for the dashboard."""
+    cube = demand.cube(Market.in_folder(spark, data_dir).classified("skill", "role", "place"))
+    return SnapshotTable(spark, target or scratch_folder(spark)).replace(cube)
+
+
+def tool_family_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Competing tools compared: each one's share of the vacancies that ask for its family, per role."""
+    market = Market.in_folder(spark, data_dir)
+    return demand.family_shares(market.classified("skill", "role"), market.vocabulary)
+
+
+def approx_employers_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct companies asking for each skill, a measure that one large agency cannot dominate."""
+    return demand.employers_per_skill(Market.in_folder(spark, data_dir).classified("skill", "place", keep=["employer"]))
+
+
+def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each skill's share of new vacancies month by month, to see which tools rise and fall."""
+    return trends.monthly_skill_shares(Market.in_folder(spark, data_dir).classified("skill", keep=["publish_month"]))
+
+
+def role_place_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which countries and areas each role is offered, month by month."""
+    market = Market.in_folder(spark, data_dir)
+    return trends.monthly_role_places(market.classified("role", "place", keep=["publish_month"]))
+
+
+def skill_demand_forecast(spark: SparkSession, data_dir: str, days_ahead: Sequence[int] = (7, 14, 21, 28)) -> DataFrame:
+    """Each skill's share of listed vacancies projected over the next four weeks from its trend so far."""
+    market = Market.in_folder(spark, data_dir)
+    return trends.forecast_skill_shares(market.classified("skill"), market.postings, days_ahead)
+
+
+def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which skills are asked for together more often than chance would have it."""
+    market = Market.in_folder(spark, data_dir)
+    return combinations.pair_lifts(market.classified("skill"), market.vocabulary)
+
+
+def skill_bundles(spark: SparkSession, data_dir: str, min_vacancies: int = 3, min_share: float = 0.01) -> DataFrame:
+    """The tool stacks, of any size, that many vacancies ask for as a whole."""
+    return combinations.frequent_bundles(Market.in_folder(spark, data_dir).classified("skill"), min_vacancies, min_share)
+
+
+def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vacancies grouped by the opening they advertise, so that reposting does not pass for demand."""
+    return duplicates.reposts(Market.in_folder(spark, data_dir).vacancies)
+
+
+def cross_board_duplicates(spark: SparkSession, data_dir: str, within_days: int = 14) -> DataFrame:
+    """The regional vacancies that are also on the global board, which merged figures would count twice."""
+    records = read_vacancies(Sources.in_folder(spark, data_dir)["job_payloads"]).where("problem IS NULL")
+    merged = newest_records(records, ["source", "job_id"])
+    matches = duplicates.also_listed(merged, REGIONAL_BOARD.source, GLOBAL_BOARD.source, within_days)
+    return matches.toDF("regional_job_id", "global_job_id", "matches")
+
+
+def vacancy_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each vacancy stayed listed and when it was gone, worked out from repeated fetches."""
+    return listings.spells(Market.in_folder(spark, data_dir).postings)
+
+
+def vacancy_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fetch compared with the one before: vacancies that are new, back, edited or gone."""
+    return listings.turnover(Market.in_folder(spark, data_dir).postings)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.sources.tables import SnapshotTable
 
 UNPARSED = "_unparsed"
+# The most that Spark's CSV reader accepts by default.
+MAX_COLUMNS = 20_480
 
 _DIALECT = {
     "header": True,
@@ -49,4 +51,4 @@ class CsvExport(SnapshotTable):
         write_csv(rows, folder)
 
     def _load(self, folder: str) -> DataFrame:
-        return read_csv(self.spark, folder, self.schema).drop(*([UNPARSED] if self.schema else []))
+        return read_csv(self.spark, folder)
