@@ -5,9 +5,13 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CLAUSE_END = "|"
+
 # + and # count as letters so that C, C++ and C# stay apart.
 _WORD = r"[\p{L}\p{Nd}+#]++"
-_MARKUP = r"<[^>]*+>|&[A-Za-z0-9#]++;"
+_TAG = r"<[^>]*+>"
+_ENTITY = r"&[A-Za-z0-9#]++;"
+_PUNCTUATION = r"[,;:()!?|\n]|\.(?![\p{L}\p{Nd}])"
 
 
 def words(text: Column | str) -> Column:
@@ -22,7 +26,14 @@ def plain_form(text: Column | str) -> Column:
 
 def strip_markup(html: Column | str) -> Column:
     """Replace every HTML tag and entity with a space."""
-    return F.regexp_replace(html, _MARKUP, " ")
+    return F.regexp_replace(html, f"{_TAG}|{_ENTITY}", " ")
+
+
+def clause_tokens(html: Column | str) -> Column:
+    """The words of an HTML text, with one ``CLAUSE_END`` at both ends and wherever tags or punctuation part them."""
+    enclosed = F.concat(F.lit(CLAUSE_END), F.regexp_replace(html, _ENTITY, " "), F.lit(CLAUSE_END))
+    marked = F.regexp_replace(enclosed, rf"(?:(?:{_TAG}|{_PUNCTUATION})\s*+)++", CLAUSE_END)
+    return F.regexp_extract_all(F.lower(marked), F.lit(f"{_WORD}|[{CLAUSE_END}]"), 0)
 
 
 def fill_template(template: str) -> Column:

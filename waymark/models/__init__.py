@@ -1,0 +1 @@
+"""Models learned from cycles and vacancies. Every model is trained on all of its rows, on Spark."""

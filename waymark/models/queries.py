@@ -1,0 +1,54 @@
+"""The models, trained on and applied to a folder of source tables."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from waymark.models import cycle_outcomes, skill_discovery, stage_linking, vacancy_roles
+from waymark.plans.cycles.model import Cycles
+from waymark.plans.market.vacancies import Market
+
+
+def signing_propensity(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2022, 1, 1)) -> DataFrame:
+    """Recent leads scored by how often their type of customer went on to sign."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    outcomes = cycles.timeline.select("sales_stage_id", "macro_id", "sales_creation_date", "new_signing_date")
+    described = cycles.with_traits(outcomes, *cycle_outcomes.CUSTOMER_TYPE, "sales_owner_id")
+    return cycle_outcomes.score_signing_chance(described, learn_before)
+
+
+def completion_time_model(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2022, 1, 1)) -> DataFrame:
+    """The days that each recently signed cycle should take to complete, as far as can be told at signing."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    signed = cycles.with_proposal_size(cycles.timeline.where("new_signing_date IS NOT NULL")).select(
+        "sales_stage_id", "macro_id", "new_signing_date", "new_completion_date", "new_proposal_attributes"
+    )
+    return cycle_outcomes.predict_days_to_complete(cycles.with_traits(signed, *cycle_outcomes.CUSTOMER_TYPE), learn_before)
+
+
+def need_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+    """Common patterns of new needs, found by grouping cycles on original size and growth."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    return cycle_outcomes.cluster_needs(cycles.with_sizes(cycles.timeline), clusters)
+
+
+def learned_stage_linking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Better links for the delivery stages of customers with several leads, learned from those with one."""
+    cycles = Cycles.in_folder(spark, data_dir)
+    signings = cycles.sales_groups.groupBy("sales_stage_id").agg(F.min("new_signing_date").alias("new_signing_date"))
+    return stage_linking.propose_links(cycles.delivery_stages, cycles.leads.join(signings, "sales_stage_id", "left"))
+
+
+def role_classifier(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """Roles learned from descriptions and tags, so that vacancies with vague titles can be counted under one."""
+    market = Market.in_folder(spark, data_dir)
+    return vacancy_roles.predict_roles(market.vacancies, market.vocabulary, learn_before)
+
+
+def emerging_skill_discovery(
+    spark: SparkSession, data_dir: str, min_score: float = 0.5, min_contexts: int = 2, longest_phrase: int = 3
+) -> DataFrame:
+    """Tools and skills in vacancy descriptions that the vocabulary does not know yet."""
+    market = Market.in_folder(spark, data_dir)
+    return skill_discovery.discover_skills(market.vacancies, market.vocabulary, min_score, min_contexts, longest_phrase)

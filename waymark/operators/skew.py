@@ -82,6 +82,11 @@ def lookup(
     return salted.join(dimension.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
 
 
+def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. Keys may be hot on either side."""
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
+
+
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.times import timestamp_literal
-from waymark.operators.skew import lookup
+from waymark.operators.skew import restrict_to
 from waymark.plans.cycles import attributes, milestones
 from waymark.plans.cycles.leads import LEAD_SCHEMA, find_leads
 from waymark.plans.cycles.model import CYCLE_SCHEMA, Cycles
@@ -24,6 +24,15 @@ _LOADED_TABLES = ("crm_stages", "crm_docs", "crm_status")
 _TICK = timedelta(microseconds=1)
 
 
+def refresh_cycle_table(
+    sources: Sources, target: str, loaded_before: datetime | None = None, rules: CycleRules = DEFAULT_RULES
+) -> DataFrame:
+    """Merge the rows loaded since the last run, up to ``loaded_before`` if given, into the stored cycle table."""
+    stored = StoredCycles(sources.spark, target, rules)
+    stored.refresh(sources, loaded_before)
+    return stored.read()
+
+
 class StoredCycles:
     """The cycle table at ``target``, together with the leads it was built from.
 
@@ -55,12 +64,12 @@ class StoredCycles:
         return compared.select(*current.columns, kind.otherwise("updated").alias("change_kind"))
 
     def refresh(self, sources: Sources, *load_ends: datetime | None) -> None:
-        """Merge in, for each end in turn, the rows loaded before it; None or no end means all rows.
+        """Merge in, for each end in turn, the rows loaded before it; None means all rows.
 
         The first load ever builds the table. A load that has been applied already is skipped.
         """
         sources.check(*CRM_TABLES)
-        for end in load_ends or (None,):
+        for end in load_ends:
             since, until = self.loaded_before(), end or _end_of_loads(sources)
             if until is not None and (since is None or since < until):
                 with scratch_scope(sources.spark):
@@ -85,13 +94,13 @@ class _CustomerCycles(Cycles):
     """The cycles of some customers. Approvals and project history still depend on everyone's leads."""
 
     def __init__(self, sources: Sources, rules: CycleRules, all_leads: DataFrame, customers: DataFrame):
-        stages = materialize(_having(sources["crm_stages"], "macro_id", customers))
+        stages = materialize(restrict_to(sources["crm_stages"], customers, "macro_id"))
         narrowed = sources.with_tables(
             crm_stages=stages,
-            crm_docs=materialize(_having(sources["crm_docs"], "stage_id", stages)),
-            crm_main=_having(sources["crm_main"], "macro_id", customers),
-            crm_macros=_having(sources["crm_macros"], "macro_id", customers),
-            crm_contracts=_having(sources["crm_contracts"], "macro_id", customers),
+            crm_docs=materialize(restrict_to(sources["crm_docs"], stages, "stage_id")),
+            crm_main=restrict_to(sources["crm_main"], customers, "macro_id"),
+            crm_macros=restrict_to(sources["crm_macros"], customers, "macro_id"),
+            crm_contracts=restrict_to(sources["crm_contracts"], customers, "macro_id"),
         )
         super().__init__(narrowed, rules)
         self._all_leads = all_leads
@@ -100,13 +109,13 @@ class _CustomerCycles(Cycles):
     @cached_property
     def approvals(self) -> DataFrame:
         status = self.sources["crm_status"].where(F.col("type") == APPROVAL)
-        own_status = _having(status, "doc_id", self.sources["crm_docs"])
+        own_status = restrict_to(status, self.sources["crm_docs"], "doc_id")
         return milestones.first_approvals(own_status, self._all_leads, self.rules)
 
     @cached_property
     def previous_attributes(self) -> DataFrame:
-        history = _having(self.sources["crm_project_history"], "project_id", self.sources["crm_main"])
-        accounts = _having(self._all_accounts, "project_id", self.sources["crm_main"])
+        history = restrict_to(self.sources["crm_project_history"], self.sources["crm_main"], "project_id")
+        accounts = restrict_to(self._all_accounts, self.sources["crm_main"], "project_id")
         return attributes.previous_per_project(history, self._all_leads, accounts, self.rules)
 
 
@@ -114,8 +123,8 @@ def _leads_touched(visible: Sources, arrived: Sources, rules: CycleRules) -> Dat
     """The leads whose stage, or one of whose requests, has just arrived."""
     is_request = "doc_type = 'documentation'"
     touched = arrived["crm_stages"].select("stage_id").union(arrived["crm_docs"].where(is_request).select("stage_id"))
-    stages = _having(visible["crm_stages"], "stage_id", touched)
-    requests = _having(visible["crm_docs"].where(is_request), "stage_id", touched)
+    stages = restrict_to(visible["crm_stages"], touched, "stage_id")
+    requests = restrict_to(visible["crm_docs"].where(is_request), touched, "stage_id")
     return find_leads(stages, visible["crm_main"], requests, rules)
 
 
@@ -124,23 +133,19 @@ def _affected_customers(visible: Sources, arrived: Sources, new_leads: DataFrame
     is_approval = F.col("type") == APPROVAL
     # A first lead makes all approvals logged under its customer count, also those of other people's documents.
     first_timers = new_leads.select("macro_id").distinct().subtract(old_leads.select("macro_id").distinct())
-    unlocked = _having(visible["crm_status"].where(is_approval), "macro_id", first_timers).select("doc_id")
+    unlocked = restrict_to(visible["crm_status"].where(is_approval), first_timers, "macro_id").select("doc_id")
     approved = arrived["crm_status"].where(is_approval).select("doc_id").union(unlocked)
-    docs = _having(visible["crm_docs"].select("doc_id", "stage_id"), "doc_id", approved)
+    docs = restrict_to(visible["crm_docs"].select("doc_id", "stage_id"), approved, "doc_id")
     stage_ids = docs.select("stage_id").union(arrived["crm_docs"].select("stage_id"))
-    stages = _having(visible["crm_stages"].select("stage_id", "macro_id"), "stage_id", stage_ids)
+    stages = restrict_to(visible["crm_stages"].select("stage_id", "macro_id"), stage_ids, "stage_id")
 
     # A project's previous size follows its newest lead, whichever of its customers that belongs to.
     accounts = visible["crm_main"]
-    neighbours = _having(accounts, "project_id", _having(accounts, "macro_id", new_leads))
+    neighbours = restrict_to(accounts, restrict_to(accounts, new_leads, "macro_id"), "project_id")
     affected = (rows.select("macro_id") for rows in (arrived["crm_stages"], stages, neighbours))
     return reduce(DataFrame.union, affected).distinct()
 
 
-def _having(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    return lookup(rows, wanted.select(key).distinct(), [key], "left_semi")
-
-
 def _loaded(sources: Sources, condition: Column) -> Sources:
     return sources.with_tables(**{name: sources[name].where(condition) for name in _LOADED_TABLES})
 

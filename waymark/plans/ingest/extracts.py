@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.json_values import nested_field
@@ -55,12 +55,13 @@ def extract_vacancies(sources: Sources, target: str, board: Board = GLOBAL_BOARD
     return standard.withColumn("tags", F.from_json("tags", "array<string>"))
 
 
-def load_extracts(spark: SparkSession, extracts: str, target: str) -> DataFrame:
+def load_extracts(sources: Sources, target: str, extracts: str) -> DataFrame:
     """Load the CSV files at ``extracts`` into ``target/postings``, replacing only the days they hold.
 
     The files have ``POSTING_CSV_SCHEMA``. Repeated records collapse, and those that do not fit go to
     ``target/rejected``. Returns the whole table.
     """
+    spark = sources.spark
     rows = read_csv(spark, extracts, POSTING_CSV_SCHEMA)
     tags = F.from_json("tags", "array<string>")
     problem = (

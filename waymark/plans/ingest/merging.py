@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.operators.skew import restrict_to
 from waymark.sources.boards import (
     BOARDS,
     GLOBAL_BOARD,
@@ -41,6 +42,15 @@ def merge_boards(sources: Sources, target: str, boards: Sequence[Board] = BOARDS
         return SnapshotTable(sources.spark, f"{target}/vacancies").replace(merged)
 
 
+def upsert_vacancies(sources: Sources, target: str, board: Board = GLOBAL_BOARD) -> DataFrame:
+    """Merge the pages in ``job_payloads`` into the stored vacancies, which start from ``job_postings``."""
+    sources.check("job_postings", "job_payloads")
+    stored = StoredVacancies(sources.spark, target, board)
+    stored.start_from(sources["job_postings"])
+    stored.merge(sources["job_payloads"])
+    return stored.read()
+
+
 class StoredVacancies:
     """One board's vacancies at ``target``, each with its latest values and when it was first and last seen.
 
@@ -72,7 +82,7 @@ class StoredVacancies:
             self._merge(records, "inserted")
 
     def _merge(self, sightings: DataFrame, origin: str) -> None:
-        stored = self._table.read().join(sightings.select("job_id").distinct(), "job_id", "left_semi")
+        stored = restrict_to(self._table.read(), sightings, "job_id")
         seen_at = F.col("fetched_at")
         sighted = sightings.withColumns({"first_seen": seen_at, "last_seen": seen_at, "origin": F.lit(origin)})
         folded = (

@@ -61,7 +61,7 @@ def latest_postings(postings: DataFrame) -> DataFrame:
 def skill_sources(vacancies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per vacancy and skill, saying in which of the searched fields the skill is named."""
     return (
-        vocabulary.mentions(vacancies, ["skill"], ["job_id"])
+        vocabulary.mentions(vacancies, {"skill": SEARCHED_FIELDS["skill"]}, ["job_id"])
         .groupBy("job_id", F.col("label").alias("skill"))
         .agg(*(F.bool_or(F.col("field") == name).alias(f"in_{name}") for name in SEARCHED_FIELDS["skill"]))
     )
@@ -95,7 +95,7 @@ def tags_without_skill(vacancies: DataFrame, vocabulary: Vocabulary, shortest_al
         .groupBy("tag")
         .agg(F.count("*").alias("vacancies"))
     )
-    classified = vocabulary.classify(tags.withColumn("title", F.col("tag")), "skill", keep=tags.columns)
+    classified = vocabulary.classify(tags, "skill", keep=tags.columns, fields={"skill": ["tag"]})
     unmapped = classified.where("size(skills) = 0")
 
     # One edit cannot touch both halves of an alias, so a near miss shares its start or its end.

@@ -1,6 +1,6 @@
 """Finding the analyst's skills, roles and places in the free text of vacancies."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -36,16 +36,18 @@ class Vocabulary:
         """Mark a table with a few rows per term for broadcast, if the vocabulary is small enough."""
         return F.broadcast(derived) if self._size.terms <= _MAX_BROADCAST_TERMS else derived
 
-    def mentions(self, vacancies: DataFrame, kinds: Sequence[str], keep: Sequence[str], outer: bool = False) -> DataFrame:
+    def mentions(
+        self, vacancies: DataFrame, searched: Mapping[str, Sequence[str]], keep: Sequence[str], outer: bool = False
+    ) -> DataFrame:
         """One row per occurrence of an alias: ``keep``, the ``field``, the word ``position`` and the term.
 
-        Every word is looked up among the aliases' first words, so the cost follows the length of the
-        text and not the size of the vocabulary. With ``outer``, every vacancy has at least one row.
+        ``searched`` gives the fields in which to seek each kind. Every word is looked up among the aliases'
+        first words, so the cost follows the length of the text and not the size of the vocabulary. With
+        ``outer``, every vacancy has at least one row.
         """
-        searched = {kind: [name for name in SEARCHED_FIELDS[kind] if name in vacancies.columns] for kind in kinds}
-        fields_of_kind = F.coalesce(*(F.when(F.col("kind") == kind, F.lit(names)) for kind, names in searched.items()))
+        fields_of_kind = F.coalesce(*(F.when(F.col("kind") == kind, F.lit([*searched[kind]])) for kind in searched))
         aliases = (
-            self.of_kind(*kinds)
+            self.of_kind(*searched)
             .select("alias", "kind", "label", "family", words("alias").alias("alias_words"))
             .withColumn("field", F.explode(fields_of_kind))
             .withColumn("word", F.get("alias_words", 0))
@@ -66,7 +68,13 @@ class Vocabulary:
             *keep, "text.field", "position", "alias", "kind", "label", "family", F.size("alias_words").alias("length")
         )
 
-    def classify(self, vacancies: DataFrame, *kinds: str, keep: Sequence[str] = ("job_id",)) -> DataFrame:
+    def classify(
+        self,
+        vacancies: DataFrame,
+        *kinds: str,
+        keep: Sequence[str] = ("job_id",),
+        fields: Mapping[str, Sequence[str]] = SEARCHED_FIELDS,
+    ) -> DataFrame:
         """One row per distinct value of ``keep``, with what its texts say about each of ``kinds``.
 
         ``skill`` gives the sorted list ``skills``. ``role`` gives ``role`` and ``role_family`` from the
@@ -96,7 +104,7 @@ class Vocabulary:
                 F.array_distinct(located["region"]).alias("regions"),
             ],
         }
-        mentions = self.mentions(vacancies, kinds, keep, outer=True)
+        mentions = self.mentions(vacancies, {kind: fields[kind] for kind in kinds}, keep, outer=True)
         return mentions.groupBy(*keep).agg(*(column for kind in kinds for column in findings[kind]))
 
     @cached_property

@@ -1,4 +1,4 @@
-"""Every named query: a function of a session and a folder of source tables that returns a DataFrame."""
+"""Everything that can be run by name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,7 +6,44 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-_PACKAGES = (
+from waymark.plans.audits.source_quality import quarantine_unreadable_json
+from waymark.plans.cycles.publish import publish_cycle_table
+from waymark.plans.cycles.refresh import refresh_cycle_table
+from waymark.plans.ingest.extracts import extract_vacancies, load_extracts
+from waymark.plans.ingest.inspection import validate_payloads
+from waymark.plans.ingest.merging import merge_boards, upsert_vacancies
+from waymark.plans.market.report import publish_market_report
+from waymark.streaming.alerts import track_review_turnaround, track_stalled_leads
+from waymark.streaming.approvals import track_daily_approvals, track_first_approvals, track_stage_progress
+from waymark.streaming.projects import track_delivery_links, track_project_state
+from waymark.streaming.vacancies import track_skill_demand, track_vacancies
+
+# A job takes Sources and a target, maintains tables there, and returns the main one.
+JOBS = {
+    job.__name__: job
+    for job in (
+        publish_cycle_table,
+        refresh_cycle_table,
+        quarantine_unreadable_json,
+        validate_payloads,
+        extract_vacancies,
+        load_extracts,
+        merge_boards,
+        upsert_vacancies,
+        publish_market_report,
+        track_first_approvals,
+        track_stage_progress,
+        track_daily_approvals,
+        track_review_turnaround,
+        track_stalled_leads,
+        track_delivery_links,
+        track_project_state,
+        track_skill_demand,
+        track_vacancies,
+    )
+}
+
+_QUERY_PACKAGES = (
     "plans.cycles",
     "plans.audits",
     "plans.process",
@@ -19,11 +56,11 @@ _PACKAGES = (
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each package's ``queries`` module, by name."""
-    modules = [import_module(f"waymark.{package}.queries") for package in _PACKAGES]
+    """The functions of each package's ``queries`` module. Each takes a session and a folder of source tables."""
+    modules = [import_module(f"waymark.{package}.queries") for package in _QUERY_PACKAGES]
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(function) and function.__module__ == module.__name__
     }

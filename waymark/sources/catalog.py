@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from waymark.session import accept_repeated_json_keys
+from waymark.sources.files import hadoop_path
 
 # Timestamps are UTC, except crm_deliveries.start_time, which is local.
 SCHEMAS = {
@@ -41,13 +42,17 @@ class SourceError(ValueError):
 
 
 class Sources:
-    """Source tables by name, each given as a Parquet location or as a DataFrame."""
+    """Source tables by name, each given as a Parquet location or as a DataFrame.
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, str | DataFrame]):
+    Streams work through a backlog in batches of ``files_per_batch``, which bounds what a stop can cost.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Mapping[str, str | DataFrame], files_per_batch: int = 10_000):
         if unknown := sorted(tables.keys() - SCHEMAS.keys()):
             raise SourceError(f"Unknown source tables: {', '.join(unknown)}")
         accept_repeated_json_keys(spark)
         self.spark = spark
+        self.files_per_batch = files_per_batch
         self._tables = dict(tables)
         self._opened: dict[str, DataFrame] = {}
 
@@ -58,7 +63,7 @@ class Sources:
 
     def with_tables(self, **tables: str | DataFrame) -> Self:
         """The same sources with some tables exchanged."""
-        return type(self)(self.spark, self._tables | tables)
+        return type(self)(self.spark, self._tables | tables, self.files_per_batch)
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._table(name)
@@ -68,15 +73,18 @@ class Sources:
             self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(table)
         return self._opened[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The files that land at a table's location, as a stream with the declared schema."""
         location = self._table(name)
         if isinstance(location, DataFrame):
             raise SourceError(f"{name} must be given as a location to be read as a stream")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(location)
+        file_system, path = hadoop_path(self.spark, location)
+        if file_system.isFile(path):
+            # A file stream takes folders and patterns only, so this is a pattern that matches one file.
+            location = f"{file_system.makeQualified(path).getParent()}/{{{path.getName()}}}"
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
+        # By default, files much older than the newest one would be ignored, and with them late rows.
+        return reader.option("maxFileAge", "36500d").parquet(location)
 
     def check(self, *names: str) -> None:
         """Raise one ``SourceError`` naming every missing or mistyped column. Extra columns are fine."""

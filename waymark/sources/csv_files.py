@@ -1,6 +1,7 @@
 """CSV in the common dialect (header, doubled quotes) from which every text comes back unchanged."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waymark.sources.tables import SnapshotTable
 
@@ -20,8 +21,9 @@ _ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` to a new folder. Null and empty text both become an empty field."""
-    rows.write.options(
+    """Write ``rows`` to a new folder. Nested values become JSON; null and empty text both become an empty field."""
+    nested = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))}
+    rows.withColumns(nested).write.options(
         **_DIALECT,
         emptyValue="",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

@@ -19,7 +19,7 @@ from waymark.sources.files import create_marker, list_names
 
 
 class Commit(NamedTuple):
-    """One finished write. A ``full`` commit holds the whole table, a ``partial`` one adds to it."""
+    """One finished write. A ``full`` commit holds the whole table, a ``delta`` adds to the ones before."""
 
     number: int
     kind: str
@@ -47,18 +47,23 @@ class Table:
         """The number of the newest commit, if there is one."""
         return max((commit.number for commit in self.commits()), default=None)
 
+    def has_commit(self, number: int) -> bool:
+        """Whether the write with this number is done."""
+        return any(commit.number == number for commit in self.commits(as_of=number))
+
     def _next_number(self) -> int:
         last = self.last_number()
         return 0 if last is None else last + 1
 
     def _commit(self, number: int, kind: str, write: Callable[[str], None]) -> None:
-        if any(commit.number == number for commit in self.commits(as_of=number)):
-            return
         # The random part keeps a new attempt clear of whatever a stopped one left behind.
         name = f"{number:018d}-{kind}-{uuid.uuid4().hex[:8]}"
         write(name)
         create_marker(self.spark, f"{self.path}/_commits/{name}")
 
+    def _commit_rows(self, number: int, kind: str, rows: DataFrame) -> None:
+        self._commit(number, kind, lambda name: rows.write.parquet(f"{self.path}/{name}"))
+
     def _read(self, commits: Sequence[Commit], schema: str) -> DataFrame:
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -101,7 +106,8 @@ class AppendLog(Table):
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Add ``rows`` as commit ``number`` and return what that commit holds."""
-        self._commit(number, "partial", lambda name: rows.write.parquet(f"{self.path}/{name}"))
+        if not self.has_commit(number):
+            self._commit_rows(number, "delta", rows)
         return self._read(self.commits(as_of=number)[-1:], self.schema)
 
     def read(self, as_of: int | None = None) -> DataFrame:
@@ -112,43 +118,38 @@ class AppendLog(Table):
 class KeyedTable(Table):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the changed rows, and readers lay them over the last full copy. After
-    ``max_partial_commits`` of them, the next upsert writes a new full copy.
+    An upsert writes only the changed rows, and readers lay them over the last full copy. Once
+    ``max_deltas`` of them have piled up, they are folded into a new full copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_partial_commits: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_deltas: int = 16):
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self.max_partial_commits = max_partial_commits
+        self.max_deltas = max_deltas
 
     def upsert(self, rows: DataFrame, number: int | None = None, withdrawn: DataFrame | None = None) -> None:
-        """Insert or replace ``rows`` by key, and take out the keys in ``withdrawn``."""
+        """Insert or replace ``rows`` by key, and take out the other keys in ``withdrawn``."""
         number = self._next_number() if number is None else number
+        if self.has_commit(number):
+            return
+        if not (earlier := self.commits(as_of=number)):
+            self._commit_rows(number, "full", rows)
+            return
         changes = rows.withColumn("_withdrawn", F.lit(False))
         if withdrawn is not None:
             removals = withdrawn.select(*self.key, F.lit(True).alias("_withdrawn"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_number", F.lit(number).cast("bigint"))
-
-        earlier = self.commits(as_of=number - 1)
-        if not earlier:
-            kind, written = "full", rows
-        elif len(earlier) > self.max_partial_commits:
-            kind, written = "full", self._overlay(earlier, self._changes(earlier).unionByName(changes))
-        else:
-            kind, written = "partial", changes
-        self._commit(number, kind, lambda name: written.write.parquet(f"{self.path}/{name}"))
+        self._commit_rows(number, "delta", changes.withColumn("_number", F.lit(number).cast("bigint")))
+        if len(earlier) >= self.max_deltas:
+            self._commit_rows(number, "full", self.read(as_of=number))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table, now or as of a commit number."""
         commits = self.commits(as_of)
-        return self._overlay(commits, self._changes(commits)) if commits[1:] else self._read(commits, self.schema)
-
-    def _changes(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._read(commits[1:], f"{self.schema}, _withdrawn boolean, _number bigint")
-
-    def _overlay(self, commits: Sequence[Commit], changes: DataFrame) -> DataFrame:
         base = self._read(commits[:1], self.schema)
+        if len(commits) <= 1:
+            return base
+        changes = self._read(commits[1:], f"{self.schema}, _withdrawn boolean, _number bigint")
         untouched = base.join(changes.select(self.key), self.key, "left_anti")
         newest = first_per_key(changes, self.key, [F.desc("_number")]).where(~F.col("_withdrawn"))
         return untouched.select(base.columns).union(newest.select(base.columns))
@@ -168,7 +169,9 @@ class DailyTable(Table):
             stamped = rows.hint("rebalance", self.day).withColumn("commit", F.lit(name))
             stamped.write.partitionBy(self.day, "commit").parquet(self.path, mode="append")
 
-        self._commit(self._next_number() if number is None else number, "partial", write)
+        number = self._next_number() if number is None else number
+        if not self.has_commit(number):
+            self._commit(number, "delta", write)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table, now or as of a commit number. Filters on the day skip whole folders."""

@@ -1,0 +1,46 @@
+"""The streaming jobs, each run once over the files in a folder of source tables into a scratch folder."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from waymark.sources.catalog import Sources
+from waymark.sources.scratch import scratch_folder
+from waymark.streaming import alerts, approvals, projects, vacancies
+
+
+def stream_first_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's first and last approval, kept current while the event log streams in."""
+    return approvals.track_first_approvals(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+
+
+def stream_stage_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A live board of the milestones reached in every sales and delivery stage."""
+    return approvals.track_stage_progress(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+
+
+def stream_daily_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals per local day and document type, exact despite repeated and late events."""
+    return approvals.track_daily_approvals(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+
+
+def stream_review_turnaround(spark: SparkSession, data_dir: str, within_days: int = 14) -> DataFrame:
+    """Each submission with its decision, or with none if it was left undecided for two weeks."""
+    return alerts.track_review_turnaround(Sources.in_folder(spark, data_dir), scratch_folder(spark), within_days)
+
+
+def stream_stalled_leads(
+    spark: SparkSession, data_dir: str, now: datetime = datetime(2023, 1, 1), quiet_days: int = 14
+) -> DataFrame:
+    """Alerts for unsigned leads without document activity for two weeks, and when it resumed."""
+    return alerts.track_stalled_leads(Sources.in_folder(spark, data_dir), scratch_folder(spark), now, quiet_days)
+
+
+def stream_project_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's current contract, size and billing status, from its streamed history."""
+    return projects.track_project_state(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+
+
+def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skill demand per fetch day and region, updated as new extracts land."""
+    return vacancies.track_skill_demand(Sources.in_folder(spark, data_dir), scratch_folder(spark))
