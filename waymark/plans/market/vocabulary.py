@@ -39,7 +39,7 @@ class Vocabulary:
     def mentions(
         self, vacancies: DataFrame, searched: Mapping[str, Sequence[str]], keep: Sequence[str], outer: bool = False
     ) -> DataFrame:
-        """One row per occurrence of an alias: ``keep``, the ``field``, the word ``position`` and the term.
+        """One row per occurrence of an alias: ``keep``, the ``field``, the ``word_number`` and the term.
 
         ``searched`` gives the fields in which to seek each kind. Every word is looked up among the aliases'
         first words, so the cost follows the length of the text and not the size of the vocabulary. With
@@ -56,16 +56,16 @@ class Vocabulary:
         starts = (
             vacancies.select(*keep, F.inline_outer(texts))
             .select(*keep, "field", words("text").alias("words"))
-            .select("*", F.posexplode_outer("words").alias("position", "word"))
-            .withColumn("words", F.slice("words", F.col("position") + 1, self._size.longest_alias or 1))
+            .select("*", F.posexplode_outer("words").alias("word_number", "word"))
+            .withColumn("words", F.slice("words", F.col("word_number") + 1, self._size.longest_alias or 1))
         )
         starts, aliases = starts.alias("text"), self.for_join(aliases).alias("term")
         same_words = F.expr(
             "text.field = term.field AND text.word = term.word AND slice(words, 1, size(alias_words)) = alias_words"
         )
         found = starts.join(aliases, same_words, "left" if outer else "inner")
-        return found.where("alias IS NOT NULL OR coalesce(position, 0) = 0").select(
-            *keep, "text.field", "position", "alias", "kind", "label", "family", F.size("alias_words").alias("length")
+        return found.where("alias IS NOT NULL OR coalesce(word_number, 0) = 0").select(
+            *keep, "text.field", "word_number", "alias", "kind", "label", "family", F.size("alias_words").alias("length")
         )
 
     def classify(
@@ -87,7 +87,7 @@ class Vocabulary:
             return F.when(F.col("kind") == kind, value)
 
         label = F.col("label")
-        role = F.min(of_kind("role", F.struct("position", -F.col("length"), "alias", "label", "family")))
+        role = F.min(of_kind("role", F.struct("word_number", -F.col("length"), "alias", "label", "family")))
         found = F.collect_set(of_kind("place", F.struct(label.alias("place"), F.col("family").alias("region"))))
         nowhere = F.struct(F.lit(UNKNOWN_PLACE).alias("place"), F.lit(UNKNOWN_PLACE).alias("region"))
         located = F.when(F.size(found) > 0, found).otherwise(F.array(nowhere))
