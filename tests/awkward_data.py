@@ -85,12 +85,12 @@ def _crm_tables(random: Random) -> dict[str, list[tuple]]:
         )
 
     stage_types = ["postSales"] * 5 + ["deliveryStage"] * 5 + ["PostSales", None]
-    stages = [(number, skewed(40), pick(stage_types), pick(MOMENTS), loaded()) for number in range(1, 361)]
+    stages = [(number, skewed(40), pick(stage_types), pick(MOMENTS), loaded()) for number in range(1, 501)]
     doc_types = ["documentation", "signing", "callReport", "schedule", "validation", "completion", "designAttributes"]
-    filed = [pick(stages) if random.random() < 0.97 else (pick([None, 999]), None) for _ in range(2800)]
+    filed = [pick(stages) if random.random() < 0.97 else (pick([None, 999]), None) for _ in range(4500)]
     docs = []
     for number, stage in enumerate(filed, start=1):
-        doc_type = pick(doc_types * 2 + ["custom", "photo", None])
+        doc_type = pick(doc_types * 2 + ["documentation", "signing"] * 2 + ["custom", "photo", None])
         name = pick(["Form"] * 9 + ["Termination", "termination", None])
         state = pick(["approved", "rejected", "submitted", "resubmitted", "draft", "Approved", None])
         docs.append((number, stage[0], doc_type, name, state, document(doc_type), loaded()))
@@ -107,7 +107,7 @@ def _crm_tables(random: Random) -> dict[str, list[tuple]]:
     proposal_ids = ["P1", "P2", "P3", "P1, P1", "", None]
     return {
         "crm_macros": [(number, customer()) for number in range(1, 39)],
-        "crm_main": [(number, pick([*range(1, 41), None]), skewed(50), pick([None, *range(200)])) for number in range(2, 60)]
+        "crm_main": [(number, pick([*range(1, 41), None]), skewed(90), pick([None, *range(200)])) for number in range(2, 80)]
         + [(1, 1, 1, 1)],
         "crm_stages": stages,
         "crm_docs": docs,
@@ -115,9 +115,9 @@ def _crm_tables(random: Random) -> dict[str, list[tuple]]:
         "crm_proposals": [("P1", SIZES[2]), ("P2", SIZES[1]), ("P3", None), ("", SIZES[3])],
         "crm_contracts": [(number, pick(proposal_ids), skewed(40), pick([True, False, None])) for number in range(200)],
         "crm_project_history": [
-            (skewed(50) or 1, skewed(120), pick(SIZES), pick(["current", "overdue", None]), pick(MOMENTS)) for _ in range(500)
+            (skewed(90) or 1, skewed(120), pick(SIZES), pick(["current", "overdue", None]), pick(MOMENTS)) for _ in range(500)
         ],
-        "crm_deliveries": [(skewed(60), pick(services), pick(local_moments)) for _ in range(500)],
+        "crm_deliveries": [(skewed(80), pick(services), pick(local_moments)) for _ in range(500)],
     }
 
 

@@ -1,6 +1,9 @@
 """Strict reading of JSON objects that are stored as text."""
 
 import re
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,19 +12,25 @@ _END_MARK = "waymark: end of text"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
-def parse_object(text: Column | str) -> Column:
+def parse_object(text: Column, only_with: Sequence[str] = ()) -> Column:
     """Parse ``text`` once, for any number of ``object_field`` and ``is_object`` calls.
 
     Spark's parsers stop at the end of the first value and ignore what follows. The text is
     therefore parsed as the first element of an array, and counts only if the end mark comes next.
+
+    ``only_with`` lists keys or values made of ASCII letters. A text that cannot hold any of them, not
+    even spelled with escapes, is treated as missing, which is far cheaper than parsing it.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    return F.when(F.regexp_like(text, F.lit(r"^[ \t\r\n]*+\{")), F.try_parse_json(enclosed))
+    worth_parsing = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    if only_with:
+        escapes_letter = text.contains("\\u00") & text.rlike(r"\\u00[4-7]")
+        worth_parsing &= reduce(or_, (text.contains(f'"{word}"') for word in only_with)) | escapes_letter
+    return F.when(worth_parsing, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))))
 
 
 def is_object(parsed: Column | str) -> Column:
     """Whether the text given to ``parse_object`` was exactly one valid JSON object; never null."""
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK)
+    return F.try_variant_get(parsed, f"$[1]['{_END_MARK}']", "variant").isNotNull()
 
 
 def object_field(parsed: Column | str, key: str, data_type: str = "string") -> Column:

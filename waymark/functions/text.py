@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 CLAUSE_END = "|"
 
 # + and # count as letters so that C, C++ and C# stay apart.
-_WORD = r"[\p{L}\p{Nd}+#]++"
+_WORD = r"[\p{javaLetterOrDigit}+#]+"
 _TAG = r"<[^>]*+>"
 _ENTITY = r"&[A-Za-z0-9#]++;"
-_PUNCTUATION = r"[,;:()!?|\n]|\.(?![\p{L}\p{Nd}])"
+_PUNCTUATION = r"[,;:()!?|\n]|\.(?!\p{javaLetterOrDigit})"
 
 
 def words(text: Column | str) -> Column:

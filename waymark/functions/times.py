@@ -26,9 +26,9 @@ def days(count: int) -> Column:
     return F.make_dt_interval(F.lit(count))
 
 
-def hours_between(start: str, end: str) -> Column:
-    """Elapsed hours from one timestamp column to another, down to the microsecond."""
-    return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double") / 3600
+def in_hours(interval: Column) -> Column:
+    """The difference of two timestamps as hours, down to the microsecond."""
+    return interval.cast("decimal(18,6)").cast("double") / 3600
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Choosing one row to stand for a key."""
+"""Choosing rows."""
 
 from collections.abc import Sequence
 
@@ -13,3 +13,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to compute.
+
+    Spark pushes a plain filter below the projection and so computes such columns twice. It cannot move
+    an explode, which here yields one row or none.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

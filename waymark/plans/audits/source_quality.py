@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from waymark.functions.json_values import is_object, object_field, parse_object
 from waymark.functions.numbers import to_bigint
-from waymark.functions.times import hours_between
+from waymark.functions.times import in_hours
+from waymark.operators.selection import keep_where
 from waymark.plans.cycles.attributes import DESIGN_DOCUMENT, DESIGN_SIZE_KEY, OWNER_KEY, design_size, parse_design
 from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, REJECTION, SUBMISSION, CycleRules
 from waymark.sources.catalog import Sources
@@ -41,14 +42,14 @@ def freshness(sources: Sources, late_after_hours: int) -> DataFrame:
         sources[table].select(F.lit(table).alias("source_table"), "created_at", "loaded_at")
         for table in ("crm_stages", "crm_status")
     )
-    delay = hours_between("created_at", "loaded_at")
+    delay = F.col("loaded_at") - F.col("created_at")
     return (
         reduce(DataFrame.union, loads)
         .groupBy("source_table", F.to_date("loaded_at").alias("load_date"))
         .agg(
             F.count("*").alias("loaded_rows"),
-            F.count_if(delay > late_after_hours).alias("late_rows"),
-            F.max(delay).alias("max_delay_hours"),
+            F.count_if(delay > F.make_dt_interval(hours=F.lit(late_after_hours))).alias("late_rows"),
+            in_hours(F.max(delay)).alias("max_delay_hours"),
             F.min("created_at").alias("oldest_created_at"),
             F.max("created_at").alias("newest_created_at"),
         )
@@ -58,9 +59,9 @@ def freshness(sources: Sources, late_after_hours: int) -> DataFrame:
 def unreadable_json(docs: DataFrame, macros: DataFrame, rules: CycleRules) -> DataFrame:
     """The documents and customers whose JSON, designed size or owner is present but cannot be read."""
     is_design = F.col("doc_type") == DESIGN_DOCUMENT
-    sizes = docs.withColumn("parsed", F.when(is_design, parse_design("data")).otherwise(parse_object("data")))
+    sizes = docs.withColumn("parsed", F.when(is_design, parse_design("data")).otherwise(parse_object(F.col("data"))))
     sizes = sizes.withColumn("value", F.when(is_design, object_field("parsed", DESIGN_SIZE_KEY)))
-    owners = macros.withColumn("parsed", parse_object("attributes"))
+    owners = macros.withColumn("parsed", parse_object(F.col("attributes")))
     owners = owners.withColumn("value", object_field("parsed", OWNER_KEY))
     return _problems(sizes, "crm_docs", "doc_id", "data", design_size("value", rules), "bad_number").union(
         _problems(owners, "crm_macros", "macro_id", "attributes", to_bigint(F.col("value")), "bad_owner")
@@ -108,10 +109,10 @@ def _check_foreign_key(sources: Sources, table: str, column: str, target: str) -
 
 def _problems(rows: DataFrame, table: str, row_id: str, text: str, number: Column, bad_number: str) -> DataFrame:
     problem = F.when(~is_object("parsed"), "invalid_json").when(F.col("value").isNotNull() & number.isNull(), bad_number)
-    # Exploding none or one problem filters the rows; a filter would be pushed down and parse them again.
-    return rows.where(F.col(text).isNotNull()).select(
+    checked = rows.where(F.col(text).isNotNull()).select(
         F.lit(table).alias("source_table"),
         F.col(row_id).alias("row_id"),
-        F.explode(F.array_compact(F.array(problem))).alias("problem"),
+        problem.alias("problem"),
         F.col(text).alias("raw_text"),
     )
+    return keep_where(checked, F.col("problem").isNotNull())

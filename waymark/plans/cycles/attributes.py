@@ -26,7 +26,7 @@ def with_customer_traits(rows: DataFrame, macros: DataFrame, *traits: str, profi
 
     An owner that is missing or unreadable is null; the other three are then ``unknown``.
     """
-    customers = macros.withColumn("attributes", parse_object("attributes")).select(
+    customers = macros.withColumn("attributes", parse_object(F.col("attributes"))).select(
         "macro_id",
         to_bigint(object_field("attributes", OWNER_KEY)).alias("sales_owner_id"),
         *(object_field("attributes", key).alias(key) for key in _CUSTOMER_LABELS),

@@ -28,7 +28,7 @@ def find_leads(stages: DataFrame, accounts: DataFrame, docs: DataFrame, rules: C
     """
     requests = (
         docs.where("doc_type = 'documentation'")
-        .select(F.col("stage_id").alias("sales_stage_id"), parse_object("data").alias("data"))
+        .select(F.col("stage_id").alias("sales_stage_id"), parse_object(F.col("data")).alias("data"))
         .groupBy("sales_stage_id")
         .agg(F.count_if(object_field("data", "type") == rules.product_request).alias("requests"))
         .where("requests > 0")

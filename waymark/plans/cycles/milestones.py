@@ -39,7 +39,7 @@ def first_approvals(status: DataFrame, leads: DataFrame, rules: CycleRules) -> D
 def approved_documents(docs: DataFrame, approvals: DataFrame, rules: CycleRules) -> DataFrame:
     """Approved milestone documents of any stage. Their JSON is read first, so that it is never shuffled."""
     relevant = docs.where(F.col("doc_type").isin(*MILESTONE_DOCUMENTS, *DELIVERY_DOCUMENTS)).dropna(subset="stage_id")
-    fields = relevant.withColumn("data", parse_object("data")).select(
+    fields = relevant.withColumn("data", parse_object(F.col("data"), only_with=["ProposalId", "no"])).select(
         "doc_id",
         "stage_id",
         "doc_type",
@@ -72,11 +72,20 @@ def listed_proposal_ids() -> Column:
     return F.when(F.size("proposal_ids") > 0, F.array_join(listed, ", "))
 
 
-def proposal_sizes(documents: DataFrame, proposals: DataFrame) -> DataFrame:
-    """The smallest size among the proposals named per stage and interest."""
-    named = _sales_documents(documents).select(*SALES_GROUP, "proposal_id").dropna()
-    sized = lookup(named, proposals, ["proposal_id"], "inner")
-    return sized.groupBy(*SALES_GROUP).agg(F.min("attributes").alias("new_proposal_attributes"))
+def with_proposal_size(groups: DataFrame, documents: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Add to rows with a ``SALES_GROUP`` the smallest size among the proposals that the group names."""
+    named = _sales_documents(documents).select(*SALES_GROUP, "proposal_id").where("proposal_id IS NOT NULL")
+    # One row per stage, so that the join can use the partitioning that the wide cycle rows already have.
+    sizes = (
+        lookup(named, proposals, ["proposal_id"], "inner")
+        .groupBy("sales_stage_id")
+        .agg(
+            F.expr("min(attributes) FILTER (WHERE new_has_interest) AS _interested"),
+            F.expr("min(attributes) FILTER (WHERE NOT new_has_interest) AS _refused"),
+        )
+    )
+    sized = groups.join(sizes, "sales_stage_id", "left")
+    return sized.select(*groups.columns, F.expr("if(new_has_interest, _interested, _refused) AS new_proposal_attributes"))
 
 
 def delivery_times(documents: DataFrame) -> DataFrame:

@@ -133,8 +133,7 @@ class Cycles:
 
     def with_proposal_size(self, cycles: DataFrame) -> DataFrame:
         """Add ``new_proposal_attributes``, the smallest size proposed."""
-        sizes = milestones.proposal_sizes(self.documents, self.sources["crm_proposals"])
-        return cycles.join(sizes, milestones.SALES_GROUP, "left")
+        return milestones.with_proposal_size(cycles, self.documents, self.sources["crm_proposals"])
 
     def with_design_size(self, cycles: DataFrame) -> DataFrame:
         """Add ``new_design_attributes``, the smallest size designed."""

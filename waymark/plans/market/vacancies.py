@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.text import plain_form, strip_markup, words
 from waymark.functions.times import month_of
+from waymark.operators.selection import keep_where
 from waymark.plans.market.vocabulary import SEARCHED_FIELDS, Vocabulary
 from waymark.sources.catalog import Sources
 
@@ -81,7 +82,7 @@ def search(vacancies: DataFrame, keyword: str) -> DataFrame:
         hits(F.concat_ws(" ", "title", strip_markup("description"), "tags")).alias("hits"),
         (hits(F.col("title")) > 0).alias("in_title"),
     )
-    return counted.where("hits > 0")
+    return keep_where(counted, F.col("hits") > 0)
 
 
 def tags_without_skill(vacancies: DataFrame, vocabulary: Vocabulary, shortest_alias: int) -> DataFrame:

@@ -46,11 +46,8 @@ class Vocabulary:
         ``outer``, every vacancy has at least one row.
         """
         fields_of_kind = F.coalesce(*(F.when(F.col("kind") == kind, F.lit([*searched[kind]])) for kind in searched))
-        aliases = (
-            self.of_kind(*searched)
-            .select("alias", "kind", "label", "family", words("alias").alias("alias_words"))
-            .withColumn("field", F.explode(fields_of_kind))
-            .withColumn("word", F.get("alias_words", 0))
+        aliases = self.of_kind(*searched).select(
+            "alias", "kind", "label", "family", words("alias").alias("alias_words"), fields_of_kind.alias("fields")
         )
         texts = F.concat(*map(_texts, dict.fromkeys(name for names in searched.values() for name in names)))
         starts = (
@@ -59,13 +56,14 @@ class Vocabulary:
             .select("*", F.posexplode_outer("words").alias("word_number", "word"))
             .withColumn("words", F.slice("words", F.col("word_number") + 1, self._size.longest_alias or 1))
         )
-        starts, aliases = starts.alias("text"), self.for_join(aliases).alias("term")
-        same_words = F.expr(
-            "text.field = term.field AND text.word = term.word AND slice(words, 1, size(alias_words)) = alias_words"
+        matches = F.expr(
+            """word = get(alias_words, 0)
+            AND array_contains(fields, field)
+            AND slice(words, 1, size(alias_words)) = alias_words"""
         )
-        found = starts.join(aliases, same_words, "left" if outer else "inner")
+        found = starts.join(self.for_join(aliases), matches, "left" if outer else "inner")
         return found.where("alias IS NOT NULL OR coalesce(word_number, 0) = 0").select(
-            *keep, "text.field", "word_number", "alias", "kind", "label", "family", F.size("alias_words").alias("length")
+            *keep, "field", "word_number", "alias", "kind", "label", "family", F.size("alias_words").alias("length")
         )
 
     def classify(

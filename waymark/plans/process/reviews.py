@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.times import hours_between, month_of, quarter_of
+from waymark.functions.times import in_hours, month_of, quarter_of
 from waymark.operators.running import max_before, running
 from waymark.plans.cycles.rules import APPROVAL, MILESTONE_DOCUMENTS, REJECTION, REVIEW, SUBMISSION
 
@@ -23,7 +23,7 @@ def reapprovals(docs: DataFrame, status: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"))
     )
-    shift = F.when(F.col("last_at") > F.col("first_at"), hours_between("first_at", "last_at"))
+    shift = F.when(F.col("last_at") > F.col("first_at"), in_hours(F.expr("last_at - first_at")))
     return (
         docs.where(F.col("doc_type").isin(*MILESTONE_DOCUMENTS))
         .join(spans, "doc_id")
@@ -49,7 +49,7 @@ def transitions(docs: DataFrame, status: DataFrame) -> DataFrame:
     per_document = (
         chained.where("previous IS NOT NULL")
         .groupBy("doc_id", F.col("previous.kind").alias("from_kind"), "kind")
-        .agg(F.count("*").alias("steps"), F.sum(hours_between("previous.created_at", "created_at")).alias("hours"))
+        .agg(F.count("*").alias("steps"), in_hours(F.expr("sum(created_at - previous.created_at)")).alias("hours"))
     )
     return (
         per_document.join(docs, "doc_id")
@@ -74,7 +74,7 @@ def approval_waits(docs: DataFrame, status: DataFrame, rank_error: float) -> Dat
     )
     waits = status.where(F.col("type").isin(SUBMISSION, APPROVAL)).groupBy("doc_id").agg(*firsts)
     levels = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
-    sketch = F.percentile_approx(hours_between("submitted_at", "approved_at"), list(levels.values()), int(1 / rank_error))
+    sketch = F.percentile_approx(in_hours(F.expr("approved_at - submitted_at")), list(levels.values()), int(1 / rank_error))
     return (
         waits.where("approved_at >= submitted_at")
         .join(docs, "doc_id")

@@ -71,7 +71,7 @@ def read_pages(payloads: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFra
         .when(F.col("body").rlike(r"[^ \t\r\n]"), "not_object")
         .otherwise("empty")
     )
-    parsed = payloads.withColumn("page", parse_object("body")).withColumn("records", records)
+    parsed = payloads.withColumn("page", parse_object(F.col("body"))).withColumn("records", records)
     return parsed.withColumn("verdict", verdict).drop("page")
 
 
