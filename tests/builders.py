@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators.graphs import GRAPH_ROWS_PER_TASK
 from waymark.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from waymark.sources import tables as stored_tables
 from waymark.sources.catalog import SCHEMAS
 
 SPLIT_EVERYTHING = {
@@ -82,3 +84,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(table: str, *, committed: bool = False) -> Iterator[None]:
+    """Stop a job just before, or with ``committed`` just after, it commits to the table in a folder of this name."""
+    create_marker = stored_tables.create_marker
+
+    def interrupted(spark: SparkSession, location: str) -> None:
+        is_chosen = f"/{table}/_commits/" in location
+        if committed or not is_chosen:
+            create_marker(spark, location)
+        if is_chosen:
+            raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(stored_tables, "create_marker", interrupted)
+        yield

@@ -8,9 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import frame, settings, write_tables
+from tests.builders import Stopped, frame, settings, stop_at_commit, write_tables
 from tests.comparison import rows_of
-from waymark.sources import tables
 from waymark.sources.catalog import SourceError, Sources
 from waymark.sources.csv_files import CsvExport, read_csv, write_csv
 from waymark.sources.scratch import materialize, scratch_scope
@@ -82,13 +81,13 @@ def test_upserts_and_withdrawals_survive_folding(spark, tmp_path):
     assert [rows_of(table.read(as_of=number)) for number in range(6)] == versions
 
 
-def test_a_daily_table_replaces_only_the_days_of_a_finished_write(spark, tmp_path, monkeypatch):
+def test_a_daily_table_replaces_only_the_days_of_a_finished_write(spark, tmp_path):
     schema = "id bigint, day date, value string"
     table = DailyTable(spark, str(tmp_path), schema, "day")
     table.replace_days(frame(spark, schema, [(1, MONDAY, "a"), (2, TUESDAY, "b"), (3, TUESDAY, "c")]))
     table.replace_days(frame(spark, schema, [(4, TUESDAY, "d")]))
-    monkeypatch.setattr(tables, "create_marker", lambda *_: None)
-    table.replace_days(frame(spark, schema, [(5, MONDAY, "never committed")]))
+    with stop_at_commit(tmp_path.name), pytest.raises(Stopped):
+        table.replace_days(frame(spark, schema, [(5, MONDAY, "never committed")]))
 
     assert rows_of(table.read()) == [(1, MONDAY, "a"), (4, TUESDAY, "d")]
     assert sorted(path.name for path in tmp_path.glob("day=*")) == ["day=2024-01-01", "day=2024-01-02"]

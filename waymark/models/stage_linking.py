@@ -76,7 +76,7 @@ def link_by_rates(delivery_stages: DataFrame, leads: DataFrame, rates: Rates) ->
     located = locate(edges, _triggers(leads), ["macro_id", "kind"], "edge", "triggered_at").where("events_before > 0")
 
     # A trigger lies before the edges of its own band and all younger ones, whose steps add up to its rate.
-    steps = [[rate - older for rate, older in pairwise([*by_band, 0.0])] for by_band in rates]
+    steps = [[rate - younger for younger, rate in pairwise([0.0, *by_band])] for by_band in rates]
     band_end = F.get(F.array(*(days(end - start) for start, end in pairwise(AGE_BANDS))), "band")
     in_band = F.coalesce(F.col("preceding.triggered_at") >= F.col("edge") - band_end, F.lit(True))
     weighed = located.groupBy("delivery_stage_id", "macro_id").agg(

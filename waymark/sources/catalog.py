@@ -35,6 +35,7 @@ SCHEMAS = {
     "job_terms": "alias string, kind string, label string, family string",
 }
 CRM_TABLES = tuple(name for name in SCHEMAS if name.startswith("crm_"))
+FILES_PER_BATCH = 10_000
 
 
 class SourceError(ValueError):
@@ -47,7 +48,7 @@ class Sources:
     Streams work through a backlog in batches of ``files_per_batch``, which bounds what a stop can cost.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, str | DataFrame], files_per_batch: int = 10_000):
+    def __init__(self, spark: SparkSession, tables: Mapping[str, str | DataFrame], files_per_batch: int = FILES_PER_BATCH):
         if unknown := sorted(tables.keys() - SCHEMAS.keys()):
             raise SourceError(f"Unknown source tables: {', '.join(unknown)}")
         accept_repeated_json_keys(spark)
@@ -57,9 +58,9 @@ class Sources:
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
+    def in_folder(cls, spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> Self:
         """Tables that lie side by side as ``<name>.parquet``, each a file or a folder of files."""
-        return cls(spark, {name: f"{folder}/{name}.parquet" for name in SCHEMAS})
+        return cls(spark, {name: f"{folder}/{name}.parquet" for name in SCHEMAS}, files_per_batch)
 
     def with_tables(self, **tables: str | DataFrame) -> Self:
         """The same sources with some tables exchanged."""

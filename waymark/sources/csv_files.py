@@ -12,7 +12,6 @@ MAX_COLUMNS = 20_480
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -25,6 +24,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     nested = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))}
     rows.withColumns(nested).write.options(
         **_DIALECT,
+        lineSep="\n",
         emptyValue="",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_FILE,
@@ -39,7 +39,8 @@ def read_csv(spark: SparkSession, location: str, schema: str | None = None) -> D
     Without a schema, the header names the columns and all are text. With one, each header must agree
     with it, and a record that does not fit has its raw text in the extra column ``UNPARSED``.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
+    # Left unset, charToEscapeQuoteEscaping is NUL, and the parser would swallow one that follows a quote.
+    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True, charToEscapeQuoteEscaping='"')
     if schema:
         reader = reader.schema(f"{schema}, {UNPARSED} string")
         reader = reader.options(columnNameOfCorruptRecord=UNPARSED, enforceSchema=False)
