@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.operators.skew import hot_key_test
+from waymark.operators.skew import hot_key_test, shuffle_partitions
 from waymark.sources.scratch import materialize
 
 
@@ -53,25 +53,23 @@ def running(
         within = _windows(by, order, measures)
         return rows.withColumns({name: measure.merge(within[name], F.lit(None)) for name, measure in measures.items()})
 
+    # Only hot keys are ordered, so only they can span slices. The hash lets ties be cut apart too.
+    place = F.when(is_hot, F.struct(*order, F.xxhash64(*rows.columns)))
     # Stored, because range boundaries come from a sample and both readers below must see the same ones.
-    ranged = rows.repartitionByRange(*by, *order, F.xxhash64(*rows.columns))
-    sliced = materialize(ranged.withColumn("_slice", F.when(is_hot, F.spark_partition_id())))
-    sliced = sliced.withColumn("_group", F.struct(*by))
-
-    totals = (
-        sliced.where("_slice IS NOT NULL")
-        .groupBy("_group", "_slice")
-        .agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
-    )
-    over_totals = {name: measure._replace(value=F.col(name)) for name, measure in measures.items()}
-    across = _windows(["_group"], ["_slice"], over_totals)
-    # Hot keys take up contiguous slices, so there are at most (hot keys + slices) rows to broadcast.
+    sliced = materialize(rows.repartitionByRange(*by, place).withColumn("_slice", F.spark_partition_id()))
+    # Unlike its columns, a struct is equal to itself when it holds nulls.
+    group = F.struct(*by).alias("_group")
+
+    totals = sliced.where(is_hot).groupBy(group, "_slice")
+    totals = totals.agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
+    across = _windows(["_group"], ["_slice"], {name: measures[name]._replace(value=F.col(name)) for name in measures})
+    # A hot key's slices are contiguous, so there are at most (hot keys + slices) rows to broadcast.
     carried = totals.select("_group", "_slice", *(across[name].alias(f"_carried_{name}") for name in measures))
 
-    within = _windows([*by, "_slice"], order, measures)
-    merged = {name: measure.merge(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
-    joined = sliced.withColumns(within).join(F.broadcast(carried), ["_group", "_slice"], "left")
-    return joined.withColumns(merged).select(*rows.columns, *measures)
+    one_slice_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    within = one_slice_per_task.withColumns(_windows(["_slice", *by], order, measures)).select("*", group)
+    merged = (measure.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items())
+    return within.join(F.broadcast(carried), ["_group", "_slice"], "left").select(*rows.columns, *merged)
 
 
 def _windows(by: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> dict[str, Column]:

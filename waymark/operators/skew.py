@@ -21,6 +21,11 @@ _DEFAULTS = {SMALL_INPUT_BYTES: 8 * 2**20, HOT_KEY_ROWS: 50_000}
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
     """Whether all the tables that ``rows`` reads are known to add up to at most ``limit_bytes``."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
@@ -40,7 +45,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     if reads_at_most(rows, _setting(spark, SMALL_INPUT_BYTES)):
         return None
     hot_rows = _setting(spark, HOT_KEY_ROWS)
-    most_keys = 2 * _partitions(spark)
+    most_keys = 2 * shuffle_partitions(spark)
     sizes = dict(
         rows.select(*keys)
         .sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
@@ -74,7 +79,7 @@ def lookup(
     is_hot = hot_key_test(facts if profile is None else profile, on)
     is_hot = F.lit(False) if is_hot is None else is_hot
     has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in on))
-    salts = 4 * _partitions(spark)
+    salts = 4 * shuffle_partitions(spark)
     # The salt comes from the row's content, so a retried task sends each row to the same place.
     salt = F.when(is_hot | has_null, F.pmod(F.xxhash64("*"), F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -89,7 +94,3 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
-def _partitions(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
