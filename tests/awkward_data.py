@@ -71,7 +71,7 @@ def _crm_tables(random: Random) -> dict[str, list[tuple]]:
         return pick(LOADS[:2] * 4 + LOADS)
 
     def customer() -> str | None:
-        owners = [7, "7", " 8 ", -9, "", "none", 1.5, 2**63, None]
+        owners = [7, "7", " 8 ", -9, "", "none", "\t7", 7.0, 2**63, None]
         return some_json(salesOwner=owners, segment=["home", "shop", "", None, 3], channel=["web", "all", None])
 
     def document(doc_type: str | None) -> str | None:
@@ -140,7 +140,7 @@ def _job_tables(random: Random) -> dict[str, list]:
             "job_type": pick(["full_time", " ", "", None]),
             "work_mode": pick(["remote", " REMOTE ", "\tremote", "remote-first", None]),
             "location": pick(["U.S. only", "New Mexico", "MÉXICO / Peru", "Java, 日本", "Mars", "", None]),
-            "salary": pick(["$1,000", "null", "\\N", "#1", "", None]),
+            "salary": pick(["$40.5/hour", "$50-75K", "USD 9,000 a month", "€90k", "$0", "null", "\\N", "#1", "", None]),
             "description": pick([" ".join(random.choices(pieces, k=random.randrange(9)))] * 8 + [None]),
         }
 
@@ -153,7 +153,7 @@ def _job_tables(random: Random) -> dict[str, list]:
 
     def record(regional: bool):
         number = random.randrange(100, 260)
-        job_id = pick([number] * 12 + [str(number), f"0{number}", "x", "", 1.5, 2**63, True, None])
+        job_id = pick([number] * 12 + [str(number), f"0{number}", f" {number}", "", float(number), 2**63, True, None])
         published = f"2024-10-{pick(['01', '08', '15', '22', '29'])}T12:00:00{pick(['', '', 'Z', '-03:00', '.000001+00:00'])}"
         published = pick([published] * 12 + ["2024-02-30T00:00:00", "today", "", 2024, None])
         fields = vacancy()

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from waymark.functions.json_values import is_object, json_type, object_field, parse_object, quote_number
+from waymark.functions.json_values import is_object, json_type, object_field, parse_object
 from waymark.functions.numbers import to_bigint, to_scaled_decimal
 from waymark.functions.text import clause_tokens, fill_template, plain_form, strip_markup, words
 from waymark.functions.times import in_hours, iso_to_utc, local_time, timestamp_literal
@@ -22,7 +22,7 @@ def test_only_exactly_one_json_object_is_valid(spark):
     valid = ["{}", ' \n{"a": [1, {"b": null}]}\t']
     invalid = [None, "", "[]", "null", '"{}"', '{"a": 1', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}']
     trailing = ["{} x", "{}{}", "{},{}", "{}]", "{},{}]", "{}}"]
-    check(spark, is_object(parse_object(F.col("value"))), dict.fromkeys(valid, True) | dict.fromkeys(invalid + trailing, False))
+    check(spark, is_object(parse_object("value")), dict.fromkeys(valid, True) | dict.fromkeys(invalid + trailing, False))
 
 
 def test_fields_are_top_level_case_sensitive_and_read_as_text(spark):
@@ -39,17 +39,17 @@ def test_fields_are_top_level_case_sensitive_and_read_as_text(spark):
         '{"key": "first", "key": "last"}': "last",
         '{"key": "a", "cut": "of': None,
     }
-    check(spark, object_field(parse_object(F.col("value")), "key"), expected)
-    check(spark, object_field(parse_object(F.col("value"), only_with=["key"]), "key"), expected)
+    check(spark, object_field(parse_object("value"), "key"), expected)
+    check(spark, object_field(parse_object("value", only_with=["key"]), "key"), expected)
 
 
-def test_quoting_keeps_digits_that_a_double_would_lose(spark):
+def test_verbatim_numbers_keep_digits_that_a_double_would_lose(spark):
     expected = {
         '{"n": 4.99999999999999999999e-7}': "4.99999999999999999999e-7",
         '{"note": "\\"n\\": 1, ", "n" : -1.50 }': "-1.50",
         '{"n": 01}': None,
     }
-    check(spark, object_field(parse_object(quote_number(F.col("value"), "n")), "n"), expected)
+    check(spark, object_field(parse_object("value", verbatim=["n"]), "n"), expected)
 
 
 def test_json_types(spark):
@@ -58,8 +58,8 @@ def test_json_types(spark):
 
 
 def test_integers(spark):
-    readable = {"7": 7, " -07 ": -7, "+7": 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    check(spark, to_bigint(F.col("value")), readable | dict.fromkeys([None, "", "7.0", "1e2", "\t7", "7\n", "٧", str(2**63)]))
+    readable = {"7": 7, "-07": -7, "+7": 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    check(spark, to_bigint(F.col("value")), readable | dict.fromkeys([None, "", "7.0", "1e2", " 7", "7\n", "٧", str(2**63)]))
 
 
 def test_scaled_decimals_are_exact_and_rounded_once(spark):

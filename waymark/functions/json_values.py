@@ -12,20 +12,25 @@ _END_MARK = "waymark: end of text"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
-def parse_object(text: Column, only_with: Sequence[str] = ()) -> Column:
-    """Parse ``text`` once, for any number of ``object_field`` and ``is_object`` calls.
+def parse_object(text: str, verbatim: Sequence[str] = (), only_with: Sequence[str] = ()) -> Column:
+    """Parse the column ``text`` once, for any number of ``object_field`` and ``is_object`` calls.
 
-    Spark's parsers stop at the end of the first value and ignore what follows. The text is
-    therefore parsed as the first element of an array, and counts only if the end mark comes next.
+    Spark's parsers stop at the end of the first value and ignore what follows. The text is therefore
+    parsed as the first element of an array, and counts only if the end mark comes next.
 
-    ``only_with`` lists keys or values made of ASCII letters. A text that cannot hold any of them, not
-    even spelled with escapes, is treated as missing, which is far cheaper than parsing it.
+    A number under one of the ``verbatim`` keys keeps its exact digits, which parsing would normalise or
+    round. ``only_with`` lists keys or values made of ASCII letters: a text that cannot hold any of them,
+    not even spelled with escapes, is treated as missing, which is far cheaper than parsing it.
     """
-    worth_parsing = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    source = F.col(text)
+    wanted = F.ltrim(source, F.lit(" \t\r\n")).startswith("{")
     if only_with:
-        escapes_letter = text.contains("\\u00") & text.rlike(r"\\u00[4-7]")
-        worth_parsing &= reduce(or_, (text.contains(f'"{word}"') for word in only_with)) | escapes_letter
-    return F.when(worth_parsing, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))))
+        escapes_letter = source.contains("\\u00") & source.rlike(r"\\u00[4-7]")
+        wanted &= reduce(or_, (source.contains(f'"{word}"') for word in only_with)) | escapes_letter
+    if verbatim:
+        keys = "|".join(map(re.escape, verbatim))
+        source = F.regexp_replace(source, rf'("(?:{keys})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+    return F.when(wanted, F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',{{"{_END_MARK}":0}}]'))))
 
 
 def is_object(parsed: Column | str) -> Column:
@@ -44,11 +49,6 @@ def nested_field(value: Column | str, dotted_path: str, data_type: str = "string
     return F.try_variant_get(value, path, data_type)
 
 
-def quote_number(text: Column | str, key: str) -> Column:
-    """Put quotes around the number under ``key``, so that parsing keeps its digits instead of a double."""
-    return F.regexp_replace(text, rf'("{re.escape(key)}"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
-
-
 def json_type(value: Column | str) -> Column:
     """The JSON name for the type of a variant."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)

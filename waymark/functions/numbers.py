@@ -3,17 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
+_INTEGER = r"^[+-]?[0-9]++\z"
 _DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def to_bigint(text: Column) -> Column:
-    """A 64-bit integer, with optional sign and outer spaces."""
+    """A 64-bit integer from digits with an optional sign."""
     return F.regexp_extract(text, _INTEGER, 0).try_cast("bigint")
 
 
 def to_scaled_decimal(text: Column, power_of_ten: int, precision: int = 18, scale: int = 2) -> Column:
-    """A decimal number times ``10 ** power_of_ten``, rounded once, halves away from zero."""
+    """A decimal number, outer spaces ignored, times ``10 ** power_of_ten``. Halves go away from zero."""
     number = F.trim(F.regexp_extract(text, _DECIMAL, 0))
     # Rescaling a value like 1e-999999999 would build a billion-digit power of ten.
     vanishing = F.abs(number.try_cast("double")) < 1e-40

@@ -26,15 +26,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
-def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
-    """Whether all the tables that ``rows`` reads are known to add up to at most ``limit_bytes``."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    total = 0
-    while total <= limit_bytes and leaves.hasNext():
-        total += leaves.next().stats().sizeInBytes()
-    return total <= limit_bytes
-
-
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the keys that would overload a task, or None if there are none.
 
@@ -42,7 +33,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     twice the number of partitions.
     """
     spark = rows.sparkSession
-    if reads_at_most(rows, _setting(spark, SMALL_INPUT_BYTES)):
+    if _reads_at_most(rows, _setting(spark, SMALL_INPUT_BYTES)):
         return None
     hot_rows = _setting(spark, HOT_KEY_ROWS)
     most_keys = 2 * shuffle_partitions(spark)
@@ -73,7 +64,7 @@ def lookup(
     """
     spark = facts.sparkSession
     on = list(on)
-    if reads_at_most(dimension, spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()):
+    if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
     is_hot = hot_key_test(facts if profile is None else profile, on)
@@ -89,7 +80,21 @@ def lookup(
 
 def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Keys may be hot on either side."""
-    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi").select(rows.columns)
+    wanted = wanted.select(*keys)
+    return lookup(rows, wanted if _fits_broadcast(wanted) else wanted.distinct(), keys, "left_semi").select(rows.columns)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return _reads_at_most(rows, rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
+def _reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether all the tables that ``rows`` reads are known to add up to at most ``limit_bytes``."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    total = 0
+    while total <= limit_bytes and leaves.hasNext():
+        total += leaves.next().stats().sizeInBytes()
+    return total <= limit_bytes
 
 
 def _setting(spark: SparkSession, name: str) -> int:

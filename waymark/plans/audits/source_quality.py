@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.json_values import is_object, object_field, parse_object
-from waymark.functions.numbers import to_bigint
 from waymark.functions.times import in_hours
 from waymark.operators.selection import keep_where
-from waymark.plans.cycles.attributes import DESIGN_DOCUMENT, DESIGN_SIZE_KEY, OWNER_KEY, design_size, parse_design
+from waymark.plans.cycles.attributes import DESIGN_DOCUMENT, DESIGN_SIZE_KEY, OWNER_KEY, design_size, owner_id
 from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, REJECTION, SUBMISSION, CycleRules
 from waymark.sources.catalog import Sources
 from waymark.sources.tables import SnapshotTable
@@ -58,13 +57,13 @@ def freshness(sources: Sources, late_after_hours: int) -> DataFrame:
 
 def unreadable_json(docs: DataFrame, macros: DataFrame, rules: CycleRules) -> DataFrame:
     """The documents and customers whose JSON, designed size or owner is present but cannot be read."""
-    is_design = F.col("doc_type") == DESIGN_DOCUMENT
-    sizes = docs.withColumn("parsed", F.when(is_design, parse_design("data")).otherwise(parse_object(F.col("data"))))
-    sizes = sizes.withColumn("value", F.when(is_design, object_field("parsed", DESIGN_SIZE_KEY)))
-    owners = macros.withColumn("parsed", parse_object(F.col("attributes")))
-    owners = owners.withColumn("value", object_field("parsed", OWNER_KEY))
-    return _problems(sizes, "crm_docs", "doc_id", "data", design_size("value", rules), "bad_number").union(
-        _problems(owners, "crm_macros", "macro_id", "attributes", to_bigint(F.col("value")), "bad_owner")
+    value = F.col("value")
+    size = F.when(F.col("doc_type") == DESIGN_DOCUMENT, object_field("parsed", DESIGN_SIZE_KEY))
+    sizes = docs.withColumn("parsed", parse_object("data", verbatim=[DESIGN_SIZE_KEY])).withColumn("value", size)
+    owner = object_field("parsed", OWNER_KEY)
+    owners = macros.withColumn("parsed", parse_object("attributes", verbatim=[OWNER_KEY])).withColumn("value", owner)
+    return _problems(sizes, "crm_docs", "doc_id", "data", design_size(value, rules), "bad_number").union(
+        _problems(owners, "crm_macros", "macro_id", "attributes", owner_id(value), "bad_owner")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.json_values import object_field, parse_object, quote_number
+from waymark.functions.json_values import object_field, parse_object
 from waymark.functions.numbers import to_bigint, to_scaled_decimal
 from waymark.functions.times import local_time
 from waymark.operators.selection import first_per_key
@@ -26,32 +26,36 @@ def with_customer_traits(rows: DataFrame, macros: DataFrame, *traits: str, profi
 
     An owner that is missing or unreadable is null; the other three are then ``unknown``.
     """
-    customers = macros.withColumn("attributes", parse_object(F.col("attributes"))).select(
+    customers = macros.withColumn("attributes", parse_object("attributes", verbatim=[OWNER_KEY, *_CUSTOMER_LABELS])).select(
         "macro_id",
-        to_bigint(object_field("attributes", OWNER_KEY)).alias("sales_owner_id"),
+        owner_id(object_field("attributes", OWNER_KEY)).alias("sales_owner_id"),
         *(object_field("attributes", key).alias(key) for key in _CUSTOMER_LABELS),
     )
     described = lookup(rows, customers.select("macro_id", *traits), ["macro_id"], profile=profile)
     return described.withColumns({key: F.coalesce(key, F.lit("unknown")) for key in traits if key in _CUSTOMER_LABELS})
 
 
-def parse_design(data: str) -> Column:
-    """Parse a design document without losing digits of its size."""
-    return parse_object(quote_number(data, DESIGN_SIZE_KEY))
+def owner_id(text: Column) -> Column:
+    """A sales owner's id, or null if it is unreadable."""
+    return to_bigint(F.trim(text))
 
 
-def design_size(size_text: str, rules: CycleRules) -> Column:
+def design_size(text: Column, rules: CycleRules) -> Column:
     """A designed size in the unit of the project history, or null if it is unreadable."""
-    return to_scaled_decimal(F.col(size_text), rules.design_unit_power_of_ten)
+    return to_scaled_decimal(text, rules.design_unit_power_of_ten)
 
 
 def design_sizes(docs: DataFrame, rules: CycleRules) -> DataFrame:
     """The size stated by each design document, approved or not."""
     return (
         docs.where(F.col("doc_type") == DESIGN_DOCUMENT)
-        .withColumn("data", parse_design("data"))
+        .withColumn("data", parse_object("data", verbatim=[DESIGN_SIZE_KEY]))
         .withColumn("size", object_field("data", DESIGN_SIZE_KEY))
-        .select("doc_id", F.col("stage_id").alias("sales_stage_id"), design_size("size", rules).alias("new_design_attributes"))
+        .select(
+            "doc_id",
+            F.col("stage_id").alias("sales_stage_id"),
+            design_size(F.col("size"), rules).alias("new_design_attributes"),
+        )
     )
 
 

@@ -39,7 +39,7 @@ def first_approvals(status: DataFrame, leads: DataFrame, rules: CycleRules) -> D
 def approved_documents(docs: DataFrame, approvals: DataFrame, rules: CycleRules) -> DataFrame:
     """Approved milestone documents of any stage. Their JSON is read first, so that it is never shuffled."""
     relevant = docs.where(F.col("doc_type").isin(*MILESTONE_DOCUMENTS, *DELIVERY_DOCUMENTS)).dropna(subset="stage_id")
-    fields = relevant.withColumn("data", parse_object(F.col("data"), only_with=["ProposalId", "no"])).select(
+    fields = relevant.withColumn("data", parse_object("data", verbatim=["ProposalId"], only_with=["ProposalId", "no"])).select(
         "doc_id",
         "stage_id",
         "doc_type",

@@ -29,8 +29,9 @@ CYCLE_SCHEMA = """
 class Cycles:
     """The steps of the model as properties. Each is planned once, and only when something asks for it.
 
-    ``leads`` and ``documents`` feed several later steps, so they are stored on first use. The ``with_``
-    methods add groups of columns to timeline rows, which lets a report read only the sources it needs.
+    ``leads`` and ``documents`` feed several later steps, so they are stored on first use; assign to any other
+    step to have later ones use a stored copy of it. The ``with_`` methods add groups of columns to timeline
+    rows, which lets a report read only the sources it needs.
     """
 
     def __init__(self, sources: Sources, rules: CycleRules = DEFAULT_RULES):

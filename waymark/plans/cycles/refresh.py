@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.times import timestamp_literal
-from waymark.operators.skew import restrict_to
+from waymark.operators.skew import lookup, restrict_to
 from waymark.plans.cycles import attributes, milestones
 from waymark.plans.cycles.leads import LEAD_SCHEMA, find_leads
 from waymark.plans.cycles.model import CYCLE_SCHEMA, Cycles
 from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, CycleRules
 from waymark.sources.catalog import CRM_TABLES, Sources
 from waymark.sources.scratch import materialize, scratch_scope
-from waymark.sources.tables import KeyedTable
+from waymark.sources.tables import AppendLog, KeyedTable
 
 _LOADED_TABLES = ("crm_stages", "crm_docs", "crm_status")
 _TICK = timedelta(microseconds=1)
@@ -34,7 +34,7 @@ def refresh_cycle_table(
 
 
 class StoredCycles:
-    """The cycle table at ``target``, together with the leads it was built from.
+    """The cycle table at ``target``, together with a log of the leads seen so far.
 
     A commit's number is the end of the load it applies. The record of progress is therefore written in
     the same step as the data, and a run that stops is simply repeated.
@@ -43,7 +43,7 @@ class StoredCycles:
     def __init__(self, spark: SparkSession, target: str, rules: CycleRules = DEFAULT_RULES):
         self.rules = rules
         self._cycles = KeyedTable(spark, f"{target}/cycles", CYCLE_SCHEMA, ["sales_stage_id"])
-        self._leads = KeyedTable(spark, f"{target}/leads", LEAD_SCHEMA, ["sales_stage_id"])
+        self._leads = AppendLog(spark, f"{target}/leads", LEAD_SCHEMA)
 
     def loaded_before(self) -> datetime | None:
         """The end of the last load applied: the table reflects exactly the rows loaded before it."""
@@ -79,13 +79,13 @@ class StoredCycles:
 
     def _build(self, visible: Sources, until: datetime) -> Cycles:
         model = Cycles(visible, self.rules)
-        self._leads.upsert(model.leads, _number(until))
+        found = find_leads(visible["crm_stages"], visible["crm_main"], visible["crm_docs"], self.rules)
+        model.leads = self._leads.append(found, _number(until))
         return model
 
     def _rebuild(self, visible: Sources, since: datetime, until: datetime) -> Cycles:
         arrived = _loaded(visible, F.col("loaded_at") >= timestamp_literal(since))
-        new_leads = materialize(_leads_touched(visible, arrived, self.rules))
-        self._leads.upsert(new_leads, _number(until))
+        new_leads = self._leads.append(_leads_touched(visible, arrived, self.rules), _number(until))
         customers = _affected_customers(visible, arrived, new_leads, self._leads.read(_number(since)))
         return _CustomerCycles(visible, self.rules, self._leads.read(_number(until)), materialize(customers))
 
@@ -98,7 +98,7 @@ class _CustomerCycles(Cycles):
         narrowed = sources.with_tables(
             crm_stages=stages,
             crm_docs=materialize(restrict_to(sources["crm_docs"], stages, "stage_id")),
-            crm_main=restrict_to(sources["crm_main"], customers, "macro_id"),
+            crm_main=materialize(restrict_to(sources["crm_main"], customers, "macro_id")),
             crm_macros=restrict_to(sources["crm_macros"], customers, "macro_id"),
             crm_contracts=restrict_to(sources["crm_contracts"], customers, "macro_id"),
         )
@@ -132,7 +132,7 @@ def _affected_customers(visible: Sources, arrived: Sources, new_leads: DataFrame
     """Every customer with a cycle that the arrived rows may change."""
     is_approval = F.col("type") == APPROVAL
     # A first lead makes all approvals logged under its customer count, also those of other people's documents.
-    first_timers = new_leads.select("macro_id").distinct().subtract(old_leads.select("macro_id").distinct())
+    first_timers = lookup(new_leads, old_leads.select("macro_id").distinct(), ["macro_id"], "left_anti")
     unlocked = restrict_to(visible["crm_status"].where(is_approval), first_timers, "macro_id").select("doc_id")
     approved = arrived["crm_status"].where(is_approval).select("doc_id").union(unlocked)
     docs = restrict_to(visible["crm_docs"].select("doc_id", "stage_id"), approved, "doc_id")

@@ -50,3 +50,9 @@ def also_listed(vacancies: DataFrame, source: str, other_source: str, within_day
         F.sum(side * F.col("events_before")).alias("matches"),
     )
     return matched.where("matches > 0")
+
+
+def without_copies(vacancies: DataFrame, source: str, other_source: str, within_days: int) -> DataFrame:
+    """All vacancies except those of ``source`` that are ``also_listed`` on the other. They are read twice."""
+    copies = also_listed(vacancies, source, other_source, within_days).select(F.lit(source).alias("source"), "job_id")
+    return vacancies.join(copies, ["source", "job_id"], "left_anti")

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.plans.market import combinations, demand, duplicates, listings, report, trends, vacancies
+from waymark.plans.market import combinations, demand, duplicates, listings, report, salaries, trends, vacancies
 from waymark.plans.market.vacancies import Market
-from waymark.sources.boards import GLOBAL_BOARD, REGIONAL_BOARD, newest_records, read_vacancies
+from waymark.sources.boards import GLOBAL_BOARD, REGIONAL_BOARD, latest_of_each_board
 from waymark.sources.catalog import Sources
-from waymark.sources.scratch import scratch_folder
+from waymark.sources.scratch import materialize, scratch_folder
 from waymark.sources.tables import SnapshotTable
 
 
@@ -83,6 +83,11 @@ def approx_employers_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.employers_per_skill(Market.in_folder(spark, data_dir).classified("skill", "place", keep=["employer"]))
 
 
+def salary_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly pay that vacancies advertise, per role and currency."""
+    return salaries.pay_by_role(Market.in_folder(spark, data_dir).classified("role", keep=["salary"]))
+
+
 def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's share of new vacancies month by month, to see which tools rise and fall."""
     return trends.monthly_skill_shares(Market.in_folder(spark, data_dir).classified("skill", keep=["publish_month"]))
@@ -118,12 +123,21 @@ def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_board_duplicates(spark: SparkSession, data_dir: str, within_days: int = 14) -> DataFrame:
     """The regional vacancies that are also on the global board, which merged figures would count twice."""
-    records = read_vacancies(Sources.in_folder(spark, data_dir)["job_payloads"]).where("problem IS NULL")
-    merged = newest_records(records, ["source", "job_id"])
+    merged = latest_of_each_board(Sources.in_folder(spark, data_dir)["job_payloads"])
     matches = duplicates.also_listed(merged, REGIONAL_BOARD.source, GLOBAL_BOARD.source, within_days)
     return matches.toDF("regional_job_id", "global_job_id", "matches")
 
 
+def merged_skill_demand(spark: SparkSession, data_dir: str, within_days: int = 14) -> DataFrame:
+    """Skill demand over both job boards with each opening counted once, and what the regional board adds."""
+    market = Market.in_folder(spark, data_dir)
+    merged = materialize(latest_of_each_board(market.sources["job_payloads"]))
+    openings = duplicates.without_copies(merged, REGIONAL_BOARD.source, GLOBAL_BOARD.source, within_days)
+    classified = market.vocabulary.classify(openings, "skill", keep=["source", "job_id"])
+    shares = demand.vacancy_shares(classified, "skills", "skill", regional_only=F.col("source") == REGIONAL_BOARD.source)
+    return shares.drop("total").withColumn("demand_rank", demand.rank_by_vacancies())
+
+
 def vacancy_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each vacancy stayed listed and when it was gone, worked out from repeated fetches."""
     return listings.spells(Market.in_folder(spark, data_dir).postings)

@@ -13,7 +13,7 @@ SEARCHED_FIELDS = {"skill": ("title", "tags", "description"), "role": ("title",)
 OTHER_ROLE = "Other"
 UNKNOWN_PLACE = "Unknown"
 
-_MAX_BROADCAST_TERMS = 200_000
+MAX_BROADCAST_TERMS = 200_000
 
 
 class Vocabulary:
@@ -28,13 +28,13 @@ class Vocabulary:
 
     def labels(self, kind: str) -> list[str]:
         """The sorted standard names of one kind, for use as the axis of a vector."""
-        if self._size.terms > _MAX_BROADCAST_TERMS:
+        if self._size.terms > MAX_BROADCAST_TERMS:
             raise ValueError(f"A vocabulary of {self._size.terms} terms is too large to list")
         return sorted({row.label for row in self.of_kind(kind).select("label").collect()})
 
     def for_join(self, derived: DataFrame) -> DataFrame:
         """Mark a table with a few rows per term for broadcast, if the vocabulary is small enough."""
-        return F.broadcast(derived) if self._size.terms <= _MAX_BROADCAST_TERMS else derived
+        return F.broadcast(derived) if self._size.terms <= MAX_BROADCAST_TERMS else derived
 
     def mentions(
         self, vacancies: DataFrame, searched: Mapping[str, Sequence[str]], keep: Sequence[str], outer: bool = False
@@ -107,7 +107,8 @@ class Vocabulary:
 
     @cached_property
     def _size(self) -> Row:
-        return self.terms.agg(F.count("*").alias("terms"), F.max(F.size(words("alias"))).alias("longest_alias")).first()
+        longest_alias = F.max(F.size(words("alias"))).alias("longest_alias")
+        return self.terms.coalesce(1).agg(F.count("*").alias("terms"), longest_alias).first()
 
 
 def _texts(field: str) -> Column:

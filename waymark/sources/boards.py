@@ -71,7 +71,7 @@ def read_pages(payloads: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFra
         .when(F.col("body").rlike(r"[^ \t\r\n]"), "not_object")
         .otherwise("empty")
     )
-    parsed = payloads.withColumn("page", parse_object(F.col("body"))).withColumn("records", records)
+    parsed = payloads.withColumn("page", parse_object("body")).withColumn("records", records)
     return parsed.withColumn("verdict", verdict).drop("page")
 
 
@@ -141,6 +141,12 @@ def newest_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_per_key(records, keys, [F.desc("fetched_at"), F.desc("payload_id"), F.desc("position")])
 
 
+def latest_of_each_board(payloads: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
+    """The last usable record of each ``source`` and ``job_id``, for analyses that need not keep the rejects."""
+    usable = read_vacancies(payloads, boards).where("problem IS NULL")
+    return newest_records(usable, ["source", "job_id"]).select("source", "job_id", *VACANCY_FIELDS)
+
+
 def _by_board(boards: Sequence[Board], value: Callable[[Board], Column]) -> Column:
     chosen = value(boards[0])
     for board in boards[1:]:

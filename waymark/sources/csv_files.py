@@ -1,7 +1,8 @@
 """CSV in the common dialect (header, doubled quotes) from which every text comes back unchanged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from waymark.sources.tables import SnapshotTable
 
@@ -33,25 +34,26 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def read_csv(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
-    """Read the CSV files at or below a location; empty fields are null.
+def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Read the CSV files at or below a location, whose headers must agree with ``schema``.
 
-    Without a schema, the header names the columns and all are text. With one, each header must agree
-    with it, and a record that does not fit has its raw text in the extra column ``UNPARSED``.
+    Empty fields are null. A record that does not fit has its raw text in the extra column ``UNPARSED``.
     """
-    # Left unset, charToEscapeQuoteEscaping is NUL, and the parser would swallow one that follows a quote.
-    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True, charToEscapeQuoteEscaping='"')
-    if schema:
-        reader = reader.schema(f"{schema}, {UNPARSED} string")
-        reader = reader.options(columnNameOfCorruptRecord=UNPARSED, enforceSchema=False)
-    return reader.csv(location)
+    reader = _reader(spark).options(columnNameOfCorruptRecord=UNPARSED, enforceSchema=False, recursiveFileLookup=True)
+    return reader.csv(location, f"{schema}, {UNPARSED} string")
 
 
 class CsvExport(SnapshotTable):
-    """A set of CSV files that each run replaces as a whole."""
+    """A set of CSV files that each run replaces as a whole. Every column is read back as text."""
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         write_csv(rows, folder)
 
-    def _load(self, folder: str) -> DataFrame:
-        return read_csv(self.spark, folder)
+    def _load(self, folder: str, written: StructType | None = None) -> DataFrame:
+        as_text = written and StructType([StructField(name, StringType()) for name in written.names])
+        return _reader(self.spark).csv(folder, as_text)
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # Left unset, charToEscapeQuoteEscaping is NUL, and the parser would swallow one that follows a quote.
+    return spark.read.options(**_DIALECT, multiLine=True, charToEscapeQuoteEscaping='"')

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waymark.operators.selection import first_per_key
 from waymark.sources.files import create_marker, list_names
@@ -79,10 +80,10 @@ class SnapshotTable(Table):
         def write(name: str) -> None:
             self._save(rows, f"{self.path}/{name}")
             if check:
-                check(self._load(f"{self.path}/{name}"))
+                check(self._load(f"{self.path}/{name}", rows.schema))
 
         self._commit(self._next_number(), "full", write)
-        return self.read()
+        return self._load(self.location(), rows.schema)
 
     def location(self) -> str:
         """The folder of plain files that holds the current version, for other tools to read."""
@@ -97,8 +98,8 @@ class SnapshotTable(Table):
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
 
-    def _load(self, folder: str) -> DataFrame:
-        return self.spark.read.parquet(folder)
+    def _load(self, folder: str, written: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(folder, "parquet", written)
 
 
 class AppendLog(Table):
