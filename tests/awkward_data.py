@@ -22,10 +22,11 @@ MOMENTS = [
     datetime(2022, 12, 18),
     datetime(2022, 12, 30),
 ]
-LOADS = [datetime(2021, 12, 2, 18), datetime(2022, 6, 1), datetime(2022, 12, 1), datetime(2023, 1, 1), datetime(2023, 2, 1)]
-FETCHES = [datetime(2024, month, date, hour) for month, date, hour in ((1, 8, 6), (1, 8, 18), (2, 5, 6), (4, 1, 6), (7, 1, 0), (12, 2, 6))]
+LOADS = [datetime(*when) for when in ((2021, 12, 2, 18), (2022, 6, 1), (2022, 12, 1), (2023, 1, 1), (2023, 2, 1))]
+FETCHES = [datetime(2024, *when) for when in ((1, 8, 6), (1, 8, 18), (2, 5, 6), (4, 1, 6), (7, 1, 0), (12, 2, 6))]
 SIZES = [None, Decimal("0.00"), Decimal("100.50"), Decimal("2500.00"), Decimal("-3.00")]
-BROKEN_JSON = [None, "", "[]", "7", '{"type": "newProduct"', '{"type": "newProduct"} x', "{'type': 'newProduct'}", "{}{}"]
+REQUEST = '{"type": "newProduct"}'
+BROKEN_JSON = [None, "", "[]", "7", REQUEST[:-1], f"{REQUEST} x", REQUEST.replace('"', "'"), "{}{}"]
 TERMS = [
     ("sql", "skill", "SQL", "language"),
     ("sql server", "skill", "SQL Server", "database"),
@@ -100,22 +101,26 @@ def _crm_tables(random: Random) -> dict[str, list[tuple]]:
     for _ in range(14000):
         doc_id = skewed(len(docs))
         is_own = doc_id and doc_id <= len(docs) and random.random() < 0.85
-        events.append((doc_id, filed[doc_id - 1][1] if is_own else skewed(40), pick([*event_types, None]), pick(MOMENTS), loaded()))
+        macro_id = filed[doc_id - 1][1] if is_own else skewed(40)
+        events.append((doc_id, macro_id, pick([*event_types, None]), pick(MOMENTS), loaded()))
 
     services = ["a.project.b"] * 4 + ["x,a.project.b", "aXprojectXb", "a.Project.b", None]
     local_moments = [None, *(moment - timedelta(hours=hours) for moment in MOMENTS for hours in (6, 0))]
     proposal_ids = ["P1", "P2", "P3", "P1, P1", "", None]
     return {
         "crm_macros": [(number, customer()) for number in range(1, 39)],
-        "crm_main": [(number, pick([*range(1, 41), None]), skewed(90), pick([None, *range(200)])) for number in range(2, 80)]
-        + [(1, 1, 1, 1)],
+        "crm_main": [
+            (1, 1, 1, 1),
+            *((number, pick([*range(1, 41), None]), skewed(90), pick([None, *range(200)])) for number in range(2, 80)),
+        ],
         "crm_stages": stages,
         "crm_docs": docs,
         "crm_status": events,
         "crm_proposals": [("P1", SIZES[2]), ("P2", SIZES[1]), ("P3", None), ("", SIZES[3])],
         "crm_contracts": [(number, pick(proposal_ids), skewed(40), pick([True, False, None])) for number in range(200)],
         "crm_project_history": [
-            (skewed(90) or 1, skewed(120), pick(SIZES), pick(["current", "overdue", None]), pick(MOMENTS)) for _ in range(500)
+            (skewed(90) or 1, skewed(120), pick(SIZES), pick(["current", "overdue", None]), pick(MOMENTS))
+            for _ in range(500)
         ],
         "crm_deliveries": [(skewed(80), pick(services), pick(local_moments)) for _ in range(500)],
     }
@@ -128,12 +133,15 @@ def _job_tables(random: Random) -> dict[str, list]:
         *("ESTADÍSTICA", "estadistica", "A/B testing", "data", "databases", '<a title="java">', "&sql;", "& sql ;"),
         *("1 < 2", '"quoted"', "back\\slash\\", "line\r\nbreak\r", "\n", "🎉", "  "),
     ]
-    titles = ["Data Analyst"] * 3 + ["data-analyst ", "DBA / Data Engineer", "Data Engineer Lead (SQL)", "Chef", "--", "", None]
-    tags = ["SQL", "power", "bi", "Power BI", "jaba", "jav", "javas", "estadistica", "sq", "Data", "data", " ", "", None]
+    titles = ["Data Analyst"] * 3 + ["data-analyst ", "DBA / Data Engineer", "Data Engineer Lead (SQL)"]
+    titles += ["Chef", "--", "", None]
+    tags = ["SQL", "power", "bi", "Power BI", "jaba", "jav", "javas", "estadistica", "sq", "Data", "data"]
+    tags += [" ", "", None]
 
     def vacancy() -> dict:
+        url = f"https://jobs.example/{random.randrange(120)}" + pick(["", "?a", "?b?c"])
         return {
-            "url": pick([f"https://jobs.example/{random.randrange(120)}{pick(['', '?a', '?b?c'])}"] * 5 + ["?a", "", None]),
+            "url": pick([url] * 5 + ["?a", "", None]),
             "title": pick(titles),
             "company": pick(["Busy Agency", "busy  agency!", f"Firm {random.randrange(30)}", "Ñandú", "&", None]),
             "tags": pick([random.choices(tags, k=random.randrange(5))] * 5 + [None]),
@@ -154,7 +162,7 @@ def _job_tables(random: Random) -> dict[str, list]:
     def record(regional: bool):
         number = random.randrange(100, 260)
         job_id = pick([number] * 12 + [str(number), f"0{number}", f" {number}", "", float(number), 2**63, True, None])
-        published = f"2024-10-{pick(['01', '08', '15', '22', '29'])}T12:00:00{pick(['', '', 'Z', '-03:00', '.000001+00:00'])}"
+        published = f"2024-10-{pick(range(1, 30, 7)):02}T12:00:00" + pick(["", "", "Z", "-03:00", ".000001+00:00"])
         published = pick([published] * 12 + ["2024-02-30T00:00:00", "today", "", 2024, None])
         fields = vacancy()
         if regional:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from waymark.sources.catalog import SCHEMAS
+from waymark.sql_definitions import sql_definition
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -21,6 +22,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def defined_rows(name: str, data_dir: str, clause: str = "") -> list[dict]:
+    """The rows of a SQL definition, narrowed by a clause such as ``WHERE ...``."""
+    return run_sql(f"{sql_definition(name)} {clause}", data_dir).to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows, in any row order."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)

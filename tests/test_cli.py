@@ -5,11 +5,13 @@ import json
 import pytest
 
 from tests.builders import day, land
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.crm_scenario import Crm
 from waymark import cli
+from waymark.plans.process.speed import DEFAULT_TARGET_DAYS
 from waymark.registry import JOBS, named_queries
 from waymark.sources.tables import SnapshotTable
+from waymark.sql_definitions import sql_definition
 
 
 @pytest.fixture(autouse=True)
@@ -40,8 +42,26 @@ def test_the_cycle_table_job_takes_locations_zone_template_and_target(spark, tmp
     assert rows_of(table, "crm_url", "sales_creation_date") == [("https://crm.example/5", day(0.25))]
 
 
+def test_the_process_reports_share_one_run(spark, awkward_dir, tmp_path):
+    targets = "target_days=" + json.dumps(DEFAULT_TARGET_DAYS)
+    job = ["job", "publish_process_reports", "--data", awkward_dir, "--target", str(tmp_path)]
+    cli.main([*job, "--set", "report_date=2023-01-01", "--set", targets])
+    definitions = {
+        "timeline": "cycle_timeline",
+        "durations": "milestone_durations",
+        "compliance": "sla_compliance",
+        "funnel": "milestone_funnel",
+        "states": "cycle_states",
+        "backlog": "open_cycles_daily",
+        "paths": "milestone_paths",
+    }
+    for table, definition in definitions.items():
+        assert_matches_sql(SnapshotTable(spark, f"{tmp_path}/{table}").read(), sql_definition(definition), awkward_dir)
+
+
 def test_a_query_is_published_with_its_parameters(spark, sample_dir, tmp_path, capsys):
-    cli.main(["query", "top_skills_by_role_region", "--data", sample_dir, "--set", "top=2", "--csv", "--target", str(tmp_path)])
+    query = ["query", "top_skills_by_role_region", "--data", sample_dir]
+    cli.main([*query, "--set", "top=2", "--csv", "--target", str(tmp_path)])
     published = spark.read.csv(capsys.readouterr().out.strip(), header=True)
     assert rows_of(published.select("skill_rank").distinct()) == [("1",), ("2",)]
 

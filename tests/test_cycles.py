@@ -7,18 +7,25 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import day, land
-from tests.comparison import rows_of, run_sql
+from tests.comparison import defined_rows, rows_of
 from tests.crm_scenario import Crm
 from waymark.plans.cycles import queries
 from waymark.plans.cycles.publish import RepeatedCycleError, publish_cycle_table
 from waymark.plans.cycles.rules import CycleRules
 from waymark.sources.catalog import Sources
 from waymark.sources.tables import SnapshotTable
-from waymark.sql_definitions import sql_definition
 
 RULES = CycleRules(time_zone="UTC", link_template="https://crm.example/{project_id}/{sales_stage_id}")
+CASES = []
 
 
+def rule(case):
+    """Register a case: it adds facts around lead ``n``, created on day 0, and returns what that cycle must show."""
+    CASES.append(case)
+    return case
+
+
+@rule
 def a_new_lead_appears_with_defaults(crm, n):
     return {
         "crm_url": f"https://crm.example/{n}/{n}",
@@ -30,12 +37,14 @@ def a_new_lead_appears_with_defaults(crm, n):
     }
 
 
+@rule
 def a_milestone_is_reached_at_its_first_approval(crm, n):
     crm.document(n, "signing", day(5), day(3))
     crm.document(n, "callReport")
     return {"new_signing_date": day(3), "new_creport_date": None, "new_creport_current_status": None}
 
 
+@rule
 def the_delivery_stage_outranks_the_sales_stage(crm, n):
     crm.document(n, "schedule", day(1))
     crm.document(n, "validation", day(2))
@@ -44,6 +53,7 @@ def the_delivery_stage_outranks_the_sales_stage(crm, n):
     return {"delivery_stage_id": n + 1, "new_schedule_date": day(9), "new_validation_date": day(2)}
 
 
+@rule
 def the_earliest_delivery_stage_with_an_approval_is_shown(crm, n):
     for offset in (1, 2, 3):
         crm.stage(n + offset, n, day(offset))
@@ -53,6 +63,7 @@ def the_earliest_delivery_stage_with_an_approval_is_shown(crm, n):
     return {"delivery_stage_id": n + 2, "new_completion_date": None, "termination_requested": True}
 
 
+@rule
 def a_delivery_stage_belongs_to_the_latest_strictly_earlier_lead(crm, n):
     crm.lead(n + 1, n, day(-1))
     crm.lead(n + 2, n, day(1))
@@ -61,6 +72,7 @@ def a_delivery_stage_belongs_to_the_latest_strictly_earlier_lead(crm, n):
     return {"delivery_stage_id": n + 3}
 
 
+@rule
 def the_delivery_lies_strictly_between_signing_and_validation(crm, n):
     crm.document(n, "signing", day(1))
     crm.document(n, "validation", day(5))
@@ -69,6 +81,7 @@ def the_delivery_lies_strictly_between_signing_and_validation(crm, n):
     return {"new_delivery_date": None}
 
 
+@rule
 def without_validation_the_first_visit_to_any_account_counts(crm, n):
     crm.account(n, main_id=n + 1, project=n + 1)
     crm.document(n, "signing", day(1))
@@ -77,35 +90,41 @@ def without_validation_the_first_visit_to_any_account_counts(crm, n):
     return {"new_delivery_date": day(300).date(), "main_id": n + 1, "project_id": n + 1}
 
 
+@rule
 def without_signing_no_visit_counts(crm, n):
     crm.visit(n, day(3))
     return {"new_delivery_date": None}
 
 
+@rule
 def only_an_approved_exact_no_is_a_refusal(crm, n):
     crm.document(n, "callReport", customerInterested="no")
     crm.document(n, "callReport", day(1), customerInterested="No")
     return {"new_has_interest": True, "new_not_interested_date": None}
 
 
+@rule
 def a_refusal_hides_other_documents(crm, n):
     crm.document(n, "callReport", day(1), customerInterested="no")
     crm.document(n, "signing", day(2))
     return {"new_has_interest": False, "new_not_interested_date": day(1), "new_signing_date": None}
 
 
+@rule
 def a_delivery_outweighs_a_refusal(crm, n):
     a_refusal_hides_other_documents(crm, n)
     crm.visit(n, day(3))
     return {"new_has_interest": True, "new_creport_date": None, "new_signing_date": day(2)}
 
 
+@rule
 def a_proposal_leads_to_the_customers_first_contract(crm, n):
     crm.document(n, "signing", day(1), ProposalId=f" P{n} ")
     crm.add("contracts", (n, f"P{n}", n + 1, True), (n + 1, f"P{n}", n, None), (n + 2, f"P{n}", n, True))
     return {"new_proposal_id": f"P{n}", "new_contract_id": n + 1, "new_contract_active": False}
 
 
+@rule
 def two_proposals_give_the_smaller_size_and_no_contract(crm, n):
     crm.document(n, "signing", day(1), ProposalId=f"B{n}")
     crm.document(n, "signing", day(2), ProposalId=f"A{n}")
@@ -114,12 +133,14 @@ def two_proposals_give_the_smaller_size_and_no_contract(crm, n):
     return {"new_proposal_id": f"A{n}, B{n}", "new_proposal_attributes": 4, "new_contract_id": None}
 
 
+@rule
 def a_second_request_repeats_the_proposal_id(crm, n):
     crm.document(n, "documentation", type="newProduct")
     crm.document(n, "signing", day(1), ProposalId="P")
     return {"new_proposal_id": "P, P"}
 
 
+@rule
 def needs_are_the_smallest_design_minus_the_previous_size(crm, n):
     for size in (0.2, "0.1000005", "n/a"):
         crm.document(n, "designAttributes", someAttributes=size)
@@ -128,53 +149,32 @@ def needs_are_the_smallest_design_minus_the_previous_size(crm, n):
     return {"previous_contract_id": n + 1, "incremental_needs": Decimal("900.01"), "sales_owner_id": 42}
 
 
+@rule
 def the_previous_size_follows_the_projects_newest_lead(crm, n):
     crm.lead(n + 1, n, day(10))
     crm.add("project_history", (n, 1, Decimal(1), "current", day(-1)), (n, 2, Decimal(2), "current", day(5)))
     return {"original_attributes": 2}
 
 
-CASES = dict(
-    enumerate(
-        [
-            a_new_lead_appears_with_defaults,
-            a_milestone_is_reached_at_its_first_approval,
-            the_delivery_stage_outranks_the_sales_stage,
-            the_earliest_delivery_stage_with_an_approval_is_shown,
-            a_delivery_stage_belongs_to_the_latest_strictly_earlier_lead,
-            the_delivery_lies_strictly_between_signing_and_validation,
-            without_validation_the_first_visit_to_any_account_counts,
-            without_signing_no_visit_counts,
-            only_an_approved_exact_no_is_a_refusal,
-            a_refusal_hides_other_documents,
-            a_delivery_outweighs_a_refusal,
-            a_proposal_leads_to_the_customers_first_contract,
-            two_proposals_give_the_smaller_size_and_no_contract,
-            a_second_request_repeats_the_proposal_id,
-            needs_are_the_smallest_design_minus_the_previous_size,
-            the_previous_size_follows_the_projects_newest_lead,
-        ],
-        start=1,
-    )
-)
+def add_case(crm: Crm, case) -> tuple[int, dict]:
+    number = 100 * (CASES.index(case) + 1)
+    crm.customer_with_lead(number)
+    return number, case(crm, number)
 
 
 @pytest.fixture(scope="module")
 def table(spark, tmp_path_factory):
     crm = Crm()
-    for number, case in CASES.items():
-        crm.customer_with_lead(100 * number)
-        case(crm, 100 * number)
+    for case in CASES:
+        add_case(crm, case)
     rows = queries.cycle_table(spark, crm.write(tmp_path_factory.mktemp("cases")), RULES).collect()
     return {row.sales_stage_id: row for row in rows}
 
 
-@pytest.mark.parametrize("number", CASES, ids=lambda number: CASES[number].__name__)
-def test_rule(table, number):
-    crm = Crm()
-    crm.customer_with_lead(100 * number)
-    expected = CASES[number](crm, 100 * number)
-    assert {column: table[100 * number][column] for column in expected} == expected
+@pytest.mark.parametrize("case", CASES)
+def test_rule(table, case):
+    number, expected = add_case(Crm(), case)
+    assert {column: table[number][column] for column in expected} == expected
 
 
 def test_the_first_approval_is_the_earliest_on_the_wall_clock(spark, tmp_path):
@@ -204,9 +204,9 @@ def test_filters_and_columns_reach_the_scan_of_the_event_log(spark, sample_dir,
 
 def test_one_to_one_matching_equals_taking_turns(spark, awkward_dir, either_strategy):
     free = defaultdict(set)
-    for lead in run_sql(sql_definition("lead_stages"), awkward_dir).to_pylist():
+    for lead in defined_rows("lead_stages", awkward_dir):
         free[lead["macro_id"]].add((lead["sales_creation_date"], lead["sales_stage_id"]))
-    links = run_sql(sql_definition("delivery_stage_links"), awkward_dir).to_pylist()
+    links = defined_rows("delivery_stage_links", awkward_dir)
     expected = []
     for link in sorted(links, key=lambda link: (link["delivery_creation_date"], link["delivery_stage_id"])):
         earlier = [lead for lead in free[link["macro_id"]] if lead[0] < link["delivery_creation_date"]]

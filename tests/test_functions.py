@@ -22,7 +22,8 @@ def test_only_exactly_one_json_object_is_valid(spark):
     valid = ["{}", ' \n{"a": [1, {"b": null}]}\t']
     invalid = [None, "", "[]", "null", '"{}"', '{"a": 1', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}']
     trailing = ["{} x", "{}{}", "{},{}", "{}]", "{},{}]", "{}}"]
-    check(spark, is_object(parse_object("value")), dict.fromkeys(valid, True) | dict.fromkeys(invalid + trailing, False))
+    expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid + trailing, False)
+    check(spark, is_object(parse_object("value")), expected)
 
 
 def test_fields_are_top_level_case_sensitive_and_read_as_text(spark):
@@ -59,7 +60,8 @@ def test_json_types(spark):
 
 def test_integers(spark):
     readable = {"7": 7, "-07": -7, "+7": 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    check(spark, to_bigint(F.col("value")), readable | dict.fromkeys([None, "", "7.0", "1e2", " 7", "7\n", "٧", str(2**63)]))
+    unreadable = [None, "", "7.0", "1e2", " 7", "7\n", "٧", str(2**63)]
+    check(spark, to_bigint(F.col("value")), readable | dict.fromkeys(unreadable))
 
 
 def test_scaled_decimals_are_exact_and_rounded_once(spark):
@@ -74,26 +76,31 @@ def test_scaled_decimals_are_exact_and_rounded_once(spark):
         "1e-999999999": "0.00",
         "999999999999.999999": "9999999999999999.99",
     }
-    unreadable = [None, "", ".", "0,52", "n/a", "1 unit", "\t1", "1d", "NaN", "1e12", "999999999999.9999995", "1e999999999999"]
-    check(spark, to_scaled_decimal(F.col("value"), 4), {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable))
+    unreadable = [None, "", ".", "0,52", "n/a", "1 unit", "\t1", "1d", "NaN"]
+    too_large = ["1e12", "999999999999.9999995", "1e999999999999"]
+    expected = {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(unreadable + too_large)
+    check(spark, to_scaled_decimal(F.col("value"), 4), expected)
 
 
 def test_words_keep_accents_plus_and_hash(spark):
-    check(spark, words(F.col("value")), {"C++/C#, Power-BI_2": ["c++", "c#", "power", "bi", "2"], "MÉXICO 日本🎉": ["méxico", "日本"]})
-    check(spark, plain_form(F.col("value")), {" Acme,  Inc. ": "acme inc", "--": None, "": None, None: None})
+    expected = {"C++/C#, Power-BI_2": ["c++", "c#", "power", "bi", "2"], "MÉXICO 日本🎉": ["méxico", "日本"]}
+    check(spark, words("value"), expected)
+    check(spark, plain_form("value"), {" Acme,  Inc. ": "acme inc", "--": None, "": None, None: None})
 
 
 def test_markup_becomes_a_space(spark):
-    check(spark, strip_markup(F.col("value")), {"a<b\nx='&lt;'>c&#39;d": "a c d", "R&D; 1 < 2": "R  1 < 2", "a & b;": "a & b;"})
+    expected = {"a<b\nx='&lt;'>c&#39;d": "a c d", "R&D; 1 < 2": "R  1 < 2", "a & b;": "a & b;"}
+    check(spark, strip_markup("value"), expected)
 
 
 def test_clauses_are_parted_by_one_marker(spark):
-    expected = {"<p>Use Node.js.</p>\n<li>(A&amp;B)": ["|", "use", "node", "js", "|", "a", "b", "|"], "": ["|"], None: None}
-    check(spark, clause_tokens(F.col("value")), expected)
+    expected = {"<p>Use Node.js.</p>\n<li>(A&amp;B)": ["|", "use", "node", "js", "|", "a", "b", "|"]}
+    check(spark, clause_tokens("value"), expected | {"": ["|"], None: None})
 
 
 def test_a_template_is_null_without_all_its_parts(spark):
-    check(spark, fill_template("https://crm.example/{value}?{{x}}"), {7: "https://crm.example/7?{x}", None: None}, "bigint")
+    expected = {7: "https://crm.example/7?{x}", None: None}
+    check(spark, fill_template("https://crm.example/{value}?{{x}}"), expected, "bigint")
 
 
 def test_local_time_runs_backwards_when_summer_time_ends(spark):

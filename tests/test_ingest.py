@@ -43,7 +43,8 @@ def csv_rows(spark, folder) -> list[list[str]]:
 
 def test_failed_fetches_are_quarantined_with_their_body(spark, tmp_path):
     bodies = {1: None, 2: "<html>", 3: '{"error": "later"}'}
-    sources = sources_with(spark, tmp_path, *((key, "global_board", day(0), body) for key, body in bodies.items()), page(4))
+    failed = ((payload_id, "global_board", day(0), body) for payload_id, body in bodies.items())
+    sources = sources_with(spark, tmp_path, *failed, page(4))
     validate_payloads(sources, f"{tmp_path}/out")
     assert published(spark, tmp_path / "out/rejected", "payload_id", "verdict", "body") == [
         (1, "empty", None),
@@ -55,7 +56,10 @@ def test_failed_fetches_are_quarantined_with_their_body(spark, tmp_path):
 def test_the_extract_takes_its_columns_from_the_records_and_replaces_the_last_one(spark, tmp_path):
     target = tmp_path / "out"
     extract_vacancies(sources_with(spark, tmp_path / "old", page(1, {"id": 9, "old": "x"})), str(target))
-    jobs = {"id": 1, "perks": {"days": 2}, "tags": ["a"], "Title": "T"}, {"id": "2", "a.`b": True, "title": "t", "": "e"}
+    jobs = [
+        {"id": 1, "perks": {"days": 2}, "tags": ["a"], "Title": "T"},
+        {"id": "2", "a.`b": True, "title": "t", "": "e"},
+    ]
     sources = sources_with(spark, tmp_path / "new", page(1, *jobs), (2, "global_board", day(0), "[]"))
     result = extract_vacancies(sources, str(target))
 
@@ -72,7 +76,8 @@ def test_postings_survive_the_trip_through_csv_extracts(spark, awkward_dir, tmp_
     sources = Sources.in_folder(spark, awkward_dir)
     write_csv(sources["job_postings"], f"{tmp_path}/extracts")
     loaded = load_extracts(sources, f"{tmp_path}/out", f"{tmp_path}/extracts")
-    expected = [tuple(None if value == "" else value for value in row) for row in sources["job_postings"].distinct().collect()]
+    postings = sources["job_postings"].distinct().collect()
+    expected = [tuple(None if value == "" else value for value in row) for row in postings]
     assert_same_rows(rows_of(loaded.drop("fetch_date")), expected)
     assert published(spark, tmp_path / "out/rejected") == []
 
@@ -83,7 +88,12 @@ def test_loading_a_day_again_replaces_only_that_day_and_sets_misfits_aside(spark
         return load_extracts(Sources(spark, {}), f"{tmp_path}/out", str(tmp_path / name))
 
     load("first.csv", "1,2024-01-01T06:00:00,,a,,,,,,,,", "2,2024-01-08T06:00:00,,b,,,,,,,,")
-    misfits = ["x,2024-01-08T06:00:00,,,,,,,,,,", "4,2024-01-08T06:00:00,short", "5,,,,,,,,,,,", "6,2024-01-01T06:00:00,,,,[,,,,,,"]
+    misfits = [
+        "x,2024-01-08T06:00:00,,,,,,,,,,",
+        "4,2024-01-08T06:00:00,short",
+        "5,,,,,,,,,,,",
+        "6,2024-01-01T06:00:00,,,,[,,,,,,",
+    ]
     table = load("second.csv", "3,2024-01-08T06:00:00,,c,,[],,,,,,", *misfits)
 
     assert rows_of(table, "job_id", "fetch_date", "tags") == [(1, date(2024, 1, 1), None), (3, date(2024, 1, 8), [])]
@@ -108,7 +118,8 @@ def test_a_new_board_needs_only_a_field_mapping(spark, tmp_path):
 
 
 def test_upserts_end_the_same_in_any_order_and_when_repeated(spark, tmp_path):
-    postings = frame(spark, SCHEMAS["job_postings"], [(1, day(5), None, "posted"), (2, day(5), None, "posted"), (3, day(5))])
+    past = [(1, day(5), None, "posted"), (2, day(5), None, "posted"), (3, day(5))]
+    postings = frame(spark, SCHEMAS["job_postings"], past)
     batches = [
         [page(1, {"id": 1, "title": "late page"}, {"id": 4, "title": "old"}, {"id": None}, fetched=day(1))],
         [page(2, {"id": 2, "title": "same time"}, {"id": 4, "title": "new"}, {"id": 4}, fetched=day(5))],
@@ -128,13 +139,18 @@ def test_upserts_end_the_same_in_any_order_and_when_repeated(spark, tmp_path):
 
 
 def test_the_market_report_writes_its_tables_and_one_file_per_dimension(spark, tmp_path):
-    jobs = {"id": 1, "title": "DBA", "tags": ["SQL", "java"], "location": "Peru"}, {"id": 2, "description": "<b>SQL</b>"}, {}
+    jobs = [
+        {"id": 1, "title": "DBA", "tags": ["SQL", "java"], "location": "Peru"},
+        {"id": 2, "description": "<b>SQL</b>"},
+        {},
+    ]
     target = tmp_path / "out"
     publish_market_report(sources_with(spark, tmp_path, page(1, *jobs), page(2, *jobs)), str(target))
 
     header = ["label", "vacancies", "share", "demand_rank"]
     assert csv_rows(spark, target / "skill_summary") == [header, ["SQL", "2", "1.0", "1"], ["Java", "1", "0.5", "2"]]
-    assert csv_rows(spark, target / "region_summary") == [header, ["LATAM", "1", "0.5", "1"], ["Unknown", "1", "0.5", "1"]]
+    regions = [["LATAM", "1", "0.5", "1"], ["Unknown", "1", "0.5", "1"]]
+    assert csv_rows(spark, target / "region_summary") == [header, *regions]
     assert published(spark, target / "skills") == [(1, "Java"), (1, "SQL"), (2, "SQL")]
     assert published(spark, target / "vacancies", "job_id", "role") == [(1, "Database Administrator"), (2, "Other")]
     assert published(spark, target / "rejected", "payload_id", "problem") == [(1, "bad_id"), (2, "bad_id")]

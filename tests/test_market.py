@@ -45,11 +45,12 @@ def test_skills_are_whole_words_outside_markup_anywhere_in_the_text(spark, terms
 
 
 def test_an_alias_does_not_span_two_tags(spark, terms):
-    assert findings(spark, terms, "skill", "tags", [["power", "bi"], [None, "Power_BI"]], "skills") == [[], ["Power BI"]]
+    tags = [["power", "bi"], [None, "Power_BI"]]
+    assert findings(spark, terms, "skill", "tags", tags, "skills") == [[], ["Power BI"]]
 
 
 def test_the_role_is_the_earliest_and_then_the_longest_match(spark, terms):
-    expected = {"DBA / Data Engineer Lead": "Database Administrator", "Sr Data Engineer Lead": "Team Lead", None: "Other"}
+    expected = {"DBA / Data Engineer": "Database Administrator", "Sr Data Engineer Lead": "Team Lead", None: "Other"}
     assert findings(spark, terms, "role", "title", expected, "role") == list(expected.values())
 
 

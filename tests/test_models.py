@@ -2,7 +2,7 @@
 
 from collections import Counter
 from decimal import Decimal
-from statistics import mean
+from statistics import mean, median
 
 import numpy as np
 import pytest
@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import TERMS
 from tests.builders import day, frame
-from tests.comparison import rows_of, run_sql
+from tests.comparison import defined_rows, rows_of
 from waymark.models import cycle_outcomes, queries, stage_linking
 from waymark.models.skill_discovery import discover_skills
 from waymark.models.vacancy_roles import predict_roles
 from waymark.plans.market.vacancies import Market
 from waymark.plans.market.vocabulary import Vocabulary
 from waymark.sources.catalog import SCHEMAS
-from waymark.sql_definitions import sql_definition
 
 CYCLE_SCHEMA = (
     "sales_stage_id bigint, sales_creation_date timestamp_ntz, new_signing_date timestamp_ntz,"
     " new_completion_date timestamp_ntz, segment string, channel string, territory string, sales_owner_id bigint,"
     " new_proposal_attributes decimal(18,2)"
 )
-LEAD_SCHEMA = "macro_id bigint, sales_stage_id bigint, sales_creation_date timestamp_ntz, new_signing_date timestamp_ntz"
+LEAD_SCHEMA = (
+    "macro_id bigint, sales_stage_id bigint, sales_creation_date timestamp_ntz, new_signing_date timestamp_ntz"
+)
 STAGE_SCHEMA = "delivery_stage_id bigint, macro_id bigint, delivery_creation_date timestamp_ntz"
 
 
@@ -37,19 +38,22 @@ def test_signing_propensity_ranks_later_leads_better_than_chance(spark, sample_d
 
 
 def test_completion_times_beat_the_median(spark, sample_dir):
-    (baseline,) = run_sql(
-        f"""SELECT median(days) AS days FROM (
-            SELECT *, new_completion_date::DATE - new_signing_date::DATE AS days FROM ({sql_definition("cycle_timeline")})
-        ) WHERE new_completion_date < '2022-01-01' AND days >= 0""",
-        sample_dir,
-    )["days"].to_pylist()
+    finished = "WHERE new_completion_date < '2022-01-01' AND new_completion_date::DATE >= new_signing_date::DATE"
+    baseline = median(
+        (cycle["new_completion_date"].date() - cycle["new_signing_date"].date()).days
+        for cycle in defined_rows("cycle_timeline", sample_dir, finished)
+    )
     scored = queries.completion_time_model(spark, sample_dir).where("actual_days >= 0").toPandas()
-    assert (scored.predicted_days - scored.actual_days).abs().mean() <= 0.9 * (baseline - scored.actual_days).abs().mean()
+    error, baseline_error = ((guess - scored.actual_days).abs().mean() for guess in (scored.predicted_days, baseline))
+    assert error <= 0.9 * baseline_error
 
 
 @pytest.mark.parametrize("model", [cycle_outcomes.score_signing_chance, cycle_outcomes.predict_days_to_complete])
 def test_predictions_ignore_later_outcomes_and_cope_with_little_or_no_history(spark, model):
-    history = [(n, day(0), day(1) if n % 3 else None, day(2 + n), "ab"[n % 2], "web", None, None, Decimal(n)) for n in range(12)]
+    history = [
+        (n, day(0), day(1) if n % 3 else None, day(2 + n), "ab"[n % 2], "web", None, None, Decimal(n))
+        for n in range(12)
+    ]
 
     def predict(earlier: list[tuple], completed) -> float:
         later = [(100, day(60), day(61), completed, "unseen"), (101, day(60), completed, None, "unseen")]
@@ -113,26 +117,25 @@ def test_skills_taken_out_of_the_vocabulary_are_discovered(spark, sample_dir):
 
 def test_learned_links_beat_the_latest_lead_when_customers_are_pooled(spark, sample_dir):
     """Customers with one lead have certain links. Half of them teach; the rest are pooled into busy customers."""
-    leads = run_sql(f"FROM ({sql_definition('cycle_timeline')}) QUALIFY count(*) OVER (PARTITION BY macro_id) = 1", sample_dir)
-    leads = sorted(leads.to_pylist(), key=lambda lead: lead["macro_id"])
-    links = [link for link in run_sql(sql_definition("delivery_stage_links"), sample_dir).to_pylist() if link["sales_stage_id"]]
-
-    def inputs(own_leads: list[dict], pools: int):
-        pool_of = {lead["macro_id"]: place % pools for place, lead in enumerate(own_leads)}
-        return (
-            frame(spark, schema, [row | {"macro_id": pool_of[row["macro_id"]]} for row in rows if row["macro_id"] in pool_of])
-            for schema, rows in ((STAGE_SCHEMA, links), (LEAD_SCHEMA, own_leads))
-        )
-
-    rates = stage_linking.learn_rates(*inputs(leads[0::2], pools=len(leads)))
-    proposed = stage_linking.link_by_rates(*inputs(leads[1::2], pools=5), rates).collect()
+    only_leads = "QUALIFY count(*) OVER (PARTITION BY macro_id) = 1 ORDER BY macro_id"
+    leads = defined_rows("cycle_timeline", sample_dir, only_leads)
+    links = defined_rows("delivery_stage_links", sample_dir, "WHERE sales_stage_id IS NOT NULL")
+
+    def pooled(own_leads: list[dict], pools: int):
+        pool_of = {lead["macro_id"]: {"macro_id": place % pools} for place, lead in enumerate(own_leads)}
+        for schema, rows in ((STAGE_SCHEMA, links), (LEAD_SCHEMA, own_leads)):
+            yield frame(spark, schema, [row | pool_of[row["macro_id"]] for row in rows if row["macro_id"] in pool_of])
+
+    rates = stage_linking.learn_rates(*pooled(leads[0::2], pools=len(leads)))
+    proposed = stage_linking.link_by_rates(*pooled(leads[1::2], pools=5), rates).collect()
     truth = {link["delivery_stage_id"]: link["sales_stage_id"] for link in links}
-    learned, latest = (mean(row[name] == truth[row.delivery_stage_id] for row in proposed) for name in ("sales_stage_id", "latest_stage_id"))
+    learned = mean(row.sales_stage_id == truth[row.delivery_stage_id] for row in proposed)
+    latest = mean(row.latest_stage_id == truth[row.delivery_stage_id] for row in proposed)
     assert learned >= max(0.8, latest + 0.2)
 
 
 def test_banded_linking_equals_weighing_every_earlier_trigger(spark, awkward_dir, either_strategy):
-    leads, stages = (run_sql(sql_definition(name), awkward_dir).to_pylist() for name in ("cycle_timeline", "delivery_stage_links"))
+    leads, stages = (defined_rows(name, awkward_dir) for name in ("cycle_timeline", "delivery_stage_links"))
     rates = np.random.default_rng(1).random((2, len(stage_linking.AGE_BANDS))).tolist()
     expected = {}
     for stage in stages:
@@ -152,7 +155,8 @@ def test_banded_linking_equals_weighing_every_earlier_trigger(spark, awkward_dir
 
 
 def test_links_are_proposed_for_every_linked_stage_of_customers_with_several_leads(spark, awkward_dir):
-    busy = f"SELECT macro_id FROM ({sql_definition('lead_stages')}) GROUP BY macro_id HAVING count(*) > 1"
-    links = run_sql(f"FROM ({sql_definition('delivery_stage_links')}) WHERE macro_id IN ({busy})", awkward_dir).to_pylist()
-    expected = sorted((link["delivery_stage_id"], link["sales_stage_id"]) for link in links if link["sales_stage_id"])
-    assert rows_of(queries.learned_stage_linking(spark, awkward_dir), "delivery_stage_id", "latest_stage_id") == expected
+    leads = Counter(lead["macro_id"] for lead in defined_rows("lead_stages", awkward_dir))
+    links = defined_rows("delivery_stage_links", awkward_dir, "WHERE sales_stage_id IS NOT NULL")
+    expected = [(link["delivery_stage_id"], link["sales_stage_id"]) for link in links if leads[link["macro_id"]] > 1]
+    proposed = queries.learned_stage_linking(spark, awkward_dir)
+    assert rows_of(proposed, "delivery_stage_id", "latest_stage_id") == sorted(expected)

@@ -20,7 +20,8 @@ from waymark.operators.temporal import earliest_after, events_between, latest_be
 def keyed_times(count: int, seed: int) -> list[tuple]:
     random = Random(seed)
     times = [None, *map(day, range(12))]
-    return [(random.choice([1] * 6 + [None] * 3 + [random.randrange(2, 20)] * 6), random.choice(times), row) for row in range(count)]
+    keys = [1] * 18 + [None] * 9 + [*range(2, 20)]
+    return [(random.choice(keys), random.choice(times), row) for row in range(count)]
 
 
 ROWS, EVENTS = keyed_times(150, seed=1), keyed_times(150, seed=2)
@@ -45,6 +46,11 @@ def test_lookup_equals_a_plain_join(spark, splitting, how):
     assert rows_of(lookup(facts, dimension, ["key"], how)) == rows_of(facts.join(dimension, ["key"], how))
 
 
+def test_lookup_matches_hot_keys_of_another_integer_type(spark, splitting):
+    facts, dimension = frame(spark, ROW_SCHEMA, ROWS), frame(spark, "key int, name string", [(1, "a")])
+    assert rows_of(lookup(facts, dimension, ["key"])) == rows_of(facts.join(dimension, ["key"], "left"))
+
+
 def test_first_per_key(spark):
     rows = frame(spark, "key bigint, value bigint", [(1, 2), (1, None), (1, 3), (None, 4), (None, 4)])
     assert rows_of(first_per_key(rows, ["key"], [F.asc_nulls_last("value")])) == [(None, 4), (1, 2)]
@@ -66,7 +72,8 @@ def test_running_measures(spark, either_strategy):
     for key, number, own in rows:
         before = [value for other, at, value in rows if other == key and at < number and value is not None]
         after = [value for other, at, value in rows if other == key and at > number and value is not None]
-        expected.append((key, number, own, sum(before), sum(after), max(before, default=None), min(after, default=None)))
+        extremes = max(before, default=None), min(after, default=None)
+        expected.append((key, number, own, sum(before), sum(after), *extremes))
     assert_same_rows(rows_of(result), expected)
 
 
@@ -97,7 +104,8 @@ def test_events_between_with_open_empty_and_reversed_intervals(spark, either_str
     )
     expected = []
     for key, start, number, end in intervals:
-        inside = events_of(key, lambda at: start and (at > start or at == start and include_start) and at < (end or day(99)))
+        later = events_of(key, lambda at: start and (at > start or at == start and include_start))
+        inside = [event for event in later if end is None or event[0] < end]
         expected.append((number, len(inside), *((inside[0][1], inside[-1][1]) if inside else (None, None))))
     assert rows_of(result, "id", "events", "first.event_id", "last.event_id") == expected
 
@@ -106,7 +114,8 @@ def test_labels_are_counted_against_all_rows_of_their_group(spark):
     rows = frame(spark, "month int, labels array<string>", [(1, ["a", "b"]), (1, ["a"]), (1, []), (2, [])])
     found = [(1, "a", 2, 3), (1, "b", 1, 3)]
     assert rows_of(count_labels(rows, "labels", "label", ["month"])) == found
-    assert rows_of(count_labels(rows, "labels", "label", ["month"], zeros=True)) == [*found, (2, "a", 0, 1), (2, "b", 0, 1)]
+    absent = [(2, "a", 0, 1), (2, "b", 0, 1)]
+    assert rows_of(count_labels(rows, "labels", "label", ["month"], zeros=True)) == found + absent
 
 
 def test_medians_and_ranks(spark, either_strategy):
@@ -135,7 +144,8 @@ def test_tree_roots_of_deep_and_wide_trees(spark, either_strategy):
     ids = random.sample(range(10_000), 400)
     parents, expected = {}, {}
     for place, node in enumerate(ids):
-        parents[node] = [None, *ids][place] if place < 100 else random.choice([None, ids[50], random.choice(ids[:place])])
+        previous = ids[place - 1] if place else None
+        parents[node] = previous if place < 100 else random.choice([None, ids[50], random.choice(ids[:place])])
         root, depth = expected.get(parents[node], (node, -1))
         expected[node] = root, depth + 1
     result = tree_roots(frame(spark, "id bigint, parent bigint", parents.items()), "id", "parent")

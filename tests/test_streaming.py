@@ -67,7 +67,8 @@ def test_an_alert_is_raised_by_time_alone_and_withdrawn_by_a_late_signing(spark,
 
 def test_late_and_repeated_pages_go_into_the_snapshot_of_their_own_day(spark, tmp_path):
     def page(payload_id: int, fetched: datetime, *jobs: tuple) -> tuple:
-        return payload_id, "global_board", fetched, json.dumps({"jobs": [{"id": key, "title": title} for key, title in jobs]})
+        records = [{"id": job_id, "title": title} for job_id, title in jobs]
+        return payload_id, "global_board", fetched, json.dumps({"jobs": records})
 
     def run() -> list[tuple]:
         sources = Sources.in_folder(spark, folder, files_per_batch=1)
@@ -75,10 +76,12 @@ def test_late_and_repeated_pages_go_into_the_snapshot_of_their_own_day(spark, tm
 
     monday, tuesday = day(0).date(), day(1).date()
     regional = (2, "regional_board", day(1), json.dumps({"results": [{"ref": "1", "headline": "Chef"}]}))
-    folder = write_tables(tmp_path, job_terms=TERMS, job_payloads=[page(1, day(1), (1, "Data Analyst"), (2, "Data Analyst")), regional])
+    first = page(1, day(1), (1, "Data Analyst"), (2, "Data Analyst"))
+    folder = write_tables(tmp_path, job_terms=TERMS, job_payloads=[first, regional])
     assert run() == [(tuesday, "global_board", "Data Analyst", 2, 2), (tuesday, "regional_board", "Other", 1, 1)]
 
-    land(folder, "job_payloads", [page(3, day(0), (1, "Chef"), ("bad", "Chef")), page(4, day(0.9), (2, "DBA"), (3, "Data Analyst"))])
+    late = [page(3, day(0), (1, "Chef"), ("bad", "Chef")), page(4, day(0.9), (2, "DBA"), (3, "Data Analyst"))]
+    land(folder, "job_payloads", late)
     for committed in (False, True):
         with stop_at_commit("snapshots", committed=committed), pytest.raises(StreamingQueryException, match="Stopped"):
             run()

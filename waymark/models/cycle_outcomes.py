@@ -36,7 +36,7 @@ def score_signing_chance(cycles: DataFrame, learn_before: datetime) -> DataFrame
         )
     )
     # Equal examples become one weighted row, so the optimiser's passes do not grow with the table.
-    examples = materialize(rows.where("teaches").groupBy(*traits, F.col("signed").cast("double").alias("label")).count())
+    examples = materialize(rows.where("teaches").groupBy(*traits, F.expr("double(signed) AS label")).count())
     total, signed = examples.selectExpr("coalesce(sum(count), 0)", "coalesce(sum(count * label), 0)").first()
     scored = rows.where("NOT teaches")
     if signed in (0, total):
@@ -67,7 +67,8 @@ def predict_days_to_complete(cycles: DataFrame, learn_before: datetime) -> DataF
         )
     )
     cutoff = timestamp_literal(learn_before)
-    examples = rows.where((F.greatest("new_signing_date", "new_completion_date") < cutoff) & (F.col("actual_days") >= 0))
+    known_by_then = F.greatest("new_signing_date", "new_completion_date") < cutoff
+    examples = rows.where(known_by_then & (F.col("actual_days") >= 0))
     total, shortest, longest = examples.selectExpr("count(*)", "min(actual_days)", "max(actual_days)").first()
     scored = rows.where(F.col("new_signing_date") >= cutoff)
     if shortest == longest:
@@ -92,7 +93,8 @@ def cluster_needs(cycles: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
         )
     )
     axes = ("log_size", "log_growth")
-    spreads = points.select(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)).first()
+    spread_of = (F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)
+    spreads = points.select(*spread_of).first()
     scaled = [(F.col(axis) - mean) / deviation for axis, (mean, deviation, varies) in zip(axes, spreads) if varies]
     if clusters == 1 or not scaled:
         return points.withColumn("cluster_id", F.lit(0))

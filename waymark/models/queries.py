@@ -7,35 +7,44 @@ from pyspark.sql import functions as F
 
 from waymark.models import cycle_outcomes, skill_discovery, stage_linking, vacancy_roles
 from waymark.plans.cycles.model import Cycles
+from waymark.plans.cycles.rules import DEFAULT_RULES, CycleRules
 from waymark.plans.market.vacancies import Market
 
 
-def signing_propensity(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2022, 1, 1)) -> DataFrame:
+def signing_propensity(
+    spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2022, 1, 1), rules: CycleRules = DEFAULT_RULES
+) -> DataFrame:
     """Recent leads scored by how often their type of customer went on to sign."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     outcomes = cycles.timeline.select("sales_stage_id", "macro_id", "sales_creation_date", "new_signing_date")
     described = cycles.with_traits(outcomes, *cycle_outcomes.CUSTOMER_TYPE, "sales_owner_id")
     return cycle_outcomes.score_signing_chance(described, learn_before)
 
 
-def completion_time_model(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2022, 1, 1)) -> DataFrame:
+def completion_time_model(
+    spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2022, 1, 1), rules: CycleRules = DEFAULT_RULES
+) -> DataFrame:
     """The days that each recently signed cycle should take to complete, as far as can be told at signing."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     signed = cycles.with_proposal_size(cycles.timeline.where("new_signing_date IS NOT NULL")).select(
         "sales_stage_id", "macro_id", "new_signing_date", "new_completion_date", "new_proposal_attributes"
     )
-    return cycle_outcomes.predict_days_to_complete(cycles.with_traits(signed, *cycle_outcomes.CUSTOMER_TYPE), learn_before)
+    described = cycles.with_traits(signed, *cycle_outcomes.CUSTOMER_TYPE)
+    return cycle_outcomes.predict_days_to_complete(described, learn_before)
 
 
-def need_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def need_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 4, rules: CycleRules = DEFAULT_RULES
+) -> DataFrame:
     """Common patterns of new needs, found by grouping cycles on original size and growth."""
-    cycles = Cycles.in_folder(spark, data_dir)
-    return cycle_outcomes.cluster_needs(cycles.with_sizes(cycles.timeline), clusters)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
+    sized = cycles.with_sizes(cycles.timeline.select("sales_stage_id", "main_id"))
+    return cycle_outcomes.cluster_needs(sized, clusters)
 
 
-def learned_stage_linking(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_stage_linking(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Better links for the delivery stages of customers with several leads, learned from those with one."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     signings = cycles.sales_groups.groupBy("sales_stage_id").agg(F.min("new_signing_date").alias("new_signing_date"))
     return stage_linking.propose_links(cycles.delivery_stages, cycles.leads.join(signings, "sales_stage_id", "left"))
 

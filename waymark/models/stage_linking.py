@@ -55,11 +55,12 @@ def learn_rates(delivery_stages: DataFrame, leads: DataFrame) -> Rates:
     tallies = credited.dropna().select("kind", band.alias("band")).unionByName(triggers.select("kind"), True)
     seen = {(kind, band): count for kind, band, count in tallies.groupBy("kind", "band").count().collect()}
     widths = [*(end - start for start, end in pairwise(AGE_BANDS)), _LAST_BAND_DAYS]
-    # Half a stage in every band keeps unseen cases possible, and favours recent triggers without any data.
-    return [
-        [(seen.get((kind, band), 0) + 0.5) / (seen.get((kind, None), 0) + 1) / width for band, width in enumerate(widths)]
-        for kind in TRIGGERS
-    ]
+
+    def stages_per_trigger(kind: int, band: int) -> float:
+        # Half a stage in every band keeps unseen cases possible, and favours recent triggers without any data.
+        return (seen.get((kind, band), 0) + 0.5) / (seen.get((kind, None), 0) + 1)
+
+    return [[stages_per_trigger(kind, band) / width for band, width in enumerate(widths)] for kind in TRIGGERS]
 
 
 def link_by_rates(delivery_stages: DataFrame, leads: DataFrame, rates: Rates) -> DataFrame:

@@ -26,10 +26,10 @@ def predict_roles(vacancies: DataFrame, vocabulary: Vocabulary, learn_before: da
         fields=SEARCHED_FIELDS | {"skill": ("tags", "description")},
     )
     teaches = (F.col("role") != OTHER_ROLE) & (F.col("first_fetched_at") < timestamp_literal(learn_before))
-    rows = materialize(classified.select("job_id", F.col("role").alias("title_role"), "skills", teaches.alias("teaches")))
+    rows = materialize(classified.select("job_id", F.expr("role AS title_role"), "skills", teaches.alias("teaches")))
     examples, scored = rows.where("teaches"), rows.where("NOT teaches")
 
-    roles = [row.title_role for row in examples.groupBy("title_role").count().sort(F.desc("count"), "title_role").collect()]
+    roles = sorted(row.title_role for row in examples.select("title_role").distinct().collect())
     skills = vocabulary.labels("skill")
     if len(roles) < 2 or not skills:
         return scored.select("job_id", "title_role", F.lit(roles[0] if roles else OTHER_ROLE).alias("predicted_role"))

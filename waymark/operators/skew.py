@@ -67,7 +67,9 @@ def lookup(
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
-    is_hot = hot_key_test(facts if profile is None else profile, on)
+    # Equal keys of different types hash differently, so the two sides would disagree on what is hot.
+    comparable = facts.select(on).dtypes == dimension.select(on).dtypes
+    is_hot = hot_key_test(facts if profile is None else profile, on) if comparable else None
     is_hot = F.lit(False) if is_hot is None else is_hot
     has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in on))
     salts = 4 * shuffle_partitions(spark)
@@ -81,7 +83,9 @@ def lookup(
 def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Keys may be hot on either side."""
     wanted = wanted.select(*keys)
-    return lookup(rows, wanted if _fits_broadcast(wanted) else wanted.distinct(), keys, "left_semi").select(rows.columns)
+    if not _fits_broadcast(wanted):
+        wanted = wanted.distinct()
+    return lookup(rows, wanted, keys, "left_semi").select(rows.columns)
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -9,6 +9,7 @@ from waymark.operators.skew import lookup
 from waymark.operators.temporal import events_between
 from waymark.plans.cycles.milestones import SALES_GROUP, listed_proposal_ids
 from waymark.plans.cycles.rules import SHARED_MILESTONES
+from waymark.sources.scratch import materialize
 
 
 def proposal_problems(sales_groups: DataFrame, proposals: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -21,9 +22,11 @@ def proposal_problems(sales_groups: DataFrame, proposals: DataFrame, contracts:
         F.array_max("proposal_ids").alias("proposal_id"),
         F.expr("size(proposal_ids) * requests * accounts").alias("listed"),
     )
+    signed = materialize(signed)
     known = proposals.select("proposal_id", F.lit(True).alias("known"))
     contract_counts = contracts.groupBy("macro_id", "proposal_id").agg(F.count("*").alias("contracts"))
-    checked = lookup(lookup(signed, known, ["proposal_id"]), contract_counts, ["macro_id", "proposal_id"], profile=signed)
+    checked = lookup(signed, known, ["proposal_id"])
+    checked = lookup(checked, contract_counts, ["macro_id", "proposal_id"], profile=signed)
     problem = F.expr(
         """CASE
             WHEN coalesce(proposal_id, '') = '' THEN 'no_id'

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.plans.audits import cycle_quality, source_quality
 from waymark.plans.cycles.milestones import delivery_times
 from waymark.plans.cycles.model import Cycles
+from waymark.plans.cycles.rules import DEFAULT_RULES, CycleRules
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import materialize, scratch_folder
 
@@ -30,31 +31,33 @@ def doc_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_quality.status_disagreements(sources["crm_docs"], sources["crm_status"])
 
 
-def proposal_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def proposal_exceptions(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """The signed sales stages that lack exactly one proposal with one contract, and why."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     sources = cycles.sources
     return cycle_quality.proposal_problems(cycles.sales_groups, sources["crm_proposals"], sources["crm_contracts"])
 
 
-def delivery_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_stage_audit(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """For every delivery stage, whether the cycle table shows it, why not, and what is lost with it."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     cycles.links = materialize(cycles.links)
     return cycle_quality.delivery_stage_outcomes(cycles.links, delivery_times(cycles.documents), cycles.timeline)
 
 
-def ambiguous_delivery_links(spark: SparkSession, data_dir: str, within_days: int = 90) -> DataFrame:
+def ambiguous_delivery_links(
+    spark: SparkSession, data_dir: str, within_days: int = 90, rules: CycleRules = DEFAULT_RULES
+) -> DataFrame:
     """The delivery stages whose link by time is doubtful because the customer had several recent leads."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     return cycle_quality.ambiguous_links(cycles.delivery_stages, cycles.leads, within_days)
 
 
-def shared_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_deliveries(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """The deliveries that several cycles claim, which inflates the count of delivered products."""
-    return cycle_quality.deliveries_claimed_twice(Cycles.in_folder(spark, data_dir).timeline)
+    return cycle_quality.deliveries_claimed_twice(Cycles.in_folder(spark, data_dir, rules).timeline)
 
 
-def milestone_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def milestone_source_conflicts(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Per quarter, whether schedule, validation and completion are recorded in either stage or in both."""
-    return cycle_quality.recording_conflicts(Cycles.in_folder(spark, data_dir).timeline)
+    return cycle_quality.recording_conflicts(Cycles.in_folder(spark, data_dir, rules).timeline)

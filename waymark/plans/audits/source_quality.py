@@ -76,14 +76,14 @@ def quarantine_unreadable_json(sources: Sources, target: str, rules: CycleRules
 
 def status_disagreements(docs: DataFrame, status: DataFrame) -> DataFrame:
     """The documents whose status is not what their last event implies. Without events that is ``draft``."""
-    latest_of_each = (F.max(F.when(F.col("type") == event, F.col("created_at"))) for event in AGREEING_STATUSES)
-    last_type = F.coalesce(
-        *(F.when(latest == F.max("created_at"), event) for event, latest in zip(AGREEING_STATUSES, latest_of_each))
-    )
+    # Plain maxima keep the largest table in a hash aggregate, where the maximum of a struct would sort it.
+    last_at = F.max("created_at")
+    last_of = {event: F.max(F.when(F.col("type") == event, F.col("created_at"))) for event in AGREEING_STATUSES}
+    last_type = F.coalesce(*(F.when(last_of[event] == last_at, event) for event in AGREEING_STATUSES))
     last_events = (
         status.where(F.col("type").isin(*AGREEING_STATUSES))
         .groupBy("doc_id")
-        .agg(last_type.alias("last_event_type"), F.max("created_at").alias("last_event_at"))
+        .agg(last_type.alias("last_event_type"), last_at.alias("last_event_at"))
     )
     agrees = F.when(F.col("last_event_type").isNull(), F.col("doc_status") == "draft")
     for event, statuses in AGREEING_STATUSES.items():
@@ -107,7 +107,8 @@ def _check_foreign_key(sources: Sources, table: str, column: str, target: str) -
 
 
 def _problems(rows: DataFrame, table: str, row_id: str, text: str, number: Column, bad_number: str) -> DataFrame:
-    problem = F.when(~is_object("parsed"), "invalid_json").when(F.col("value").isNotNull() & number.isNull(), bad_number)
+    is_unreadable = F.col("value").isNotNull() & number.isNull()
+    problem = F.when(~is_object("parsed"), "invalid_json").when(is_unreadable, bad_number)
     checked = rows.where(F.col(text).isNotNull()).select(
         F.lit(table).alias("source_table"),
         F.col(row_id).alias("row_id"),

@@ -10,7 +10,9 @@ WITH signed AS (
 checked AS (
     SELECT s.*,
         (SELECT count(*) FROM crm_proposals p WHERE p.proposal_id = new_proposal_id) AS proposals,
-        (SELECT count(*) FROM crm_contracts c WHERE c.proposal_id = new_proposal_id AND c.macro_id = s.macro_id) AS contracts
+        (
+            SELECT count(*) FROM crm_contracts c WHERE c.proposal_id = new_proposal_id AND c.macro_id = s.macro_id
+        ) AS contracts
     FROM signed s
 )
 SELECT sales_stage_id, new_has_interest, new_proposal_id,

@@ -11,7 +11,8 @@ from waymark.sources.scratch import materialize
 
 def versions(history: DataFrame) -> DataFrame:
     """The periods during which a project's contract and size stayed the same, without gaps or overlaps."""
-    entries = history.groupBy("project_id", "created_at").agg(F.max(F.struct("contract_id", "attributes")).alias("terms"))
+    largest_terms = F.max(F.struct("contract_id", "attributes")).alias("terms")
+    entries = history.groupBy("project_id", "created_at").agg(largest_terms)
     compared = running(
         entries,
         ["project_id"],

@@ -7,42 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from waymark.operators.graphs import group_by_shared_values
 from waymark.plans.customers import activity, history, needs, sales
 from waymark.plans.cycles.model import Cycles
-from waymark.plans.cycles.rules import DEFAULT_RULES
+from waymark.plans.cycles.rules import DEFAULT_RULES, CycleRules
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import materialize
 
 
-def needs_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def needs_by_segment(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Which types of customers need how much more product, by year, with subtotals by segment and channel."""
-    cycles = Cycles.in_folder(spark, data_dir)
-    sized = cycles.with_sizes(cycles.timeline).select("macro_id", "sales_creation_date", "incremental_needs")
-    described = cycles.with_traits(sized.dropna(subset="incremental_needs"), "segment", "channel")
-    return needs.needs_per_group(materialize(described))
+    cycles = Cycles.in_folder(spark, data_dir, rules)
+    sized = cycles.with_sizes(cycles.timeline.select("sales_stage_id", "main_id", "macro_id", "sales_creation_date"))
+    measured = sized.select("macro_id", "sales_creation_date", "incremental_needs").dropna()
+    return needs.needs_per_group(materialize(cycles.with_traits(measured, "segment", "channel")))
 
 
-def proposal_design_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def proposal_design_gap(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """How far the delivered design departs from the signed proposal, by month of signing."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     return needs.design_gaps(cycles.with_design_size(cycles.with_proposal_size(cycles.timeline)))
 
 
-def owner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_scorecard(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Sales owners compared per year by cycles signed, completed and terminated, speed and size sold."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     sold = cycles.with_contract(cycles.with_sizes(cycles.timeline))
     return sales.scorecard(cycles.with_traits(sold, "sales_owner_id"))
 
 
-def product_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_adoption(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """What share of existing customers ask for, buy and buy again the product, by segment and first year."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     sources = cycles.sources
     return sales.adoption(cycles.timeline, sources["crm_main"], sources["crm_project_history"], sources["crm_macros"])
 
 
-def repeat_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_cycles(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's cycles in sequence, with the time since the previous one and the purchases before it."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     return sales.cycle_sequence(cycles.timeline, profile=cycles.leads)
 
 

@@ -33,8 +33,9 @@ def scorecard(cycles: DataFrame) -> DataFrame:
 def adoption(timeline: DataFrame, accounts: DataFrame, history: DataFrame, macros: DataFrame) -> DataFrame:
     """Customers who asked for, bought and bought again the product, by segment and year of first contract."""
     project_starts = history.groupBy("project_id").agg(F.min("created_at").alias("started_at"))
+    owned = accounts.where("macro_id IS NOT NULL").select("main_id", "macro_id", "project_id")
     customers = (
-        lookup(accounts.select("main_id", "macro_id", "project_id").dropna(subset="macro_id"), project_starts, ["project_id"])
+        lookup(owned, project_starts, ["project_id"])
         .groupBy("macro_id")
         .agg(F.coalesce(F.year(F.min("started_at")), F.lit(0)).alias("first_year"))
     )

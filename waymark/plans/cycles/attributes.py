@@ -21,12 +21,15 @@ _CUSTOMER_LABELS = ("segment", "channel", "territory")
 _ENTRY_RANK = ("created_at", "contract_id", "attributes")
 
 
-def with_customer_traits(rows: DataFrame, macros: DataFrame, *traits: str, profile: DataFrame | None = None) -> DataFrame:
+def with_customer_traits(
+    rows: DataFrame, macros: DataFrame, *traits: str, profile: DataFrame | None = None
+) -> DataFrame:
     """Add any of ``sales_owner_id``, ``segment``, ``channel`` and ``territory`` by ``macro_id``.
 
     An owner that is missing or unreadable is null; the other three are then ``unknown``.
     """
-    customers = macros.withColumn("attributes", parse_object("attributes", verbatim=[OWNER_KEY, *_CUSTOMER_LABELS])).select(
+    parsed = parse_object("attributes", verbatim=[OWNER_KEY, *_CUSTOMER_LABELS])
+    customers = macros.withColumn("attributes", parsed).select(
         "macro_id",
         owner_id(object_field("attributes", OWNER_KEY)).alias("sales_owner_id"),
         *(object_field("attributes", key).alias(key) for key in _CUSTOMER_LABELS),
@@ -95,5 +98,6 @@ def previous_per_cycle(
         "preceding.created_at AS entry_at",
         "preceding.contract_id AS previous_contract_id",
         "preceding.attributes AS original_attributes",
-        "NOT (preceding.contract_id <=> previous_contract_id AND preceding.attributes <=> original_attributes) AS differs",
+        "NOT preceding.contract_id <=> previous_contract_id"
+        " OR NOT preceding.attributes <=> original_attributes AS differs",
     )

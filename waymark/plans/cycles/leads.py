@@ -46,16 +46,13 @@ def find_leads(stages: DataFrame, accounts: DataFrame, docs: DataFrame, rules: C
 
 def lead_accounts(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each lead with each account of its customer."""
-    own_columns = leads.select("macro_id", "sales_stage_id", "sales_creation_date", "requests")
-    return lookup(own_columns, accounts, ["macro_id"], "inner").select(
-        "main_id", "project_id", "customer_id", *own_columns.columns
-    )
+    own = leads.select("macro_id", "sales_stage_id", "sales_creation_date")
+    return lookup(own, accounts, ["macro_id"], "inner").select("main_id", "project_id", "customer_id", *own.columns)
 
 
 def lead_requests(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each lead with each account of its customer, repeated for every request it holds."""
-    repeated = leads.withColumn("requests", F.explode(F.sequence(F.lit(1), "requests")))
-    return lead_accounts(repeated, accounts).drop("requests")
+    return lead_accounts(leads.withColumn("request", F.explode(F.sequence(F.lit(1), "requests"))), accounts)
 
 
 def find_delivery_stages(stages: DataFrame, rules: CycleRules) -> DataFrame:

@@ -39,7 +39,8 @@ def first_approvals(status: DataFrame, leads: DataFrame, rules: CycleRules) -> D
 def approved_documents(docs: DataFrame, approvals: DataFrame, rules: CycleRules) -> DataFrame:
     """Approved milestone documents of any stage. Their JSON is read first, so that it is never shuffled."""
     relevant = docs.where(F.col("doc_type").isin(*MILESTONE_DOCUMENTS, *DELIVERY_DOCUMENTS)).dropna(subset="stage_id")
-    fields = relevant.withColumn("data", parse_object("data", verbatim=["ProposalId"], only_with=["ProposalId", "no"])).select(
+    parsed = parse_object("data", verbatim=["ProposalId"], only_with=["ProposalId", "no"])
+    fields = relevant.withColumn("data", parsed).select(
         "doc_id",
         "stage_id",
         "doc_type",
@@ -84,8 +85,8 @@ def with_proposal_size(groups: DataFrame, documents: DataFrame, proposals: DataF
             F.expr("min(attributes) FILTER (WHERE NOT new_has_interest) AS _refused"),
         )
     )
-    sized = groups.join(sizes, "sales_stage_id", "left")
-    return sized.select(*groups.columns, F.expr("if(new_has_interest, _interested, _refused) AS new_proposal_attributes"))
+    own_size = F.expr("if(new_has_interest, _interested, _refused) AS new_proposal_attributes")
+    return groups.join(sizes, "sales_stage_id", "left").select(*groups.columns, own_size)
 
 
 def delivery_times(documents: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from waymark.plans.cycles.rules import DEFAULT_RULES, MILESTONE_DOCUMENTS, Cycle
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import materialize
 
+TIMELINE_TABLES = ("crm_stages", "crm_main", "crm_docs", "crm_status", "crm_deliveries")
 CYCLE_SCHEMA = """
     main_id bigint, project_id bigint, sales_stage_id bigint, delivery_stage_id bigint, crm_url string,
     customer_id bigint, sales_owner_id bigint, sales_creation_date timestamp_ntz, new_creport_date timestamp_ntz,
@@ -46,8 +47,8 @@ class Cycles:
     @cached_property
     def leads(self) -> DataFrame:
         """One row per sales stage that opens a cycle."""
-        sources = self.sources
-        return materialize(leads.find_leads(sources["crm_stages"], sources["crm_main"], sources["crm_docs"], self.rules))
+        stages, accounts, docs = self.sources["crm_stages"], self.sources["crm_main"], self.sources["crm_docs"]
+        return materialize(leads.find_leads(stages, accounts, docs, self.rules))
 
     @cached_property
     def delivery_stages(self) -> DataFrame:

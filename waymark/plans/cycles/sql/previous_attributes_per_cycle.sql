@@ -6,7 +6,8 @@ SELECT
     h.created_at AS entry_at,
     h.contract_id AS previous_contract_id,
     h.attributes AS original_attributes,
-    h.contract_id IS DISTINCT FROM p.previous_contract_id OR h.attributes IS DISTINCT FROM p.original_attributes AS differs
+    h.contract_id IS DISTINCT FROM p.previous_contract_id
+        OR h.attributes IS DISTINCT FROM p.original_attributes AS differs
 FROM (SELECT DISTINCT * FROM product_leads) l
 LEFT JOIN local_history h ON h.project_id = l.project_id AND h.local_at < l.sales_creation_date
 LEFT JOIN previous_attributes p ON p.project_id = l.project_id

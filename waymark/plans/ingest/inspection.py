@@ -47,7 +47,11 @@ def field_inventory(payloads: DataFrame, boards: Sequence[Board] = BOARDS) -> Da
         .where("problem IS NULL")
         .select("source", "fetched_at", F.inline(entries))
         .groupBy("source", F.col("key").alias("field"), json_type("value").alias("json_type"))
-        .agg(F.count("*").alias("records"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
+        )
     )
     fields = materialize(fields)
     totals = fields.where("field IS NULL").select("source", F.col("records").alias("total"))

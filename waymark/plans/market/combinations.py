@@ -31,12 +31,10 @@ def pair_lifts(vacancies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .groupBy("skill_a")
         .agg(vector_to_array(Summarizer.numNonZeros(F.col("wanted"))).cast("array<bigint>").alias("counts"))
     )
-    cells = matrix.select(
-        "skill_a",
-        F.col("counts")[0].alias("with_a"),
-        F.max(F.col("counts")[0]).over(Window.partitionBy()).alias("total"),
-        "counts",
-    ).select("skill_a", "with_a", "total", F.explode(F.map_from_arrays(F.lit(labels), "counts")).alias("skill_b", "vacancies"))
+    own_count = F.col("counts")[0]
+    rows = matrix.withColumns({"with_a": own_count, "total": F.max(own_count).over(Window.partitionBy())})
+    columns = F.explode(F.map_from_arrays(F.lit(labels), "counts")).alias("skill_b", "vacancies")
+    cells = rows.select("skill_a", "with_a", "total", columns)
     return (
         cells.where("vacancies > 0")
         .withColumn("with_b", F.max("vacancies").over(Window.partitionBy("skill_b")))

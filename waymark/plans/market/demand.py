@@ -16,8 +16,10 @@ NO_SKILL = "None"
 _SKETCH_BITS = 13
 
 
-def vacancy_shares(vacancies: DataFrame, labels: str, label: str, *by: str, zeros: bool = False, **counts: Column) -> DataFrame:
-    """The ``vacancies`` with each label of a list, and their ``share`` of the group's ``total``; see ``count_labels``."""
+def vacancy_shares(
+    vacancies: DataFrame, labels: str, label: str, *by: str, zeros: bool = False, **counts: Column
+) -> DataFrame:
+    """``count_labels`` with the count named ``vacancies``, and its ``share`` of the group's ``total``."""
     counted = count_labels(vacancies, labels, label, by, zeros=zeros, **counts).withColumnRenamed("count", "vacancies")
     return counted.withColumn("share", F.col("vacancies") / F.col("total"))
 

@@ -1,6 +1,6 @@
 """Openings that are advertised more than once, which would otherwise pass for demand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.text import plain_form
@@ -36,17 +36,16 @@ def also_listed(vacancies: DataFrame, source: str, other_source: str, within_day
     side = F.col("side")
     looks = openings.where(F.col("source") == source).withColumn("side", F.explode(F.lit([-1, 0, 1])))
     looks = looks.withColumn("look_at", F.col("published_at") + days(within_days) * side).drop("source")
-    located = locate(looks, others, ["opening"], "look_at", "other_at", ties_precede=side >= 0, weight="copies", profile=openings)
-
-    neighbours = (
-        F.when(
-            (side == 0) & F.col(name).isNotNull(),
-            F.struct(F.abs(F.col(f"{name}.other_at") - F.col("published_at")).alias("distance"), f"{name}.other_job_id"),
-        )
-        for name in ("preceding", "following")
+    located = locate(
+        looks, others, ["opening"], "look_at", "other_at", ties_precede=side >= 0, weight="copies", profile=openings
     )
+
+    def closeness(neighbour: str) -> Column:
+        distance = F.abs(F.col(f"{neighbour}.other_at") - F.col("published_at")).alias("distance")
+        return F.when((side == 0) & F.col(neighbour).isNotNull(), F.struct(distance, f"{neighbour}.other_job_id"))
+
     matched = located.groupBy("job_id").agg(
-        F.min(F.least(*neighbours))["other_job_id"].alias("other_job_id"),
+        F.min(F.least(closeness("preceding"), closeness("following")))["other_job_id"].alias("other_job_id"),
         F.sum(side * F.col("events_before")).alias("matches"),
     )
     return matched.where("matches > 0")

@@ -42,6 +42,7 @@ def turnover(postings: DataFrame) -> DataFrame:
         .groupBy("fetch_date", F.col("last.fetch_date").alias("last_listed"))
         .agg(F.count("*").alias("vacancies"), F.count_if(F.col("digest") != F.col("last.digest")).alias("changed"))
     )
+    # A day's most recently listed vacancies are those that stayed, if they are from the fetch day before.
     per_day = moves.groupBy("fetch_date").agg(
         F.sum("vacancies").alias("listed"),
         F.expr("sum(if(last_listed IS NULL, vacancies, 0)) AS appeared"),
@@ -49,7 +50,8 @@ def turnover(postings: DataFrame) -> DataFrame:
     )
     calendar = Window.orderBy("fetch_date")
     stayed = F.when(F.col("freshest.last_listed") == F.lag("fetch_date").over(calendar), F.col("freshest"))
-    return per_day.withColumns({"stayed": stayed, "listed_before": F.lag("listed", default=0).over(calendar)}).selectExpr(
+    listed_before = F.lag("listed", default=0).over(calendar)
+    return per_day.withColumns({"stayed": stayed, "listed_before": listed_before}).selectExpr(
         "fetch_date",
         "listed",
         "appeared",
@@ -61,8 +63,7 @@ def turnover(postings: DataFrame) -> DataFrame:
 
 def _fetch_calendar(postings: DataFrame) -> DataFrame:
     calendar = Window.orderBy("fetch_date")
-    return (
-        postings.select(F.to_date("fetched_at").alias("fetch_date"))
-        .distinct()
-        .withColumns({"fetch_number": F.row_number().over(calendar), "next_fetch_date": F.lead("fetch_date").over(calendar)})
+    fetch_days = postings.select(F.to_date("fetched_at").alias("fetch_date")).distinct()
+    return fetch_days.withColumns(
+        {"fetch_number": F.row_number().over(calendar), "next_fetch_date": F.lead("fetch_date").over(calendar)}
     )

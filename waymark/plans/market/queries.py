@@ -10,7 +10,6 @@ from waymark.plans.market.vacancies import Market
 from waymark.sources.boards import GLOBAL_BOARD, REGIONAL_BOARD, latest_of_each_board
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import materialize, scratch_folder
-from waymark.sources.tables import SnapshotTable
 
 
 def vacancy_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +65,9 @@ def top_skills_by_role_region(spark: SparkSession, data_dir: str, top: int = 5)
     return demand.top_skills(Market.in_folder(spark, data_dir).classified("skill", "role", "place"), top)
 
 
-def demand_cube(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Distinct vacancies by skill, role and place with all subtotals, published at ``target`` for the dashboard."""
-    cube = demand.cube(Market.in_folder(spark, data_dir).classified("skill", "role", "place"))
-    return SnapshotTable(spark, target or scratch_folder(spark)).replace(cube)
+def demand_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's published table of distinct vacancies by skill, role and place, with all subtotals."""
+    return report.publish_demand_cube(Sources.in_folder(spark, data_dir), scratch_folder(spark))
 
 
 def tool_family_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +111,8 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_bundles(spark: SparkSession, data_dir: str, min_vacancies: int = 3, min_share: float = 0.01) -> DataFrame:
     """The tool stacks, of any size, that many vacancies ask for as a whole."""
-    return combinations.frequent_bundles(Market.in_folder(spark, data_dir).classified("skill"), min_vacancies, min_share)
+    classified = Market.in_folder(spark, data_dir).classified("skill")
+    return combinations.frequent_bundles(classified, min_vacancies, min_share)
 
 
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +133,8 @@ def merged_skill_demand(spark: SparkSession, data_dir: str, within_days: int = 1
     merged = materialize(latest_of_each_board(market.sources["job_payloads"]))
     openings = duplicates.without_copies(merged, REGIONAL_BOARD.source, GLOBAL_BOARD.source, within_days)
     classified = market.vocabulary.classify(openings, "skill", keep=["source", "job_id"])
-    shares = demand.vacancy_shares(classified, "skills", "skill", regional_only=F.col("source") == REGIONAL_BOARD.source)
+    is_regional = F.col("source") == REGIONAL_BOARD.source
+    shares = demand.vacancy_shares(classified, "skills", "skill", regional_only=is_regional)
     return shares.drop("total").withColumn("demand_rank", demand.rank_by_vacancies())
 
 

@@ -1,9 +1,10 @@
-"""The whole vacancy study, from landed responses to the dashboard's files."""
+"""Publishing the dashboard's tables and files."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.plans.market.demand import rank_by_vacancies, vacancy_shares
+from waymark.plans.market.demand import cube, rank_by_vacancies, vacancy_shares
+from waymark.plans.market.vacancies import Market
 from waymark.plans.market.vocabulary import Vocabulary
 from waymark.sources.boards import GLOBAL_BOARD, Board, newest_records, read_vacancies, split_rejects
 from waymark.sources.catalog import Sources
@@ -38,13 +39,20 @@ def publish_market_report(sources: Sources, target: str, board: Board = GLOBAL_B
     summary = SnapshotTable(spark, f"{target}/summary").replace(summarise(vacancies))
     for dimension in DIMENSIONS:
         # No longer than the vocabulary, so each summary is one sorted file.
-        ranking = summary.where(F.col("dimension") == dimension).coalesce(1).sortWithinPartitions("demand_rank", "label")
-        CsvExport(spark, f"{target}/{dimension}_summary").replace(ranking.drop("dimension"))
+        labels = summary.where(F.col("dimension") == dimension).drop("dimension").coalesce(1)
+        CsvExport(spark, f"{target}/{dimension}_summary").replace(labels.sortWithinPartitions("demand_rank", "label"))
     return summary
 
 
+def publish_demand_cube(sources: Sources, target: str) -> DataFrame:
+    """Publish the stored postings' distinct vacancies for every combination of skill, role and place."""
+    sources.check("job_postings", "job_terms")
+    return SnapshotTable(sources.spark, target).replace(cube(Market(sources).classified("skill", "role", "place")))
+
+
 def summarise(vacancies: DataFrame) -> DataFrame:
     """Count, share and rank of every label in each of ``DIMENSIONS``."""
     lists = F.create_map(*(part for name, labels in DIMENSIONS.items() for part in (F.lit(name), F.expr(labels))))
-    shares = vacancy_shares(vacancies.select(F.explode(lists).alias("dimension", "labels")), "labels", "label", "dimension")
+    labelled = vacancies.select(F.explode(lists).alias("dimension", "labels"))
+    shares = vacancy_shares(labelled, "labels", "label", "dimension")
     return shares.drop("total").withColumn("demand_rank", rank_by_vacancies("dimension"))

@@ -10,7 +10,8 @@ WITH openings AS (
     WHERE source = 'global_board' OR job_id NOT IN (SELECT regional_job_id FROM cross_board_duplicates)
 ),
 spaced AS MATERIALIZED (
-    SELECT source, job_id, total, regexp_replace(' ' || lower(unnest(texts)) || ' ', '[^\pL\p{Nd}+#]+', ' ', 'g') AS text
+    SELECT source, job_id, total,
+        regexp_replace(' ' || lower(unnest(texts)) || ' ', '[^\pL\p{Nd}+#]+', ' ', 'g') AS text
     FROM openings
 )
 SELECT label AS skill, count(*) AS vacancies, count(*) FILTER (source = 'regional_board') AS regional_only,

@@ -5,7 +5,11 @@ FROM (
         role,
         lower(salary) AS text,
         regexp_extract_all(text, '[a-z]+') AS words,
-        regexp_extract(replace(text, ',', ''), '([\d.]+) ?(k?)(?: *(?:-|–|to) *[$€£]?([\d.]+) ?(k?))?', ['a', 'ak', 'b', 'bk']) AS parts,
+        regexp_extract(
+            replace(text, ',', ''),
+            '([\d.]+) ?(k?)(?: *(?:-|–|to) *[$€£]?([\d.]+) ?(k?))?',
+            ['a', 'ak', 'b', 'bk']
+        ) AS parts,
         try_cast(parts['a'] AS DOUBLE) AS a,
         try_cast(parts['b'] AS DOUBLE) AS b,
         CASE
@@ -13,7 +17,9 @@ FROM (
             WHEN '€' IN text OR 'eur' IN words THEN 'EUR'
             WHEN '£' IN text OR 'gbp' IN words THEN 'GBP'
         END AS currency,
-        list_avg([if(parts['ak'] = 'k' OR parts['bk'] = 'k' AND a <= b, a * 1000, a), if(parts['bk'] = 'k', b * 1000, b)]) * CASE
+        if(parts['ak'] = 'k' OR parts['bk'] = 'k' AND a <= b, a * 1000, a) AS low,
+        if(parts['bk'] = 'k', b * 1000, b) AS high,
+        list_avg([low, high]) * CASE
             WHEN words && ['hour', 'hourly', 'hr'] THEN 2080
             WHEN words && ['day', 'daily'] THEN 260
             WHEN words && ['week', 'weekly'] THEN 52

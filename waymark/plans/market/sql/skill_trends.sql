@@ -1,7 +1,10 @@
 -- uses: vacancy_skills, latest_vacancies
 WITH shares AS (
     SELECT publish_month, skill, count(in_title) AS vacancies, count(in_title) / count(*) AS share
-    FROM (SELECT job_id, publish_month, unnest((SELECT list(DISTINCT skill) FROM vacancy_skills)) AS skill FROM latest_vacancies)
+    FROM (
+        SELECT job_id, publish_month, unnest((SELECT list(DISTINCT skill) FROM vacancy_skills)) AS skill
+        FROM latest_vacancies
+    )
     LEFT JOIN vacancy_skills USING (job_id, skill)
     GROUP BY publish_month, skill
 )

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM daily_listings
 ),
 spells AS (
-    SELECT job_id, spell_number, min(fetch_date) AS first_listed, max(fetch_date) AS last_listed, count(*)::INT AS fetch_days
+    SELECT job_id, spell_number, min(fetch_date) AS first_listed, max(fetch_date) AS last_listed,
+        count(*)::INT AS fetch_days
     FROM (SELECT *, (sum(begins::INT) OVER (PARTITION BY job_id ORDER BY fetch_date))::INT AS spell_number FROM marked)
     GROUP BY ALL
 )

@@ -21,7 +21,8 @@ labels (job_id, dimension, label) AS (
     SELECT job_id, 'skill', label FROM matches WHERE kind = 'skill' AND label IS NOT NULL
     UNION ALL SELECT job_id, 'place', ifnull(label, 'Unknown') FROM matches WHERE kind = 'place'
     UNION ALL SELECT job_id, 'region', ifnull(family, 'Unknown') FROM matches WHERE kind = 'place'
-    UNION ALL SELECT job_id, 'role', ifnull(first(label ORDER BY start, len(string_split(alias, ' ')) DESC, alias), 'Other')
+    UNION ALL SELECT job_id, 'role',
+        ifnull(first(label ORDER BY start, len(string_split(alias, ' ')) DESC, alias), 'Other')
     FROM matches WHERE kind = 'role' GROUP BY job_id
 )
 SELECT dimension, label, count(DISTINCT job_id) AS vacancies, vacancies / (SELECT count(*) FROM jobs) AS share,

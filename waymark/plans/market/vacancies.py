@@ -104,7 +104,8 @@ def tags_without_skill(vacancies: DataFrame, vocabulary: Vocabulary, shortest_al
         half = F.lit(shortest_alias // 2)
         return F.posexplode(F.array(F.left(text, half), F.right(text, half))).alias(f"{text}_side", f"{text}_end")
 
-    aliases = vocabulary.of_kind("skill").where(F.length("alias") >= shortest_alias).select("alias", "label", ends("alias"))
+    long_enough = vocabulary.of_kind("skill").where(F.length("alias") >= shortest_alias)
+    aliases = long_enough.select("alias", "label", ends("alias"))
     near = F.expr("tag_side = alias_side AND tag_end = alias_end AND levenshtein(tag, alias, 1) = 1")
     return (
         unmapped.select(*tags.columns, ends("tag"))

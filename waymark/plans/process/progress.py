@@ -70,7 +70,10 @@ def daily_backlog(timeline: DataFrame) -> DataFrame:
         }
     )
     return stretches.withColumn("report_date", F.explode(F.sequence("day", "quiet_until"))).selectExpr(
-        "report_date", "if(report_date = day, opened, 0) AS opened", "if(report_date = day, closed, 0) AS closed", "still_open"
+        "report_date",
+        "if(report_date = day, opened, 0) AS opened",
+        "if(report_date = day, closed, 0) AS closed",
+        "still_open",
     )
 
 

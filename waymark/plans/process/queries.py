@@ -6,17 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from waymark.plans.cycles.model import Cycles
-from waymark.plans.process import progress, reviews, speed
+from waymark.plans.cycles.rules import DEFAULT_RULES, CycleRules
+from waymark.plans.process import progress, publish, reviews, speed
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import scratch_folder
-from waymark.sources.tables import SnapshotTable
 
 REPORT_DATE = date(2023, 1, 1)
 
 
-def milestone_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def milestone_durations(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """How long each step of the cycle takes, by quarter, to find where the process is slow."""
-    return speed.step_durations(Cycles.in_folder(spark, data_dir).timeline)
+    return speed.step_durations(Cycles.in_folder(spark, data_dir, rules).timeline)
 
 
 def sla_compliance(
@@ -24,43 +24,47 @@ def sla_compliance(
     data_dir: str,
     target_days: Mapping[str, int] = speed.DEFAULT_TARGET_DAYS,
     report_date: date = REPORT_DATE,
+    rules: CycleRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each milestone measured against a service target that starts at the milestone before it."""
-    return speed.target_compliance(Cycles.in_folder(spark, data_dir).timeline, target_days, report_date)
+    return speed.target_compliance(Cycles.in_folder(spark, data_dir, rules).timeline, target_days, report_date)
 
 
-def completion_survival(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def completion_survival(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, rules: CycleRules = DEFAULT_RULES
+) -> DataFrame:
     """Time from signing to completion per customer segment, without the bias of ignoring running cycles."""
-    cycles = Cycles.in_folder(spark, data_dir)
+    cycles = Cycles.in_folder(spark, data_dir, rules)
     spans = cycles.timeline.select("macro_id", "new_signing_date", "new_completion_date", "new_termination_date")
     signed = spans.dropna(subset="new_signing_date")
     return speed.survival_to_completion(cycles.with_traits(signed, "segment"), "segment", report_date)
 
 
-def milestone_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def milestone_funnel(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """How many of each month's leads reach each milestone, lose interest or ask to terminate."""
-    return progress.funnel(Cycles.in_folder(spark, data_dir).timeline)
+    return progress.funnel(Cycles.in_folder(spark, data_dir, rules).timeline)
 
 
-def cycle_states(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def cycle_states(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, rules: CycleRules = DEFAULT_RULES
+) -> DataFrame:
     """Every cycle's state, furthest milestone and idle time, as a work list of ongoing cycles."""
-    return progress.work_list(Cycles.in_folder(spark, data_dir).timeline, report_date)
+    return progress.work_list(Cycles.in_folder(spark, data_dir, rules).timeline, report_date)
 
 
-def open_cycles_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_cycles_daily(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """The backlog: cycles opened, closed and still running on each day."""
-    return progress.daily_backlog(Cycles.in_folder(spark, data_dir).timeline)
+    return progress.daily_backlog(Cycles.in_folder(spark, data_dir, rules).timeline)
 
 
-def milestone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def milestone_paths(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """The orders in which cycles really pass their milestones, exposing skipped steps and late paperwork."""
-    return progress.paths(Cycles.in_folder(spark, data_dir).timeline)
+    return progress.paths(Cycles.in_folder(spark, data_dir, rules).timeline)
 
 
-def cycle_event_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """One log of the sales and delivery events of every cycle, published at ``target``."""
-    log = progress.event_log(Cycles.in_folder(spark, data_dir).timeline)
-    return SnapshotTable(spark, target or scratch_folder(spark)).replace(log)
+def cycle_event_log(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
+    """The published log of every cycle's sales and delivery events, saying where each was recorded."""
+    return publish.publish_event_log(Sources.in_folder(spark, data_dir), scratch_folder(spark), rules)
 
 
 def resubmission_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def approval_waits(docs: DataFrame, status: DataFrame, rank_error: float) -> Dat
     )
     waits = status.where(F.col("type").isin(SUBMISSION, APPROVAL)).groupBy("doc_id").agg(*firsts)
     levels = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
-    sketch = F.percentile_approx(in_hours(F.expr("approved_at - submitted_at")), list(levels.values()), int(1 / rank_error))
+    hours = in_hours(F.expr("approved_at - submitted_at"))
+    sketch = F.percentile_approx(hours, list(levels.values()), accuracy=int(1 / rank_error))
     return (
         waits.where("approved_at >= submitted_at")
         .join(docs, "doc_id")

@@ -1,6 +1,8 @@
 WITH events AS (
     SELECT DISTINCT doc_id, type, epoch_us(created_at) AS micros,
-        list_position(['document_submission', 'document_review', 'document_rejection', 'document_approval'], type) AS place
+        list_position(
+            ['document_submission', 'document_review', 'document_rejection', 'document_approval'], type
+        ) AS place
     FROM crm_status
     WHERE place IS NOT NULL
 ),

@@ -12,7 +12,8 @@ from waymark.plans.cycles.refresh import refresh_cycle_table
 from waymark.plans.ingest.extracts import extract_vacancies, load_extracts
 from waymark.plans.ingest.inspection import validate_payloads
 from waymark.plans.ingest.merging import merge_boards, upsert_vacancies
-from waymark.plans.market.report import publish_market_report
+from waymark.plans.market.report import publish_demand_cube, publish_market_report
+from waymark.plans.process.publish import publish_event_log, publish_process_reports
 from waymark.streaming.alerts import track_review_turnaround, track_stalled_leads
 from waymark.streaming.approvals import track_daily_approvals, track_first_approvals, track_stage_progress
 from waymark.streaming.projects import track_delivery_links, track_project_state
@@ -24,6 +25,8 @@ JOBS = {
     for job in (
         publish_cycle_table,
         refresh_cycle_table,
+        publish_process_reports,
+        publish_event_log,
         quarantine_unreadable_json,
         validate_payloads,
         extract_vacancies,
@@ -31,6 +34,7 @@ JOBS = {
         merge_boards,
         upsert_vacancies,
         publish_market_report,
+        publish_demand_cube,
         track_first_approvals,
         track_stage_progress,
         track_daily_approvals,

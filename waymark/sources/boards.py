@@ -16,7 +16,9 @@ from waymark.sources.scratch import materialize
 VACANCY_FIELDS = ("title", "company", "location", "description", "work_mode", "published_at", "tags")
 # A whole page that is set aside has this position.
 WHOLE_PAGE = -1
-REJECT_SCHEMA = "payload_id bigint, source string, fetched_at timestamp_ntz, position int, problem string, raw_text string"
+REJECT_SCHEMA = (
+    "payload_id bigint, source string, fetched_at timestamp_ntz, position int, problem string, raw_text string"
+)
 
 
 @dataclass(frozen=True)
@@ -101,24 +103,17 @@ def read_elements(payloads: DataFrame, boards: Sequence[Board] = BOARDS) -> Data
 
 def record_id(record: Column, boards: Sequence[Board] = BOARDS) -> Column:
     """A record's id if it is a 64-bit integer, quoted or not."""
-    value = _by_board(boards, lambda board: nested_field(record, board.fields["job_id"], "variant"))
+    value = _mapped(record, boards, "job_id", "variant")
     return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), to_bigint(value.cast("string")))
 
 
-def read_vacancies(payloads: DataFrame, boards: Sequence[Board] = BOARDS, fields: Sequence[str] = VACANCY_FIELDS) -> DataFrame:
+def read_vacancies(
+    payloads: DataFrame, boards: Sequence[Board] = BOARDS, fields: Sequence[str] = VACANCY_FIELDS
+) -> DataFrame:
     """Like ``read_elements``, with ``job_id`` and the typed ``fields``. A record without an id has a problem."""
     record = F.col("record")
-
-    def mapped(name: str) -> Column:
-        data_type = "array<string>" if name == "tags" else "string"
-        missing = F.lit(None).cast(data_type)
-        return _by_board(
-            boards, lambda board: nested_field(record, board.fields[name], data_type) if name in board.fields else missing
-        )
-
-    vacancies = read_elements(payloads, boards).withColumns(
-        {"job_id": record_id(record, boards)} | {name: mapped(name) for name in fields}
-    )
+    mapped = {name: _mapped(record, boards, name, "array<string>" if name == "tags" else "string") for name in fields}
+    vacancies = read_elements(payloads, boards).withColumns({"job_id": record_id(record, boards)} | mapped)
     if "published_at" in fields:
         vacancies = vacancies.withColumn("published_at", iso_to_utc("published_at"))
     return vacancies.withColumn("problem", F.coalesce("problem", F.when(F.col("job_id").isNull(), "bad_id")))
@@ -147,6 +142,14 @@ def latest_of_each_board(payloads: DataFrame, boards: Sequence[Board] = BOARDS)
     return newest_records(usable, ["source", "job_id"]).select("source", "job_id", *VACANCY_FIELDS)
 
 
+def _mapped(record: Column, boards: Sequence[Board], name: str, data_type: str) -> Column:
+    def on(board: Board) -> Column:
+        path = board.fields.get(name)
+        return nested_field(record, path, data_type) if path else F.lit(None).cast(data_type)
+
+    return _by_board(boards, on)
+
+
 def _by_board(boards: Sequence[Board], value: Callable[[Board], Column]) -> Column:
     chosen = value(boards[0])
     for board in boards[1:]:

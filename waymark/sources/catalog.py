@@ -48,7 +48,9 @@ class Sources:
     Streams work through a backlog in batches of ``files_per_batch``, which bounds what a stop can cost.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, str | DataFrame], files_per_batch: int = FILES_PER_BATCH):
+    def __init__(
+        self, spark: SparkSession, tables: Mapping[str, str | DataFrame], files_per_batch: int = FILES_PER_BATCH
+    ):
         if unknown := sorted(tables.keys() - SCHEMAS.keys()):
             raise SourceError(f"Unknown source tables: {', '.join(unknown)}")
         accept_repeated_json_keys(spark)

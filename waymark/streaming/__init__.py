@@ -3,4 +3,6 @@
 Rows reach the warehouse hours to weeks late with no known limit, so no job has a watermark: results are
 tables that later batches correct. Plain aggregates keep their state in Spark's state store. Jobs that
 must order or deduplicate keep it in tables, where hot keys can be split and copies folded before a shuffle.
+
+Each job streams one table. Any other table is read as it stands when a streamed row is processed.
 """

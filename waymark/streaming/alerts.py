@@ -5,6 +5,7 @@ log, and the findings of just the documents or leads that it touches are worked
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def track_stalled_leads(
     log = AppendLog(spark, f"{target}/activity", "sales_stage_id bigint, created_at timestamp_ntz, signs boolean")
     stored = KeyedTable(spark, f"{target}/silences", _SILENCE_SCHEMA, ["sales_stage_id", "quiet_since"])
 
-    def watch_batch(events: DataFrame, number: int) -> None:
+    def watch_batch(lead_docs: DataFrame, events: DataFrame, number: int) -> None:
         signs = (F.col("doc_type") == "signing") & (F.col("type") == APPROVAL)
         activity = lookup(events, lead_docs, ["doc_id"], "inner").select(
             "sales_stage_id", "created_at", signs.eqNullSafe(True).alias("signs")
@@ -61,8 +62,10 @@ def track_stalled_leads(
     with scratch_scope(spark):
         docs = sources["crm_docs"].selectExpr("doc_id", "stage_id AS sales_stage_id", "doc_type")
         lead_docs = materialize(restrict_to(docs, Cycles(sources, rules).leads, "sales_stage_id"))
-        drain(sources.stream("crm_status").select("doc_id", "type", "created_at").dropna(subset="doc_id"), target, watch_batch)
-    alerts = stored.read().where(F.coalesce("resumed_at", timestamp_literal(now)) > F.col("quiet_since") + days(quiet_days))
+        stream = sources.stream("crm_status").where("doc_id IS NOT NULL").select("doc_id", "type", "created_at")
+        drain(stream, target, partial(watch_batch, lead_docs))
+    quiet_until = F.coalesce("resumed_at", timestamp_literal(now))
+    alerts = stored.read().where(quiet_until > F.col("quiet_since") + days(quiet_days))
     return SnapshotTable(spark, f"{target}/alerts").replace(alerts)
 
 
@@ -76,22 +79,25 @@ def pair_with_decisions(events: DataFrame, within_days: int) -> DataFrame:
         submissions, decisions.distinct(), ["doc_id"], "submitted_at", "decided_at", strict=False, profile=events
     )
     in_time = F.col("decided_at") <= F.col("submitted_at") + days(within_days)
-    return paired.select(*submissions.columns, *(F.when(in_time, F.col(name)).alias(name) for name in ("decision", "decided_at")))
+    outcome = (F.when(in_time, F.col(name)).alias(name) for name in ("decision", "decided_at"))
+    return paired.select(*submissions.columns, *outcome)
 
 
 def unsigned_silences(activity: DataFrame, quiet_days: int) -> DataFrame:
     """The gaps in an unsigned lead's activity that lasted more than ``quiet_days`` or have not ended."""
-    moments = activity.groupBy("sales_stage_id", F.col("created_at").alias("quiet_since")).agg(F.bool_or("signs").alias("signs"))
+    by_moment = activity.groupBy("sales_stage_id", F.col("created_at").alias("quiet_since"))
     gaps = running(
-        moments,
+        by_moment.agg(F.bool_or("signs").alias("signs")),
         ["sales_stage_id"],
         ["quiet_since"],
         activity,
         signed=max_before(F.col("signs")),
         resumed_at=min_after(F.col("quiet_since")),
     )
-    short = F.col("resumed_at") <= F.col("quiet_since") + days(quiet_days)
-    return gaps.where(~F.greatest("signs", "signed", short)).select("sales_stage_id", "quiet_since", "resumed_at")
+    is_unsigned = F.expr("NOT signs AND signed IS NOT TRUE")
+    is_long = F.col("resumed_at") > F.col("quiet_since") + days(quiet_days)
+    silences = gaps.where(is_unsigned & (is_long | F.col("resumed_at").isNull()))
+    return silences.select("sales_stage_id", "quiet_since", "resumed_at")
 
 
 def _with_history(log: AppendLog, batch: DataFrame, number: int, key: str) -> DataFrame:

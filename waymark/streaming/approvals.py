@@ -24,10 +24,7 @@ BOARD_COLUMNS = {
 
 
 def track_first_approvals(sources: Sources, target: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
-    """Keep each document's first and last approval, in local time, for customers who have a lead.
-
-    Leads are taken as they stand when an event is processed.
-    """
+    """Keep each document's first and last approval, in local time, for customers who have a lead."""
     with scratch_scope(sources.spark):
         leads = Cycles(sources, rules).leads
         approvals = lead_customer_approvals(sources.stream("crm_status"), leads, rules, profile=sources["crm_status"])
@@ -63,14 +60,14 @@ def track_daily_approvals(sources: Sources, target: str, rules: CycleRules = DEF
         member="doc_id bigint, created_at timestamp_ntz",
         count="approvals",
     )
+    doc_types = sources["crm_docs"].select("doc_id", "doc_type")
 
-    def count_batch(events: DataFrame, number: int) -> None:
-        approvals = _approvals(events)
-        typed = lookup(approvals.distinct(), sources["crm_docs"].select("doc_id", "doc_type"), ["doc_id"], profile=approvals)
+    def count_batch(approvals: DataFrame, number: int) -> None:
+        typed = lookup(approvals.distinct(), doc_types, ["doc_id"], profile=approvals)
         day = F.to_date(local_time("created_at", rules.time_zone)).alias("approval_date")
         counts.add(typed.select(day, known_doc_type(), "doc_id", "created_at"), number)
 
-    drain(sources.stream("crm_status"), target, count_batch)
+    drain(_approvals(sources.stream("crm_status")), target, count_batch)
     return counts.table.read()
 
 

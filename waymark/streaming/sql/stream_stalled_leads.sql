@@ -7,6 +7,7 @@ WITH activity AS (
     JOIN crm_docs USING (doc_id)
     JOIN lead_stages ON sales_stage_id = stage_id
 )
-SELECT sales_stage_id, quiet_since, lead(quiet_since) OVER (PARTITION BY sales_stage_id ORDER BY quiet_since) AS resumed_at
+SELECT sales_stage_id, quiet_since,
+    lead(quiet_since) OVER (PARTITION BY sales_stage_id ORDER BY quiet_since) AS resumed_at
 FROM activity
 QUALIFY quiet_since < ifnull(signed_at, 'infinity') AND ifnull(resumed_at, '2023-01-01') > quiet_since + INTERVAL 14 DAY

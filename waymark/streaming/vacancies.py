@@ -56,7 +56,11 @@ def track_skill_demand(sources: Sources, target: str) -> DataFrame:
     """Keep the number of distinct vacancies per fetch day, region and skill."""
     vocabulary = Vocabulary(sources["job_terms"])
     counts = DistinctCounts(
-        sources.spark, target, group="fetch_date date, region string, skill string", member="job_id bigint", count="vacancies"
+        sources.spark,
+        target,
+        group="fetch_date date, region string, skill string",
+        member="job_id bigint",
+        count="vacancies",
     )
 
     def count_batch(postings: DataFrame, number: int) -> None:
