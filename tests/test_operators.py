@@ -157,11 +157,13 @@ def test_a_loop_is_reported_rather_than_followed(spark):
         tree_roots(frame(spark, "id bigint, parent bigint", [(1, 2), (2, 1)]), "id", "parent")
 
 
-@pytest.fixture
-def lopsided(spark, splitting):
+@pytest.fixture(params=["different rows", "exact copies"])
+def lopsided(request, spark, splitting):
     """Rows of which two thirds share one key and one instant."""
     key = F.when(F.col("id") < 20_000, 0).otherwise(F.col("id"))
-    return spark.range(30_000).select(key.alias("key"), F.lit("2021-01-02").cast("timestamp_ntz").alias("at"), "id")
+    row_id = key if request.param == "exact copies" else F.col("id")
+    at = F.lit("2021-01-02").cast("timestamp_ntz")
+    return spark.range(30_000, numPartitions=96).select(key.alias("key"), at.alias("at"), row_id.alias("id"))
 
 
 def largest_task_share(rows) -> float:

@@ -1,7 +1,8 @@
 """Streaming jobs end with the same tables whatever the order of arrival and wherever they are stopped."""
 
 import json
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 from functools import partial
 from random import Random
 
@@ -14,7 +15,7 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.crm_scenario import Crm
 from waymark.sources.catalog import Sources
 from waymark.sql_definitions import sql_definition
-from waymark.streaming import alerts, approvals, projects, vacancies
+from waymark.streaming import alerts, approvals, landing, projects, vacancies
 
 # The SQL definition of a job's result: the job, the table it streams, and the last table it commits a batch to.
 JOBS = {
@@ -91,3 +92,17 @@ def test_late_and_repeated_pages_go_into_the_snapshot_of_their_own_day(spark, tm
         (tuesday, "regional_board", "Other", 1, 1),
     ]
     assert rows_of(spark.read.parquet(f"{folder}/target/rejected/0*"), "payload_id", "problem") == [(3, "bad_id")]
+
+
+def test_response_files_are_collected_once_however_old(spark, tmp_path):
+    def save_and_collect(source: str, fetched_at: datetime, body: str):
+        file = tmp_path / "responses" / source / "page.json"
+        file.parent.mkdir(parents=True)
+        file.write_text(body, encoding="utf-8")
+        os.utime(file, (0, fetched_at.replace(tzinfo=UTC).timestamp()))
+        return landing.collect_responses(Sources(spark, {}), f"{tmp_path}/payloads", f"{tmp_path}/responses")
+
+    recent, late = ("global_board", day(100), '{\n "jobs": ["é"]\n}'), ("regional_board", day(0), "<html>")
+    save_and_collect(*recent)
+    assert rows_of(save_and_collect(*late), "source", "fetched_at", "body") == [recent, late]
+    Sources(spark, {"job_payloads": f"{tmp_path}/payloads"}).check("job_payloads")

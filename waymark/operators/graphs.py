@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.skew import lookup
+from waymark.operators.skew import lookup, shuffle_partitions
 from waymark.sources.scratch import materialize
 
 GRAPH_ROWS_PER_TASK = "spark.waymark.graphRowsPerTask"
-_DEFAULT_ROWS_PER_TASK = 500_000
+_DEFAULT_ROWS_PER_TASK = 1_000_000
+# Smaller pieces would cost more in further passes than they gain in parallelism.
+_MIN_ROWS_PER_TASK = 50_000
 
 
 def group_by_shared_values(rows: DataFrame, node: str, links: Sequence[str]) -> DataFrame:
@@ -104,8 +106,10 @@ def tree_roots(nodes: DataFrame, node: str, parent: str, locality: Sequence[str]
 
 
 def _pieces(rows: DataFrame, size: int, order: Sequence[str]) -> DataFrame:
-    per_task = int(rows.sparkSession.conf.get(GRAPH_ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
-    return rows.repartitionByRange(max(1, math.ceil(size / per_task)), *order)
+    spark = rows.sparkSession
+    needed = size / int(spark.conf.get(GRAPH_ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+    useful = min(shuffle_partitions(spark), size / _MIN_ROWS_PER_TASK)
+    return rows.repartitionByRange(math.ceil(max(1, needed, useful)), *order)
 
 
 def _contract_pieces(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.operators.skew import hot_key_test, shuffle_partitions
+from waymark.operators.skew import hot_key_test, scatter, shuffle_partitions
 from waymark.sources.scratch import materialize
 
 
@@ -53,8 +53,8 @@ def running(
         within = _windows(by, order, measures)
         return rows.withColumns({name: measure.merge(within[name], F.lit(None)) for name, measure in measures.items()})
 
-    # Only hot keys are ordered, so only they can span slices. The hash lets ties be cut apart too.
-    place = F.when(is_hot, F.struct(*order, F.xxhash64(*rows.columns)))
+    # Only hot keys are ordered, so only they can span slices. Ties are scattered, to be cut apart too.
+    place = F.when(is_hot, F.struct(*order, scatter(rows)))
     # Stored, because range boundaries come from a sample and both readers below must see the same ones.
     sliced = materialize(rows.repartitionByRange(*by, place).withColumn("_slice", F.spark_partition_id()))
     # Unlike its columns, a struct is equal to itself when it holds nulls.

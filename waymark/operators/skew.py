@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.sources.scratch import materialize
+
 SMALL_INPUT_BYTES = "spark.waymark.smallInputBytes"
 HOT_KEY_ROWS = "spark.waymark.hotKeyRows"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 8 * 2**20, HOT_KEY_ROWS: 50_000}
+_DEFAULTS = {SMALL_INPUT_BYTES: 4 * 2**20, HOT_KEY_ROWS: 50_000}
 # How many of its rows a key that is just hot shows in the sample from which sizes are estimated.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
@@ -26,11 +28,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
+def scatter(rows: DataFrame) -> Column:
+    """A number by which to spread rows evenly, exact copies included.
+
+    It depends on a row's content and on the partition that holds it, but not on the order of rows, so a
+    retried task sends every row to the same place.
+    """
+    return F.xxhash64(*rows.columns, F.spark_partition_id())
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the keys that would overload a task, or None if there are none.
 
     A key is hot when it would fill half of an average shuffle partition, so their number is at most
-    twice the number of partitions.
+    twice the number of partitions. Sizes are estimated from a sample, which affects balance only.
     """
     spark = rows.sparkSession
     if _reads_at_most(rows, _setting(spark, SMALL_INPUT_BYTES)):
@@ -73,8 +84,7 @@ def lookup(
     is_hot = F.lit(False) if is_hot is None else is_hot
     has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in on))
     salts = 4 * shuffle_partitions(spark)
-    # The salt comes from the row's content, so a retried task sends each row to the same place.
-    salt = F.when(is_hot | has_null, F.pmod(F.xxhash64("*"), F.lit(salts)).cast("int")).otherwise(0)
+    salt = F.when(is_hot | has_null, F.pmod(scatter(facts), F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = facts.withColumn("_salt", salt)
     return salted.join(dimension.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
@@ -84,7 +94,8 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Keys may be hot on either side."""
     wanted = wanted.select(*keys)
     if not _fits_broadcast(wanted):
-        wanted = wanted.distinct()
+        # Stored keys have a known size. If they prove few, ``rows`` need not be shuffled at all.
+        wanted = materialize(wanted.distinct())
     return lookup(rows, wanted, keys, "left_semi").select(rows.columns)
 
 

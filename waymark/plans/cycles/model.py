@@ -107,7 +107,8 @@ class Cycles:
     @cached_property
     def likely_accounts(self) -> DataFrame:
         """A cheap stand-in for the timeline's ``main_id`` values, in which to look for hot accounts."""
-        return self.leads.selectExpr("first_main_id AS main_id").union(self.visits.select("main_id"))
+        visited = self.sources["crm_deliveries"].select("main_id").dropna()
+        return visited.union(self.leads.select("first_main_id"))
 
     @cached_property
     def previous_attributes(self) -> DataFrame:

@@ -31,9 +31,9 @@ TIMELINE_COLUMNS = (
 
 
 def product_visits(deliveries: DataFrame, rules: CycleRules) -> DataFrame:
-    """The crew visits that deliver a product, as ``main_id`` and local ``start_time``."""
+    """The distinct crew visits that deliver a product, as ``main_id`` and local ``start_time``."""
     delivers_product = F.col("services").contains(rules.delivery_service_marker)
-    return deliveries.where(delivers_product).select("main_id", "start_time").dropna()
+    return deliveries.where(delivers_product).select("main_id", "start_time").dropna().distinct()
 
 
 def settle_timeline(
@@ -78,10 +78,10 @@ def settle_timeline(
 
 
 def count_visits(timeline: DataFrame, visits: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """The number of distinct visits to each cycle's account between signing and validation, the first and the last."""
+    """The number of visits to each cycle's account between signing and validation, the first and the last."""
     window = ("new_signing_date", "new_validation_date")
     cycles = timeline.select("sales_stage_id", "main_id", *window)
-    counted = events_between(cycles, visits.distinct(), ["main_id"], *window, "start_time", profile=profile)
+    counted = events_between(cycles, visits, ["main_id"], *window, "start_time", profile=profile)
     return counted.selectExpr(
         "sales_stage_id", "events AS visits", "first.start_time AS first_visit", "last.start_time AS last_visit"
     )

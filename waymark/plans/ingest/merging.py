@@ -71,7 +71,8 @@ class StoredVacancies:
         """Fill a new table from past postings. Does nothing if the table exists."""
         if self._table.last_number() is None:
             # Nulls sort first, so at equal times a page's record outranks a posting.
-            self._merge(postings.selectExpr("*", "bigint(NULL) AS payload_id", "int(NULL) AS position"), "kept")
+            unpaged = postings.selectExpr("*", "bigint(NULL) AS payload_id", "int(NULL) AS position")
+            self._table.upsert(_fold(_sightings(unpaged, "kept")))
 
     def merge(self, payloads: DataFrame) -> None:
         """Merge in a batch of landed pages; unusable pages and records go to ``rejected``."""
@@ -79,19 +80,19 @@ class StoredVacancies:
         with scratch_scope(payloads.sparkSession):
             records, rejects = split_rejects(read_vacancies(own_pages, [self.board], _TRACKED_FIELDS))
             self.rejected.upsert(rejects)
-            self._merge(records, "inserted")
-
-    def _merge(self, sightings: DataFrame, origin: str) -> None:
-        stored = restrict_to(self._table.read(), sightings, "job_id")
-        seen_at = F.col("fetched_at")
-        sighted = sightings.withColumns({"first_seen": seen_at, "last_seen": seen_at, "origin": F.lit(origin)})
-        folded = (
-            stored.union(sighted.select(stored.columns))
-            .groupBy("job_id")
-            .agg(
-                F.min("first_seen").alias("first_seen"),
-                F.expr("if(min(origin) = max(origin), min(origin), 'matched') AS origin"),
-                F.max(F.struct("last_seen", "payload_id", "position", *_TRACKED_FIELDS)).alias("latest"),
-            )
-        )
-        self._table.upsert(folded.select("*", "latest.*").select(stored.columns))
+            stored = restrict_to(self._table.read(), records, "job_id")
+            self._table.upsert(_fold(stored.unionByName(_sightings(records, "inserted"))))
+
+
+def _sightings(rows: DataFrame, origin: str) -> DataFrame:
+    seen = (F.col("fetched_at").alias(name) for name in ("first_seen", "last_seen"))
+    return rows.select("job_id", *_TRACKED_FIELDS, *seen, F.lit(origin).alias("origin"), "payload_id", "position")
+
+
+def _fold(sightings: DataFrame) -> DataFrame:
+    folded = sightings.groupBy("job_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.expr("if(min(origin) = max(origin), min(origin), 'matched') AS origin"),
+        F.max(F.struct("last_seen", "payload_id", "position", *_TRACKED_FIELDS)).alias("latest"),
+    )
+    return folded.select("job_id", "first_seen", "origin", "latest.*")

@@ -16,6 +16,7 @@ from waymark.plans.market.report import publish_demand_cube, publish_market_repo
 from waymark.plans.process.publish import publish_event_log, publish_process_reports
 from waymark.streaming.alerts import track_review_turnaround, track_stalled_leads
 from waymark.streaming.approvals import track_daily_approvals, track_first_approvals, track_stage_progress
+from waymark.streaming.landing import collect_responses
 from waymark.streaming.projects import track_delivery_links, track_project_state
 from waymark.streaming.vacancies import track_skill_demand, track_vacancies
 
@@ -28,6 +29,7 @@ JOBS = {
         publish_process_reports,
         publish_event_log,
         quarantine_unreadable_json,
+        collect_responses,
         validate_payloads,
         extract_vacancies,
         load_extracts,

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from waymark.session import accept_repeated_json_keys
@@ -85,9 +86,11 @@ class Sources:
         if file_system.isFile(path):
             # A file stream takes folders and patterns only, so this is a pattern that matches one file.
             location = f"{file_system.makeQualified(path).getParent()}/{{{path.getName()}}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self.files_per_batch)
-        # By default, files much older than the newest one would be ignored, and with them late rows.
-        return reader.option("maxFileAge", "36500d").parquet(location)
+        return self.file_stream().schema(SCHEMAS[name]).parquet(location)
+
+    def file_stream(self) -> DataStreamReader:
+        """A reader of landing files. By default Spark would ignore those much older than the newest."""
+        return self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
     def check(self, *names: str) -> None:
         """Raise one ``SourceError`` naming every missing or mistyped column. Extra columns are fine."""

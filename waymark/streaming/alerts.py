@@ -103,4 +103,4 @@ def unsigned_silences(activity: DataFrame, quiet_days: int) -> DataFrame:
 def _with_history(log: AppendLog, batch: DataFrame, number: int, key: str) -> DataFrame:
     """Log a batch, and return it together with the earlier rows of its keys."""
     added = log.append(batch.distinct(), number)
-    return added.union(restrict_to(log.read(number - 1), added, key))
+    return added.union(restrict_to(log.read(number - 1), added, key)) if number else added
