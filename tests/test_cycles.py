@@ -195,7 +195,7 @@ def test_a_table_with_a_repeated_cycle_is_not_published(spark, tmp_path):
     assert rows_of(SnapshotTable(spark, target).read()) == published
 
 
-def test_filters_and_columns_reach_the_scan_of_the_event_log(spark, sample_dir, capsys):
+def test_filters_and_columns_reach_the_scan_of_the_event_log(spark, sample_dir, either_strategy, capsys):
     queries.first_approvals(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(type,document_approval)" in plan

@@ -8,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from waymark.functions.numbers import to_bigint
+
 _END_MARK = "waymark: end of text"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
@@ -49,6 +51,14 @@ def nested_field(value: Column | str, dotted_path: str, data_type: str = "string
     return F.try_variant_get(value, path, data_type)
 
 
+def value_text(value: Column) -> Column:
+    """A variant as text, with lists and objects as JSON. Unlike a cast, it keeps ``7.0`` apart from ``7``."""
+    text = value.cast("string")
+    is_short = F.octet_length(text) <= len(str(-(2**63)))
+    lost_fraction = is_short & F.schema_of_variant(value).startswith("DECIMAL") & to_bigint(text).isNotNull()
+    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+
+
 def json_type(value: Column | str) -> Column:
     """The JSON name for the type of a variant."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.times import days_between, timestamp_literal
+from waymark.plans.cycles.rules import CUSTOMER_TYPE
 from waymark.sources.scratch import materialize
 
-CUSTOMER_TYPE = ("segment", "channel", "territory")
-
 # Ridge penalties, in cycles: a value needs about this much evidence before it moves a prediction.
 _PROPENSITY_PRIOR = 8.0
 _DURATION_PRIOR = 2.0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waymark.models import cycle_outcomes, skill_discovery, stage_linking, vacancy_roles
 from waymark.plans.cycles.model import Cycles
-from waymark.plans.cycles.rules import DEFAULT_RULES, CycleRules
+from waymark.plans.cycles.rules import CUSTOMER_TYPE, DEFAULT_RULES, CycleRules
 from waymark.plans.market.vacancies import Market
 
 
@@ -17,7 +17,7 @@ def signing_propensity(
     """Recent leads scored by how often their type of customer went on to sign."""
     cycles = Cycles.in_folder(spark, data_dir, rules)
     outcomes = cycles.timeline.select("sales_stage_id", "macro_id", "sales_creation_date", "new_signing_date")
-    described = cycles.with_traits(outcomes, *cycle_outcomes.CUSTOMER_TYPE, "sales_owner_id")
+    described = cycles.with_traits(outcomes, *CUSTOMER_TYPE, "sales_owner_id")
     return cycle_outcomes.score_signing_chance(described, learn_before)
 
 
@@ -29,7 +29,7 @@ def completion_time_model(
     signed = cycles.with_proposal_size(cycles.timeline.where("new_signing_date IS NOT NULL")).select(
         "sales_stage_id", "macro_id", "new_signing_date", "new_completion_date", "new_proposal_attributes"
     )
-    described = cycles.with_traits(signed, *cycle_outcomes.CUSTOMER_TYPE)
+    described = cycles.with_traits(signed, *CUSTOMER_TYPE)
     return cycle_outcomes.predict_days_to_complete(described, learn_before)
 
 

@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from waymark.functions.json_values import is_object, object_field, parse_object
 from waymark.functions.times import in_hours
 from waymark.operators.selection import keep_where
-from waymark.plans.cycles.attributes import DESIGN_DOCUMENT, DESIGN_SIZE_KEY, OWNER_KEY, design_size, owner_id
-from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, REJECTION, SUBMISSION, CycleRules
+from waymark.plans.cycles.attributes import design_size, owner_id
+from waymark.plans.cycles.rules import (
+    APPROVAL,
+    DEFAULT_RULES,
+    DESIGN_DOCUMENT,
+    DESIGN_SIZE_KEY,
+    OWNER_KEY,
+    REJECTION,
+    SUBMISSION,
+    CycleRules,
+)
 from waymark.sources.catalog import Sources
 from waymark.sources.tables import SnapshotTable
 

@@ -9,14 +9,8 @@ from waymark.functions.times import local_time
 from waymark.operators.selection import first_per_key
 from waymark.operators.skew import lookup
 from waymark.operators.temporal import locate
-from waymark.plans.cycles.rules import CycleRules
+from waymark.plans.cycles.rules import CUSTOMER_TYPE, DESIGN_DOCUMENT, DESIGN_SIZE_KEY, OWNER_KEY, CycleRules
 
-# JSON keys of the designed size in a design document, and of the owner in a customer record.
-DESIGN_SIZE_KEY = "someAttributes"
-OWNER_KEY = "salesOwner"
-DESIGN_DOCUMENT = "designAttributes"
-
-_CUSTOMER_LABELS = ("segment", "channel", "territory")
 # Among history entries the latest in UTC counts, then the largest contract, then the largest size.
 _ENTRY_RANK = ("created_at", "contract_id", "attributes")
 
@@ -28,14 +22,14 @@ def with_customer_traits(
 
     An owner that is missing or unreadable is null; the other three are then ``unknown``.
     """
-    parsed = parse_object("attributes", verbatim=[OWNER_KEY, *_CUSTOMER_LABELS])
+    parsed = parse_object("attributes", verbatim=[OWNER_KEY, *CUSTOMER_TYPE])
     customers = macros.withColumn("attributes", parsed).select(
         "macro_id",
         owner_id(object_field("attributes", OWNER_KEY)).alias("sales_owner_id"),
-        *(object_field("attributes", key).alias(key) for key in _CUSTOMER_LABELS),
+        *(object_field("attributes", key).alias(key) for key in CUSTOMER_TYPE),
     )
     described = lookup(rows, customers.select("macro_id", *traits), ["macro_id"], profile=profile)
-    return described.withColumns({key: F.coalesce(key, F.lit("unknown")) for key in traits if key in _CUSTOMER_LABELS})
+    return described.withColumns({key: F.coalesce(key, F.lit("unknown")) for key in traits if key in CUSTOMER_TYPE})
 
 
 def owner_id(text: Column) -> Column:

@@ -8,7 +8,7 @@ from waymark.functions.times import local_time
 from waymark.operators.running import max_before, running, sum_before
 from waymark.operators.skew import lookup
 from waymark.operators.temporal import latest_before
-from waymark.plans.cycles.rules import CycleRules
+from waymark.plans.cycles.rules import REQUEST_DOCUMENT, REQUEST_KEY, CycleRules
 
 LEAD_SCHEMA = (
     "sales_stage_id bigint, macro_id bigint, sales_creation_date timestamp_ntz, requests bigint, accounts bigint,"
@@ -27,10 +27,10 @@ def find_leads(stages: DataFrame, accounts: DataFrame, docs: DataFrame, rules: C
     for every combination.
     """
     requests = (
-        docs.where("doc_type = 'documentation'")
+        docs.where(F.col("doc_type") == REQUEST_DOCUMENT)
         .select(F.col("stage_id").alias("sales_stage_id"), parse_object("data").alias("data"))
         .groupBy("sales_stage_id")
-        .agg(F.count_if(object_field("data", "type") == rules.product_request).alias("requests"))
+        .agg(F.count_if(object_field("data", REQUEST_KEY) == rules.product_request).alias("requests"))
         .where("requests > 0")
     )
     customers = accounts.groupBy("macro_id").agg(

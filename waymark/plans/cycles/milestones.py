@@ -11,7 +11,10 @@ from waymark.operators.skew import lookup
 from waymark.plans.cycles.rules import (
     APPROVAL,
     DELIVERY_DOCUMENTS,
+    INTEREST_KEY,
     MILESTONE_DOCUMENTS,
+    PROPOSAL_KEY,
+    REFUSAL,
     SHARED_MILESTONES,
     CycleRules,
 )
@@ -39,16 +42,16 @@ def first_approvals(status: DataFrame, leads: DataFrame, rules: CycleRules) -> D
 def approved_documents(docs: DataFrame, approvals: DataFrame, rules: CycleRules) -> DataFrame:
     """Approved milestone documents of any stage. Their JSON is read first, so that it is never shuffled."""
     relevant = docs.where(F.col("doc_type").isin(*MILESTONE_DOCUMENTS, *DELIVERY_DOCUMENTS)).dropna(subset="stage_id")
-    parsed = parse_object("data", verbatim=["ProposalId"], only_with=["ProposalId", "no"])
+    parsed = parse_object("data", verbatim=[PROPOSAL_KEY], only_with=[PROPOSAL_KEY, REFUSAL])
     fields = relevant.withColumn("data", parsed).select(
         "doc_id",
         "stage_id",
         "doc_type",
         F.when(F.col("doc_type") == "callReport", F.col("status")).alias("call_report_status"),
         (F.col("name") == rules.termination_name).alias("terminates"),
-        # Staff always record a refusal but often skip a yes, so anything other than "no" is interest.
-        (~object_field("data", "customerInterested").eqNullSafe("no")).alias("new_has_interest"),
-        F.trim(object_field("data", "ProposalId")).alias("proposal_id"),
+        # Staff always record a refusal but often skip a yes, so anything else counts as interest.
+        (~object_field("data", INTEREST_KEY).eqNullSafe(REFUSAL)).alias("new_has_interest"),
+        F.trim(object_field("data", PROPOSAL_KEY)).alias("proposal_id"),
     )
     return fields.join(approvals, "doc_id").drop("doc_id")
 

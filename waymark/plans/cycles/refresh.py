@@ -1,7 +1,7 @@
 """Keeping a stored cycle table current by rebuilding only the customers that a load can affect.
 
 Stages, documents and events carry ``loaded_at``; the other sources are read as they stand. A change
-to those alone reaches a cycle when its customer is next rebuilt.
+to those alone reaches a cycle when its customer is next rebuilt. Refresh between loads, not during one.
 """
 
 from datetime import datetime, timedelta
@@ -15,7 +15,7 @@ from waymark.operators.skew import lookup, restrict_to
 from waymark.plans.cycles import attributes, milestones
 from waymark.plans.cycles.leads import LEAD_SCHEMA, find_leads
 from waymark.plans.cycles.model import CYCLE_SCHEMA, Cycles
-from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, CycleRules
+from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, REQUEST_DOCUMENT, CycleRules
 from waymark.sources.catalog import CRM_TABLES, Sources
 from waymark.sources.scratch import materialize, scratch_scope
 from waymark.sources.tables import AppendLog, KeyedTable
@@ -66,12 +66,14 @@ class StoredCycles:
     def refresh(self, sources: Sources, *load_ends: datetime | None) -> None:
         """Merge in, for each end in turn, the rows loaded before it; None means all rows.
 
-        The first load ever builds the table. A load that has been applied already is skipped.
+        The first load ever builds the table. A load that has been applied already is skipped. An end beyond
+        the newest row is brought back to it, so that rows loaded in between are not missed later.
         """
         sources.check(*CRM_TABLES)
+        available = _end_of_loads(sources)
         for end in load_ends:
-            since, until = self.loaded_before(), end or _end_of_loads(sources)
-            if until is not None and (since is None or since < until):
+            since, until = self.loaded_before(), min(end or available, available)
+            if since is None or since < until:
                 with scratch_scope(sources.spark):
                     visible = _loaded(sources, F.col("loaded_at") < timestamp_literal(until))
                     model = self._build(visible, until) if since is None else self._rebuild(visible, since, until)
@@ -121,7 +123,7 @@ class _CustomerCycles(Cycles):
 
 def _leads_touched(visible: Sources, arrived: Sources, rules: CycleRules) -> DataFrame:
     """The leads whose stage, or one of whose requests, has just arrived."""
-    is_request = "doc_type = 'documentation'"
+    is_request = F.col("doc_type") == REQUEST_DOCUMENT
     touched = arrived["crm_stages"].select("stage_id").union(arrived["crm_docs"].where(is_request).select("stage_id"))
     stages = restrict_to(visible["crm_stages"], touched, "stage_id")
     requests = restrict_to(visible["crm_docs"].where(is_request), touched, "stage_id")
@@ -150,10 +152,9 @@ def _loaded(sources: Sources, condition: Column) -> Sources:
     return sources.with_tables(**{name: sources[name].where(condition) for name in _LOADED_TABLES})
 
 
-def _end_of_loads(sources: Sources) -> datetime | None:
+def _end_of_loads(sources: Sources) -> datetime:
     load_times = reduce(DataFrame.union, (sources[name].select("loaded_at") for name in _LOADED_TABLES))
-    latest = load_times.agg(F.max("loaded_at")).first()[0]
-    return latest and latest + _TICK
+    return (load_times.agg(F.max("loaded_at")).first()[0] or datetime.min) + _TICK
 
 
 def _number(moment: datetime) -> int:

@@ -20,11 +20,30 @@ MILESTONE_DOCUMENTS = {
 SHARED_MILESTONES = ("schedule", "validation", "completion")
 # Termination requests have no type of their own and are mostly filed as custom documents.
 DELIVERY_DOCUMENTS = (*SHARED_MILESTONES, "custom")
+# Document types that need no approval: a customer's request, and the design of what gets delivered.
+REQUEST_DOCUMENT = "documentation"
+DESIGN_DOCUMENT = "designAttributes"
+
+# Keys in the JSON of documents, and the one answer about interest that means a refusal.
+REQUEST_KEY = "type"
+PROPOSAL_KEY = "ProposalId"
+DESIGN_SIZE_KEY = "someAttributes"
+INTEREST_KEY = "customerInterested"
+REFUSAL = "no"
+
+# Keys in the JSON of customers: the sales owner, and the labels that make up a type of customer.
+OWNER_KEY = "salesOwner"
+CUSTOMER_TYPE = ("segment", "channel", "territory")
 
 
 @dataclass(frozen=True)
 class CycleRules:
-    """What makes a stage part of a cycle, and how the cycle is shown."""
+    """What makes a stage part of a cycle, and how the cycle is shown.
+
+    ``link_template`` may name any id column of the cycle in braces. A visit delivers a product if its
+    services contain ``delivery_service_marker``. Designed sizes times ten to ``design_unit_power_of_ten``
+    are in the unit of proposals and project history.
+    """
 
     time_zone: str = "America/Mexico_City"
     link_template: str = "https://crm.example.com/customers/{macro_id}/stages/{sales_stage_id}"

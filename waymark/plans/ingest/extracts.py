@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.json_values import nested_field
+from waymark.functions.json_values import nested_field, value_text
 from waymark.operators.selection import first_per_key
 from waymark.sources.boards import GLOBAL_BOARD, Board, read_elements, split_rejects
 from waymark.sources.catalog import SCHEMAS, Sources
@@ -38,9 +38,10 @@ def extract_vacancies(sources: Sources, target: str, board: Board = GLOBAL_BOARD
     Lists and objects are written as JSON text. What is not a record goes to ``target/rejected``.
     """
     sources.check("job_payloads")
+    values = F.try_variant_get("record", "$", "map<string, variant>")
     elements = read_elements(sources["job_payloads"].where(F.col("source") == board.source), [board]).withColumns(
         {
-            "cells": F.try_variant_get("record", "$", "map<string, string>"),
+            "cells": F.transform_values(values, lambda _, value: value_text(value)),
             # Always JSON, so that a text which merely looks like a list is not read back as one.
             "tags": F.nullif(F.to_json(nested_field("record", "tags", "variant")), F.lit("null")),
         }

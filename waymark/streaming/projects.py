@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waymark.operators.skew import lookup, restrict_to
 from waymark.plans.cycles.leads import LEAD_SCHEMA, LINK_SCHEMA, find_delivery_stages, find_leads, link_to_latest_lead
-from waymark.plans.cycles.rules import DEFAULT_RULES, CycleRules
+from waymark.plans.cycles.rules import DEFAULT_RULES, REQUEST_DOCUMENT, CycleRules
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import materialize
 from waymark.sources.tables import AppendLog, KeyedTable
@@ -16,10 +16,10 @@ def track_delivery_links(sources: Sources, target: str, rules: CycleRules = DEFA
     """Keep every delivery stage linked to the latest earlier lead, also when that lead arrives after it."""
     leads = AppendLog(sources.spark, f"{target}/leads", LEAD_SCHEMA)
     links = KeyedTable(sources.spark, f"{target}/links", LINK_SCHEMA, ["delivery_stage_id"])
+    requests = sources["crm_docs"].where(F.col("doc_type") == REQUEST_DOCUMENT).select("stage_id", "doc_type", "data")
 
     def link_batch(stages: DataFrame, number: int) -> None:
         stages = materialize(stages)
-        requests = sources["crm_docs"].where("doc_type = 'documentation'").select("stage_id", "doc_type", "data")
         found = find_leads(stages, sources["crm_main"], restrict_to(requests, stages, "stage_id"), rules)
         arrived = find_delivery_stages(stages, rules)
         contested = _contested(links.read(number - 1), leads.append(found, number)).select(arrived.columns)
