@@ -7,7 +7,7 @@ from waymark.functions.times import days, days_between, quarter_of
 from waymark.operators.running import max_before, running
 from waymark.operators.skew import lookup
 from waymark.operators.temporal import events_between
-from waymark.plans.cycles.milestones import SALES_GROUP, listed_proposal_ids
+from waymark.plans.cycles.milestones import SALES_GROUP
 from waymark.plans.cycles.rules import SHARED_MILESTONES
 from waymark.sources.scratch import materialize
 
@@ -17,7 +17,7 @@ def proposal_problems(sales_groups: DataFrame, proposals: DataFrame, contracts:
     signed = sales_groups.where("new_signing_date IS NOT NULL").select(
         *SALES_GROUP,
         "macro_id",
-        listed_proposal_ids().alias("new_proposal_id"),
+        "new_proposal_id",
         F.array_min("proposal_ids").alias("smallest_id"),
         F.array_max("proposal_ids").alias("proposal_id"),
         F.expr("size(proposal_ids) * requests * accounts").alias("listed"),

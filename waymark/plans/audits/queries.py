@@ -34,8 +34,8 @@ def doc_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def proposal_exceptions(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """The signed sales stages that lack exactly one proposal with one contract, and why."""
     cycles = Cycles.in_folder(spark, data_dir, rules)
-    sources = cycles.sources
-    return cycle_quality.proposal_problems(cycles.sales_groups, sources["crm_proposals"], sources["crm_contracts"])
+    groups = cycles.with_paperwork(cycles.sales_groups)
+    return cycle_quality.proposal_problems(groups, cycles.sources["crm_proposals"], cycles.sources["crm_contracts"])
 
 
 def delivery_stage_audit(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:

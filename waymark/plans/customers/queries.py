@@ -29,7 +29,7 @@ def proposal_design_gap(spark: SparkSession, data_dir: str, rules: CycleRules =
 def owner_scorecard(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Sales owners compared per year by cycles signed, completed and terminated, speed and size sold."""
     cycles = Cycles.in_folder(spark, data_dir, rules)
-    sold = cycles.with_contract(cycles.with_sizes(cycles.timeline))
+    sold = cycles.with_contract(cycles.with_sizes(cycles.with_paperwork(cycles.timeline)))
     return sales.scorecard(cycles.with_traits(sold, "sales_owner_id"))
 
 

@@ -11,6 +11,7 @@ from waymark.operators.skew import lookup
 from waymark.operators.temporal import locate
 from waymark.plans.cycles.rules import CUSTOMER_TYPE, DESIGN_DOCUMENT, DESIGN_SIZE_KEY, OWNER_KEY, CycleRules
 
+_TRAIT_KEYS = {"sales_owner_id": OWNER_KEY} | {key: key for key in CUSTOMER_TYPE}
 # Among history entries the latest in UTC counts, then the largest contract, then the largest size.
 _ENTRY_RANK = ("created_at", "contract_id", "attributes")
 
@@ -22,14 +23,15 @@ def with_customer_traits(
 
     An owner that is missing or unreadable is null; the other three are then ``unknown``.
     """
-    parsed = parse_object("attributes", verbatim=[OWNER_KEY, *CUSTOMER_TYPE])
-    customers = macros.withColumn("attributes", parsed).select(
-        "macro_id",
-        owner_id(object_field("attributes", OWNER_KEY)).alias("sales_owner_id"),
-        *(object_field("attributes", key).alias(key) for key in CUSTOMER_TYPE),
+    keys = {trait: _TRAIT_KEYS[trait] for trait in traits}
+    customers = macros.withColumn("attributes", parse_object("attributes", verbatim=list(keys.values()))).select(
+        "macro_id", *(object_field("attributes", key).alias(trait) for trait, key in keys.items())
     )
-    described = lookup(rows, customers.select("macro_id", *traits), ["macro_id"], profile=profile)
-    return described.withColumns({key: F.coalesce(key, F.lit("unknown")) for key in traits if key in CUSTOMER_TYPE})
+    cleaned = {
+        trait: F.coalesce(trait, F.lit("unknown")) if trait in CUSTOMER_TYPE else owner_id(F.col(trait))
+        for trait in traits
+    }
+    return lookup(rows, customers, ["macro_id"], profile=profile).withColumns(cleaned)
 
 
 def owner_id(text: Column) -> Column:

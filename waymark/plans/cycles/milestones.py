@@ -56,40 +56,33 @@ def approved_documents(docs: DataFrame, approvals: DataFrame, rules: CycleRules)
     return fields.join(approvals, "doc_id").drop("doc_id")
 
 
-def sales_groups(documents: DataFrame) -> DataFrame:
-    """Milestone times, sorted ``proposal_ids`` and call report status per stage and interest."""
-    return (
-        _sales_documents(documents)
-        .groupBy(*SALES_GROUP)
-        .agg(
-            F.sort_array(F.collect_list("proposal_id")).alias("proposal_ids"),
-            F.min("call_report_status").alias("new_creport_current_status"),
-            *_first_times(MILESTONE_DOCUMENTS),
-        )
-    )
+def sales_times(documents: DataFrame) -> DataFrame:
+    """The five document milestones' times per ``SALES_GROUP`` with an approved document."""
+    return _sales_documents(documents).groupBy(*SALES_GROUP).agg(*_first_times(MILESTONE_DOCUMENTS))
 
 
-def listed_proposal_ids() -> Column:
-    """A lead's ``proposal_ids`` as text, each listed once per combination of its requests and accounts."""
+def with_paperwork(groups: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to leads with a ``SALES_GROUP`` the group's ``proposal_ids`` and call report status.
+
+    ``new_proposal_id`` has the ids as sorted text, each once per combination of the lead's requests and accounts.
+    """
+    described = _with_group_values(
+        groups,
+        _sales_documents(documents).where("proposal_id IS NOT NULL OR call_report_status IS NOT NULL"),
+        proposal_ids="collect_list(proposal_id)",
+        new_creport_current_status="min(call_report_status)",
+    )
     copies = (F.col("requests") * F.col("accounts")).cast("int")
-    listed = F.flatten(F.transform("proposal_ids", lambda proposal_id: F.array_repeat(proposal_id, copies)))
-    return F.when(F.size("proposal_ids") > 0, F.array_join(listed, ", "))
+    repeated = F.transform(F.sort_array("proposal_ids"), lambda proposal_id: F.array_repeat(proposal_id, copies))
+    listed = F.when(F.size("proposal_ids") > 0, F.array_join(F.flatten(repeated), ", "))
+    return described.withColumn("new_proposal_id", listed)
 
 
 def with_proposal_size(groups: DataFrame, documents: DataFrame, proposals: DataFrame) -> DataFrame:
     """Add to rows with a ``SALES_GROUP`` the smallest size among the proposals that the group names."""
     named = _sales_documents(documents).select(*SALES_GROUP, "proposal_id").where("proposal_id IS NOT NULL")
-    # One row per stage, so that the join can use the partitioning that the wide cycle rows already have.
-    sizes = (
-        lookup(named, proposals, ["proposal_id"], "inner")
-        .groupBy("sales_stage_id")
-        .agg(
-            F.expr("min(attributes) FILTER (WHERE new_has_interest) AS _interested"),
-            F.expr("min(attributes) FILTER (WHERE NOT new_has_interest) AS _refused"),
-        )
-    )
-    own_size = F.expr("if(new_has_interest, _interested, _refused) AS new_proposal_attributes")
-    return groups.join(sizes, "sales_stage_id", "left").select(*groups.columns, own_size)
+    sized = lookup(named, proposals, ["proposal_id"], "inner")
+    return _with_group_values(groups, sized, new_proposal_attributes="min(attributes)")
 
 
 def delivery_times(documents: DataFrame) -> DataFrame:
@@ -106,6 +99,22 @@ def _sales_documents(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("doc_type").isin(*MILESTONE_DOCUMENTS)).withColumnRenamed("stage_id", "sales_stage_id")
 
 
+def _with_group_values(groups: DataFrame, documents: DataFrame, **aggregates: str) -> DataFrame:
+    """Add SQL aggregates over each group's documents.
+
+    A stage's two groups share one row, so that the join can use the partitioning that timelines already have.
+    """
+    per_stage = documents.groupBy("sales_stage_id").agg(
+        *(
+            F.expr(f"{aggregate} FILTER (WHERE new_has_interest = {interest}) AS {name}_if_{interest}")
+            for name, aggregate in aggregates.items()
+            for interest in ("true", "false")
+        )
+    )
+    own = (f"if(new_has_interest, {name}_if_true, {name}_if_false) AS {name}" for name in aggregates)
+    return groups.join(per_stage, "sales_stage_id", "left").selectExpr(*groups.columns, *own)
+
+
 def _first_times(doc_types: Iterable[str]) -> list[Column]:
     return [
         F.min(F.when(F.col("doc_type") == doc_type, F.col("doc_approved_date"))).alias(MILESTONE_DOCUMENTS[doc_type])

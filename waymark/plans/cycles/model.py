@@ -72,15 +72,15 @@ class Cycles:
 
     @cached_property
     def sales_groups(self) -> DataFrame:
-        """Each lead with what its approved documents say, in one row per interest that they state."""
-        return self.leads.join(milestones.sales_groups(self.documents), "sales_stage_id")
+        """Each lead's milestone times, in one row per interest that its approved documents state."""
+        return self.leads.join(milestones.sales_times(self.documents), "sales_stage_id")
 
     @cached_property
     def sales_milestones(self) -> DataFrame:
         """The sales groups with their proposals."""
-        return self.with_proposal_size(self.sales_groups).select(
+        return self.with_proposal_size(self.with_paperwork(self.sales_groups)).select(
             *milestones.SALES_GROUP,
-            milestones.listed_proposal_ids().alias("new_proposal_id"),
+            "new_proposal_id",
             "new_proposal_attributes",
             "new_creport_current_status",
             *MILESTONE_DOCUMENTS.values(),
@@ -100,9 +100,9 @@ class Cycles:
     @cached_property
     def timeline(self) -> DataFrame:
         """One row per cycle with its six milestones."""
-        groups = milestones.sales_groups(self.documents)
+        sales = milestones.sales_times(self.documents)
         accounts = self.sources["crm_main"]
-        return timeline.settle_timeline(self.leads, groups, self.delivery_milestones, self.visits, accounts)
+        return timeline.settle_timeline(self.leads, sales, self.delivery_milestones, self.visits, accounts)
 
     @cached_property
     def likely_accounts(self) -> DataFrame:
@@ -119,7 +119,9 @@ class Cycles:
     @cached_property
     def table(self) -> DataFrame:
         """The cycle table, with the columns of ``CYCLE_SCHEMA``."""
-        cycles = self.with_contract(self.with_sizes(self.with_proposal_size(self.timeline)))
+        # Joins by sales stage come first, while the rows are still partitioned by it.
+        cycles = self.with_proposal_size(self.with_paperwork(self.timeline).drop("proposal_ids"))
+        cycles = self.with_contract(self.with_sizes(cycles))
         cycles = self.with_traits(cycles, "sales_owner_id").withColumns(
             {
                 "crm_url": fill_template(self.rules.link_template),
@@ -134,6 +136,10 @@ class Cycles:
         """Add any of the customer's ``sales_owner_id``, ``segment``, ``channel`` and ``territory``."""
         return attributes.with_customer_traits(cycles, self.sources["crm_macros"], *traits, profile=self.leads)
 
+    def with_paperwork(self, cycles: DataFrame) -> DataFrame:
+        """Add the ``proposal_ids`` named, their text ``new_proposal_id``, and ``new_creport_current_status``."""
+        return milestones.with_paperwork(cycles, self.documents)
+
     def with_proposal_size(self, cycles: DataFrame) -> DataFrame:
         """Add ``new_proposal_attributes``, the smallest size proposed."""
         return milestones.with_proposal_size(cycles, self.documents, self.sources["crm_proposals"])
@@ -155,15 +161,11 @@ class Cycles:
         return sized.withColumn("incremental_needs", F.col("new_design_attributes") - F.col("original_attributes"))
 
     def with_contract(self, cycles: DataFrame) -> DataFrame:
-        """Add ``new_proposal_id`` and the customer's first contract for exactly that text."""
+        """Add the customer's first contract for exactly the text ``new_proposal_id``, and whether it is active."""
         key = ["macro_id", "new_proposal_id"]
-        contracts = (
-            self.sources["crm_contracts"]
-            .withColumnRenamed("proposal_id", "new_proposal_id")
-            .groupBy(*key)
-            .agg(F.min("contract_id").alias("new_contract_id"), F.min_by("active", "contract_id").alias("active"))
+        contracts = self.sources["crm_contracts"].withColumnRenamed("proposal_id", "new_proposal_id")
+        firsts = contracts.groupBy(*key).agg(
+            F.min("contract_id").alias("new_contract_id"), F.min_by("active", "contract_id").alias("active")
         )
-        listed = cycles.withColumn("new_proposal_id", milestones.listed_proposal_ids()).drop("proposal_ids")
-        profile = self.sources["crm_contracts"].selectExpr("macro_id", "proposal_id AS new_proposal_id")
-        matched = lookup(listed, contracts, key, profile=profile)
+        matched = lookup(cycles, firsts, key, profile=contracts)
         return matched.withColumn("new_contract_active", F.coalesce("active", F.lit(False))).drop("active")

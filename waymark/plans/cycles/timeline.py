@@ -37,15 +37,15 @@ def product_visits(deliveries: DataFrame, rules: CycleRules) -> DataFrame:
 
 
 def settle_timeline(
-    leads: DataFrame, sales_groups: DataFrame, delivery_milestones: DataFrame, visits: DataFrame, accounts: DataFrame
+    leads: DataFrame, sales_times: DataFrame, delivery_milestones: DataFrame, visits: DataFrame, accounts: DataFrame
 ) -> DataFrame:
-    """One row per lead: ``TIMELINE_COLUMNS``, plus the other columns of the lead and its chosen sales group.
+    """One row per lead: ``TIMELINE_COLUMNS``, plus the lead's counts of requests and accounts.
 
     A cycle shows its earliest delivery stage, whose times outrank the sales stage's; both originals are
     kept as ``sales_<milestone>`` and ``delivery_<milestone>``. Its delivery is the first visit between
     signing and validation. Among the remaining choices the earliest delivery wins, then a refusal.
     """
-    sales = leads.join(sales_groups, "sales_stage_id", "left").withColumnsRenamed(_recorded_in("sales"))
+    sales = leads.join(sales_times, "sales_stage_id", "left").withColumnsRenamed(_recorded_in("sales"))
 
     # Only the customer's first visit after signing can win, so their accounts need not be tried one by one.
     customer_visits = lookup(visits, accounts.select("main_id", "macro_id"), ["main_id"], "inner")
