@@ -21,6 +21,8 @@ HOT_KEY_ROWS = "spark.waymark.hotKeyRows"
 _DEFAULTS = {SMALL_INPUT_BYTES: 4 * 2**20, HOT_KEY_ROWS: 50_000}
 # How many of its rows a key that is just hot shows in the sample from which sizes are estimated.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+# The usual size of a Parquet row group, which is the least that a scan can give to a task.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -99,6 +101,16 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return lookup(rows, wanted, keys, "left_semi").select(rows.columns)
 
 
+def use_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Spread rows that are costly to process over all cores, if their scan may well be a single task.
+
+    Larger inputs have enough splits of their own, and tiny ones are not worth the shuffle.
+    """
+    if _reads_at_most(rows, _ROW_GROUP_BYTES) and not _reads_at_most(rows, 2**20):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)
+    return rows
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     return _reads_at_most(rows, rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
 
