@@ -6,14 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import day, land
-from tests.comparison import defined_rows, rows_of
+from tests.builders import day, land, read_rows, write_tables
+from tests.comparison import assert_matches_sql, defined_rows, rows_of
 from tests.crm_scenario import Crm
 from waymark.plans.cycles import queries
+from waymark.plans.cycles.model import TIMELINE_TABLES
 from waymark.plans.cycles.publish import RepeatedCycleError, publish_cycle_table
 from waymark.plans.cycles.rules import CycleRules
 from waymark.sources.catalog import Sources
 from waymark.sources.tables import SnapshotTable
+from waymark.sql_definitions import sql_definition
 
 RULES = CycleRules(time_zone="UTC", link_template="https://crm.example/{project_id}/{sales_stage_id}")
 CASES = []
@@ -184,6 +186,17 @@ def test_the_first_approval_is_the_earliest_on_the_wall_clock(spark, tmp_path):
     assert rows_of(queries.first_approvals(spark, crm.write(tmp_path))) == [(doc_id, datetime(2022, 10, 30, 1, 10))]
 
 
+def test_delivery_stages_imported_at_one_instant(spark, awkward_dir, splitting, tmp_path):
+    tables = {name: read_rows(awkward_dir, name) for name in TIMELINE_TABLES}
+    for stage in tables["crm_stages"]:
+        if (stage["macro_id"], stage["type"]) == (1, "deliveryStage"):
+            stage["created_at"] = datetime(2022, 2, 1)
+    folder = write_tables(tmp_path, **tables)
+    timeline = queries.cycle_timeline(spark, folder)
+    assert "rank(" not in timeline._jdf.queryExecution().optimizedPlan().toString()
+    assert_matches_sql(timeline, sql_definition("cycle_timeline"), folder)
+
+
 def test_a_table_with_a_repeated_cycle_is_not_published(spark, tmp_path):
     crm = Crm()
     crm.customer_with_lead(1)

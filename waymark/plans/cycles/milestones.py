@@ -65,6 +65,7 @@ def with_paperwork(groups: DataFrame, documents: DataFrame) -> DataFrame:
     """Add to leads with a ``SALES_GROUP`` the group's ``proposal_ids`` and call report status.
 
     ``new_proposal_id`` has the ids as sorted text, each once per combination of the lead's requests and accounts.
+    That text is one value, which makes this the one place where a group's ids have to meet in a task.
     """
     described = _with_group_values(
         groups,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.functions.text import fill_template
-from waymark.operators.skew import lookup
+from waymark.operators.skew import hot_key_test, lookup
 from waymark.plans.cycles import attributes, leads, milestones, timeline
 from waymark.plans.cycles.rules import DEFAULT_RULES, MILESTONE_DOCUMENTS, CycleRules
 from waymark.sources.catalog import Sources
@@ -100,9 +100,10 @@ class Cycles:
     @cached_property
     def timeline(self) -> DataFrame:
         """One row per cycle with its six milestones."""
-        sales = milestones.sales_times(self.documents)
-        accounts = self.sources["crm_main"]
-        return timeline.settle_timeline(self.leads, sales, self.delivery_milestones, self.visits, accounts)
+        times = milestones.sales_times(self.documents)
+        sales = timeline.sales_with_first_visit(self.leads, times, self.visits, self.sources["crm_main"])
+        mass_created = hot_key_test(self.delivery_stages, ["macro_id", "delivery_creation_date"]) is not None
+        return timeline.settle_timeline(sales, self.delivery_milestones, mass_created)
 
     @cached_property
     def likely_accounts(self) -> DataFrame:

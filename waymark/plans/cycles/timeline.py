@@ -7,6 +7,7 @@ from waymark.operators.selection import first_per_key
 from waymark.operators.skew import lookup
 from waymark.operators.temporal import earliest_after, events_between
 from waymark.plans.cycles.rules import MILESTONE_DOCUMENTS, SHARED_MILESTONES, CycleRules
+from waymark.sources.scratch import materialize
 
 # The six milestones in process order, with the timeline column that holds the time of each.
 MILESTONES = {
@@ -36,33 +37,30 @@ def product_visits(deliveries: DataFrame, rules: CycleRules) -> DataFrame:
     return deliveries.where(delivers_product).select("main_id", "start_time").dropna().distinct()
 
 
-def settle_timeline(
-    leads: DataFrame, sales_times: DataFrame, delivery_milestones: DataFrame, visits: DataFrame, accounts: DataFrame
+def sales_with_first_visit(
+    leads: DataFrame, sales_times: DataFrame, visits: DataFrame, accounts: DataFrame
 ) -> DataFrame:
-    """One row per lead: ``TIMELINE_COLUMNS``, plus the lead's counts of requests and accounts.
+    """Each lead with each of its sales groups, if any, and the customer's first visit after the group's signing.
 
-    A cycle shows its earliest delivery stage, whose times outrank the sales stage's; both originals are
-    kept as ``sales_<milestone>`` and ``delivery_<milestone>``. Its delivery is the first visit between
-    signing and validation. Among the remaining choices the earliest delivery wins, then a refusal.
+    No later visit can become the cycle's delivery, so the customer's accounts need not be tried one by one.
     """
     sales = leads.join(sales_times, "sales_stage_id", "left").withColumnsRenamed(_recorded_in("sales"))
-
-    # Only the customer's first visit after signing can win, so their accounts need not be tried one by one.
     customer_visits = lookup(visits, accounts.select("main_id", "macro_id"), ["main_id"], "inner")
-    busy_customers = leads.select("macro_id").union(customer_visits.select("macro_id"))
-    sales = earliest_after(
-        sales, customer_visits, ["macro_id"], "new_signing_date", "start_time", profile=busy_customers
-    )
+    customers = leads.select("macro_id").union(customer_visits.select("macro_id"))
+    return earliest_after(sales, customer_visits, ["macro_id"], "new_signing_date", "start_time", profile=customers)
 
-    by_creation = Window.partitionBy("sales_stage_id").orderBy("delivery_creation_date")
-    earliest_stages = (
-        delivery_milestones.withColumn("_rank", F.rank().over(by_creation))
-        .where("_rank = 1")
-        .drop("_rank", "sales_creation_date")
-        .withColumnsRenamed(_recorded_in("delivery"))
-    )
 
-    candidates = sales.join(earliest_stages, "sales_stage_id", "left").withColumns(
+def settle_timeline(sales: DataFrame, delivery_milestones: DataFrame, mass_created: bool = False) -> DataFrame:
+    """One row per lead: ``TIMELINE_COLUMNS``, plus the lead's counts of requests and accounts.
+
+    A cycle shows its earliest delivery stage, whose times outrank the sales stage's; both originals are
+    kept as ``sales_<milestone>`` and ``delivery_<milestone>``. Its delivery is the first visit between
+    signing and validation. Among the remaining choices the earliest delivery wins, then a refusal.
+
+    ``mass_created`` says that some customer has very many delivery stages of one instant, as after an import.
+    """
+    stages = delivery_milestones.drop("sales_creation_date").withColumnsRenamed(_recorded_in("delivery"))
+    candidates = (_with_every_stage if mass_created else _with_earliest_stages)(sales, stages).withColumns(
         {MILESTONE_DOCUMENTS[name]: F.coalesce(f"delivery_{name}", f"sales_{name}") for name in SHARED_MILESTONES}
     )
     delivered = F.expr("coalesce(start_time < new_validation_date, start_time IS NOT NULL)")
@@ -73,7 +71,8 @@ def settle_timeline(
             "new_has_interest": F.coalesce("new_has_interest", F.lit(True)),
         }
     )
-    preference = [F.asc_nulls_last("delivery_start"), "new_has_interest", "delivery_stage_id"]
+    earliest = map(F.asc_nulls_last, ("delivery_creation_date", "delivery_start"))
+    preference = [*earliest, "new_has_interest", "delivery_stage_id"]
     return first_per_key(candidates.drop("start_time", "first_main_id"), ["sales_stage_id"], preference)
 
 
@@ -87,5 +86,17 @@ def count_visits(timeline: DataFrame, visits: DataFrame, profile: DataFrame | No
     )
 
 
+def _with_earliest_stages(sales: DataFrame, stages: DataFrame) -> DataFrame:
+    """Spark drops a lead's later stages before the shuffle, so only those that tie meet in one task."""
+    rank = F.rank().over(Window.partitionBy("sales_stage_id").orderBy("delivery_creation_date"))
+    return sales.join(stages.withColumn("_rank", rank).where("_rank = 1").drop("_rank"), "sales_stage_id", "left")
+
+
+def _with_every_stage(sales: DataFrame, stages: DataFrame) -> DataFrame:
+    """Costs one more shuffle, but spreads any number of ties. The rows without a stage lose to all others."""
+    sales = materialize(sales)
+    return lookup(stages, sales, ["sales_stage_id"], "inner").unionByName(sales, allowMissingColumns=True)
+
+
 def _recorded_in(stage: str) -> dict[str, str]:
     return {MILESTONE_DOCUMENTS[name]: f"{stage}_{name}" for name in SHARED_MILESTONES}
