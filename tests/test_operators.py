@@ -182,3 +182,11 @@ def test_a_hot_key_is_spread_over_the_tasks_of_an_as_of_join(spark, lopsided):
         linked = latest_before(lopsided, events, ["key"], "at", "event_at")
         assert largest_task_share(linked) < 0.2
         assert linked.where("event_id = 1").count() == 20_000
+
+
+def test_no_row_is_lost_or_doubled_when_shuffle_output_is_lost_halfway(spark, lopsided):
+    rows = lookup(lopsided, spark.range(30_000).toDF("key"), ["key"]).select("id").toLocalIterator()
+    first_row = next(rows)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter([first_row, *rows]) == Counter(lopsided.select("id").collect())
