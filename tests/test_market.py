@@ -38,7 +38,7 @@ def test_skills_are_whole_words_outside_markup_anywhere_in_the_text(spark, terms
         "T-SQL Server": ["SQL", "SQL Server"],
         "mysql, estadistica, C": [],
         "<a title='java'>Power</a>&nbsp;BI": ["Power BI"],
-        "filler " * 50_000 + "c++": ["C++"],
+        "<p>" + "1 < 2 " * 200_000 + "c++": ["C++"],
         None: [],
     }
     assert findings(spark, terms, "skill", "description", expected, "skills") == list(expected.values())

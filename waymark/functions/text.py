@@ -26,13 +26,13 @@ def plain_form(text: Column | str) -> Column:
 
 def strip_markup(html: Column | str) -> Column:
     """Replace every HTML tag and entity with a space."""
-    return F.regexp_replace(html, f"{_TAG}|{_ENTITY}", " ")
+    return _replace_markup(html, tags_by=" ")
 
 
 def clause_tokens(html: Column | str) -> Column:
     """The words of an HTML text, with one ``CLAUSE_END`` at both ends and wherever tags or punctuation part them."""
-    enclosed = F.concat(F.lit(CLAUSE_END), F.regexp_replace(html, _ENTITY, " "), F.lit(CLAUSE_END))
-    marked = F.regexp_replace(enclosed, rf"(?:(?:{_TAG}|{_PUNCTUATION})\s*+)++", CLAUSE_END)
+    enclosed = F.concat(F.lit(CLAUSE_END), _replace_markup(html, tags_by=CLAUSE_END), F.lit(CLAUSE_END))
+    marked = F.regexp_replace(enclosed, rf"(?:(?:{_PUNCTUATION})\s*+)++", CLAUSE_END)
     return F.regexp_extract_all(F.lower(marked), F.lit(f"{_WORD}|[{CLAUSE_END}]"), 0)
 
 
@@ -44,3 +44,10 @@ def fill_template(template: str) -> Column:
         if column:
             parts.append(F.col(column).cast("string"))
     return F.concat(*parts)
+
+
+def _replace_markup(html: Column | str, tags_by: str) -> Column:
+    # No tag can start after the last ">". Searching there would rescan the rest from every stray "<".
+    tail = F.substring_index(html, ">", -1)
+    head = F.left(html, F.length(html) - F.length(tail))
+    return F.regexp_replace(F.concat(F.regexp_replace(head, _TAG, tags_by), tail), _ENTITY, " ")
