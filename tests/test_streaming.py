@@ -13,7 +13,7 @@ from tests.awkward_data import TERMS
 from tests.builders import day, land, read_rows, stop_at_commit, write_tables
 from tests.comparison import assert_matches_sql, rows_of
 from tests.crm_scenario import Crm
-from waymark.sources.catalog import Sources
+from waymark.sources.catalog import SourceError, Sources
 from waymark.sql_definitions import sql_definition
 from waymark.streaming import alerts, approvals, landing, projects, vacancies
 
@@ -106,3 +106,10 @@ def test_response_files_are_collected_once_however_old(spark, tmp_path):
     save_and_collect(*recent)
     assert rows_of(save_and_collect(*late), "source", "fetched_at", "body") == [recent, late]
     Sources(spark, {"job_payloads": f"{tmp_path}/payloads"}).check("job_payloads")
+
+
+def test_a_job_refuses_a_static_table_that_lacks_a_column(spark, awkward_dir, tmp_path):
+    sources = Sources.in_folder(spark, awkward_dir)
+    with pytest.raises(SourceError, match="crm_docs.doc_type is missing"):
+        approvals.track_daily_approvals(sources.with_tables(crm_docs=sources["crm_status"]), str(tmp_path))
+    assert not any(tmp_path.iterdir())

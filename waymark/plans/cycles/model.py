@@ -14,7 +14,8 @@ from waymark.plans.cycles.rules import DEFAULT_RULES, MILESTONE_DOCUMENTS, Cycle
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import materialize
 
-TIMELINE_TABLES = ("crm_stages", "crm_main", "crm_docs", "crm_status", "crm_deliveries")
+LEAD_TABLES = ("crm_stages", "crm_main", "crm_docs")
+TIMELINE_TABLES = (*LEAD_TABLES, "crm_status", "crm_deliveries")
 CYCLE_SCHEMA = """
     main_id bigint, project_id bigint, sales_stage_id bigint, delivery_stage_id bigint, crm_url string,
     customer_id bigint, sales_owner_id bigint, sales_creation_date timestamp_ntz, new_creport_date timestamp_ntz,

@@ -14,7 +14,7 @@ from waymark.functions.times import days, timestamp_literal
 from waymark.operators.running import max_before, min_after, running
 from waymark.operators.skew import lookup, restrict_to
 from waymark.operators.temporal import earliest_after
-from waymark.plans.cycles.model import Cycles
+from waymark.plans.cycles.model import LEAD_TABLES, Cycles
 from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, REJECTION, SUBMISSION, CycleRules
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import materialize, scratch_scope
@@ -45,6 +45,7 @@ def track_stalled_leads(
 
     A silence that has not ended is measured up to ``now``, so it can raise an alert without any new event.
     """
+    sources.check(*LEAD_TABLES)
     spark = sources.spark
     log = AppendLog(spark, f"{target}/activity", "sales_stage_id bigint, created_at timestamp_ntz, signs boolean")
     stored = KeyedTable(spark, f"{target}/silences", _SILENCE_SCHEMA, ["sales_stage_id", "quiet_since"])

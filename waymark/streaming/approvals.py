@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waymark.functions.times import local_time
 from waymark.operators.skew import lookup
 from waymark.plans.cycles.milestones import lead_customer_approvals
-from waymark.plans.cycles.model import Cycles
+from waymark.plans.cycles.model import LEAD_TABLES, Cycles
 from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, CycleRules
 from waymark.plans.process.reviews import known_doc_type
 from waymark.sources.catalog import Sources
@@ -25,6 +25,7 @@ BOARD_COLUMNS = {
 
 def track_first_approvals(sources: Sources, target: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Keep each document's first and last approval, in local time, for customers who have a lead."""
+    sources.check(*LEAD_TABLES)
     with scratch_scope(sources.spark):
         leads = Cycles(sources, rules).leads
         approvals = lead_customer_approvals(sources.stream("crm_status"), leads, rules, profile=sources["crm_status"])
@@ -36,6 +37,7 @@ def track_first_approvals(sources: Sources, target: str, rules: CycleRules = DEF
 
 def track_stage_progress(sources: Sources, target: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Keep a board of when each sales and delivery stage reached its milestones, and the furthest of them."""
+    sources.check("crm_stages", "crm_docs")
     stages = sources["crm_stages"].where(F.col("type").isin(rules.sales_stage_type, rules.delivery_stage_type))
     docs = sources["crm_docs"].where(F.col("doc_type").isin(*BOARD_COLUMNS)).select("doc_id", "stage_id", "doc_type")
     with scratch_scope(sources.spark):
@@ -53,6 +55,7 @@ def track_stage_progress(sources: Sources, target: str, rules: CycleRules = DEFA
 
 def track_daily_approvals(sources: Sources, target: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Keep the number of distinct approvals per local day and document type."""
+    sources.check("crm_docs")
     counts = DistinctCounts(
         sources.spark,
         target,

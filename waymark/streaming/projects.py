@@ -14,6 +14,7 @@ from waymark.streaming.runs import drain, drain_aggregate
 
 def track_delivery_links(sources: Sources, target: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Keep every delivery stage linked to the latest earlier lead, also when that lead arrives after it."""
+    sources.check("crm_main", "crm_docs")
     leads = AppendLog(sources.spark, f"{target}/leads", LEAD_SCHEMA)
     links = KeyedTable(sources.spark, f"{target}/links", LINK_SCHEMA, ["delivery_stage_id"])
     requests = sources["crm_docs"].where(F.col("doc_type") == REQUEST_DOCUMENT).select("stage_id", "doc_type", "data")

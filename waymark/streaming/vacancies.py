@@ -22,6 +22,7 @@ def track_vacancies(sources: Sources, target: str, boards: Sequence[Board] = BOA
 
     A late page goes into the snapshot of its own day. Unusable pages and records go to ``target/rejected``.
     """
+    sources.check("job_terms")
     spark = sources.spark
     vocabulary = Vocabulary(sources["job_terms"])
     snapshots = DailyTable(spark, f"{target}/snapshots", SNAPSHOT_SCHEMA, "snapshot_date")
@@ -54,6 +55,7 @@ def role_counts(snapshots: DataFrame) -> DataFrame:
 
 def track_skill_demand(sources: Sources, target: str) -> DataFrame:
     """Keep the number of distinct vacancies per fetch day, region and skill."""
+    sources.check("job_terms")
     vocabulary = Vocabulary(sources["job_terms"])
     counts = DistinctCounts(
         sources.spark,
