@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.builders import day, frame, settings
 from tests.comparison import assert_same_rows, rows_of
 from waymark.operators.graphs import group_by_shared_values, tree_roots
-from waymark.operators.running import max_before, min_after, running, sum_after, sum_before
+from waymark.operators.running import max_before, min_after, running, sum_after, sum_before, sweep
 from waymark.operators.selection import first_per_key
-from waymark.operators.skew import hot_key_test, lookup
+from waymark.operators.skew import KeyProfile, lookup
 from waymark.operators.summaries import count_labels, exact_median, rank_descending
 from waymark.operators.temporal import earliest_after, events_between, latest_before
 
@@ -35,8 +35,30 @@ def events_of(key, accepts) -> list[tuple]:
 
 def test_hot_keys_are_found_including_null(spark, splitting):
     rows = frame(spark, ROW_SCHEMA, ROWS)
-    assert rows_of(rows.where(hot_key_test(rows, ["key"])).select("key").distinct()) == [(None,), (1,)]
-    assert hot_key_test(rows, ["id"]) is None
+    profile = KeyProfile(rows.select("key"))
+    parts = dict(rows_of(rows.where(profile.is_hot(["key"])).select("key", profile.part_count(["key"])).distinct()))
+    assert parts.keys() == {None, 1} and parts[1] > parts[None] > 1
+    assert not KeyProfile(rows.select("id")).parts
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_adds_no_shuffle_when_no_key_is_hot(spark, splitting, how):
+    facts = frame(spark, ROW_SCHEMA, ROWS).groupBy("id").count()
+    dimension = frame(spark, ROW_SCHEMA, EVENTS).groupBy("id").agg(F.max("at"))
+    plan = lookup(facts, dimension, ["id"], how)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+
+
+def test_only_the_rows_of_hot_keys_are_sliced(spark, splitting, monkeypatch):
+    stored = []
+    monkeypatch.setattr("waymark.operators.running.materialize", lambda rows: stored.append(rows) or rows)
+    running(frame(spark, ROW_SCHEMA, ROWS), ["key"], ["id"], earlier=sum_before(F.lit(1)))
+    assert [rows_of(rows.select("key").distinct()) for rows in stored] == [[(None,), (1,)]]
+
+
+def test_sweep_runs_over_all_rows_without_a_key(spark, splitting):
+    swept = sweep(frame(spark, ROW_SCHEMA, ROWS), [], ["id"], earlier=sum_before(F.lit(1)))
+    assert rows_of(swept, "id", "earlier") == [(number, number) for number in range(len(ROWS))]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.operators.skew import hot_key_test, scatter, shuffle_partitions
+from waymark.operators.skew import Profile, profile_of, scatter, shuffle_partitions
 from waymark.sources.scratch import materialize
 
 
@@ -40,36 +40,45 @@ def min_after(value: Column) -> Measure:
 
 
 def running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], profile: DataFrame | None = None, **measures: Measure
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], profile: Profile = None, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed along ascending ``order`` within each key of ``by``.
 
-    Without hot keys this is a plain window. With them, the rows are cut into evenly sized slices of
-    consecutive rows, each slice gets its own window, and the totals of a key's other slices are
-    merged in. Hot keys are sought in ``profile`` if given, as in ``lookup``.
+    Ordinary keys get a plain window, and only the rows of hot keys take the longer way through ``sweep``.
+    Hot keys are sought in ``profile`` if given, as in ``lookup``.
     """
-    is_hot = hot_key_test(rows if profile is None else profile, by)
-    if is_hot is None:
-        within = _windows(by, order, measures)
-        return rows.withColumns({name: measure.merge(within[name], F.lit(None)) for name, measure in measures.items()})
-
-    # Only hot keys are ordered, so only they can span slices. Ties are scattered, to be cut apart too.
-    place = F.when(is_hot, F.struct(*order, scatter(rows)))
-    # Stored, because range boundaries come from a sample and both readers below must see the same ones.
-    sliced = materialize(rows.repartitionByRange(*by, place).withColumn("_slice", F.spark_partition_id()))
+    within = _windows(by, order, measures)
+    plain = {name: measure.merge(within[name], F.lit(None)) for name, measure in measures.items()}
+    hot_keys = profile_of(rows, by, profile)
+    if not hot_keys.parts:
+        return rows.withColumns(plain)
+    is_hot = hot_keys.is_hot(by)
+    return rows.where(~is_hot).withColumns(plain).unionByName(sweep(rows.where(is_hot), by, order, **measures))
+
+
+def sweep(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Like ``running``, for a bounded number of huge keys, or for one order over all rows if ``by`` is empty.
+
+    The rows are cut into evenly sized slices of consecutive rows, each slice gets its own window, and the
+    totals of a key's other slices are merged in.
+    """
+    # Ties are scattered, to be cut apart too. The slices are stored, because range boundaries come from a
+    # sample and both readers below must see the same ones.
+    ranges = rows.repartitionByRange(*by, *order, scatter(rows))
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     # Unlike its columns, a struct is equal to itself when it holds nulls.
-    group = F.struct(*by).alias("_group")
+    part = F.struct("_slice", *by).alias("_part")
 
-    totals = sliced.where(is_hot).groupBy(group, "_slice")
+    totals = sliced.groupBy(*by, "_slice")
     totals = totals.agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
-    across = _windows(["_group"], ["_slice"], {name: measures[name]._replace(value=F.col(name)) for name in measures})
-    # A hot key's slices are contiguous, so there are at most (hot keys + slices) rows to broadcast.
-    carried = totals.select("_group", "_slice", *(across[name].alias(f"_carried_{name}") for name in measures))
+    across = _windows(by, ["_slice"], {name: measures[name]._replace(value=F.col(name)) for name in measures})
+    # A key's slices are contiguous, so there are at most (keys + slices) rows to broadcast.
+    carried = totals.select(part, *(across[name].alias(f"_carried_{name}") for name in measures))
 
     one_slice_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-    within = one_slice_per_task.withColumns(_windows(["_slice", *by], order, measures)).select("*", group)
+    within = one_slice_per_task.withColumns(_windows(["_slice", *by], order, measures)).select("*", part)
     merged = (measure.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items())
-    return within.join(F.broadcast(carried), ["_group", "_slice"], "left").select(*rows.columns, *merged)
+    return within.join(F.broadcast(carried), "_part", "left").select(*rows.columns, *merged)
 
 
 def _windows(by: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> dict[str, Column]:

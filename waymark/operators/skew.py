@@ -8,7 +8,10 @@ Two session settings tune the search. They decide where rows are processed, neve
     A key with fewer rows than this is never worth splitting.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +24,63 @@ HOT_KEY_ROWS = "spark.waymark.hotKeyRows"
 _DEFAULTS = {SMALL_INPUT_BYTES: 4 * 2**20, HOT_KEY_ROWS: 50_000}
 # How many of its rows a key that is just hot shows in the sample from which sizes are estimated.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-# The usual size of a Parquet row group, which is the least that a scan can give to a task.
-_ROW_GROUP_BYTES = 128 * 2**20
+
+
+class KeyProfile:
+    """The hot values of the key that consists of all columns of ``keys``.
+
+    They are sought on first use and then remembered, so one profile serves every join and window on that key.
+    A key is hot when it would fill half of an average shuffle partition. Sizes are estimated from a sample,
+    which affects balance only.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+
+    @cached_property
+    def parts(self) -> dict[int, int]:
+        """For the hash of each hot key, into how many parts to split it: a power of two that follows its share.
+
+        With P shuffle partitions there are at most 2P hot keys, and their parts add up to at most 8P.
+        """
+        spark = self._keys.sparkSession
+        if _reads_at_most(self._keys, _setting(spark, SMALL_INPUT_BYTES)):
+            return {}
+        hot_rows = _setting(spark, HOT_KEY_ROWS)
+        most_keys = 2 * shuffle_partitions(spark)
+        sizes = dict(
+            self._keys.sample(fraction=min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
+            .rollup(F.xxhash64(*map(quoted, self._keys.columns)))
+            .count()
+            .where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY))
+            .orderBy(F.desc("count"))
+            .take(most_keys + 1)
+        )
+        total = sizes.pop(None, 0)
+        loads = {key_hash: size * most_keys / total for key_hash, size in sizes.items()}
+        return {key_hash: 2 ** math.ceil(math.log2(2 * load)) for key_hash, load in loads.items() if load >= 1}
+
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        """Whether the columns ``keys`` of a row hold a hot key."""
+        return _hash_in(keys, self.parts) if self.parts else F.lit(False)
+
+    def part_count(self, keys: Sequence[str]) -> Column:
+        """The number of parts for the key in the columns ``keys``; one unless it is hot."""
+        hashes = defaultdict(list)
+        for key_hash, parts in self.parts.items():
+            hashes[parts].append(key_hash)
+        return F.coalesce(*(F.when(_hash_in(keys, hashes[parts]), parts) for parts in hashes), F.lit(1))
+
+
+# Where to seek hot keys: a shared profile, rows with much the same keys, or by default the rows at hand.
+Profile = KeyProfile | DataFrame | None
+
+
+def profile_of(rows: DataFrame, keys: Sequence[str], profile: Profile = None) -> KeyProfile:
+    """The ``KeyProfile`` that ``profile`` stands for."""
+    if isinstance(profile, KeyProfile):
+        return profile
+    return KeyProfile((rows if profile is None else profile).select(*keys))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -36,79 +94,57 @@ def scatter(rows: DataFrame) -> Column:
     It depends on a row's content and on the partition that holds it, but not on the order of rows, so a
     retried task sends every row to the same place.
     """
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
-
+    hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(*hashable, F.spark_partition_id())
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the keys that would overload a task, or None if there are none.
 
-    A key is hot when it would fill half of an average shuffle partition, so their number is at most
-    twice the number of partitions. Sizes are estimated from a sample, which affects balance only.
-    """
-    spark = rows.sparkSession
-    if _reads_at_most(rows, _setting(spark, SMALL_INPUT_BYTES)):
-        return None
-    hot_rows = _setting(spark, HOT_KEY_ROWS)
-    most_keys = 2 * shuffle_partitions(spark)
-    sizes = dict(
-        rows.select(*keys)
-        .sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
-        .rollup(F.xxhash64(*keys))
-        .count()
-        .where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY))
-        .orderBy(F.desc("count"))
-        .take(most_keys + 1)
-    )
-    total = sizes.pop(None, 0)
-    hot = [key_hash for key_hash, size in sizes.items() if size * most_keys >= total]
-    return F.xxhash64(*keys).isin(hot) if hot else None
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", profile: DataFrame | None = None
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", profile: Profile = None
 ) -> DataFrame:
     """Join ``facts``, in which keys may be hot or null, to a ``dimension`` with few rows per key.
 
-    A dimension whose inputs are within the session's broadcast threshold is broadcast. Otherwise the
-    facts of hot and null keys are salted, and only the dimension rows of hot keys are copied.
+    A dimension whose inputs are within the session's broadcast threshold is broadcast. Without hot keys this is
+    a plain join, which keeps whatever partitioning the sides have. Otherwise the facts of each hot key are salted
+    in proportion to its share, and only its dimension rows are copied. A frequent null is a hot key like any other.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Hot keys are sought in ``profile``
-    if given: pass a frame with much the same keys when ``facts`` is a stream or costly to compute.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Pass a ``profile`` when ``facts`` is a stream
+    or costly to compute, or when several joins share the key.
     """
-    spark = facts.sparkSession
     on = list(on)
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
+    hot_keys = profile_of(facts, on, profile)
     # Equal keys of different types hash differently, so the two sides would disagree on what is hot.
-    comparable = facts.select(on).dtypes == dimension.select(on).dtypes
-    is_hot = hot_key_test(facts if profile is None else profile, on) if comparable else None
-    is_hot = F.lit(False) if is_hot is None else is_hot
-    has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in on))
-    salts = 4 * shuffle_partitions(spark)
-    salt = F.when(is_hot | has_null, F.pmod(scatter(facts), F.lit(salts)).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt)
-    return salted.join(dimension.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")
-
-
-def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    if facts.select(on).dtypes != dimension.select(on).dtypes or not hot_keys.parts:
+        return facts.join(dimension, on, how)
+
+    salt = "_salt"
+    while salt in map(str.lower, facts.columns):
+        salt += "_"
+    parts = hot_keys.part_count(on)
+    salted = facts.withColumn(salt, F.when(parts > 1, F.pmod(scatter(facts), parts).cast("int")).otherwise(0))
+    copied = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copied, [*on, salt], how).drop(salt)
+
+
+def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str, profile: Profile = None) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Keys may be hot on either side."""
     wanted = wanted.select(*keys)
     if not _fits_broadcast(wanted):
         # Stored keys have a known size. If they prove few, ``rows`` need not be shuffled at all.
         wanted = materialize(wanted.distinct())
-    return lookup(rows, wanted, keys, "left_semi").select(rows.columns)
-
+    return lookup(rows, wanted, keys, "left_semi", profile).select(*map(quoted, rows.columns))
 
-def use_all_cores(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Spread rows that are costly to process over all cores, if their scan may well be a single task.
 
-    Larger inputs have enough splits of their own, and tiny ones are not worth the shuffle.
-    """
-    if _reads_at_most(rows, _ROW_GROUP_BYTES) and not _reads_at_most(rows, 2**20):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *unique_key)
-    return rows
+def _hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    # As SQL text, because a Python list of literals would cost a call to the JVM for each.
+    return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(map(str, hashes))})")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.running import max_before, min_after, running, sum_before
+from waymark.operators.skew import Profile
 
 
 def locate(
@@ -25,7 +26,7 @@ def locate(
     ties_precede: Column | bool = False,
     weight: str | None = None,
     rank_by: Sequence[str] | None = None,
-    profile: DataFrame | None = None,
+    profile: Profile = None,
 ) -> DataFrame:
     """Place each row among the events of its key, adding ``preceding``, ``following`` and ``events_before``.
 
@@ -63,7 +64,7 @@ def latest_before(
     event_at: str,
     *,
     strict: bool = True,
-    profile: DataFrame | None = None,
+    profile: Profile = None,
 ) -> DataFrame:
     """Add to each row the columns of the latest event before it; ties go to the greatest event."""
     located = locate(rows, events, by, at, event_at, ties_precede=not strict, profile=profile)
@@ -78,7 +79,7 @@ def earliest_after(
     event_at: str,
     *,
     strict: bool = True,
-    profile: DataFrame | None = None,
+    profile: Profile = None,
 ) -> DataFrame:
     """Add to each row the columns of the earliest event after it; ties go to the smallest event."""
     located = locate(rows, events, by, at, event_at, ties_precede=strict, profile=profile)
@@ -94,7 +95,7 @@ def events_between(
     event_at: str,
     *,
     include_start: bool = False,
-    profile: DataFrame | None = None,
+    profile: Profile = None,
 ) -> DataFrame:
     """Add to each distinct interval the number of ``events`` inside it, and the ``first`` and ``last``.
 

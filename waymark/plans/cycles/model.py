@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.functions.text import fill_template
-from waymark.operators.skew import hot_key_test, lookup
+from waymark.operators.skew import lookup, profile_of
 from waymark.plans.cycles import attributes, leads, milestones, timeline
 from waymark.plans.cycles.rules import DEFAULT_RULES, MILESTONE_DOCUMENTS, CycleRules
 from waymark.sources.catalog import Sources
@@ -103,7 +103,7 @@ class Cycles:
         """One row per cycle with its six milestones."""
         times = milestones.sales_times(self.documents)
         sales = timeline.sales_with_first_visit(self.leads, times, self.visits, self.sources["crm_main"])
-        mass_created = hot_key_test(self.delivery_stages, ["macro_id", "delivery_creation_date"]) is not None
+        mass_created = bool(profile_of(self.delivery_stages, ["macro_id", "delivery_creation_date"]).parts)
         return timeline.settle_timeline(sales, self.delivery_milestones, mass_created)
 
     @cached_property

@@ -11,7 +11,6 @@ from waymark.functions.json_values import is_object, nested_field, object_field,
 from waymark.functions.numbers import to_bigint
 from waymark.functions.times import iso_to_utc
 from waymark.operators.selection import first_per_key
-from waymark.operators.skew import use_all_cores
 from waymark.sources.scratch import materialize
 
 VACANCY_FIELDS = ("title", "company", "location", "description", "work_mode", "published_at", "tags")
@@ -74,7 +73,7 @@ def read_pages(payloads: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFra
         .when(F.col("body").rlike(r"[^ \t\r\n]"), "not_object")
         .otherwise("empty")
     )
-    parsed = use_all_cores(payloads, "payload_id").withColumn("page", parse_object("body"))
+    parsed = payloads.withColumn("page", parse_object("body"))
     return parsed.withColumn("records", records).withColumn("verdict", verdict).drop("page")
 
 
