@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -21,3 +23,11 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which either exists or does not, on object stores too."""
     file_system, path = hadoop_path(spark, location)
     file_system.create(path, False).close()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> str:
+    """Create a small file and return its fully qualified location."""
+    file_system, path = hadoop_path(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(path).toString()

@@ -15,12 +15,18 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 def scratch_folder(spark: SparkSession) -> str:
     """A location that nothing has used before, removed when the application or ``scratch_scope`` ends."""
+    location = lasting_scratch_folder(spark)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(location)
+    return location
+
+
+def lasting_scratch_folder(spark: SparkSession) -> str:
+    """Like ``scratch_folder``, but kept until the application ends."""
     location = f"{_shared_folder(spark).rstrip('/')}/waymark-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(location)
     return location
 
 
