@@ -1,5 +1,6 @@
 """The plainest way to each result, for the operators to be compared with."""
 
+import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -43,6 +44,12 @@ def url_verdict(url: str | None, rules: Sequence[tuple]) -> tuple:
     return host, path, rule, verdict
 
 
+def article_element(page: str) -> str:
+    """The text of the one ``article`` in a page that marks it so."""
+    blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+
+
 def without_repeats(texts: Sequence[str | None], depth: int) -> list[tuple[list[tuple], bytes]]:
     """Each text's removed spans and remaining bytes."""
     encoded = [(text or "").encode() for text in texts]
