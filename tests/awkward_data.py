@@ -12,6 +12,8 @@ from pathlib import Path
 from random import Random
 
 from tests.builders import write_tables
+from waymark.plans.cycles.as_of import LOGGED_KEYS
+from waymark.sources.catalog import SCHEMAS
 
 # The first four straddle the hour that Mexico City repeats; the others lie whole weeks or 90 days apart.
 MOMENTS = [
@@ -55,7 +57,25 @@ TERMS = [
 def write_awkward_tables(folder: Path, seed: int) -> str:
     """Write all source tables to a folder and return it."""
     random = Random(seed)
-    return write_tables(folder, **_crm_tables(random), **_job_tables(random), job_terms=TERMS)
+    tables = _crm_tables(random) | _job_tables(random)
+    return write_tables(folder, **tables, crm_changes=_changes(random, tables), job_terms=TERMS)
+
+
+def _changes(random: Random, tables: dict[str, list]) -> list[dict]:
+    """Logged changes, each with the key of one row of its source and the other values of another."""
+    changes = []
+    for source, key in LOGGED_KEYS.items():
+        names = [column.split()[0] for column in SCHEMAS[source].split(", ")]
+        for _ in range(15):
+            one, other = (dict(zip(names, row)) for row in random.choices(tables[source], k=2))
+            before = other | {name: one[name] for name in key}
+            if source == "crm_macros":
+                before["macro_attributes"] = before.pop("attributes")
+            operation, loaded_at = random.choice(["insert", "update", "delete"]), random.choice(LOADS)
+            changes.append(before | {"source": source, "operation": operation, "loaded_at": loaded_at})
+    # The only account of a customer with leads, gone in the last load.
+    changes.append({"source": "crm_main", "operation": "delete", "loaded_at": LOADS[-1], "main_id": 99, "macro_id": 41})
+    return [change | {"change_id": number} for number, change in enumerate(changes)]
 
 
 def _crm_tables(random: Random) -> dict[str, list[tuple]]:

@@ -1,7 +1,7 @@
 """Building small inputs for tests. All people, companies and texts in the tests are made up."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from waymark.operators.graphs import GRAPH_ROWS_PER_TASK
 from waymark.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
@@ -86,6 +86,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def forbid_in_plans(*operators: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Fail any write whose plan has one of some operators. Gives the check, for results that are not written."""
+
+    def check(rows: DataFrame) -> DataFrame:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in operators if operator in plan], plan
+        return rows
+
+    def checking(write: Callable) -> Callable:
+        def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+            check(writer._df)
+            write(writer, *arguments, **options)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name)))
+        yield check
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,14 @@ from waymark.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "waymark tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # Neither UTC nor the local zone of the data, so that any dependence on it shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -27,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -35,6 +39,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture
+def database(spark, tmp_path) -> str:
+    """A new database in the session's catalog, with its files in the test's folder."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/database'")
+    return name
+
+
 @pytest.fixture
 def splitting(spark):
     """Treat tiny inputs like huge ones: nothing is broadcast, and hot keys are salted and sliced."""

@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.builders import frame
-from waymark.functions.json_values import is_object, json_type, object_field, parse_object
+from tests.comparison import rows_of
+from waymark.functions.json_values import is_object, json_type, may_hold, object_field, parse_object
 from waymark.functions.numbers import to_bigint, to_scaled_decimal
 from waymark.functions.text import clause_tokens, fill_template, plain_form, strip_markup, words
 from waymark.functions.times import in_hours, iso_to_utc, local_time, timestamp_literal
@@ -22,7 +23,8 @@ def test_only_exactly_one_json_object_is_valid(spark):
     valid = ["{}", ' \n{"a": [1, {"b": null}]}\t']
     invalid = [None, "", "[]", "null", '"{}"', '{"a": 1', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}']
     trailing = ["{} x", "{}{}", "{},{}", "{}]", "{},{}]", "{}}"]
-    expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid + trailing, False)
+    forged = ['{},{"waymark: hash of the text":0}] junk', '{},{"waymark: hash of the text":null}]} junk']
+    expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid + trailing + forged, False)
     check(spark, is_object(parse_object("value")), expected)
 
 
@@ -40,8 +42,20 @@ def test_fields_are_top_level_case_sensitive_and_read_as_text(spark):
         '{"key": "first", "key": "last"}': "last",
         '{"key": "a", "cut": "of': None,
     }
-    check(spark, object_field(parse_object("value"), "key"), expected)
-    check(spark, object_field(parse_object("value", only_with=["key"]), "key"), expected)
+    field = object_field(parse_object("value", ["key"]), "key")
+    check(spark, field, expected)
+    check(spark, F.when(may_hold("value", "key"), field), expected)
+
+
+def test_valid_json_is_read_beyond_the_limits_of_the_fast_parser(spark):
+    long_string = F.concat(F.lit('"'), F.repeat(F.lit("x"), F.col("id").cast("int") + 21_000_000), F.lit('"'))
+    notes = F.explode(F.array(long_string, F.lit("9" * 5000), F.lit("[" * 5000 + "]" * 5000))).alias("notes")
+    endings = F.explode(F.lit([', "list": [1, {}]}', ', "list": [1, {}', ", 'list': []}", "} junk"])).alias("ending")
+    text = F.concat(F.lit('{"key": "a", "notes": '), "notes", "ending")
+    rows = spark.range(1).select(notes).select("notes", endings)
+    parsed = rows.select("ending", parse_object(text, ["key"], lists=["list"]).alias("parsed"))
+    read = rows_of(parsed.select(is_object("parsed"), object_field("parsed", "key"), F.array_size(object_field("parsed", "list"))))
+    assert read == [(False, None, None)] * 9 + [(True, "a", 2)] * 3
 
 
 def test_verbatim_numbers_keep_digits_that_a_double_would_lose(spark):
@@ -122,7 +136,12 @@ def test_iso_times_are_converted_to_utc(spark):
         "2024-10-01T12:00Z": datetime(2024, 10, 1, 12),
         "2024-10-01T23:30:00.25-03:30": datetime(2024, 10, 2, 3, 0, 0, 250000),
         "2024-10-01T12:00:00+0545": datetime(2024, 10, 1, 6, 15),
+        "20241001T120000Z": datetime(2024, 10, 1, 12),
+        "20241001T1230-01": datetime(2024, 10, 1, 13, 30),
+        "2024-10-01T12Z": datetime(2024, 10, 1, 12),
+        "2024-10-01T12:00:59,9999999": datetime(2024, 10, 1, 12, 0, 59, 999999),
         "2024-09-29T02:30:00": datetime(2024, 9, 29, 2, 30),
     }
     unreadable = [None, "", "today", "2024", "2024-02-30T00:00:00", "2024-10-01T25:00:00", "2024-10-01T12:00:00+25:00"]
+    unreadable += ["2024-10-01", "2024-10-01T12:60", "2024-10-01T12:00:61", "2024-10-01T12:00Z and more"]
     check(spark, iso_to_utc(F.col("value")), readable | dict.fromkeys(unreadable))

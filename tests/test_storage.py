@@ -81,6 +81,29 @@ def test_upserts_and_withdrawals_survive_folding(spark, tmp_path):
     assert [rows_of(table.read(as_of=number)) for number in range(6)] == versions
 
 
+def test_small_deltas_are_merged_without_rewriting_a_large_table(spark, tmp_path):
+    log = AppendLog(spark, f"{tmp_path}/log", SCHEMA, max_deltas=2, sort_by="id")
+    table = KeyedTable(spark, f"{tmp_path}/table", SCHEMA, ["id"], max_deltas=2, sort_by="id")
+    table.upsert(spark.range(20_000).selectExpr("id", "md5(string(id)) AS value"))
+    for number in range(1, 6):
+        rows = frame(spark, SCHEMA, [(number % 3, f"v{number}")])
+        assert rows_of(log.append(rows, number)) == rows_of(rows)
+        table.upsert(rows, number, withdrawn=spark.range(number % 3, 4))
+    assert [commit.kind for commit in log.commits()] == ["delta3", "delta"]
+    assert [commit.kind for commit in table.commits()] == ["full", "delta3", "delta"]
+    assert rows_of(log.seek(spark.range(1, 2))) == [(1, "v1"), (1, "v4")]
+    assert rows_of(table.seek(spark.range(4))) == [(0, "v3"), (1, "v4"), (2, "v5")]
+    assert table.seek(spark.range(-500, 30_000, 10)).count() == 2000
+
+
+def test_a_table_in_the_catalog_shows_only_committed_days(spark, database):
+    schema = "id bigint, day date"
+    table = DailyTable(spark, f"catalog:{database}.archive/days", schema, "day")
+    table.replace_days(frame(spark, schema, [(1, MONDAY), (2, TUESDAY)]))
+    table.replace_days(frame(spark, schema, [(3, TUESDAY)]))
+    assert rows_of(spark.table(f"{database}.archive_days")) == [(1, MONDAY), (3, TUESDAY)]
+
+
 def test_a_daily_table_replaces_only_the_days_of_a_finished_write(spark, tmp_path):
     schema = "id bigint, day date, value string"
     table = DailyTable(spark, str(tmp_path), schema, "day")

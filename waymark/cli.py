@@ -44,8 +44,8 @@ def _parser() -> ArgumentParser:
     job = commands.add_parser("job", parents=[common], help="run a job that maintains tables")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--data", help="the folder that holds the source tables as <name>.parquet")
-    job.add_argument("--source", **pairs, help="the location of one source table, instead of the one in --data")
-    job.add_argument("--target", required=True, help="where the job keeps its tables")
+    job.add_argument("--source", **pairs, help="one source table, as a location or catalog:NAME, instead of --data")
+    job.add_argument("--target", required=True, help="where the job keeps its tables: a location or catalog:NAME")
     job.set_defaults(command=_run_job)
 
     query = commands.add_parser("query", parents=[common], help="run a named query")
@@ -128,4 +128,6 @@ def _convert(value: Any, wanted: Any) -> Any:
         return {key: _convert(element, get_args(wanted)[1]) for key, element in dict(value).items()}
     if is_dataclass(wanted):
         return wanted(**value)
+    if wanted is bool:
+        return bool(json.loads(str(value).lower()))
     return wanted.fromisoformat(value) if wanted in (date, datetime) else wanted(value)

@@ -1,6 +1,7 @@
 """Strict reading of JSON objects that are stored as text."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -8,41 +9,67 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from waymark.functions.numbers import to_bigint
-
-_END_MARK = "waymark: end of text"
+_MARK = "waymark: hash of the text"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Starts a string that stands for a number. No stored text can hold it, since it is drawn anew for each run.
+_NUMBER_TAG = uuid.uuid4().hex
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
+
+def parse_object(
+    text: Column | str, keys: Sequence[str] = (), verbatim: Sequence[str] = (), lists: Sequence[str] = ()
+) -> Column:
+    """Parse a text once, for any number of ``is_object`` calls and ``object_field`` calls on the keys given.
+
+    The values of ``keys`` and ``verbatim`` are read as text, and those of ``lists`` as arrays of variants. A number
+    under one of the ``verbatim`` keys keeps its exact digits, which parsing would normalise or round.
+
+    Spark's parsers stop at the end of the first value and ignore what follows. The text is therefore parsed inside
+    an array, between two marks, and counts only if both are in their places. The marks hold a hash of the text, so
+    no text can supply its own. The fast parser limits the length of strings and of the whole; a text that it turns
+    down is streamed through a parser without limits before it is called invalid.
+    """
+    source = F.col(text) if isinstance(text, str) else text
+    mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(source).cast("string"), F.lit("}"))
+    opens_object = F.ltrim(source, F.lit(" \t\r\n")).startswith("{")
+    if verbatim:
+        names = "|".join(map(re.escape, verbatim))
+        source = F.regexp_replace(source, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+    marked = F.concat(F.lit("["), mark, F.lit(","), source, F.lit(","), mark, F.lit("]"))
 
+    def parts(types: dict[str, str]) -> str:
+        fields = (f"`{key.replace('`', '``')}`: {kind}" for key, kind in ({_MARK: "bigint"} | types).items())
+        return f"array<struct<{', '.join(fields)}>>"
 
-def parse_object(text: str, verbatim: Sequence[str] = (), only_with: Sequence[str] = ()) -> Column:
-    """Parse the column ``text`` once, for any number of ``object_field`` and ``is_object`` calls.
+    def streamed(types: dict[str, str]) -> Column:
+        enclosed = F.concat(F.lit('{"parts":'), marked, F.lit("}"))
+        return F.from_json(enclosed, f"parts {parts(types)}, broken string", _STRICT_AND_UNLIMITED)
 
-    Spark's parsers stop at the end of the first value and ignore what follows. The text is therefore
-    parsed as the first element of an array, and counts only if the end mark comes next.
+    wanted = dict.fromkeys([*keys, *verbatim], "string") | dict.fromkeys(lists, "array<variant>")
+    fast = F.try_variant_get(F.try_parse_json(marked), "$", parts(wanted))
+    return F.when(opens_object, F.coalesce(fast, F.when(streamed({}).broken.isNull(), streamed(wanted).parts)))
 
-    A number under one of the ``verbatim`` keys keeps its exact digits, which parsing would normalise or
-    round. ``only_with`` lists keys or values made of ASCII letters: a text that cannot hold any of them,
-    not even spelled with escapes, is treated as missing, which is far cheaper than parsing it.
-    """
+
+def may_hold(text: str, *words: str) -> Column:
+    """Whether a JSON text can have a key or value among some words of ASCII letters. Far cheaper than parsing it."""
     source = F.col(text)
-    wanted = F.ltrim(source, F.lit(" \t\r\n")).startswith("{")
-    if only_with:
-        escapes_letter = source.contains("\\u00") & source.rlike(r"\\u00[4-7]")
-        wanted &= reduce(or_, (source.contains(f'"{word}"') for word in only_with)) | escapes_letter
-    if verbatim:
-        keys = "|".join(map(re.escape, verbatim))
-        source = F.regexp_replace(source, rf'("(?:{keys})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
-    return F.when(wanted, F.try_parse_json(F.concat(F.lit("["), source, F.lit(f',{{"{_END_MARK}":0}}]'))))
+    escapes_letter = source.contains("\\u00") & source.rlike(r"\\u00[4-7]")
+    return reduce(or_, (source.contains(f'"{word}"') for word in words)) | escapes_letter
 
 
 def is_object(parsed: Column | str) -> Column:
     """Whether the text given to ``parse_object`` was exactly one valid JSON object; never null."""
-    return F.try_variant_get(parsed, f"$[1]['{_END_MARK}']", "variant").isNotNull()
+    return F.coalesce(F.get(parsed, 0)[_MARK] == F.get(parsed, 2)[_MARK], F.lit(False))
 
 
-def object_field(parsed: Column | str, key: str, data_type: str = "string") -> Column:
-    """A top-level value; null for invalid text, a missing key, JSON null or a value of another shape."""
-    return F.when(is_object(parsed), F.try_variant_get(parsed, f"$[0]['{key}']", data_type))
+def object_field(parsed: Column | str, key: str) -> Column:
+    """A top-level value; null for invalid text, a missing key, JSON null, or a list key that holds no list."""
+    return F.when(is_object(parsed), F.get(parsed, 1)[key])
 
 
 def nested_field(value: Column | str, dotted_path: str, data_type: str = "string") -> Column:
@@ -51,12 +78,16 @@ def nested_field(value: Column | str, dotted_path: str, data_type: str = "string
     return F.try_variant_get(value, path, data_type)
 
 
-def value_text(value: Column) -> Column:
-    """A variant as text, with lists and objects as JSON. Unlike a cast, it keeps ``7.0`` apart from ``7``."""
-    text = value.cast("string")
-    is_short = F.octet_length(text) <= len(str(-(2**63)))
-    lost_fraction = is_short & F.schema_of_variant(value).startswith("DECIMAL") & to_bigint(text).isNotNull()
-    return F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+def protect_numbers(text: Column | str) -> Column:
+    """Turn the numbers of a JSON text that parsing could rewrite, such as ``1.50`` or ``5e4``, into tagged strings."""
+    unchanged = r'''(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE]))*+'''
+    return F.regexp_replace(text, rf"\G({unchanged})({_JSON_NUMBER})(?=\s*+[,}}\]])", f'$1"{_NUMBER_TAG}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo ``protect_numbers`` in a value that has been parsed and written as text again."""
+    restored = F.regexp_replace(text, f'"{_NUMBER_TAG}([^"]*+)"|^{_NUMBER_TAG}', "$1")
+    return F.when(text.contains(_NUMBER_TAG), restored).otherwise(text)
 
 
 def json_type(value: Column | str) -> Column:

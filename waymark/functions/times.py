@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: the local date and time, then the sign, hours and minutes of the offset.
+# Calendar dates in the extended and the basic format. Groups: year, month, day, hour, minute, second and its
+# fraction, then the sign, hours and minutes of the offset.
 _ISO_DATE_TIME = (
-    r"^ *(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?)(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)? *\z"
+    r"^ *(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?([0-5]\d)(?:[.,](\d{1,6})\d*)?)?)?"
+    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)? *\z|(?s:.+)"
 )
 
 
@@ -48,6 +50,10 @@ def quarter_of(moment: Column | str) -> Column:
 
 def iso_to_utc(text: Column | str) -> Column:
     """An ISO 8601 date and time in UTC. No offset means UTC; unreadable or impossible text is null."""
-    local, sign, hours, minutes = (F.regexp_extract(text, _ISO_DATE_TIME, group) for group in (1, 2, 3, 4))
-    hours, minutes = (F.concat(sign, F.lit("0"), part).cast("int") for part in (hours, minutes))
-    return F.translate(local, ",", ".").try_cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), hours, minutes)
+    # The pattern also matches any other text, with all groups empty. A leading zero fills the optional ones.
+    local = F.regexp_replace(text, _ISO_DATE_TIME, r"$1-$2-$3 $4:00:00").try_cast("timestamp_ntz")
+    minute, second, hours, minutes = (
+        F.regexp_replace(text, _ISO_DATE_TIME, part).try_cast(kind)
+        for part, kind in (("0$5", "int"), (r"0$6.$7\0", "decimal(8,6)"), (r"$8\0$9", "int"), (r"$8\0$10", "int"))
+    )
+    return F.when(minute < 60, local + F.make_dt_interval(F.lit(0), -hours, minute - minutes, second))

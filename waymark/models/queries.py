@@ -45,8 +45,10 @@ def need_clusters(
 def learned_stage_linking(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Better links for the delivery stages of customers with several leads, learned from those with one."""
     cycles = Cycles.in_folder(spark, data_dir, rules)
-    signings = cycles.sales_groups.groupBy("sales_stage_id").agg(F.min("new_signing_date").alias("new_signing_date"))
-    return stage_linking.propose_links(cycles.delivery_stages, cycles.leads.join(signings, "sales_stage_id", "left"))
+    leads = cycles.sales.groupBy("macro_id", "sales_stage_id", "sales_creation_date").agg(
+        F.min("new_signing_date").alias("new_signing_date"), F.min("start_time").alias("delivery_start")
+    )
+    return stage_linking.propose_links(cycles.delivery_stages, leads)
 
 
 def role_classifier(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2024, 7, 1)) -> DataFrame:
@@ -56,8 +58,8 @@ def role_classifier(spark: SparkSession, data_dir: str, learn_before: datetime =
 
 
 def emerging_skill_discovery(
-    spark: SparkSession, data_dir: str, min_score: float = 0.5, min_contexts: int = 2, longest_phrase: int = 3
+    spark: SparkSession, data_dir: str, min_score: float = 0.5, min_contexts: int = 2
 ) -> DataFrame:
     """Tools and skills in vacancy descriptions that the vocabulary does not know yet."""
     market = Market.in_folder(spark, data_dir)
-    return skill_discovery.discover_skills(market.vacancies, market.vocabulary, min_score, min_contexts, longest_phrase)
+    return skill_discovery.discover_skills(market.vacancies, market.vocabulary, min_score, min_contexts)

@@ -3,6 +3,9 @@
 A phrase's context is the two tokens before it and the one after, as in "work with _ |", where the bar is the
 end of a clause. A context is as reliable as the share of its phrases that are known skills. An unknown phrase
 that keeps turning up in reliable contexts, and seldom elsewhere, is probably a skill too.
+
+Only the contexts of known skills are searched for phrases, and a phrase is whatever fills the gap, however long.
+Only the phrases that do well there are then counted in the rest of the text.
 """
 
 from pyspark.sql import DataFrame
@@ -15,33 +18,37 @@ from waymark.sources.scratch import materialize
 
 # A context is presumed to have held this many other phrases, so that a chance hit does not make it reliable.
 _DOUBT = 2
+_CONTEXT = ["before", "after"]
 
 
-def discover_skills(
-    vacancies: DataFrame, vocabulary: Vocabulary, min_score: float, min_contexts: int, longest_phrase: int
-) -> DataFrame:
+def discover_skills(vacancies: DataFrame, vocabulary: Vocabulary, min_score: float, min_contexts: int) -> DataFrame:
     """Unknown phrases that are used like skills, for the analyst to add to the vocabulary.
 
     ``score`` is the mean reliability of the contexts of all of a ``term``'s uses. ``contexts`` counts those
     that reach ``min_score``, and ``best_context`` shows the most reliable. ``vacancies``, ``companies`` and
     ``first_month`` describe the demand for it.
     """
-    uses = materialize(_count_uses(vacancies, longest_phrase))
-    uses = uses.join(vocabulary.for_join(vocabulary.terms.selectExpr("alias AS term", "kind")), "term", "left")
+    texts = vacancies.select(F.array_prepend(clause_tokens("description"), CLAUSE_END).alias("words"))
+    texts = materialize(texts)
+    fillers = materialize(_fillers(texts, materialize(_contexts(texts, vocabulary))))
+    fillers = vocabulary.join(fillers, vocabulary.terms.selectExpr("alias AS term", "kind"), ["term"], "left")
     skill_uses = F.sum(F.when(F.col("kind") == "skill", F.col("count")))
-    contexts = uses.groupBy("context").agg((skill_uses / (F.sum("count") + _DOUBT)).alias("reliability")).dropna()
-    candidates = materialize(
-        lookup(uses.where("kind IS NULL"), contexts, ["context"])
+    contexts = fillers.groupBy(_CONTEXT).agg((skill_uses / (F.sum("count") + _DOUBT)).alias("reliability")).dropna()
+    shown = F.concat_ws(" _ ", *_CONTEXT).alias("context")
+    promising = materialize(
+        lookup(fillers.where("kind IS NULL"), contexts, _CONTEXT, "inner")
         .groupBy("term")
         .agg(
-            F.expr("round(sum(count * reliability) / sum(count), 6) AS score"),
+            F.expr("sum(count * reliability) AS support"),
             F.count_if(F.col("reliability") >= min_score).alias("contexts"),
-            F.max(F.struct("reliability", "context"))["context"].alias("best_context"),
+            F.max(F.struct("reliability", shown))["context"].alias("best_context"),
         )
-        .where((F.col("score") >= min_score) & (F.col("contexts") >= min_contexts))
+        .where(F.col("contexts") >= min_contexts)
     )
 
-    proposed = Vocabulary(candidates.selectExpr("term AS alias", "'skill' AS kind", "term AS label", "'new' AS family"))
+    proposed = Vocabulary(promising.selectExpr("term AS alias", "'skill' AS kind", "term AS label", "'new' AS family"))
+    uses = proposed.occurrences(texts, ["skill"]).groupBy(F.col("alias").alias("term")).count()
+    scored = promising.join(uses, "term").withColumn("score", F.expr("round(support / count, 6)"))
     demand = (
         proposed.classify(vacancies, "skill", keep=["job_id", "employer", "publish_month"])
         .withColumn("term", F.explode("skills"))
@@ -52,23 +59,28 @@ def discover_skills(
             F.min("publish_month").alias("first_month"),
         )
     )
-    return candidates.join(demand, "term")
+    return scored.where(F.col("score") >= min_score).select("term", "score", "contexts", "best_context").join(demand, "term")
 
 
-def _count_uses(vacancies: DataFrame, longest_phrase: int) -> DataFrame:
-    """How often each phrase inside a clause of a description occurs in each context."""
-    stretches = (
-        vacancies.select(F.array_prepend(clause_tokens("description"), CLAUSE_END).alias("tokens"))
-        .select("tokens", F.posexplode_outer("tokens").alias("position", "token"))
-        .where(F.col("token") != CLAUSE_END)
-        .select(F.slice("tokens", F.col("position") - 1, longest_phrase + 3).alias("around"))
-    )
-    length = F.col("length")
-    term = F.array_join(F.slice("around", 3, length), " ")
-    context = F.concat_ws(" ", F.slice("around", 1, 2), F.lit("_"), F.get("around", length + 2))
-    return (
-        stretches.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(longest_phrase))))
-        .where(~F.array_contains(F.slice("around", 3, length), CLAUSE_END))
-        .groupBy(term.alias("term"), context.alias("context"))
-        .count()
+def _contexts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each two tokens seen ``before`` a known skill, with the ``closers`` seen after it then."""
+    found = vocabulary.occurrences(texts, ["skill"], margin=2)
+    before = F.array_join(F.slice("words", 1, 2), " ").alias("before")
+    return found.groupBy(before).agg(F.collect_set(F.get("words", F.col("length") + 2)).alias("closers"))
+
+
+def _fillers(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """How often each ``term`` fills a context. It runs to the first token of its clause that can close the context."""
+    # Each clause with the token before it and its end, so that no row carries more than a phrase can span.
+    clauses = F.regexp_extract_all(F.array_join("words", " "), F.lit(r"(?<!\S)(?=(\S++ \| [^|]++\|))"), 1)
+    starts = (
+        texts.select(F.explode(clauses).alias("clause"))
+        .select(F.split("clause", " ").alias("words"))
+        .select("words", F.explode(F.sequence(F.lit(2), F.size("words") - 2)).alias("start"))
+        .withColumn("before", F.expr("concat_ws(' ', words[start - 2], words[start - 1])"))
     )
+    rest = F.slice("words", F.col("start") + 2, F.size("words"))
+    length = F.array_position(F.transform(rest, lambda word: F.array_contains("closers", word)), True).cast("int")
+    filled = lookup(starts, contexts, ["before"], "inner").withColumn("length", length).where("length > 0")
+    term = F.expr("array_join(slice(words, start + 1, length), ' ') AS term")
+    return filled.groupBy(term, "before", F.expr("words[start + length] AS after")).count()

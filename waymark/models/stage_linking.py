@@ -1,29 +1,30 @@
 """Linking delivery stages to leads by how such stages usually follow each other.
 
-A lead can set off a delivery stage at two moments, its triggers: when it is created, and when it is
-signed. For customers with a single lead the link is certain, and they show how many delivery stages per
-day a trigger of each kind sets off at each age. For the other customers, each earlier trigger is weighed by
-that rate. A lead signed yesterday thus beats a newer one that was never signed.
+A lead can set off a delivery stage at three moments, its triggers: when it is created, when it is signed, and when
+a crew first visits after that. For customers with a single lead the link is certain, and they show how many
+delivery stages a trigger of each kind sets off per day that it was observed at each age. For the other customers,
+each earlier trigger is weighed by that rate. A lead signed yesterday thus beats a newer one that was never signed.
 
 Rates are constant within bands of age, so a stage only has to count the triggers in each band and know the
 latest. That weighs every earlier lead exactly, without pairing a busy customer's stages and leads.
 """
 
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.times import days
+from waymark.functions.times import days, in_hours, timestamp_literal
 from waymark.operators.skew import lookup
 from waymark.operators.temporal import latest_before, locate
 from waymark.sources.scratch import materialize
 
 # The youngest age of each band, in days. The last band has no end.
 AGE_BANDS = (0, 1, 2, 4, 8, 16, 32, 64, 128)
-CREATED, SIGNED = TRIGGERS = range(2)
+CREATED, SIGNED, VISITED = TRIGGERS = range(3)
 
-# How many days the last band is taken to span when its rate is estimated.
+# How long an imagined trigger spends in the last band. It keeps rates defined where nothing was observed.
 _LAST_BAND_DAYS = 365
 
 # Delivery stages per trigger and day, by kind of trigger and then by band.
@@ -33,9 +34,10 @@ Rates = list[list[float]]
 def propose_links(delivery_stages: DataFrame, leads: DataFrame) -> DataFrame:
     """Learn from the customers with one lead, and link the delivery stages of those with several.
 
-    ``leads`` has one row per lead with its ``new_signing_date``. See ``link_by_rates`` for the result.
+    ``leads`` has one row per lead with its ``new_signing_date`` and its first visit's ``delivery_start``.
+    See ``link_by_rates`` for the result.
     """
-    leads = materialize(leads.select("macro_id", "sales_stage_id", "sales_creation_date", "new_signing_date"))
+    leads = materialize(leads)
     lead_counts = leads.groupBy("macro_id").count()
 
     def of_customers(condition: str) -> list[DataFrame]:
@@ -46,21 +48,29 @@ def propose_links(delivery_stages: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def learn_rates(delivery_stages: DataFrame, leads: DataFrame) -> Rates:
-    """Estimate the rates from customers with one lead, crediting each stage to the last trigger before it."""
+    """Estimate the rates from customers with one lead, crediting each stage to the last trigger before it.
+
+    Observation ends with the newest stage or trigger, so a young trigger counts only in the bands it has reached.
+    """
     triggers = _triggers(leads)
     credited = latest_before(delivery_stages, triggers, ["macro_id"], "delivery_creation_date", "triggered_at")
     older_than = (F.col("triggered_at") + days(age) < F.col("delivery_creation_date") for age in AGE_BANDS[1:])
-    band = sum(condition.cast("int") for condition in older_than)
-    # Triggers are tallied under the null band, beside the stages in each real one.
-    tallies = credited.dropna().select("kind", band.alias("band")).unionByName(triggers.select("kind"), True)
-    seen = {(kind, band): count for kind, band, count in tallies.groupBy("kind", "band").count().collect()}
-    widths = [*(end - start for start, end in pairwise(AGE_BANDS)), _LAST_BAND_DAYS]
-
-    def stages_per_trigger(kind: int, band: int) -> float:
+    bands = credited.dropna().groupBy("kind", sum(condition.cast("int") for condition in older_than))
+    stages = {(kind, band): count for kind, band, count in bands.count().collect()}
+
+    moments = triggers.select("triggered_at").union(delivery_stages.select("delivery_creation_date"))
+    end = moments.agg(F.max("triggered_at")).first()[0] or datetime.min
+    age = in_hours(timestamp_literal(end) - F.col("triggered_at")) / 24
+    limits = zip(AGE_BANDS, [*AGE_BANDS[1:], None])
+    spent = (F.sum(F.greatest(F.least(age, F.lit(oldest)) - youngest, F.lit(0))) for youngest, oldest in limits)
+    observed = {kind: by_band for kind, *by_band in triggers.groupBy("kind").agg(*spent).collect()}
+    widths = [*(oldest - youngest for youngest, oldest in pairwise(AGE_BANDS)), _LAST_BAND_DAYS]
+
+    def rate(kind: int, band: int) -> float:
         # Half a stage in every band keeps unseen cases possible, and favours recent triggers without any data.
-        return (seen.get((kind, band), 0) + 0.5) / (seen.get((kind, None), 0) + 1)
+        return (stages.get((kind, band), 0) + 0.5) / ((observed[kind][band] if kind in observed else 0) + widths[band])
 
-    return [[stages_per_trigger(kind, band) / width for band, width in enumerate(widths)] for kind in TRIGGERS]
+    return [[rate(kind, band) for band in range(len(AGE_BANDS))] for kind in TRIGGERS]
 
 
 def link_by_rates(delivery_stages: DataFrame, leads: DataFrame, rates: Rates) -> DataFrame:
@@ -96,8 +106,9 @@ def link_by_rates(delivery_stages: DataFrame, leads: DataFrame, rates: Rates) ->
 
 
 def _triggers(leads: DataFrame) -> DataFrame:
-    signed = F.when(F.col("new_signing_date").isNotNull(), F.greatest("new_signing_date", "sales_creation_date"))
-    moments = F.posexplode(F.array("sales_creation_date", signed)).alias("kind", "triggered_at")
+    created = F.col("sales_creation_date")
+    later = (F.when(F.col(name).isNotNull(), F.greatest(name, created)) for name in ("new_signing_date", "delivery_start"))
+    moments = F.posexplode(F.array(created, *later)).alias("kind", "triggered_at")
     return leads.select("macro_id", moments, "sales_stage_id").dropna()
 
 

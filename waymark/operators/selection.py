@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_MOST_RANGES = 64
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+
+def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in ``order``.
 
     Spark applies the limit before the shuffle as well, so a hot key sends one row per input task.
@@ -22,3 +24,18 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     an explode, which here yields one row or none.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def key_ranges(wanted: DataFrame, key: str) -> Column:
+    """A condition that holds for every integer ``key`` in ``wanted``, made of a few ranges that a scan can use.
+
+    Files that are sorted by the key are then read only where it can occur. Join on the key as well, since the
+    ranges hold other keys too unless very few are wanted.
+    """
+    keys = wanted.select(key).dropna()
+    ranges = keys.distinct().select(key, key).take(_MOST_RANGES + 1)
+    if len(ranges) > _MOST_RANGES:
+        lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+        part = F.expr(f"{key} DIV {(highest - lowest) // _MOST_RANGES + 1}").alias("part")
+        ranges = keys.groupBy(part).agg(F.min(key), F.max(key)).drop("part").collect()
+    return F.expr(" OR ".join(f"({key} >= {low}L AND {key} <= {high}L)" for low, high in ranges) or "false")

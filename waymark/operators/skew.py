@@ -10,12 +10,16 @@ Two session settings tune the search. They decide where rows are processed, neve
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Sequence
+from copy import copy
+from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waymark.operators.selection import key_ranges
 from waymark.sources.scratch import materialize
 
 SMALL_INPUT_BYTES = "spark.waymark.smallInputBytes"
@@ -26,39 +30,45 @@ _DEFAULTS = {SMALL_INPUT_BYTES: 4 * 2**20, HOT_KEY_ROWS: 50_000}
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
+@dataclass(eq=False)
+class _Sample:
+    keys: DataFrame
+    translate: Callable[[DataFrame], DataFrame] | None
+    weight: int
+    parts: dict[int, int] | None = None
+
+    def hashes(self, fraction: float) -> DataFrame:
+        drawn = self.keys.sample(fraction=min(1.0, fraction * self.weight), seed=0)
+        keys = self.translate(drawn) if self.translate else drawn
+        return keys.select(F.xxhash64(*map(quoted, keys.columns)).alias("hash"))
+
+
 class KeyProfile:
     """The hot values of the key that consists of all columns of ``keys``.
 
     They are sought on first use and then remembered, so one profile serves every join and window on that key.
     A key is hot when it would fill half of an average shuffle partition. Sizes are estimated from a sample,
-    which affects balance only.
+    which affects balance only. ``translate`` turns the sampled rows into the keys that are really meant, and
+    ``weight`` says for how many ordinary rows each will count once wide columns have been joined to it.
     """
 
-    def __init__(self, keys: DataFrame):
-        self._keys = keys
+    def __init__(self, keys: DataFrame, translate: Callable[[DataFrame], DataFrame] | None = None, weight: int = 1):
+        self._samples = [_Sample(keys, translate, weight)]
 
-    @cached_property
+    def __or__(self, other: Self) -> Self:
+        """The keys that are hot in either of two tables."""
+        combined = copy(self)
+        combined._samples = self._samples + other._samples
+        return combined
+
+    @property
     def parts(self) -> dict[int, int]:
         """For the hash of each hot key, into how many parts to split it: a power of two that follows its share.
 
-        With P shuffle partitions there are at most 2P hot keys, and their parts add up to at most 8P.
+        With P shuffle partitions a table has at most 2P hot keys, and their parts add up to at most 8P.
         """
-        spark = self._keys.sparkSession
-        if _reads_at_most(self._keys, _setting(spark, SMALL_INPUT_BYTES)):
-            return {}
-        hot_rows = _setting(spark, HOT_KEY_ROWS)
-        most_keys = 2 * shuffle_partitions(spark)
-        sizes = dict(
-            self._keys.sample(fraction=min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
-            .rollup(F.xxhash64(*map(quoted, self._keys.columns)))
-            .count()
-            .where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY))
-            .orderBy(F.desc("count"))
-            .take(most_keys + 1)
-        )
-        total = sizes.pop(None, 0)
-        loads = {key_hash: size * most_keys / total for key_hash, size in sizes.items()}
-        return {key_hash: 2 ** math.ceil(math.log2(2 * load)) for key_hash, load in loads.items() if load >= 1}
+        find_hot_keys(self)
+        return dict(sorted(entry for sample in self._samples for entry in sample.parts.items()))
 
     def is_hot(self, keys: Sequence[str]) -> Column:
         """Whether the columns ``keys`` of a row hold a hot key."""
@@ -76,6 +86,32 @@ class KeyProfile:
 Profile = KeyProfile | DataFrame | None
 
 
+def find_hot_keys(*profiles: KeyProfile) -> None:
+    """Fill in, with one Spark job for all, those profiles that have not been used yet."""
+    pending = list(dict.fromkeys(sample for profile in profiles for sample in profile._samples if sample.parts is None))
+    if not pending:
+        return
+    spark = pending[0].keys.sparkSession
+    small_bytes, hot_rows = _setting(spark, SMALL_INPUT_BYTES), _setting(spark, HOT_KEY_ROWS)
+    most_keys = 2 * shuffle_partitions(spark)
+    drawn = [
+        sample.hashes(_SAMPLED_ROWS_PER_HOT_KEY / hot_rows).withColumn("number", F.lit(number))
+        for number, sample in enumerate(pending)
+        if not _reads_at_most(sample.keys, small_bytes // sample.weight)
+    ]
+    sizes = defaultdict(dict)
+    if drawn:
+        rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("count")))
+        counts = reduce(DataFrame.union, drawn).groupingSets([["number", "hash"], ["number"]], "number", "hash").count()
+        frequent = counts.where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)).withColumn("rank", rank)
+        for number, key_hash, size, _ in frequent.where(F.col("rank") <= most_keys + 1).collect():
+            sizes[number][key_hash] = size
+    for number, sample in enumerate(pending):
+        total = sizes[number].pop(None, 0)
+        loads = {key_hash: size * most_keys / total for key_hash, size in sizes[number].items()}
+        sample.parts = {key_hash: 2 ** math.ceil(math.log2(2 * load)) for key_hash, load in loads.items() if load >= 1}
+
+
 def profile_of(rows: DataFrame, keys: Sequence[str], profile: Profile = None) -> KeyProfile:
     """The ``KeyProfile`` that ``profile`` stands for."""
     if isinstance(profile, KeyProfile):
@@ -142,6 +178,16 @@ def restrict_to(rows: DataFrame, wanted: DataFrame, *keys: str, profile: Profile
     return lookup(rows, wanted, keys, "left_semi", profile).select(*map(quoted, rows.columns))
 
 
+def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A small table that has all ``rows`` whose integer ``key`` is in ``wanted``, for a batch to be joined to.
+
+    A large table is read only in the ranges of those keys, which spares most of it if its files follow the key.
+    """
+    if _fits_broadcast(rows):
+        return rows
+    return materialize(restrict_to(rows.where(key_ranges(wanted, key)), wanted, key))
+
+
 def _hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     # As SQL text, because a Python list of literals would cost a call to the JVM for each.
     return F.expr(f"xxhash64({', '.join(map(quoted, keys))}) IN ({', '.join(map(str, hashes))})")

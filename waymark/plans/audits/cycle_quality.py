@@ -18,9 +18,9 @@ def proposal_problems(sales_groups: DataFrame, proposals: DataFrame, contracts:
         *SALES_GROUP,
         "macro_id",
         "new_proposal_id",
-        F.array_min("proposal_ids").alias("smallest_id"),
-        F.array_max("proposal_ids").alias("proposal_id"),
-        F.expr("size(proposal_ids) * requests * accounts").alias("listed"),
+        F.array_min("proposals.proposal_id").alias("smallest_id"),
+        F.array_max("proposals.proposal_id").alias("proposal_id"),
+        F.expr("array_max(proposals.count) * requests * accounts").alias("listed"),
     )
     signed = materialize(signed)
     known = proposals.select("proposal_id", F.lit(True).alias("known"))

@@ -9,14 +9,13 @@ from waymark.functions.json_values import is_object, object_field, parse_object
 from waymark.functions.times import in_hours
 from waymark.operators.selection import keep_where
 from waymark.plans.cycles.attributes import design_size, owner_id
+from waymark.plans.cycles.milestones import last_events
 from waymark.plans.cycles.rules import (
-    APPROVAL,
+    AGREEING_STATUSES,
     DEFAULT_RULES,
     DESIGN_DOCUMENT,
     DESIGN_SIZE_KEY,
     OWNER_KEY,
-    REJECTION,
-    SUBMISSION,
     CycleRules,
 )
 from waymark.sources.catalog import Sources
@@ -35,8 +34,6 @@ FOREIGN_KEYS = (
     ("crm_project_history", "project_id", "crm_main"),
     ("crm_deliveries", "main_id", "crm_main"),
 )
-# The document statuses that agree with each last event. Of simultaneous events, the first listed counts.
-AGREEING_STATUSES = {APPROVAL: ("approved",), REJECTION: ("rejected",), SUBMISSION: ("submitted", "resubmitted")}
 
 
 def integrity_report(sources: Sources) -> DataFrame:
@@ -85,20 +82,12 @@ def quarantine_unreadable_json(sources: Sources, target: str, rules: CycleRules
 
 def status_disagreements(docs: DataFrame, status: DataFrame) -> DataFrame:
     """The documents whose status is not what their last event implies. Without events that is ``draft``."""
-    # Plain maxima keep the largest table in a hash aggregate, where the maximum of a struct would sort it.
-    last_at = F.max("created_at")
-    last_of = {event: F.max(F.when(F.col("type") == event, F.col("created_at"))) for event in AGREEING_STATUSES}
-    last_type = F.coalesce(*(F.when(last_of[event] == last_at, event) for event in AGREEING_STATUSES))
-    last_events = (
-        status.where(F.col("type").isin(*AGREEING_STATUSES))
-        .groupBy("doc_id")
-        .agg(last_type.alias("last_event_type"), last_at.alias("last_event_at"))
-    )
     agrees = F.when(F.col("last_event_type").isNull(), F.col("doc_status") == "draft")
     for event, statuses in AGREEING_STATUSES.items():
         agrees = agrees.when(F.col("last_event_type") == event, F.col("doc_status").isin(*statuses))
     documents = docs.select("doc_id", F.col("status").alias("doc_status"))
-    return documents.join(last_events, "doc_id", "left").where(~agrees.eqNullSafe(True))
+    decisive = status.where(F.col("type").isin(*AGREEING_STATUSES))
+    return documents.join(last_events(decisive), "doc_id", "left").where(~agrees.eqNullSafe(True))
 
 
 def _check_foreign_key(sources: Sources, table: str, column: str, target: str) -> DataFrame:

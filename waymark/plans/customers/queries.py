@@ -29,7 +29,7 @@ def proposal_design_gap(spark: SparkSession, data_dir: str, rules: CycleRules =
 def owner_scorecard(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Sales owners compared per year by cycles signed, completed and terminated, speed and size sold."""
     cycles = Cycles.in_folder(spark, data_dir, rules)
-    sold = cycles.with_contract(cycles.with_sizes(cycles.with_paperwork(cycles.timeline)))
+    sold = cycles.with_contract(cycles.with_sizes(cycles.with_contracted_proposal(cycles.timeline)))
     return sales.scorecard(cycles.with_traits(sold, "sales_owner_id"))
 
 
@@ -43,7 +43,7 @@ def product_adoption(spark: SparkSession, data_dir: str, rules: CycleRules = DEF
 def repeat_cycles(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Each customer's cycles in sequence, with the time since the previous one and the purchases before it."""
     cycles = Cycles.in_folder(spark, data_dir, rules)
-    return sales.cycle_sequence(cycles.timeline, profile=cycles.leads)
+    return sales.cycle_sequence(cycles.timeline, profile=cycles.hot("macro_id", "crm_stages"))
 
 
 def project_versions(spark: SparkSession, data_dir: str) -> DataFrame:

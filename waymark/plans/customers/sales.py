@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waymark.functions.times import days_between
 from waymark.operators.running import max_before, running, sum_before
-from waymark.operators.skew import lookup
+from waymark.operators.skew import Profile, lookup
 from waymark.operators.summaries import rank_descending
 from waymark.plans.cycles.attributes import with_customer_traits
 from waymark.sources.scratch import materialize
@@ -54,7 +54,7 @@ def adoption(timeline: DataFrame, accounts: DataFrame, history: DataFrame, macro
     )
 
 
-def cycle_sequence(timeline: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def cycle_sequence(timeline: DataFrame, profile: Profile = None) -> DataFrame:
     """Each cycle's place among its customer's, the cycle before it, and the signings before it began."""
     # At equal times a creation sorts before a signing, so that signing does not count as earlier.
     moments = F.posexplode(F.array("sales_creation_date", "new_signing_date")).alias("is_signing", "at")

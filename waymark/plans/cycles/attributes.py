@@ -7,7 +7,7 @@ from waymark.functions.json_values import object_field, parse_object
 from waymark.functions.numbers import to_bigint, to_scaled_decimal
 from waymark.functions.times import local_time
 from waymark.operators.selection import first_per_key
-from waymark.operators.skew import lookup
+from waymark.operators.skew import Profile, lookup
 from waymark.operators.temporal import locate
 from waymark.plans.cycles.rules import CUSTOMER_TYPE, DESIGN_DOCUMENT, DESIGN_SIZE_KEY, OWNER_KEY, CycleRules
 
@@ -16,9 +16,7 @@ _TRAIT_KEYS = {"sales_owner_id": OWNER_KEY} | {key: key for key in CUSTOMER_TYPE
 _ENTRY_RANK = ("created_at", "contract_id", "attributes")
 
 
-def with_customer_traits(
-    rows: DataFrame, macros: DataFrame, *traits: str, profile: DataFrame | None = None
-) -> DataFrame:
+def with_customer_traits(rows: DataFrame, macros: DataFrame, *traits: str, profile: Profile = None) -> DataFrame:
     """Add any of ``sales_owner_id``, ``segment``, ``channel`` and ``territory`` by ``macro_id``.
 
     An owner that is missing or unreadable is null; the other three are then ``unknown``.
@@ -58,14 +56,21 @@ def design_sizes(docs: DataFrame, rules: CycleRules) -> DataFrame:
     )
 
 
-def previous_per_project(history: DataFrame, leads: DataFrame, accounts: DataFrame, rules: CycleRules) -> DataFrame:
+def previous_per_project(
+    history: DataFrame,
+    leads: DataFrame,
+    accounts: DataFrame,
+    rules: CycleRules,
+    hot_customers: Profile = None,
+    hot_projects: Profile = None,
+) -> DataFrame:
     """Each project's contract and size in its last history entry before its newest lead."""
     newest_lead = F.max("sales_creation_date").alias("sales_creation_date")
     per_customer = leads.groupBy("macro_id").agg(newest_lead)
-    projects = lookup(accounts.select("main_id", "macro_id", "project_id"), per_customer, ["macro_id"], "inner")
-    per_project = projects.groupBy("project_id").agg(newest_lead)
+    owned = accounts.select("main_id", "macro_id", "project_id")
+    per_project = lookup(owned, per_customer, ["macro_id"], "inner", hot_customers).groupBy("project_id").agg(newest_lead)
 
-    entries = lookup(history.select("project_id", *_ENTRY_RANK), per_project, ["project_id"], "inner")
+    entries = lookup(history.select("project_id", *_ENTRY_RANK), per_project, ["project_id"], "inner", hot_projects)
     earlier = entries.where(local_time("created_at", rules.time_zone) < F.col("sales_creation_date"))
     return first_per_key(earlier, ["project_id"], [F.desc_nulls_last(name) for name in _ENTRY_RANK]).selectExpr(
         "project_id", "contract_id AS previous_contract_id", "attributes AS original_attributes"

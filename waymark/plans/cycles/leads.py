@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from waymark.functions.json_values import object_field, parse_object
 from waymark.functions.times import local_time
 from waymark.operators.running import max_before, running, sum_before
-from waymark.operators.skew import lookup
+from waymark.operators.skew import Profile, lookup, narrow
 from waymark.operators.temporal import latest_before
 from waymark.plans.cycles.rules import REQUEST_DOCUMENT, REQUEST_KEY, CycleRules
+from waymark.sources.catalog import Sources
 
 LEAD_SCHEMA = (
     "sales_stage_id bigint, macro_id bigint, sales_creation_date timestamp_ntz, requests bigint, accounts bigint,"
@@ -20,7 +21,9 @@ LINK_SCHEMA = (
 )
 
 
-def find_leads(stages: DataFrame, accounts: DataFrame, docs: DataFrame, rules: CycleRules) -> DataFrame:
+def find_leads(
+    stages: DataFrame, accounts: DataFrame, docs: DataFrame, rules: CycleRules, profile: Profile = None
+) -> DataFrame:
     """One row per sales stage that holds a request for the product and whose customer has an account.
 
     ``requests`` and ``accounts`` say how many there are. Counting them here spares later steps a row
@@ -28,7 +31,7 @@ def find_leads(stages: DataFrame, accounts: DataFrame, docs: DataFrame, rules: C
     """
     requests = (
         docs.where(F.col("doc_type") == REQUEST_DOCUMENT)
-        .select(F.col("stage_id").alias("sales_stage_id"), parse_object("data").alias("data"))
+        .select(F.col("stage_id").alias("sales_stage_id"), parse_object("data", [REQUEST_KEY]).alias("data"))
         .groupBy("sales_stage_id")
         .agg(F.count_if(object_field("data", REQUEST_KEY) == rules.product_request).alias("requests"))
         .where("requests > 0")
@@ -38,12 +41,20 @@ def find_leads(stages: DataFrame, accounts: DataFrame, docs: DataFrame, rules: C
     )
     sales_stages = _stages_of_type(stages, rules.sales_stage_type, "sales", rules)
     return (
-        lookup(sales_stages, customers, ["macro_id"], "inner")
+        lookup(sales_stages, customers, ["macro_id"], "inner", profile)
         .join(requests, "sales_stage_id")
         .select("sales_stage_id", "macro_id", "sales_creation_date", "requests", "accounts", "first_main_id")
     )
 
 
+def leads_among(stages: DataFrame, sources: Sources, rules: CycleRules) -> DataFrame:
+    """Like ``find_leads`` for a batch of stages, reading only the requests and accounts near their keys."""
+    requests = sources["crm_docs"].where(F.col("doc_type") == REQUEST_DOCUMENT).select("stage_id", "doc_type", "data")
+    sales_stages = stages.where(F.col("type") == rules.sales_stage_type)
+    accounts = narrow(sources["crm_main"].select("main_id", "macro_id"), sales_stages, "macro_id")
+    return find_leads(sales_stages, accounts, narrow(requests, sales_stages, "stage_id"), rules)
+
+
 def lead_accounts(leads: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each lead with each account of its customer."""
     own = leads.select("macro_id", "sales_stage_id", "sales_creation_date")
@@ -60,10 +71,12 @@ def find_delivery_stages(stages: DataFrame, rules: CycleRules) -> DataFrame:
     return _stages_of_type(stages, rules.delivery_stage_type, "delivery", rules)
 
 
-def link_to_latest_lead(delivery_stages: DataFrame, leads: DataFrame) -> DataFrame:
+def link_to_latest_lead(delivery_stages: DataFrame, leads: DataFrame, profile: Profile = None) -> DataFrame:
     """Give each delivery stage the customer's latest lead created strictly before it, if any."""
     candidates = leads.select("macro_id", "sales_creation_date", "sales_stage_id")
-    linked = latest_before(delivery_stages, candidates, ["macro_id"], "delivery_creation_date", "sales_creation_date")
+    linked = latest_before(
+        delivery_stages, candidates, ["macro_id"], "delivery_creation_date", "sales_creation_date", profile=profile
+    )
     return linked.select(*delivery_stages.columns, "sales_stage_id", "sales_creation_date")
 
 

@@ -5,10 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.json_values import object_field, parse_object
+from waymark.functions.json_values import may_hold, object_field, parse_object
 from waymark.functions.times import local_time
-from waymark.operators.skew import lookup
+from waymark.operators.skew import Profile, lookup, restrict_to
 from waymark.plans.cycles.rules import (
+    AGREEING_STATUSES,
     APPROVAL,
     DELIVERY_DOCUMENTS,
     INTEREST_KEY,
@@ -22,9 +23,11 @@ from waymark.plans.cycles.rules import (
 # Documents that record a refusal are kept apart from the rest, so a sales stage has up to two groups.
 SALES_GROUP = ["sales_stage_id", "new_has_interest"]
 
+_ID_SEPARATOR = ", "
+
 
 def lead_customer_approvals(
-    status: DataFrame, leads: DataFrame, rules: CycleRules, profile: DataFrame | None = None
+    status: DataFrame, leads: DataFrame, rules: CycleRules, profile: Profile = None
 ) -> DataFrame:
     """The approvals logged under customers who have a lead, as ``doc_id`` and local ``approved_at``."""
     approvals = status.where((F.col("type") == APPROVAL) & F.col("doc_id").isNotNull())
@@ -33,27 +36,44 @@ def lead_customer_approvals(
     return relevant.select("doc_id", local_time("created_at", rules.time_zone).alias("approved_at"))
 
 
-def first_approvals(status: DataFrame, leads: DataFrame, rules: CycleRules) -> DataFrame:
+def first_approvals(status: DataFrame, leads: DataFrame, rules: CycleRules, profile: Profile = None) -> DataFrame:
     """When each document was first approved. Later approvals are resubmissions and change nothing."""
-    approvals = lead_customer_approvals(status, leads, rules)
+    approvals = lead_customer_approvals(status, leads, rules, profile)
     return approvals.groupBy("doc_id").agg(F.min("approved_at").alias("doc_approved_date"))
 
 
-def approved_documents(docs: DataFrame, approvals: DataFrame, rules: CycleRules) -> DataFrame:
-    """Approved milestone documents of any stage. Their JSON is read first, so that it is never shuffled."""
-    relevant = docs.where(F.col("doc_type").isin(*MILESTONE_DOCUMENTS, *DELIVERY_DOCUMENTS)).dropna(subset="stage_id")
-    parsed = parse_object("data", verbatim=[PROPOSAL_KEY], only_with=[PROPOSAL_KEY, REFUSAL])
-    fields = relevant.withColumn("data", parsed).select(
+def last_events(status: DataFrame, *extras: Column) -> DataFrame:
+    """Each document's ``last_event_type`` and ``last_event_at`` among those that set a status, and ``extras``."""
+    # Plain maxima keep the largest table in a hash aggregate, where the maximum of a struct would sort it.
+    last_of = {event: F.max(F.when(F.col("type") == event, F.col("created_at"))) for event in AGREEING_STATUSES}
+    last_at = F.greatest(*last_of.values())
+    last_type = F.coalesce(*(F.when(last_of[event] == last_at, event) for event in AGREEING_STATUSES))
+    return status.groupBy("doc_id").agg(last_type.alias("last_event_type"), last_at.alias("last_event_at"), *extras)
+
+
+def approved_documents(
+    docs: DataFrame, stages: DataFrame, approvals: DataFrame, rules: CycleRules, profile: Profile = None
+) -> DataFrame:
+    """The approved milestone documents of ``stages``, which has each one's ``stage_id`` and says if it ``is_lead``.
+
+    JSON is parsed only for leads, and is carried that far only if it can hold one of the two values wanted.
+    """
+    relevant = docs.where(F.col("doc_type").isin(*MILESTONE_DOCUMENTS, *DELIVERY_DOCUMENTS)).select(
         "doc_id",
         "stage_id",
         "doc_type",
         F.when(F.col("doc_type") == "callReport", F.col("status")).alias("call_report_status"),
         (F.col("name") == rules.termination_name).alias("terminates"),
-        # Staff always record a refusal but often skip a yes, so anything else counts as interest.
-        (~object_field("data", INTEREST_KEY).eqNullSafe(REFUSAL)).alias("new_has_interest"),
-        F.trim(object_field("data", PROPOSAL_KEY)).alias("proposal_id"),
+        F.when(may_hold("data", PROPOSAL_KEY, REFUSAL), F.col("data")).alias("data"),
     )
-    return fields.join(approvals, "doc_id").drop("doc_id")
+    parsed = F.when(F.col("is_lead"), parse_object("data", [INTEREST_KEY], verbatim=[PROPOSAL_KEY]))
+    fields = {
+        # Staff always record a refusal but often skip a yes, so anything else counts as interest.
+        "new_has_interest": ~object_field("data", INTEREST_KEY).eqNullSafe(REFUSAL),
+        "proposal_id": F.trim(object_field("data", PROPOSAL_KEY)),
+    }
+    filed = lookup(relevant, stages, ["stage_id"], "inner", profile).withColumn("data", parsed).withColumns(fields)
+    return filed.drop("data").join(approvals, "doc_id").drop("doc_id")
 
 
 def sales_times(documents: DataFrame) -> DataFrame:
@@ -62,27 +82,53 @@ def sales_times(documents: DataFrame) -> DataFrame:
 
 
 def with_paperwork(groups: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add to leads with a ``SALES_GROUP`` the group's ``proposal_ids`` and call report status.
+    """Add to leads with a ``SALES_GROUP`` the group's call report status and the ``proposals`` it names.
 
-    ``new_proposal_id`` has the ids as sorted text, each once per combination of the lead's requests and accounts.
-    That text is one value, which makes this the one place where a group's ids have to meet in a task.
+    Those come as a sorted list of each distinct ``proposal_id`` with its ``count``. ``new_proposal_id`` has the ids
+    as text, each mention once per combination of the lead's requests and accounts. That text is one value, which
+    makes this the one place where a group's distinct ids have to meet in a task.
     """
+    mentions = (
+        _sales_documents(documents)
+        .where("proposal_id IS NOT NULL OR call_report_status IS NOT NULL")
+        .groupBy(*SALES_GROUP, "proposal_id")
+        .agg(F.count("*").alias("count"), F.min("call_report_status").alias("call_report_status"))
+    )
     described = _with_group_values(
         groups,
-        _sales_documents(documents).where("proposal_id IS NOT NULL OR call_report_status IS NOT NULL"),
-        proposal_ids="collect_list(proposal_id)",
+        mentions,
+        proposals="collect_list(if(proposal_id IS NULL, NULL, struct(proposal_id, count)))",
         new_creport_current_status="min(call_report_status)",
     )
-    copies = (F.col("requests") * F.col("accounts")).cast("int")
-    repeated = F.transform(F.sort_array("proposal_ids"), lambda proposal_id: F.array_repeat(proposal_id, copies))
-    listed = F.when(F.size("proposal_ids") > 0, F.array_join(F.flatten(repeated), ", "))
-    return described.withColumn("new_proposal_id", listed)
 
+    def repeated(proposal: Column) -> Column:
+        further = (proposal["count"] * F.col("requests") * F.col("accounts") - 1).cast("int")
+        return F.concat(proposal.proposal_id, F.repeat(F.concat(F.lit(_ID_SEPARATOR), proposal.proposal_id), further))
+
+    listed = F.when(F.size("proposals") > 0, F.array_join(F.transform("proposals", repeated), _ID_SEPARATOR))
+    return described.withColumn("proposals", F.sort_array("proposals")).withColumn("new_proposal_id", listed)
+
+
+def contract_candidates(leads: DataFrame, documents: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The documents of those sales groups whose ``new_proposal_id`` is as long as a proposal id of their customer's.
 
-def with_proposal_size(groups: DataFrame, documents: DataFrame, proposals: DataFrame) -> DataFrame:
+    Only these groups can have a contract, and the length is known from two sums without building the text.
+    """
+    named = _sales_documents(documents).where("proposal_id IS NOT NULL")
+    one_copy = named.groupBy(*SALES_GROUP).agg(F.sum(F.length("proposal_id") + len(_ID_SEPARATOR)).alias("length"))
+    length = F.try_multiply("length", F.col("requests") * F.col("accounts")) - len(_ID_SEPARATOR)
+    groups = one_copy.join(leads, "sales_stage_id").select(*SALES_GROUP, "macro_id", length.alias("length"))
+    lengths = contracts.select("macro_id", F.length("proposal_id").cast("bigint").alias("length")).distinct()
+    possible = lookup(groups, lengths, ["macro_id", "length"], "left_semi").select(*SALES_GROUP)
+    return restrict_to(named, possible, *SALES_GROUP).withColumnRenamed("sales_stage_id", "stage_id")
+
+
+def with_proposal_size(
+    groups: DataFrame, documents: DataFrame, proposals: DataFrame, profile: Profile = None
+) -> DataFrame:
     """Add to rows with a ``SALES_GROUP`` the smallest size among the proposals that the group names."""
     named = _sales_documents(documents).select(*SALES_GROUP, "proposal_id").where("proposal_id IS NOT NULL")
-    sized = lookup(named, proposals, ["proposal_id"], "inner")
+    sized = lookup(named, proposals, ["proposal_id"], "inner", profile)
     return _with_group_values(groups, sized, new_proposal_attributes="min(attributes)")
 
 
@@ -90,14 +136,15 @@ def delivery_times(documents: DataFrame) -> DataFrame:
     """Schedule, validation, completion and termination times per stage with an approved delivery document."""
     termination = F.min(F.when(F.col("terminates"), F.col("doc_approved_date"))).alias("new_termination_date")
     return (
-        documents.where(F.col("doc_type").isin(*DELIVERY_DOCUMENTS))
+        documents.where(~F.col("is_lead") & F.col("doc_type").isin(*DELIVERY_DOCUMENTS))
         .groupBy(F.col("stage_id").alias("delivery_stage_id"))
         .agg(*_first_times(SHARED_MILESTONES), termination)
     )
 
 
 def _sales_documents(documents: DataFrame) -> DataFrame:
-    return documents.where(F.col("doc_type").isin(*MILESTONE_DOCUMENTS)).withColumnRenamed("stage_id", "sales_stage_id")
+    of_leads = documents.where(F.col("is_lead") & F.col("doc_type").isin(*MILESTONE_DOCUMENTS))
+    return of_leads.withColumnRenamed("stage_id", "sales_stage_id")
 
 
 def _with_group_values(groups: DataFrame, documents: DataFrame, **aggregates: str) -> DataFrame:

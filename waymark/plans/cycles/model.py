@@ -1,6 +1,7 @@
 """The cycle model: every step from the CRM sources to the table with one row per product cycle."""
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.functions.text import fill_template
-from waymark.operators.skew import lookup, profile_of
+from waymark.operators.skew import KeyProfile, find_hot_keys, lookup
 from waymark.plans.cycles import attributes, leads, milestones, timeline
 from waymark.plans.cycles.rules import DEFAULT_RULES, MILESTONE_DOCUMENTS, CycleRules
 from waymark.sources.catalog import Sources
@@ -33,23 +34,32 @@ class Cycles:
 
     ``leads`` and ``documents`` feed several later steps, so they are stored on first use; assign to any other
     step to have later ones use a stored copy of it. The ``with_`` methods add groups of columns to timeline
-    rows, which lets a report read only the sources it needs.
+    rows, which lets a report read only the sources it needs. Each key column is searched for hot keys once, and the
+    timeline and the table search all of theirs together.
     """
 
     def __init__(self, sources: Sources, rules: CycleRules = DEFAULT_RULES):
         self.sources = sources
         self.rules = rules
+        self._profiles: dict[tuple[str, str], KeyProfile] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> Self:
         """The model over the source tables in one folder."""
         return cls(Sources.in_folder(spark, data_dir), rules)
 
+    def hot(self, column: str, *tables: str) -> KeyProfile:
+        """The values of a key column that are hot in any of some source tables."""
+        for table in tables:
+            if (table, column) not in self._profiles:
+                self._profiles[table, column] = KeyProfile(self.sources[table].select(column))
+        return reduce(or_, (self._profiles[table, column] for table in tables))
+
     @cached_property
     def leads(self) -> DataFrame:
         """One row per sales stage that opens a cycle."""
         stages, accounts, docs = self.sources["crm_stages"], self.sources["crm_main"], self.sources["crm_docs"]
-        return materialize(leads.find_leads(stages, accounts, docs, self.rules))
+        return materialize(leads.find_leads(stages, accounts, docs, self.rules, self.hot("macro_id", "crm_stages")))
 
     @cached_property
     def delivery_stages(self) -> DataFrame:
@@ -59,17 +69,22 @@ class Cycles:
     @cached_property
     def links(self) -> DataFrame:
         """Every delivery stage with the lead it follows, if any."""
-        return leads.link_to_latest_lead(self.delivery_stages, self.leads)
+        return leads.link_to_latest_lead(self.delivery_stages, self.leads, self.hot("macro_id", "crm_stages"))
 
     @cached_property
     def approvals(self) -> DataFrame:
         """The first approval of each document."""
-        return milestones.first_approvals(self.sources["crm_status"], self.leads, self.rules)
+        status = self.sources["crm_status"]
+        return milestones.first_approvals(status, self.leads, self.rules, self.hot("macro_id", "crm_status"))
 
     @cached_property
     def documents(self) -> DataFrame:
-        """The approved milestone documents."""
-        return materialize(milestones.approved_documents(self.sources["crm_docs"], self.approvals, self.rules))
+        """The approved milestone documents of leads and delivery stages."""
+        stages = self.leads.selectExpr("sales_stage_id AS stage_id", "macro_id", "true AS is_lead").union(
+            self.delivery_stages.selectExpr("delivery_stage_id", "macro_id", "false")
+        )
+        docs, hot_stages = self.sources["crm_docs"], self.hot("stage_id", "crm_docs")
+        return materialize(milestones.approved_documents(docs, stages, self.approvals, self.rules, hot_stages))
 
     @cached_property
     def sales_groups(self) -> DataFrame:
@@ -98,31 +113,38 @@ class Cycles:
         """The crew visits that deliver a product."""
         return timeline.product_visits(self.sources["crm_deliveries"], self.rules)
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        """Each lead with each of its sales groups, if any, and the customer's first visit after its signing."""
+        accounts = self.sources["crm_main"].select("main_id", "macro_id")
+        visits = lookup(self.visits, accounts, ["main_id"], "inner", self.hot("main_id", "crm_deliveries"))
+        customers = self.hot("macro_id", "crm_stages") | self._visited_customers
+        return timeline.sales_with_first_visit(self.leads, milestones.sales_times(self.documents), visits, customers)
+
     @cached_property
     def timeline(self) -> DataFrame:
         """One row per cycle with its six milestones."""
-        times = milestones.sales_times(self.documents)
-        sales = timeline.sales_with_first_visit(self.leads, times, self.visits, self.sources["crm_main"])
-        mass_created = bool(profile_of(self.delivery_stages, ["macro_id", "delivery_creation_date"]).parts)
-        return timeline.settle_timeline(sales, self.delivery_milestones, mass_created)
+        find_hot_keys(*self._timeline_profiles())
+        return timeline.settle_timeline(self.leads, self.sales, self.delivery_milestones, self._linked_leads)
 
-    @cached_property
-    def likely_accounts(self) -> DataFrame:
-        """A cheap stand-in for the timeline's ``main_id`` values, in which to look for hot accounts."""
-        visited = self.sources["crm_deliveries"].select("main_id").dropna()
-        return visited.union(self.leads.select("first_main_id"))
+    @property
+    def likely_accounts(self) -> KeyProfile:
+        """The accounts that can be hot in the timeline, found without computing it."""
+        return self.hot("main_id", "crm_deliveries") | self._first_accounts
 
     @cached_property
     def previous_attributes(self) -> DataFrame:
         """Each project's contract and size before the new product."""
         history, accounts = self.sources["crm_project_history"], self.sources["crm_main"]
-        return attributes.previous_per_project(history, self.leads, accounts, self.rules)
+        return attributes.previous_per_project(history, self.leads, accounts, self.rules, *self._history_profiles())
 
     @cached_property
     def table(self) -> DataFrame:
         """The cycle table, with the columns of ``CYCLE_SCHEMA``."""
+        find_hot_keys(*self._timeline_profiles(), *self._history_profiles(), self.hot("project_id", "crm_main"))
+        find_hot_keys(self._linked_leads, self._first_accounts, self._named_proposals, self._contract_keys)
         # Joins by sales stage come first, while the rows are still partitioned by it.
-        cycles = self.with_proposal_size(self.with_paperwork(self.timeline).drop("proposal_ids"))
+        cycles = self.with_proposal_size(self.with_paperwork(self.timeline).drop("proposals"))
         cycles = self.with_contract(self.with_sizes(cycles))
         cycles = self.with_traits(cycles, "sales_owner_id").withColumns(
             {
@@ -136,15 +158,22 @@ class Cycles:
 
     def with_traits(self, cycles: DataFrame, *traits: str) -> DataFrame:
         """Add any of the customer's ``sales_owner_id``, ``segment``, ``channel`` and ``territory``."""
-        return attributes.with_customer_traits(cycles, self.sources["crm_macros"], *traits, profile=self.leads)
+        customers = self.hot("macro_id", "crm_stages")
+        return attributes.with_customer_traits(cycles, self.sources["crm_macros"], *traits, profile=customers)
 
     def with_paperwork(self, cycles: DataFrame) -> DataFrame:
-        """Add the ``proposal_ids`` named, their text ``new_proposal_id``, and ``new_creport_current_status``."""
+        """Add the ``proposals`` named, their text ``new_proposal_id``, and ``new_creport_current_status``."""
         return milestones.with_paperwork(cycles, self.documents)
 
+    def with_contracted_proposal(self, cycles: DataFrame) -> DataFrame:
+        """Add ``new_proposal_id`` for ``with_contract`` alone. It is built only where a contract can match it."""
+        documents = milestones.contract_candidates(self.leads, self.documents, self.sources["crm_contracts"])
+        return milestones.with_paperwork(cycles, documents).select(*cycles.columns, "new_proposal_id")
+
     def with_proposal_size(self, cycles: DataFrame) -> DataFrame:
         """Add ``new_proposal_attributes``, the smallest size proposed."""
-        return milestones.with_proposal_size(cycles, self.documents, self.sources["crm_proposals"])
+        proposals = self.sources["crm_proposals"]
+        return milestones.with_proposal_size(cycles, self.documents, proposals, self._named_proposals)
 
     def with_design_size(self, cycles: DataFrame) -> DataFrame:
         """Add ``new_design_attributes``, the smallest size designed."""
@@ -158,16 +187,52 @@ class Cycles:
         ``incremental_needs`` uses the design rather than the proposal, since that is what gets delivered.
         """
         accounts = self.sources["crm_main"].select("main_id", "project_id", "customer_id")
-        accounts = lookup(accounts, self.previous_attributes, ["project_id"])
+        accounts = lookup(accounts, self.previous_attributes, ["project_id"], profile=self.hot("project_id", "crm_main"))
         sized = lookup(self.with_design_size(cycles), accounts, ["main_id"], profile=self.likely_accounts)
         return sized.withColumn("incremental_needs", F.col("new_design_attributes") - F.col("original_attributes"))
 
     def with_contract(self, cycles: DataFrame) -> DataFrame:
         """Add the customer's first contract for exactly the text ``new_proposal_id``, and whether it is active."""
-        key = ["macro_id", "new_proposal_id"]
-        contracts = self.sources["crm_contracts"].withColumnRenamed("proposal_id", "new_proposal_id")
-        firsts = contracts.groupBy(*key).agg(
-            F.min("contract_id").alias("new_contract_id"), F.min_by("active", "contract_id").alias("active")
+        # Cycles without a proposal match nothing. Keyed by their own ids, those of one customer do not pile up.
+        holder = F.expr("if(new_proposal_id IS NULL, sales_stage_id, macro_id)")
+        firsts = (
+            self.sources["crm_contracts"]
+            .groupBy(F.col("macro_id").alias("holder"), F.col("proposal_id").alias("new_proposal_id"))
+            .agg(F.min("contract_id").alias("new_contract_id"), F.min_by("active", "contract_id").alias("active"))
         )
-        matched = lookup(cycles, firsts, key, profile=contracts)
-        return matched.withColumn("new_contract_active", F.coalesce("active", F.lit(False))).drop("active")
+        key = ["holder", "new_proposal_id"]
+        matched = lookup(cycles.withColumn("holder", holder), firsts, key, profile=self._contract_keys)
+        return matched.withColumn("new_contract_active", F.coalesce("active", F.lit(False))).drop("holder", "active")
+
+    def _timeline_profiles(self) -> list[KeyProfile]:
+        customers = self.hot("macro_id", "crm_stages", "crm_status") | self._visited_customers
+        return [customers, self.hot("stage_id", "crm_docs"), self.hot("main_id", "crm_deliveries")]
+
+    def _history_profiles(self) -> list[KeyProfile]:
+        return [self.hot("macro_id", "crm_main"), self.hot("project_id", "crm_project_history")]
+
+    @cached_property
+    def _visited_customers(self) -> KeyProfile:
+        visited, accounts = self.sources["crm_deliveries"].select("main_id"), self.sources["crm_main"]
+        return KeyProfile(visited, lambda sample: sample.join(accounts, "main_id").select("macro_id"))
+
+    @cached_property
+    def _linked_leads(self) -> KeyProfile:
+        return KeyProfile(self.links.select("sales_stage_id").dropna())
+
+    @cached_property
+    def _first_accounts(self) -> KeyProfile:
+        return KeyProfile(self.leads.select("first_main_id"))
+
+    @cached_property
+    def _named_proposals(self) -> KeyProfile:
+        return KeyProfile(self.documents.select("proposal_id").dropna())
+
+    @cached_property
+    def _contract_keys(self) -> KeyProfile:
+        def keys(sample: DataFrame) -> DataFrame:
+            groups = sample.withColumn("new_has_interest", F.explode(F.lit([True, False])))
+            own = self.documents.join(sample.selectExpr("sales_stage_id AS stage_id"), "stage_id", "left_semi")
+            return milestones.with_paperwork(groups, own).select("macro_id", "new_proposal_id").dropna()
+
+        return KeyProfile(self.leads, keys)

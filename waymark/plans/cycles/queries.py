@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waymark.operators.skew import lookup
 from waymark.plans.cycles import attributes, leads, timeline
+from waymark.plans.cycles.as_of import publish_cycle_table_as_of
+from waymark.plans.cycles.feed import publish_cycle_changes
+from waymark.plans.cycles.migration import migrate_to_unified_stages
 from waymark.plans.cycles.model import Cycles
 from waymark.plans.cycles.publish import publish_cycle_table
 from waymark.plans.cycles.refresh import StoredCycles
@@ -32,6 +35,28 @@ def cycle_table_refresh(
     return stored.changes_since(load_ends[0])
 
 
+def cycle_table_as_of(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2022, 7, 1), rules: CycleRules = DEFAULT_RULES
+) -> DataFrame:
+    """The cycle table as it could have been known at a past time, for backtesting reports and models."""
+    return publish_cycle_table_as_of(Sources.in_folder(spark, data_dir), scratch_folder(spark), cutoff, rules)
+
+
+def cycle_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = (datetime(2022, 12, 1), datetime(2022, 12, 2), datetime(2023, 1, 1)),
+    rules: CycleRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The cycles that each load added, changed or removed, whichever of the nine sources caused it."""
+    return publish_cycle_changes(Sources.in_folder(spark, data_dir), scratch_folder(spark), cutoffs, rules)
+
+
+def unified_stage_migration(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
+    """What becomes of each document when a cycle's sales and delivery stages are made one."""
+    return migrate_to_unified_stages(Sources.in_folder(spark, data_dir), scratch_folder(spark), rules)
+
+
 def product_leads(spark: SparkSession, data_dir: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """The sales stages that sell the product, once per account of the customer and request in the stage."""
     cycles = Cycles.in_folder(spark, data_dir, rules)

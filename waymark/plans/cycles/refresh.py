@@ -1,11 +1,13 @@
 """Keeping a stored cycle table current by rebuilding only the customers that a load can affect.
 
-Stages, documents and events carry ``loaded_at``; the other sources are read as they stand. A change
-to those alone reaches a cycle when its customer is next rebuilt. Refresh between loads, not during one.
+Stages, documents and events carry ``loaded_at``. Each of the three has a mark of its own, and its last load is
+read again, so a table may lag behind the others and a load may land in parts. The other six sources are compared
+with a stored digest per customer, account, project or proposal, which shows any change however it was made.
 """
 
 from datetime import datetime, timedelta
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,46 +15,76 @@ from pyspark.sql import functions as F
 from waymark.functions.times import timestamp_literal
 from waymark.operators.skew import lookup, restrict_to
 from waymark.plans.cycles import attributes, milestones
-from waymark.plans.cycles.leads import LEAD_SCHEMA, find_leads
 from waymark.plans.cycles.model import CYCLE_SCHEMA, Cycles
-from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, REQUEST_DOCUMENT, CycleRules
-from waymark.sources.catalog import CRM_TABLES, Sources
+from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, CycleRules
+from waymark.sources.catalog import CRM_TABLES, LOADED_TABLES, Sources
 from waymark.sources.scratch import materialize, scratch_scope
-from waymark.sources.tables import AppendLog, KeyedTable
-
-_LOADED_TABLES = ("crm_stages", "crm_docs", "crm_status")
+from waymark.sources.tables import AppendLog, Journal, KeyedTable, location_of
+
+# The digests: a source table, the kind of key through which its rows reach a cycle, and that key.
+_DIGESTS = (
+    ("crm_macros", "customer", "macro_id"),
+    ("crm_contracts", "customer", "macro_id"),
+    ("crm_main", "account holder", "macro_id"),
+    ("crm_main", "project", "project_id"),
+    ("crm_project_history", "project", "project_id"),
+    ("crm_deliveries", "account", "main_id"),
+    ("crm_proposals", "proposal", "xxhash64(proposal_id)"),
+)
 _TICK = timedelta(microseconds=1)
 
 
+class Load(NamedTuple):
+    """A load that has been applied: its commit, its end, and each table's newest ``loaded_at`` with its row count."""
+
+    number: int
+    end: datetime
+    marks: dict[str, list]
+
+
 def refresh_cycle_table(
     sources: Sources, target: str, loaded_before: datetime | None = None, rules: CycleRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Merge the rows loaded since the last run, up to ``loaded_before`` if given, into the stored cycle table."""
+    """Merge what has changed in any source, up to ``loaded_before`` if given, into the stored cycle table."""
     stored = StoredCycles(sources.spark, target, rules)
     stored.refresh(sources, loaded_before)
     return stored.read()
 
 
 class StoredCycles:
-    """The cycle table at ``target``, together with a log of the leads seen so far.
+    """The cycle table at ``target/cycles``, with what it takes to tell whom a change affects at ``target/state``.
 
-    A commit's number is the end of the load it applies. The record of progress is therefore written in
-    the same step as the data, and a run that stops is simply repeated.
+    A load counts as applied once it is in the journal, which is written last. The customers of an attempt that
+    stopped earlier are rebuilt again by the next run, whatever has happened to the sources in between.
     """
 
     def __init__(self, spark: SparkSession, target: str, rules: CycleRules = DEFAULT_RULES):
         self.rules = rules
-        self._cycles = KeyedTable(spark, f"{target}/cycles", CYCLE_SCHEMA, ["sales_stage_id"])
-        self._leads = AppendLog(spark, f"{target}/leads", LEAD_SCHEMA)
+        self.cycles = KeyedTable(spark, f"{target}/cycles", CYCLE_SCHEMA, ["sales_stage_id"], sort_by="sales_stage_id")
+        state = location_of(spark, f"{target}/state")
+        self._journal = Journal(spark, f"{state}/loads")
+        self._rebuilt = AppendLog(spark, f"{state}/rebuilt", "macro_id bigint")
+        self._digests = AppendLog(spark, f"{state}/digests", "kind string, key bigint, digest bigint")
+        self._dependencies = AppendLog(spark, f"{state}/dependencies", "kind string, key bigint, macro_id bigint")
+        self._newest_leads = KeyedTable(
+            spark, f"{state}/leads", "macro_id bigint, sales_creation_date timestamp_ntz", ["macro_id"]
+        )
+
+    def load_numbers(self) -> list[int]:
+        """The commit numbers of the loads applied, oldest first."""
+        return [commit.number for commit in self._journal.commits()]
 
     def loaded_before(self) -> datetime | None:
-        """The end of the last load applied: the table reflects exactly the rows loaded before it."""
-        number = self._cycles.last_number()
-        return None if number is None else datetime.min + number * _TICK
+        """The end of the last load applied."""
+        last = self._last_load()
+        return last and last.end
 
     def read(self, loaded_before: datetime | None = None) -> DataFrame:
-        """The table as it is now, or as it was after an earlier load."""
-        return self._cycles.read(loaded_before and _number(loaded_before))
+        """The table as it is now, or as it was after the last load that ended by a time."""
+        if loaded_before is None:
+            return self.cycles.read()
+        load = self._last_load(loaded_before)
+        return self.cycles.read(load.number if load else -1)
 
     def changes_since(self, loaded_before: datetime) -> DataFrame:
         """The table with ``change_kind``: ``inserted``, ``updated`` or ``unchanged`` since an earlier load."""
@@ -66,96 +98,161 @@ class StoredCycles:
     def refresh(self, sources: Sources, *load_ends: datetime | None) -> None:
         """Merge in, for each end in turn, the rows loaded before it; None means all rows.
 
-        The first load ever builds the table. A load that has been applied already is skipped. An end beyond
-        the newest row is brought back to it, so that rows loaded in between are not missed later.
+        The first load ever builds the table. An end before that of the last load is skipped.
         """
         sources.check(*CRM_TABLES)
-        available = _end_of_loads(sources)
         for end in load_ends:
-            since, until = self.loaded_before(), min(end or available, available)
-            if since is None or since < until:
+            last = self._last_load()
+            if last is None or end is None or end >= last.end:
                 with scratch_scope(sources.spark):
-                    visible = _loaded(sources, F.col("loaded_at") < timestamp_literal(until))
-                    model = self._build(visible, until) if since is None else self._rebuild(visible, since, until)
-                    self._cycles.upsert(model.table, _number(until))
-
-    def _build(self, visible: Sources, until: datetime) -> Cycles:
+                    self._apply(sources.loaded_before(end) if end else sources, end, last)
+
+    def _last_load(self, ended_by: datetime = datetime.max) -> Load | None:
+        for number in reversed(self.load_numbers()):
+            entry = self._journal.entry(number)
+            if (end := datetime.fromisoformat(entry["end"])) <= ended_by:
+                return Load(number, end, entry["marks"])
+        return None
+
+    def _apply(self, visible: Sources, end: datetime | None, last: Load | None) -> None:
+        marks = last.marks if last else {}
+        since = {name: timestamp_literal(datetime.fromisoformat(mark)) for name, (mark, _) in marks.items()}
+        arrived = visible.with_tables(**{name: visible[name].where(F.col("loaded_at") >= since[name]) for name in since})
+        # Taken before any cycle is built, so that whatever lands meanwhile shows as new next time.
+        marks = marks | _newest_loads(arrived)
+        changes = materialize(_digest_changes(visible, self._digests.read()))
+
+        number = max(table.next_number() for table in (self._journal, self._rebuilt))
+        unfinished = range(last.number + 1 if last else 0, number)
+        if last is None or unfinished or marks != last.marks or not changes.isEmpty():
+            if last is None and not unfinished:
+                self._build(visible, number)
+            else:
+                customers = self._affected(visible, arrived, changes).union(self._rebuilt.added(unfinished))
+                self._rebuild(visible, self._rebuilt.append(customers.dropna().distinct(), number), number)
+            self._digests.append(changes, number)
+        elif end is None or end == last.end:
+            return
+        if end is None:
+            newest = (datetime.fromisoformat(mark) for mark, _ in marks.values())
+            end = max([*newest, last.end if last else datetime.min]) + _TICK
+        self._journal.record(number, {"end": end.isoformat(), "marks": marks})
+
+    def _build(self, visible: Sources, number: int) -> None:
+        self._rebuilt.append(self._rebuilt.read(), number)
         model = Cycles(visible, self.rules)
-        found = find_leads(visible["crm_stages"], visible["crm_main"], visible["crm_docs"], self.rules)
-        model.leads = self._leads.append(found, _number(until))
-        return model
-
-    def _rebuild(self, visible: Sources, since: datetime, until: datetime) -> Cycles:
-        arrived = _loaded(visible, F.col("loaded_at") >= timestamp_literal(since))
-        new_leads = self._leads.append(_leads_touched(visible, arrived, self.rules), _number(until))
-        customers = _affected_customers(visible, arrived, new_leads, self._leads.read(_number(since)))
-        return _CustomerCycles(visible, self.rules, self._leads.read(_number(until)), materialize(customers))
+        table = model.table
+        self._newest_leads.upsert(_newest_leads(model.leads), number)
+        self._dependencies.append(_dependencies(model), number)
+        self.cycles.upsert(table, number)
+
+    def _rebuild(self, visible: Sources, customers: DataFrame, number: int) -> None:
+        model = _CustomerCycles(visible, self.rules, customers, self._newest_leads)
+        self._newest_leads.upsert(_newest_leads(model.leads), number, withdrawn=customers)
+        self._dependencies.append(_dependencies(model), number)
+        # A stage stops being a lead only when its customer loses the last account.
+        stages, holders = model.sources["crm_stages"], model.sources["crm_main"].select("macro_id").distinct()
+        orphans = lookup(stages, holders, ["macro_id"], "left_anti", model.hot("macro_id", "crm_stages"))
+        self.cycles.upsert(model.table, number, withdrawn=orphans.selectExpr("stage_id AS sales_stage_id"))
+
+    def _affected(self, visible: Sources, arrived: Sources, changes: DataFrame) -> DataFrame:
+        """The ``macro_id`` of every customer with a cycle that the arrived rows or changed digests may alter."""
+
+        def changed(name: str, *kinds: str) -> DataFrame:
+            return changes.where(F.col("kind").isin(*kinds)).select(F.col("key").alias(name))
+
+        docs = restrict_to(visible["crm_docs"].select("doc_id", "stage_id"), arrived["crm_status"], "doc_id")
+        stage_ids = docs.select("stage_id").union(arrived["crm_docs"].select("stage_id"))
+        stages = restrict_to(visible["crm_stages"].select("stage_id", "macro_id"), stage_ids, "stage_id")
+        active = materialize(stages.select("macro_id").union(arrived["crm_stages"].select("macro_id")).distinct())
+        holders = changed("macro_id", "account holder")
+
+        # A project's previous size follows its newest lead, whichever of its customers that belongs to.
+        accounts = visible["crm_main"]
+        projects = restrict_to(accounts, active, "macro_id").select("project_id").union(changed("project_id", "project"))
+        # Approvals count while the customer they are logged under has a lead, also for other people's documents.
+        newcomers = active.join(self._newest_leads.read(), "macro_id", "left_anti").union(holders)
+        causes = changes.select("kind", "key").union(newcomers.select(F.lit("approver"), "macro_id"))
+        affected = (
+            active,
+            holders,
+            changed("macro_id", "customer"),
+            restrict_to(accounts, projects, "project_id"),
+            restrict_to(accounts, changed("main_id", "account"), "main_id"),
+            restrict_to(self._dependencies.read(), causes, "kind", "key"),
+        )
+        return reduce(DataFrame.union, (rows.select("macro_id") for rows in affected))
 
 
 class _CustomerCycles(Cycles):
-    """The cycles of some customers. Approvals and project history still depend on everyone's leads."""
+    """The cycles of some customers, from one pass over each source.
+
+    Approvals and project history depend on the leads of other customers too, and take them from ``newest_leads``.
+    """
+
+    def __init__(self, sources: Sources, rules: CycleRules, customers: DataFrame, newest_leads: KeyedTable):
+        def own(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+            return materialize(restrict_to(rows, wanted.select(key), key))
 
-    def __init__(self, sources: Sources, rules: CycleRules, all_leads: DataFrame, customers: DataFrame):
-        stages = materialize(restrict_to(sources["crm_stages"], customers, "macro_id"))
+        stages, accounts = (own(sources[name], customers, "macro_id") for name in ("crm_stages", "crm_main"))
+        docs = own(sources["crm_docs"], stages, "stage_id")
         narrowed = sources.with_tables(
             crm_stages=stages,
-            crm_docs=materialize(restrict_to(sources["crm_docs"], stages, "stage_id")),
-            crm_main=materialize(restrict_to(sources["crm_main"], customers, "macro_id")),
+            crm_main=accounts,
+            crm_docs=docs,
+            crm_status=own(sources["crm_status"].where(F.col("type") == APPROVAL), docs, "doc_id"),
+            crm_deliveries=own(sources["crm_deliveries"], accounts, "main_id"),
+            crm_project_history=own(sources["crm_project_history"], accounts, "project_id"),
             crm_macros=restrict_to(sources["crm_macros"], customers, "macro_id"),
             crm_contracts=restrict_to(sources["crm_contracts"], customers, "macro_id"),
         )
         super().__init__(narrowed, rules)
-        self._all_leads = all_leads
+        self._newest_leads = newest_leads
         self._all_accounts = sources["crm_main"]
 
     @cached_property
     def approvals(self) -> DataFrame:
-        status = self.sources["crm_status"].where(F.col("type") == APPROVAL)
-        own_status = restrict_to(status, self.sources["crm_docs"], "doc_id")
-        return milestones.first_approvals(own_status, self._all_leads, self.rules)
+        status = self.sources["crm_status"]
+        leads = restrict_to(self._newest_leads.read(), status, "macro_id")
+        return milestones.first_approvals(status, leads, self.rules, self.hot("macro_id", "crm_status"))
 
     @cached_property
     def previous_attributes(self) -> DataFrame:
-        history = restrict_to(self.sources["crm_project_history"], self.sources["crm_main"], "project_id")
-        accounts = restrict_to(self._all_accounts, self.sources["crm_main"], "project_id")
-        return attributes.previous_per_project(history, self._all_leads, accounts, self.rules)
-
+        accounts = materialize(restrict_to(self._all_accounts, self.sources["crm_main"], "project_id"))
+        leads = restrict_to(self._newest_leads.read(), accounts, "macro_id")
+        history, hot_projects = self.sources["crm_project_history"], self.hot("project_id", "crm_project_history")
+        return attributes.previous_per_project(history, leads, accounts, self.rules, hot_projects=hot_projects)
 
-def _leads_touched(visible: Sources, arrived: Sources, rules: CycleRules) -> DataFrame:
-    """The leads whose stage, or one of whose requests, has just arrived."""
-    is_request = F.col("doc_type") == REQUEST_DOCUMENT
-    touched = arrived["crm_stages"].select("stage_id").union(arrived["crm_docs"].where(is_request).select("stage_id"))
-    stages = restrict_to(visible["crm_stages"], touched, "stage_id")
-    requests = restrict_to(visible["crm_docs"].where(is_request), touched, "stage_id")
-    return find_leads(stages, visible["crm_main"], requests, rules)
 
+def _newest_loads(arrived: Sources) -> dict[str, list]:
+    loads = reduce(DataFrame.union, (arrived[name].select(F.lit(name), "loaded_at") for name in LOADED_TABLES))
+    sizes = loads.toDF("table", "loaded_at").groupBy("table", "loaded_at").count()
+    newest = sizes.groupBy("table").agg(F.max("loaded_at"), F.max_by("count", "loaded_at"))
+    return {table: [loaded_at.isoformat(), rows] for table, loaded_at, rows in newest.collect()}
 
-def _affected_customers(visible: Sources, arrived: Sources, new_leads: DataFrame, old_leads: DataFrame) -> DataFrame:
-    """Every customer with a cycle that the arrived rows may change."""
-    is_approval = F.col("type") == APPROVAL
-    # A first lead makes all approvals logged under its customer count, also those of other people's documents.
-    first_timers = lookup(new_leads, old_leads.select("macro_id").distinct(), ["macro_id"], "left_anti")
-    unlocked = restrict_to(visible["crm_status"].where(is_approval), first_timers, "macro_id").select("doc_id")
-    approved = arrived["crm_status"].where(is_approval).select("doc_id").union(unlocked)
-    docs = restrict_to(visible["crm_docs"].select("doc_id", "stage_id"), approved, "doc_id")
-    stage_ids = docs.select("stage_id").union(arrived["crm_docs"].select("stage_id"))
-    stages = restrict_to(visible["crm_stages"].select("stage_id", "macro_id"), stage_ids, "stage_id")
 
-    # A project's previous size follows its newest lead, whichever of its customers that belongs to.
-    accounts = visible["crm_main"]
-    neighbours = restrict_to(accounts, restrict_to(accounts, new_leads, "macro_id"), "project_id")
-    affected = (rows.select("macro_id") for rows in (arrived["crm_stages"], stages, neighbours))
-    return reduce(DataFrame.union, affected).distinct()
+def _digest_changes(sources: Sources, stored: DataFrame) -> DataFrame:
+    """By how much the sum of row hashes under each key differs from the stored sums, where it does."""
 
+    def row_hash(table: str) -> Column:
+        # Hashed one by one, nulls keep their places. 36 bits leave room to add up the rows of any key.
+        return F.shiftright(F.xxhash64(*map(F.xxhash64, sources[table].columns)), 28)
 
-def _loaded(sources: Sources, condition: Column) -> Sources:
-    return sources.with_tables(**{name: sources[name].where(condition) for name in _LOADED_TABLES})
+    current = (sources[table].select(F.lit(kind), F.expr(key), row_hash(table)) for table, kind, key in _DIGESTS)
+    both = reduce(DataFrame.union, current, stored.withColumn("digest", -F.col("digest"))).dropna()
+    return both.groupBy("kind", "key").agg(F.sum("digest").alias("digest")).where("digest != 0")
 
 
-def _end_of_loads(sources: Sources) -> datetime:
-    load_times = reduce(DataFrame.union, (sources[name].select("loaded_at") for name in _LOADED_TABLES))
-    return (load_times.agg(F.max("loaded_at")).first()[0] or datetime.min) + _TICK
+def _newest_leads(leads: DataFrame) -> DataFrame:
+    return leads.groupBy("macro_id").agg(F.max("sales_creation_date").alias("sales_creation_date"))
 
 
-def _number(moment: datetime) -> int:
-    return (moment - datetime.min) // _TICK
+def _dependencies(model: Cycles) -> DataFrame:
+    """The proposals that each customer's documents name, and the other customers under whom they were approved."""
+    sources = model.sources
+    named = model.documents.dropna(subset="proposal_id").select(F.lit("proposal"), F.xxhash64("proposal_id"), "macro_id")
+    approvers = sources["crm_status"].where(F.col("type") == APPROVAL).selectExpr("doc_id", "macro_id AS key").dropna()
+    docs, stages = sources["crm_docs"].select("doc_id", "stage_id"), sources["crm_stages"].select("stage_id", "macro_id")
+    owned = lookup(docs, stages, ["stage_id"], "inner", model.hot("stage_id", "crm_docs"))
+    misfiled = lookup(approvers, owned, ["doc_id"], "inner").where("key != macro_id")
+    return misfiled.select(F.lit("approver").alias("kind"), "key", "macro_id").union(named).distinct()

@@ -1,13 +1,12 @@
 """One timeline per cycle, settled from its sales stage, its delivery stages and the crew visits."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.operators.selection import first_per_key
-from waymark.operators.skew import lookup
+from waymark.operators.skew import Profile, lookup
 from waymark.operators.temporal import earliest_after, events_between
 from waymark.plans.cycles.rules import MILESTONE_DOCUMENTS, SHARED_MILESTONES, CycleRules
-from waymark.sources.scratch import materialize
 
 # The six milestones in process order, with the timeline column that holds the time of each.
 MILESTONES = {
@@ -38,29 +37,30 @@ def product_visits(deliveries: DataFrame, rules: CycleRules) -> DataFrame:
 
 
 def sales_with_first_visit(
-    leads: DataFrame, sales_times: DataFrame, visits: DataFrame, accounts: DataFrame
+    leads: DataFrame, sales_times: DataFrame, customer_visits: DataFrame, profile: Profile = None
 ) -> DataFrame:
     """Each lead with each of its sales groups, if any, and the customer's first visit after the group's signing.
 
     No later visit can become the cycle's delivery, so the customer's accounts need not be tried one by one.
     """
     sales = leads.join(sales_times, "sales_stage_id", "left").withColumnsRenamed(_recorded_in("sales"))
-    customer_visits = lookup(visits, accounts.select("main_id", "macro_id"), ["main_id"], "inner")
-    customers = leads.select("macro_id").union(customer_visits.select("macro_id"))
-    return earliest_after(sales, customer_visits, ["macro_id"], "new_signing_date", "start_time", profile=customers)
+    return earliest_after(sales, customer_visits, ["macro_id"], "new_signing_date", "start_time", profile=profile)
 
 
-def settle_timeline(sales: DataFrame, delivery_milestones: DataFrame, mass_created: bool = False) -> DataFrame:
+def settle_timeline(
+    leads: DataFrame, sales: DataFrame, delivery_milestones: DataFrame, profile: Profile = None
+) -> DataFrame:
     """One row per lead: ``TIMELINE_COLUMNS``, plus the lead's counts of requests and accounts.
 
     A cycle shows its earliest delivery stage, whose times outrank the sales stage's; both originals are
     kept as ``sales_<milestone>`` and ``delivery_<milestone>``. Its delivery is the first visit between
     signing and validation. Among the remaining choices the earliest delivery wins, then a refusal.
-
-    ``mass_created`` says that some customer has very many delivery stages of one instant, as after an import.
     """
     stages = delivery_milestones.drop("sales_creation_date").withColumnsRenamed(_recorded_in("delivery"))
-    candidates = (_with_every_stage if mass_created else _with_earliest_stages)(sales, stages).withColumns(
+    # Every lead also has the choice of no stage, which loses to any other. The stages are thus the side
+    # that can be split, however many one lead has.
+    choices = stages.unionByName(leads.select("sales_stage_id"), allowMissingColumns=True)
+    candidates = lookup(choices, sales, ["sales_stage_id"], "inner", profile).withColumns(
         {MILESTONE_DOCUMENTS[name]: F.coalesce(f"delivery_{name}", f"sales_{name}") for name in SHARED_MILESTONES}
     )
     delivered = F.expr("coalesce(start_time < new_validation_date, start_time IS NOT NULL)")
@@ -76,7 +76,7 @@ def settle_timeline(sales: DataFrame, delivery_milestones: DataFrame, mass_creat
     return first_per_key(candidates.drop("start_time", "first_main_id"), ["sales_stage_id"], preference)
 
 
-def count_visits(timeline: DataFrame, visits: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def count_visits(timeline: DataFrame, visits: DataFrame, profile: Profile = None) -> DataFrame:
     """The number of visits to each cycle's account between signing and validation, the first and the last."""
     window = ("new_signing_date", "new_validation_date")
     cycles = timeline.select("sales_stage_id", "main_id", *window)
@@ -86,17 +86,5 @@ def count_visits(timeline: DataFrame, visits: DataFrame, profile: DataFrame | No
     )
 
 
-def _with_earliest_stages(sales: DataFrame, stages: DataFrame) -> DataFrame:
-    """Spark drops a lead's later stages before the shuffle, so only those that tie meet in one task."""
-    rank = F.rank().over(Window.partitionBy("sales_stage_id").orderBy("delivery_creation_date"))
-    return sales.join(stages.withColumn("_rank", rank).where("_rank = 1").drop("_rank"), "sales_stage_id", "left")
-
-
-def _with_every_stage(sales: DataFrame, stages: DataFrame) -> DataFrame:
-    """Costs one more shuffle, but spreads any number of ties. The rows without a stage lose to all others."""
-    sales = materialize(sales)
-    return lookup(stages, sales, ["sales_stage_id"], "inner").unionByName(sales, allowMissingColumns=True)
-
-
 def _recorded_in(stage: str) -> dict[str, str]:
     return {MILESTONE_DOCUMENTS[name]: f"{stage}_{name}" for name in SHARED_MILESTONES}

@@ -1,18 +1,24 @@
 """CSV extracts: writing one from landed pages, and loading accumulated ones into a typed table."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from waymark.functions.json_values import nested_field, value_text
+from waymark.functions.json_values import nested_field, restore_numbers
+from waymark.functions.numbers import to_bigint
+from waymark.functions.times import iso_to_utc
 from waymark.operators.selection import first_per_key
-from waymark.sources.boards import GLOBAL_BOARD, Board, read_elements, split_rejects
+from waymark.sources.boards import GLOBAL_BOARD, Board, Intake, read_elements, split_rejects
 from waymark.sources.catalog import SCHEMAS, Sources
-from waymark.sources.csv_files import MAX_COLUMNS, UNPARSED, CsvExport, read_csv
+from waymark.sources.csv_files import UNPARSED, CsvExport, read_csv, read_header
+from waymark.sources.files import File, file_table, list_files, literal_path
 from waymark.sources.scratch import materialize, scratch_scope
-from waymark.sources.tables import DailyTable, SnapshotTable
+from waymark.sources.tables import DailyTable, SnapshotTable, empty_table
 
 # The keys that analyses expect. They lead the extract when present; any other keys follow by name.
 STANDARD_KEYS = (
@@ -28,74 +34,122 @@ STANDARD_KEYS = (
     "salary",
     "description",
 )
-POSTING_CSV_SCHEMA = SCHEMAS["job_postings"].replace("tags array<string>", "tags string")
+# The columns of a dated extract that say where each record came from, with their types.
+ORIGIN = {"fetched_at": "timestamp_ntz", "payload_id": "bigint", "page_position": "int"}
 LOADED_POSTING_SCHEMA = SCHEMAS["job_postings"].replace("url string", "fetch_date date, url string")
 
+_POSTING_COLUMNS = ("job_id", "fetched_at", *STANDARD_KEYS[1:])
+_CSV_TYPES = dict.fromkeys(STANDARD_KEYS, "string") | ORIGIN | {"job_id": "bigint"}
 
-def extract_vacancies(sources: Sources, target: str, board: Board = GLOBAL_BOARD) -> DataFrame:
+
+def extract_vacancies(sources: Sources, target: str, board: Board = GLOBAL_BOARD, dated: bool = True) -> DataFrame:
     """Publish a board's records at ``target/extract`` as CSV with a column per key, and read them back.
 
-    Lists and objects are written as JSON text. What is not a record goes to ``target/rejected``.
+    Lists and objects are written as JSON text, and numbers as the page had them. What is not a record goes to
+    ``target/rejected``. A ``dated`` extract starts with the ``ORIGIN`` columns, which ``load_extracts`` needs.
     """
     sources.check("job_payloads")
-    values = F.try_variant_get("record", "$", "map<string, variant>")
-    elements = read_elements(sources["job_payloads"].where(F.col("source") == board.source), [board]).withColumns(
-        {
-            "cells": F.transform_values(values, lambda _, value: value_text(value)),
-            # Always JSON, so that a text which merely looks like a list is not read back as one.
-            "tags": F.nullif(F.to_json(nested_field("record", "tags", "variant")), F.lit("null")),
-        }
-    )
+    elements = read_elements(sources["job_payloads"].where(F.col("source") == board.source), [board], verbatim=True)
     with scratch_scope(sources.spark):
-        records, rejects = split_rejects(elements)
+        records, rejects = split_rejects(with_cells(elements))
         SnapshotTable(sources.spark, f"{target}/rejected").replace(rejects)
-        keys = _keys_in_use(records)
-        cells = records.select(*(F.col("tags") if key == "tags" else F.col("cells")[key] for key in keys))
-        extract = CsvExport(sources.spark, f"{target}/extract").replace(cells.toDF(*_headers(keys)))
-    standard = extract.select(*(key if key in keys else F.lit(None).cast("string").alias(key) for key in STANDARD_KEYS))
+        extract = CsvExport(sources.spark, f"{target}/extract").replace(extract_rows(records, dated))
+    present = set(extract.columns)
+    standard = extract.select(*(key if key in present else F.lit(None).cast("string").alias(key) for key in STANDARD_KEYS))
     return standard.withColumn("tags", F.from_json("tags", "array<string>"))
 
 
+def with_cells(elements: DataFrame) -> DataFrame:
+    """Add to elements that were read verbatim the text of each key as ``cells``, and ``tags`` as JSON."""
+    values = F.try_variant_get("record", "$", "map<string, string>")
+    # Always JSON, so that a text which merely looks like a list is not read back as one.
+    tags = F.nullif(F.to_json(nested_field("record", "tags", "variant")), F.lit("null"))
+    cells = F.transform_values(values, lambda _, value: restore_numbers(value))
+    return elements.withColumns({"cells": cells, "tags": tags}).withColumn("tags", restore_numbers(F.col("tags")))
+
+
+def extract_rows(records: DataFrame, dated: bool) -> DataFrame:
+    """Stored records with one column per key that any of them has, however many that makes."""
+    found = {key for (key,) in records.select(F.explode(F.map_keys("cells"))).distinct().collect()}
+    keys = [key for key in STANDARD_KEYS if key in found or not found] + sorted(found.difference(STANDARD_KEYS))
+    origin = list(ORIGIN) if dated else []
+    cells = ("tags" if key == "tags" else f"cells[string(X'{key.encode().hex()}')]" for key in keys)
+    rows = records.withColumnRenamed("position", "page_position").selectExpr(*origin, *cells)
+    return rows.toDF(*origin, *_headers(keys, reserved=origin))
+
+
 def load_extracts(sources: Sources, target: str, extracts: str) -> DataFrame:
     """Load the CSV files at ``extracts`` into ``target/postings``, replacing only the days they hold.
 
-    The files have ``POSTING_CSV_SCHEMA``. Repeated records collapse, and those that do not fit go to
+    See ``read_extracts`` for the files. Repeated records collapse, and records and files that do not fit go to
     ``target/rejected``. Returns the whole table.
     """
     spark = sources.spark
-    rows = read_csv(spark, extracts, POSTING_CSV_SCHEMA)
-    tags = F.from_json("tags", "array<string>")
-    problem = (
-        F.when(F.col(UNPARSED).isNotNull(), "malformed_record")
-        .when(F.col("job_id").isNull() | F.col("fetched_at").isNull(), "missing_key")
-        .when(F.col("tags").isNotNull() & tags.isNull(), "bad_tags")
-    )
-    raw_text = F.when(F.col("problem").isNotNull(), F.coalesce(UNPARSED, F.to_json(F.struct(*rows.columns))))
-    checked = rows.withColumns({"problem": problem, "file": F.input_file_name()}).withColumns(
-        {"raw_text": raw_text, "tags": tags, "fetch_date": F.to_date("fetched_at")}
-    )
     table = DailyTable(spark, f"{target}/postings", LOADED_POSTING_SCHEMA, "fetch_date")
     with scratch_scope(spark):
-        checked = materialize(checked.drop(UNPARSED))
-        rejects = checked.where("problem IS NOT NULL").select("file", "problem", "raw_text")
+        records, rejects = read_extracts(spark, list_files(spark, extracts))
         SnapshotTable(spark, f"{target}/rejected").replace(rejects)
-        postings = checked.where("problem IS NULL").drop(*rejects.columns)
-        # Should two records of one fetch differ, the hash makes every run keep the same one.
-        table.replace_days(first_per_key(postings, ["job_id", "fetched_at"], [F.xxhash64(*postings.columns)]))
+        table.replace_days(one_per_fetch(records).select(StructType.fromDDL(LOADED_POSTING_SCHEMA).names))
     return table.read()
 
 
-def _keys_in_use(records: DataFrame) -> list[str]:
-    found = {row[0] for row in records.select(F.explode(F.map_keys("cells"))).distinct().take(MAX_COLUMNS + 1)}
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} different keys, too many for a CSV file")
-    keys = [key for key in STANDARD_KEYS if key in found] + sorted(found.difference(STANDARD_KEYS))
-    return keys or list(STANDARD_KEYS)
+def read_extracts(spark: SparkSession, files: Iterable[File]) -> Intake:
+    """Typed postings with their ``ORIGIN``, and the ``file``, ``problem`` and ``raw_text`` of what does not fit.
+
+    A file is either a dated extract, with any keys added or missing, or has the columns of ``job_postings``. Any
+    other has a foreign header and is set aside whole.
+    """
+    layouts, foreign = defaultdict(list), []
+    for file in files:
+        header = read_header(spark, file.path)
+        if (header[: len(ORIGIN)] == tuple(ORIGIN) and "id" in header) or set(_POSTING_COLUMNS) <= set(header):
+            layouts[header].append(literal_path(file.path))
+        else:
+            foreign.append(file)
+    parts = [
+        empty_table(spark, f"{LOADED_POSTING_SCHEMA}, payload_id bigint, page_position int, raw_text string"),
+        file_table(spark, foreign).selectExpr("path AS file", "'foreign_header' AS problem"),
+        *(_read_layout(spark, header, paths) for header, paths in layouts.items()),
+    ]
+    checked = materialize(reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts))
+    rejects = checked.where("problem IS NOT NULL").select("file", "problem", "raw_text")
+    return Intake(checked.where("problem IS NULL").drop(*rejects.columns), rejects)
+
+
+def one_per_fetch(postings: DataFrame) -> DataFrame:
+    """One row per vacancy and fetch: from the last page and position, and from a page rather than from none."""
+    # Should two rows still tie and differ, the hash makes every run keep the same one.
+    order = [F.desc_nulls_last("payload_id"), F.desc("page_position"), F.xxhash64(*_POSTING_COLUMNS)]
+    return first_per_key(postings, ["job_id", "fetched_at"], order)
+
+
+def _read_layout(spark: SparkSession, header: Sequence[str], paths: Sequence[str]) -> DataFrame:
+    is_dated = header[: len(ORIGIN)] == tuple(ORIGIN)
+    types = _CSV_TYPES if is_dated else _CSV_TYPES | {"published_at": "timestamp_ntz"}
+    places = {header.index(name): name for name in (*ORIGIN, *STANDARD_KEYS) if is_dated and name in header}
+    places = places or {header.index(name): name for name in _POSTING_COLUMNS}
+    fields = (f"{places[at]} {types[places[at]]}" if at in places else f"other_{at} string" for at in range(len(header)))
+    rows = read_csv(spark, paths, ", ".join(fields)).select(*places.values(), UNPARSED, F.input_file_name().alias("file"))
+    rows = rows.withColumn("raw_text", F.coalesce(UNPARSED, F.to_json(F.struct(*places.values()))))
+    rows = rows.withColumns({key: F.lit(None).cast("string") for key in STANDARD_KEYS if key not in rows.columns})
+    if is_dated:
+        rows = rows.withColumns({"job_id": to_bigint(F.col("id")), "published_at": iso_to_utc("published_at")})
+
+    tags = F.from_json("tags", "array<string>")
+    problem = (
+        F.when(F.col(UNPARSED).isNotNull(), "malformed_record")
+        .when(F.col("job_id").isNull() | F.col("fetched_at").isNull(), "missing_key")
+        # A board may send anything as tags, but a table's tags are always a list.
+        .when(F.col("tags").isNotNull() & tags.isNull() & (not is_dated), "bad_tags")
+    )
+    raw_text = F.when(F.col("problem").isNotNull(), F.col("raw_text"))
+    typed = {"raw_text": raw_text, "tags": tags, "fetch_date": F.to_date("fetched_at")}
+    return rows.withColumn("problem", problem).withColumns(typed).drop("id", UNPARSED)
 
 
-def _headers(keys: Sequence[str]) -> list[str]:
+def _headers(keys: Sequence[str], reserved: Sequence[str]) -> list[str]:
     """The keys as column names. Spark ignores case in names, so keys that differ only in case get a number."""
-    taken, headers = set(STANDARD_KEYS), []
+    taken, headers = {*STANDARD_KEYS, *reserved}, []
     for key in keys:
         options = (key if number == 1 else f"{key}_{number}" for number in count(1))
         header = key if key in STANDARD_KEYS else next(name for name in options if name.lower() not in taken)

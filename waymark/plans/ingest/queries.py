@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.times import timestamp_literal
-from waymark.plans.ingest import extracts, inspection, merging
+from waymark.plans.ingest import archive, extracts, inspection, merging
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import scratch_folder
 
@@ -24,7 +24,12 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vacancy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global board's records as read back from a CSV extract with a column per key."""
-    return extracts.extract_vacancies(Sources.in_folder(spark, data_dir), scratch_folder(spark))
+    return extracts.extract_vacancies(Sources.in_folder(spark, data_dir), scratch_folder(spark), dated=False)
+
+
+def vacancy_archive_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly skill demand over past postings and new responses, once those have gone through CSV into the archive."""
+    return archive.update_vacancy_archive(Sources.in_folder(spark, data_dir), scratch_folder(spark), scratch_folder(spark))
 
 
 def vacancy_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,15 +79,34 @@ def cube(vacancies: DataFrame) -> DataFrame:
     return counted.select(grain, *(F.coalesce(name, F.lit(ALL)).alias(name) for name in axes), "vacancies")
 
 
+def role_areas(openings: DataFrame) -> DataFrame:
+    """Openings by role, by region and by place, and by role within each, with where they are listed.
+
+    ``grain`` names the level, and ``role`` or ``area`` is ``All`` where the level does not split by it.
+    """
+    everywhere, role = F.array(F.lit(ALL)), F.col("role")
+    levels = {
+        "role": (role, everywhere),
+        "region": (F.lit(ALL), F.col("regions")),
+        "place": (F.lit(ALL), F.col("places")),
+        "role_region": (role, F.col("regions")),
+        "role_place": (role, F.col("places")),
+    }
+    cells = (F.struct(F.lit(name).alias("grain"), by.alias("role"), areas.alias("areas")) for name, (by, areas) in levels.items())
+    counted = (
+        openings.select(F.inline(F.array(*cells)), "regional_only", "on_both")
+        .withColumn("area", F.explode("areas"))
+        .groupBy("grain", "role", "area")
+        .agg(F.count("*").alias("openings"), *(F.count_if(name).alias(name) for name in ("regional_only", "on_both")))
+    )
+    return counted.withColumn("share", F.expr("openings / sum(if(grain = 'role', openings, 0)) OVER ()"))
+
+
 def family_shares(vacancies: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per role, each tool's share of the vacancies that ask for any tool of its family, and how often it is alone."""
     families = vocabulary.of_kind("skill").selectExpr("label AS skill", "family")
-    stacks = (
-        vacancies.select("job_id", "role", F.explode("skills").alias("skill"))
-        .join(vocabulary.for_join(families), "skill")
-        .groupBy("job_id", "role", "family")
-        .agg(F.collect_set("skill").alias("skills"))
-    )
+    asked = vocabulary.join(vacancies.select("job_id", "role", F.explode("skills").alias("skill")), families, ["skill"])
+    stacks = asked.groupBy("job_id", "role", "family").agg(F.collect_set("skill").alias("skills"))
     return vacancy_shares(stacks, "skills", "skill", "role", "family", sole_vacancies=F.size("skills") == 1).selectExpr(
         "role", "family", "skill", "vacancies", "total AS family_vacancies", "share", "sole_vacancies"
     )

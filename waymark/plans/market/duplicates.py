@@ -51,7 +51,17 @@ def also_listed(vacancies: DataFrame, source: str, other_source: str, within_day
     return matched.where("matches > 0")
 
 
-def without_copies(vacancies: DataFrame, source: str, other_source: str, within_days: int) -> DataFrame:
-    """All vacancies except those of ``source`` that are ``also_listed`` on the other. They are read twice."""
-    copies = also_listed(vacancies, source, other_source, within_days).select(F.lit(source).alias("source"), "job_id")
-    return vacancies.join(copies, ["source", "job_id"], "left_anti")
+def with_openings(vacancies: DataFrame, source: str, other_source: str, within_days: int) -> DataFrame:
+    """Give each vacancy the ``opening_source`` and ``opening_id`` of the listing that stands for its opening.
+
+    That is the vacancy itself, unless it is one of ``source`` that is ``also_listed``, when it ``is_copy``.
+    The vacancies are read twice.
+    """
+    copies = also_listed(vacancies, source, other_source, within_days).withColumn("source", F.lit(source))
+    is_copy = F.col("other_job_id").isNotNull()
+    return vacancies.join(copies, ["source", "job_id"], "left").select(
+        *vacancies.columns,
+        F.when(is_copy, other_source).otherwise(F.col("source")).alias("opening_source"),
+        F.coalesce("other_job_id", "job_id").alias("opening_id"),
+        is_copy.alias("is_copy"),
+    )

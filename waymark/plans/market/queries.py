@@ -131,13 +131,18 @@ def merged_skill_demand(spark: SparkSession, data_dir: str, within_days: int = 1
     """Skill demand over both job boards with each opening counted once, and what the regional board adds."""
     market = Market.in_folder(spark, data_dir)
     merged = materialize(latest_of_each_board(market.sources["job_payloads"]))
-    openings = duplicates.without_copies(merged, REGIONAL_BOARD.source, GLOBAL_BOARD.source, within_days)
-    classified = market.vocabulary.classify(openings, "skill", keep=["source", "job_id"])
+    listed = duplicates.with_openings(merged, REGIONAL_BOARD.source, GLOBAL_BOARD.source, within_days)
+    classified = market.vocabulary.classify(listed.where("NOT is_copy"), "skill", keep=["source", "job_id"])
     is_regional = F.col("source") == REGIONAL_BOARD.source
     shares = demand.vacancy_shares(classified, "skills", "skill", regional_only=is_regional)
     return shares.drop("total").withColumn("demand_rank", demand.rank_by_vacancies())
 
 
+def merged_role_regions(spark: SparkSession, data_dir: str, within_days: int = 14) -> DataFrame:
+    """Which roles are offered where over both job boards, each opening counted once, and what the regional adds."""
+    return report.publish_role_regions(Sources.in_folder(spark, data_dir), scratch_folder(spark), within_days)
+
+
 def vacancy_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each vacancy stayed listed and when it was gone, worked out from repeated fetches."""
     return listings.spells(Market.in_folder(spark, data_dir).postings)

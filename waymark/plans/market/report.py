@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.plans.market.demand import cube, rank_by_vacancies, vacancy_shares
+from waymark.plans.market.demand import cube, rank_by_vacancies, role_areas, vacancy_shares
+from waymark.plans.market.duplicates import with_openings
 from waymark.plans.market.vacancies import Market
 from waymark.plans.market.vocabulary import Vocabulary
-from waymark.sources.boards import GLOBAL_BOARD, Board, newest_records, read_vacancies, split_rejects
+from waymark.sources.boards import GLOBAL_BOARD, REGIONAL_BOARD, Board, newest_records, read_vacancies, split_rejects
 from waymark.sources.catalog import Sources
 from waymark.sources.csv_files import CsvExport
-from waymark.sources.scratch import scratch_scope
+from waymark.sources.scratch import materialize, scratch_scope
 from waymark.sources.tables import SnapshotTable
 
 # Each summary file, with the SQL for a cleaned vacancy's labels in it.
@@ -44,6 +45,36 @@ def publish_market_report(sources: Sources, target: str, board: Board = GLOBAL_B
     return summary
 
 
+def publish_role_regions(
+    sources: Sources,
+    target: str,
+    within_days: int = 14,
+    global_board: Board = GLOBAL_BOARD,
+    regional_board: Board = REGIONAL_BOARD,
+) -> DataFrame:
+    """Publish at ``target/role_regions`` which roles are offered where over two boards, each opening counted once.
+
+    A regional vacancy with the company and title of a global one published within ``within_days`` lists the same
+    opening. That takes its role from the global listing, and its places from all. Unusable pages and records go
+    to ``target/rejected``.
+    """
+    sources.check("job_payloads", "job_terms")
+    spark, opening = sources.spark, ["opening_source", "opening_id"]
+    fields = ("title", "company", "location", "published_at")
+    with scratch_scope(spark):
+        records, rejects = split_rejects(read_vacancies(sources["job_payloads"], [global_board, regional_board], fields))
+        SnapshotTable(spark, f"{target}/rejected").replace(rejects)
+        vacancies = newest_records(records, ["source", "job_id"]).select("source", "job_id", *fields)
+        listings = materialize(with_openings(vacancies, regional_board.source, global_board.source, within_days))
+        titled = listings.withColumn("title", F.when(~F.col("is_copy"), F.col("title")))
+        copied = listings.where("is_copy").select(*opening, "is_copy").distinct()
+        openings = Vocabulary(sources["job_terms"]).classify(titled, "role", "place", keep=opening)
+        openings = openings.join(copied, opening, "left").withColumns(
+            {"regional_only": F.col("opening_source") == regional_board.source, "on_both": F.col("is_copy").isNotNull()}
+        )
+        return SnapshotTable(spark, f"{target}/role_regions").replace(role_areas(openings))
+
+
 def publish_demand_cube(sources: Sources, target: str) -> DataFrame:
     """Publish the stored postings' distinct vacancies for every combination of skill, role and place."""
     sources.check("job_postings", "job_terms")

@@ -1,6 +1,10 @@
-"""Advertised pay, from free text such as "$50k - $75k" or "€40/hour"."""
+"""Advertised pay, from free text such as "$50k - $75k" or "€40/hour".
 
-from collections.abc import Mapping
+An *offer* is an amount or a range with its currency right beside it, and its period, if any, right before or after.
+Other numbers and words in the text, such as "401k" or "4 day week", therefore change nothing.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,36 +13,109 @@ from waymark.operators.selection import keep_where
 from waymark.operators.summaries import exact_median
 from waymark.sources.scratch import materialize
 
-# Patterns in lower-cased text. A letter before the dollar sign, as in R$ or MX$, makes it another currency.
-CURRENCIES = {r"(?<![a-z])\$|\busd\b": "USD", r"€|\beur\b": "EUR", r"£|\bgbp\b": "GBP"}
-# How many of each period a full-time year has. Without a period, pay is yearly.
-PERIODS = {r"\b(hour|hourly|hr)\b": 2080, r"\b(day|daily)\b": 260, r"\bweek(ly)?\b": 52, r"\bmonth(ly)?\b": 12}
+UNREADABLE = "unreadable"
+# ISO 4217 codes, and the signs that stand for one unless a code says otherwise.
+CURRENCY_CODES = "ARS AUD BRL CAD CHF CLP CNY COP CZK DKK EUR GBP HKD INR JPY MXN NOK NZD PEN PLN SEK SGD USD ZAR".split()
+CURRENCY_SIGNS = {
+    "$": "USD",
+    "us$": "USD",
+    "a$": "AUD",
+    "au$": "AUD",
+    "c$": "CAD",
+    "ca$": "CAD",
+    "mx$": "MXN",
+    "r$": "BRL",
+    "€": "EUR",
+    "euro": "EUR",
+    "euros": "EUR",
+    "£": "GBP",
+    "₹": "INR",
+}
+# How many of each period a full-time year has, with the words for it.
+PERIODS = {
+    1: "year yearly yr y annum annual annually pa año anual",
+    12: "month monthly mo mth pm mes mensual",
+    52: "week weekly wk semana",
+    260: "day daily día",
+    2080: "hour hourly hr h hora",
+}
+# Without a period, a smaller amount could as well be monthly or hourly.
+LOWEST_PLAIN_YEARLY_PAY = 10_000
+WIDEST_RANGE = 10
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return "|".join(word.replace("$", r"\$") for word in sorted(words, key=len, reverse=True))
+
 
-_AMOUNT = r"(\d+(?:,\d{3})*(?:\.\d+)?) ?(k\b)?"
-# Groups: the first amount and its k, then those of the second if there is a range.
-_RANGE = rf"{_AMOUNT}(?: *(?:-|–|to) *[$€£]?{_AMOUNT})?"
+_PER_YEAR = {word: count for count, words in PERIODS.items() for word in words.split()}
+_CODE = rf"(?<!\p{{L}})(?:{_any_of(CURRENCY_CODES).lower()})(?!\p{{L}})"
+_SIGN = rf"(?:(?<!\p{{L}})|(?<=\dk))(?:{_any_of(CURRENCY_SIGNS)})(?!\p{{L}})"
+_CURRENCY = f"(?:{_CODE}|{_SIGN})"
+# A separator followed by exactly three digits groups thousands, and any other starts the decimals.
+_NUMBER = r"(?<![\d.,])(?:\d{1,3}(?:[,.' ]\d{3}(?!\d))++|\d++)(?:[.,]\d{1,2}+)?(?![.,]?\d)(?: ?k(?!\p{L}))?"
+_PERIOD_WORD = rf"(?<!\p{{L}})(?:{_any_of(_PER_YEAR)})(?!\p{{L}})"
+_PERIOD_BEFORE = r"(?:(?<![\p{L}-])(?:annual|yearly|monthly|weekly|daily|hourly)(?: (?:pay|rate|salary))?(?::| of)? )?"
+_PERIOD_AFTER = rf"(?:(?: gross| net)?(?:(?: ?/ ?| per )\p{{L}}++| \(?(?:an? |al |por )?{_PERIOD_WORD}| [\p{{L}}-]+ly\b))?"
+_AMOUNT = rf"(?:{_CURRENCY} ?){{0,2}}{_NUMBER}\+?(?: ?{_CURRENCY}(?! ?\d)){{0,2}}{_PERIOD_AFTER}"
+_OFFER = rf"{_PERIOD_BEFORE}{_AMOUNT}(?: ?(?:[-–—]|to|and) ?{_AMOUNT})?(?: \(?{_CODE}(?! ?\d))?"
 
 
 def with_yearly_pay(vacancies: DataFrame) -> DataFrame:
-    """Add ``currency`` and ``yearly_pay``, the middle of the range in ``salary``; null where not stated."""
-    text = F.lower("salary")
-    low, low_k, high, high_k = (F.regexp_extract(text, _RANGE, group) for group in (1, 2, 3, 4))
-    low, high = (F.replace(amount, F.lit(",")).try_cast("double") for amount in (low, high))
+    """Add ``currency`` and ``yearly_pay``, the middle of the offer in ``salary``.
+
+    Both are null unless the text has exactly one offer, with one currency, one known period and a sensible range.
+    """
+    text = F.regexp_replace(F.lower("salary"), r"[\h\s]+", " ")
+    offers = F.array_distinct(F.filter(_all(text, _OFFER), lambda offer: offer.rlike(_CURRENCY)))
+    offer = F.col("_offer")
+    codes = F.transform(_all(offer, _CODE), F.upper)
+    signs = F.transform(_all(offer, _SIGN), lambda sign: _mapping(CURRENCY_SIGNS)[sign])
+    named_periods = _all(offer, rf"(?<=/|/ | per )\p{{L}}++|[\p{{L}}-]+ly\b|{_PERIOD_WORD}")
+    parts = vacancies.withColumn("_offers", offers).withColumn("_offer", _only(F.col("_offers"))).withColumns(
+        {
+            "_amounts": F.transform(_all(offer, _NUMBER), _amount),
+            "_currencies": F.array_distinct(F.when(F.size(codes) > 0, codes).otherwise(signs)),
+            "_periods": F.array_distinct(F.transform(named_periods, lambda word: _mapping(_PER_YEAR)[word])),
+        }
+    )
+
+    low, high = F.get("_amounts", 0), F.try_element_at("_amounts", F.lit(-1))
     # In "50-75k" the one k serves both ends.
-    low *= F.when((low_k == "k") | ((high_k == "k") & (low <= high)), 1000).otherwise(1)
-    high *= F.when(high_k == "k", 1000).otherwise(1)
-    yearly_pay = F.coalesce((low + high) / 2, low) * F.coalesce(_first_match(text, PERIODS), F.lit(1))
-    return vacancies.withColumns({"currency": _first_match(text, CURRENCIES), "yearly_pay": yearly_pay})
+    low = low.value * F.when(low.value <= high.value, F.greatest(low.unit, high.unit)).otherwise(low.unit)
+    high = high.value * high.unit
+    plain = F.when((F.size("_periods") == 0) & (low >= LOWEST_PLAIN_YEARLY_PAY), 1)
+    pay = F.when((low > 0) & high.between(low, WIDEST_RANGE * low), (low + high) / 2)
+    pay, currency = pay * F.coalesce(_only(F.col("_periods")), plain), _only(F.col("_currencies"))
+    read = {"currency": F.when(pay.isNotNull(), currency), "yearly_pay": F.when(currency.isNotNull(), pay)}
+    return parts.withColumns(read).select(*vacancies.columns, *read)
 
 
 def pay_by_role(vacancies: DataFrame) -> DataFrame:
-    """How many vacancies of each role state their pay in each currency, with its mean and median."""
+    """How many vacancies of each role state their pay in each currency, with its mean and median.
+
+    Salaries that have a digit but cannot be read are counted under the currency ``unreadable``, without figures.
+    """
     group = ["role", "currency"]
-    offers = with_yearly_pay(vacancies).select(*group, "yearly_pay")
-    stated = materialize(keep_where(offers, F.col("currency").isNotNull() & (F.col("yearly_pay") > 0)))
+    offers = with_yearly_pay(keep_where(vacancies, F.col("salary").rlike("[0-9]")))
+    stated = materialize(offers.select(*group, "yearly_pay").fillna(UNREADABLE, "currency"))
     totals = stated.groupBy(*group).agg(F.count("*").alias("vacancies"), F.avg("yearly_pay").alias("mean_pay"))
-    return totals.join(exact_median(stated, group, "yearly_pay", "median_pay"), group)
+    return totals.join(exact_median(stated, group, "yearly_pay", "median_pay"), group, "left")
+
+
+def _amount(number: Column) -> Column:
+    digits = F.regexp_replace(number, r"[,.' ](?=\d{3})| ?k", "")
+    unit = F.when(number.endswith("k"), 1000).otherwise(1)
+    return F.struct(F.translate(digits, ",", ".").try_cast("double").alias("value"), unit.alias("unit"))
+
+
+def _all(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _only(values: Column) -> Column:
+    return F.when(F.size(values) == 1, F.get(values, 0))
 
 
-def _first_match(text: Column, values: Mapping[str, str | int]) -> Column:
-    return F.coalesce(*(F.when(text.rlike(pattern), value) for pattern, value in values.items()))
+def _mapping(values: Mapping) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))

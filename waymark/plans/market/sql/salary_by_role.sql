@@ -1,33 +1,20 @@
+-- Pay for salaries that consist of nothing but an offer in dollars or euros. Any other with a digit is unreadable here.
 -- uses: vacancy_roles, latest_vacancies
-SELECT role, currency, count(*) AS vacancies, avg(pay) AS mean_pay, median(pay) AS median_pay
+SELECT role, if(pay IS NULL, 'unreadable', if(parts['sign'] = '€', 'EUR', 'USD')) AS currency,
+    count(*) AS vacancies, avg(pay) AS mean_pay, median(pay) AS median_pay
 FROM (
     SELECT
         role,
-        lower(salary) AS text,
-        regexp_extract_all(text, '[a-z]+') AS words,
         regexp_extract(
-            replace(text, ',', ''),
-            '([\d.]+) ?(k?)(?: *(?:-|–|to) *[$€£]?([\d.]+) ?(k?))?',
-            ['a', 'ak', 'b', 'bk']
+            replace(lower(salary), ',', ''),
+            '^(\$|€|usd )([\d.]+)k?(?: ?- ?\$?([\d.]+)k?)?(/hour| a month)?$',
+            ['sign', 'low', 'high', 'period']
         ) AS parts,
-        try_cast(parts['a'] AS DOUBLE) AS a,
-        try_cast(parts['b'] AS DOUBLE) AS b,
-        CASE
-            WHEN regexp_matches(text, '(^|[^a-z])\$') OR 'usd' IN words THEN 'USD'
-            WHEN '€' IN text OR 'eur' IN words THEN 'EUR'
-            WHEN '£' IN text OR 'gbp' IN words THEN 'GBP'
-        END AS currency,
-        if(parts['ak'] = 'k' OR parts['bk'] = 'k' AND a <= b, a * 1000, a) AS low,
-        if(parts['bk'] = 'k', b * 1000, b) AS high,
-        list_avg([low, high]) * CASE
-            WHEN words && ['hour', 'hourly', 'hr'] THEN 2080
-            WHEN words && ['day', 'daily'] THEN 260
-            WHEN words && ['week', 'weekly'] THEN 52
-            WHEN words && ['month', 'monthly'] THEN 12
-            ELSE 1
-        END AS pay
+        nullif(list_avg([try_cast(parts['low'] AS DOUBLE), try_cast(parts['high'] AS DOUBLE)]), 0)
+            * if(salary ILIKE '%k', 1000, 1)
+            * CASE parts['period'] WHEN '/hour' THEN 2080 WHEN ' a month' THEN 12 ELSE 1 END AS pay
     FROM latest_vacancies
     JOIN vacancy_roles USING (job_id)
+    WHERE regexp_matches(salary, '[0-9]')
 )
-WHERE currency IS NOT NULL AND pay > 0
-GROUP BY role, currency
+GROUP BY ALL

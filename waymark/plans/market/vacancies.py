@@ -102,14 +102,10 @@ def tags_without_skill(vacancies: DataFrame, vocabulary: Vocabulary, shortest_al
     # One edit cannot touch both halves of an alias, so a near miss shares its start or its end.
     def ends(text: str) -> Column:
         half = F.lit(shortest_alias // 2)
-        return F.posexplode(F.array(F.left(text, half), F.right(text, half))).alias(f"{text}_side", f"{text}_end")
+        return F.posexplode(F.array(F.left(text, half), F.right(text, half))).alias("side", "end")
 
     long_enough = vocabulary.of_kind("skill").where(F.length("alias") >= shortest_alias)
     aliases = long_enough.select("alias", "label", ends("alias"))
-    near = F.expr("tag_side = alias_side AND tag_end = alias_end AND levenshtein(tag, alias, 1) = 1")
-    return (
-        unmapped.select(*tags.columns, ends("tag"))
-        .join(vocabulary.for_join(aliases), near, "left")
-        .groupBy(*tags.columns)
-        .agg(F.min("label").alias("suggested_skill"))
-    )
+    compared = vocabulary.join(unmapped.select(*tags.columns, ends("tag")), aliases, ["side", "end"], "left")
+    suggestion = F.min(F.when(F.levenshtein("tag", "alias", 1) == 1, F.col("label")))
+    return compared.groupBy(*tags.columns).agg(suggestion.alias("suggested_skill"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from waymark.functions.text import strip_markup, words
+from waymark.operators.skew import lookup
 
 # The vacancy fields in which each kind of term is sought.
 SEARCHED_FIELDS = {"skill": ("title", "tags", "description"), "role": ("title",), "place": ("location",)}
@@ -15,6 +16,8 @@ UNKNOWN_PLACE = "Unknown"
 
 MAX_BROADCAST_TERMS = 200_000
 
+_TERM = ("alias", "kind", "label", "family")
+
 
 class Vocabulary:
     """A table of ``alias``, ``kind``, ``label`` and ``family``. An alias matches where its words occur in a row."""
@@ -28,43 +31,48 @@ class Vocabulary:
 
     def labels(self, kind: str) -> list[str]:
         """The sorted standard names of one kind, for use as the axis of a vector."""
-        if self._size.terms > MAX_BROADCAST_TERMS:
-            raise ValueError(f"A vocabulary of {self._size.terms} terms is too large to list")
         return sorted({row.label for row in self.of_kind(kind).select("label").collect()})
 
-    def for_join(self, derived: DataFrame) -> DataFrame:
-        """Mark a table with a few rows per term for broadcast, if the vocabulary is small enough."""
-        return F.broadcast(derived) if self._size.terms <= MAX_BROADCAST_TERMS else derived
+    def join(self, rows: DataFrame, derived: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join to a table with a few rows per term: by broadcast if the vocabulary is small, else splitting hot keys."""
+        if self._size.terms <= MAX_BROADCAST_TERMS:
+            return rows.join(F.broadcast(derived), list(on), how)
+        return lookup(rows, derived, on, how)
+
+    def occurrences(self, texts: DataFrame, kinds: Sequence[str], margin: int = 0, outer: bool = False) -> DataFrame:
+        """One row per occurrence of an alias in the array ``words``, with its ``word_number``, ``length`` and term.
+
+        Every word is looked up among the aliases' first words, so the cost follows the length of the text and not
+        the size of the vocabulary. ``words`` is cut down to start ``margin`` words before the occurrence and to
+        reach as far beyond it. With ``outer``, every text has at least one row, whose term may be null.
+        """
+        aliases = self.of_kind(*kinds).select(F.struct(*_TERM).alias("term"), words("alias").alias("alias_words"))
+        aliases = aliases.withColumns({"word": F.get("alias_words", 0), "length": F.size("alias_words")})
+        first, longest = F.col("word_number") + 1 - margin, self._size.longest_alias or 1
+        starts = texts.select("*", F.posexplode_outer("words").alias("word_number", "word"))
+        starts = starts.withColumn("words", F.slice("words", F.greatest(first, F.lit(1)), longest + 2 * margin))
+        matches = F.slice("words", margin + 1, F.col("length")) == F.col("alias_words")
+        if outer:
+            found = self.join(starts, aliases, ["word"], "left").where(matches | F.expr("coalesce(word_number, 0) = 0"))
+            found = found.withColumn("term", F.when(matches, F.col("term")))
+        else:
+            found = self.join(starts, aliases, ["word"]).where(matches)
+        return found.select(*texts.columns, "word_number", "term.*", "length")
 
     def mentions(
         self, vacancies: DataFrame, searched: Mapping[str, Sequence[str]], keep: Sequence[str], outer: bool = False
     ) -> DataFrame:
-        """One row per occurrence of an alias: ``keep``, the ``field``, the ``word_number`` and the term.
+        """The ``occurrences`` in vacancies, with ``keep`` and the ``field``.
 
-        ``searched`` gives the fields in which to seek each kind. Every word is looked up among the aliases'
-        first words, so the cost follows the length of the text and not the size of the vocabulary. With
-        ``outer``, every vacancy has at least one row.
+        ``searched`` gives the fields in which to seek each kind. With ``outer``, every vacancy has at least one row,
+        and rows that are no mention have a null ``kind``.
         """
-        fields_of_kind = F.coalesce(*(F.when(F.col("kind") == kind, F.lit([*searched[kind]])) for kind in searched))
-        aliases = self.of_kind(*searched).select(
-            "alias", "kind", "label", "family", words("alias").alias("alias_words"), fields_of_kind.alias("fields")
-        )
         texts = F.concat(*map(_texts, dict.fromkeys(name for names in searched.values() for name in names)))
-        starts = (
-            vacancies.select(*keep, F.inline_outer(texts))
-            .select(*keep, "field", words("text").alias("words"))
-            .select("*", F.posexplode_outer("words").alias("word_number", "word"))
-            .withColumn("words", F.slice("words", F.col("word_number") + 1, self._size.longest_alias or 1))
-        )
-        matches = F.expr(
-            """word = get(alias_words, 0)
-            AND array_contains(fields, field)
-            AND slice(words, 1, size(alias_words)) = alias_words"""
-        )
-        found = starts.join(self.for_join(aliases), matches, "left" if outer else "inner")
-        return found.where("alias IS NOT NULL OR coalesce(word_number, 0) = 0").select(
-            *keep, "field", "word_number", "alias", "kind", "label", "family", F.size("alias_words").alias("length")
-        )
+        split = vacancies.select(*keep, F.inline_outer(texts)).select(*keep, "field", words("text").alias("words"))
+        found = self.occurrences(split, list(searched), outer=outer).drop("words")
+        sought = (F.when((F.col("kind") == kind) & F.col("field").isin(*searched[kind]), kind) for kind in searched)
+        found = found.withColumn("kind", F.coalesce(*sought))
+        return found if outer else found.where("kind IS NOT NULL")
 
     def classify(
         self,
@@ -108,7 +116,7 @@ class Vocabulary:
     @cached_property
     def _size(self) -> Row:
         longest_alias = F.max(F.size(words("alias"))).alias("longest_alias")
-        return self.terms.coalesce(1).agg(F.count("*").alias("terms"), longest_alias).first()
+        return self.terms.agg(F.count("*").alias("terms"), longest_alias).first()
 
 
 def _texts(field: str) -> Column:

@@ -7,12 +7,16 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from waymark.plans.audits.source_quality import quarantine_unreadable_json
+from waymark.plans.cycles.as_of import publish_cycle_table_as_of
+from waymark.plans.cycles.feed import publish_cycle_changes
+from waymark.plans.cycles.migration import migrate_to_unified_stages
 from waymark.plans.cycles.publish import publish_cycle_table
 from waymark.plans.cycles.refresh import refresh_cycle_table
+from waymark.plans.ingest.archive import update_vacancy_archive
 from waymark.plans.ingest.extracts import extract_vacancies, load_extracts
 from waymark.plans.ingest.inspection import validate_payloads
 from waymark.plans.ingest.merging import merge_boards, upsert_vacancies
-from waymark.plans.market.report import publish_demand_cube, publish_market_report
+from waymark.plans.market.report import publish_demand_cube, publish_market_report, publish_role_regions
 from waymark.plans.process.publish import publish_event_log, publish_process_reports
 from waymark.streaming.alerts import track_review_turnaround, track_stalled_leads
 from waymark.streaming.approvals import track_daily_approvals, track_first_approvals, track_stage_progress
@@ -26,6 +30,9 @@ JOBS = {
     for job in (
         publish_cycle_table,
         refresh_cycle_table,
+        publish_cycle_table_as_of,
+        publish_cycle_changes,
+        migrate_to_unified_stages,
         publish_process_reports,
         publish_event_log,
         quarantine_unreadable_json,
@@ -33,9 +40,11 @@ JOBS = {
         validate_payloads,
         extract_vacancies,
         load_extracts,
+        update_vacancy_archive,
         merge_boards,
         upsert_vacancies,
         publish_market_report,
+        publish_role_regions,
         publish_demand_cube,
         track_first_approvals,
         track_stage_progress,

@@ -7,7 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waymark.functions.json_values import is_object, nested_field, object_field, parse_object
+from waymark.functions.json_values import (
+    is_object,
+    nested_field,
+    object_field,
+    parse_object,
+    protect_numbers,
+    restore_numbers,
+)
 from waymark.functions.numbers import to_bigint
 from waymark.functions.times import iso_to_utc
 from waymark.operators.selection import first_per_key
@@ -61,29 +68,31 @@ class Intake(NamedTuple):
     rejects: DataFrame
 
 
-def read_pages(payloads: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
+def read_pages(payloads: DataFrame, boards: Sequence[Board] = BOARDS, verbatim: bool = False) -> DataFrame:
     """Add each page's ``verdict`` and, if that is ``ok``, its ``records`` as variants.
 
-    The page of an unlisted source is tried with the first board's layout.
+    The page of an unlisted source is tried with the first board's layout. With ``verbatim`` the records
+    have been through ``protect_numbers``.
     """
-    records = _by_board(boards, lambda board: object_field("page", board.list_key, "array<variant>"))
+    records = _by_board(boards, lambda board: object_field("page", board.list_key))
     verdict = (
         F.when(F.col("records").isNotNull(), "ok")
         .when(is_object("page"), "no_job_list")
         .when(F.col("body").rlike(r"[^ \t\r\n]"), "not_object")
         .otherwise("empty")
     )
-    parsed = payloads.withColumn("page", parse_object("body"))
+    body = protect_numbers("body") if verbatim else "body"
+    parsed = payloads.withColumn("page", parse_object(body, lists=[board.list_key for board in boards]))
     return parsed.withColumn("records", records).withColumn("verdict", verdict).drop("page")
 
 
-def read_elements(payloads: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
+def read_elements(payloads: DataFrame, boards: Sequence[Board] = BOARDS, verbatim: bool = False) -> DataFrame:
     """One row per element of a page's array, and one per unusable page.
 
     ``problem`` is null exactly when ``record`` is a JSON object. ``raw_text`` is the body of an unusable page.
     """
     known = F.col("source").isin(*(board.source for board in boards))
-    pages = read_pages(payloads, boards).select(
+    pages = read_pages(payloads, boards, verbatim).select(
         "payload_id",
         "source",
         "fetched_at",
@@ -104,7 +113,14 @@ def read_elements(payloads: DataFrame, boards: Sequence[Board] = BOARDS) -> Data
 def record_id(record: Column, boards: Sequence[Board] = BOARDS) -> Column:
     """A record's id if it is a 64-bit integer, quoted or not."""
     value = _mapped(record, boards, "job_id", "variant")
-    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), to_bigint(value.cast("string")))
+    digits = restore_numbers(value.cast("string"))
+    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), to_bigint(digits))
+
+
+def with_job_id(elements: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
+    """Add each element's ``job_id``. A record without one has a problem."""
+    identified = elements.withColumn("job_id", record_id(F.col("record"), boards))
+    return identified.withColumn("problem", F.coalesce("problem", F.when(F.col("job_id").isNull(), "bad_id")))
 
 
 def read_vacancies(
@@ -113,15 +129,13 @@ def read_vacancies(
     """Like ``read_elements``, with ``job_id`` and the typed ``fields``. A record without an id has a problem."""
     record = F.col("record")
     mapped = {name: _mapped(record, boards, name, "array<string>" if name == "tags" else "string") for name in fields}
-    vacancies = read_elements(payloads, boards).withColumns({"job_id": record_id(record, boards)} | mapped)
-    if "published_at" in fields:
-        vacancies = vacancies.withColumn("published_at", iso_to_utc("published_at"))
-    return vacancies.withColumn("problem", F.coalesce("problem", F.when(F.col("job_id").isNull(), "bad_id")))
+    vacancies = with_job_id(read_elements(payloads, boards), boards).withColumns(mapped)
+    return vacancies.withColumn("published_at", iso_to_utc("published_at")) if "published_at" in fields else vacancies
 
 
 def split_rejects(elements: DataFrame) -> Intake:
     """Separate the elements that have a problem from the rest, parsing the pages only once."""
-    raw_text = F.when(F.col("problem").isNotNull(), F.coalesce("raw_text", F.to_json("record")))
+    raw_text = F.when(F.col("problem").isNotNull(), F.coalesce("raw_text", restore_numbers(F.to_json("record"))))
     stored = materialize(elements.withColumn("raw_text", raw_text).drop("record"))
     return Intake(
         records=stored.where("problem IS NULL").drop("problem", "raw_text"),

@@ -1,12 +1,15 @@
 """The source tables: their declared schemas and where they lie."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from waymark.functions.times import timestamp_literal
 from waymark.session import accept_repeated_json_keys
 from waymark.sources.files import hadoop_path
 
@@ -27,6 +30,12 @@ SCHEMAS = {
         " created_at timestamp_ntz"
     ),
     "crm_deliveries": "main_id bigint, services string, start_time timestamp_ntz",
+    "crm_changes": (
+        "change_id bigint, source string, operation string, loaded_at timestamp_ntz, macro_id bigint,"
+        " macro_attributes string, main_id bigint, project_id bigint, customer_id bigint, proposal_id string,"
+        " attributes decimal(18,2), contract_id bigint, active boolean, billing_status string,"
+        " created_at timestamp_ntz, services string, start_time timestamp_ntz"
+    ),
     "job_postings": (
         "job_id bigint, fetched_at timestamp_ntz, url string, title string, company string, tags array<string>,"
         " job_type string, work_mode string, published_at timestamp_ntz, location string, salary string,"
@@ -35,7 +44,10 @@ SCHEMAS = {
     "job_payloads": "payload_id bigint, source string, fetched_at timestamp_ntz, body string",
     "job_terms": "alias string, kind string, label string, family string",
 }
-CRM_TABLES = tuple(name for name in SCHEMAS if name.startswith("crm_"))
+CRM_TABLES = tuple(name for name in SCHEMAS if name.startswith("crm_") and name != "crm_changes")
+LOADED_TABLES = tuple(name for name in CRM_TABLES if "loaded_at" in SCHEMAS[name])
+# Starts the name of a table in the session's catalog, wherever a location is expected.
+CATALOG = "catalog:"
 FILES_PER_BATCH = 10_000
 
 
@@ -44,7 +56,7 @@ class SourceError(ValueError):
 
 
 class Sources:
-    """Source tables by name, each given as a Parquet location or as a DataFrame.
+    """Source tables by name, each given as a Parquet location, as ``catalog:database.table`` or as a DataFrame.
 
     Streams work through a backlog in batches of ``files_per_batch``, which bounds what a stop can cost.
     """
@@ -69,12 +81,20 @@ class Sources:
         """The same sources with some tables exchanged."""
         return type(self)(self.spark, self._tables | tables, self.files_per_batch)
 
+    def loaded_before(self, end: datetime) -> Self:
+        """The same sources without the stages, documents and events that were loaded at or after a time."""
+        is_earlier = F.col("loaded_at") < timestamp_literal(end)
+        return self.with_tables(**{name: self[name].where(is_earlier) for name in LOADED_TABLES})
+
     def __getitem__(self, name: str) -> DataFrame:
         table = self._table(name)
         if isinstance(table, DataFrame):
             return table
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(table)
+            if table.startswith(CATALOG):
+                self._opened[name] = self._as_stored(name).select(StructType.fromDDL(SCHEMAS[name]).names)
+            else:
+                self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(table)
         return self._opened[name]
 
     def stream(self, name: str) -> DataFrame:
@@ -82,6 +102,8 @@ class Sources:
         location = self._table(name)
         if isinstance(location, DataFrame):
             raise SourceError(f"{name} must be given as a location to be read as a stream")
+        if location.startswith(CATALOG):
+            return self.file_stream().table(location.removeprefix(CATALOG)).select(self[name].columns)
         file_system, path = hadoop_path(self.spark, location)
         if file_system.isFile(path):
             # A file stream takes folders and patterns only, so this is a pattern that matches one file.
@@ -96,8 +118,7 @@ class Sources:
         """Raise one ``SourceError`` naming every missing or mistyped column. Extra columns are fine."""
         problems = []
         for name in names:
-            table = self._table(name)
-            found = dict((table if isinstance(table, DataFrame) else self.spark.read.parquet(table)).dtypes)
+            found = dict(self._as_stored(name).dtypes)
             for field in StructType.fromDDL(SCHEMAS[name]):
                 expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
                 if actual != expected:
@@ -105,6 +126,14 @@ class Sources:
         if problems:
             raise SourceError("; ".join(problems))
 
+    def _as_stored(self, name: str) -> DataFrame:
+        table = self._table(name)
+        if isinstance(table, DataFrame):
+            return table
+        if table.startswith(CATALOG):
+            return self.spark.table(table.removeprefix(CATALOG))
+        return self.spark.read.parquet(table)
+
     def _table(self, name: str) -> str | DataFrame:
         if name not in self._tables:
             raise SourceError(f"No location was given for {name}")

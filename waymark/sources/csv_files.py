@@ -1,15 +1,20 @@
 """CSV in the common dialect (header, doubled quotes) from which every text comes back unchanged."""
 
+import csv
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from waymark.sources.files import list_files, read_lines
 from waymark.sources.tables import SnapshotTable
 
 UNPARSED = "_unparsed"
-# The most that Spark's CSV reader accepts by default.
-MAX_COLUMNS = 20_480
 
+# The reader sets aside room for the fields of a line. This many beyond those expected leave room for broken lines.
+_SPARE_COLUMNS = 20_480
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -34,13 +39,22 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def read_csv(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Read the CSV files at or below a location, whose headers must agree with ``schema``.
+def read_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names of one file; none if it is empty or no CSV."""
+    with closing(read_lines(spark, file)) as lines:
+        try:
+            return tuple(next(csv.reader(line.removeprefix("\ufeff") for line in lines), ()))
+        except csv.Error:
+            return ()
+
+
+def read_csv(spark: SparkSession, location: str | Sequence[str], schema: str) -> DataFrame:
+    """Read the CSV files at or below some locations, whose columns lie in the order of ``schema``.
 
     Empty fields are null. A record that does not fit has its raw text in the extra column ``UNPARSED``.
     """
-    reader = _reader(spark).options(columnNameOfCorruptRecord=UNPARSED, enforceSchema=False, recursiveFileLookup=True)
-    return reader.csv(location, f"{schema}, {UNPARSED} string")
+    fields = StructType.fromDDL(f"{schema}, {UNPARSED} string")
+    return _reader(spark, len(fields)).csv(location, fields, columnNameOfCorruptRecord=UNPARSED, recursiveFileLookup=True)
 
 
 class CsvExport(SnapshotTable):
@@ -50,10 +64,14 @@ class CsvExport(SnapshotTable):
         write_csv(rows, folder)
 
     def _load(self, folder: str, written: StructType | None = None) -> DataFrame:
-        as_text = written and StructType([StructField(name, StringType()) for name in written.names])
-        return _reader(self.spark).csv(folder, as_text)
+        names = written.names if written else read_header(self.spark, next(list_files(self.spark, folder)).path)
+        return _reader(self.spark, len(names)).csv(folder, StructType([StructField(name, StringType()) for name in names]))
+
+    def _view_query(self) -> None:
+        """A view cannot state the dialect, so an export is only files."""
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
+def _reader(spark: SparkSession, columns: int) -> DataFrameReader:
     # Left unset, charToEscapeQuoteEscaping is NUL, and the parser would swallow one that follows a quote.
-    return spark.read.options(**_DIALECT, multiLine=True, charToEscapeQuoteEscaping='"')
+    options = {"multiLine": True, "charToEscapeQuoteEscaping": '"', "maxColumns": columns + _SPARE_COLUMNS}
+    return spark.read.options(**_DIALECT, **options)

@@ -1,8 +1,25 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+FILE_SCHEMA = "path string, modified bigint, length bigint"
+
+
+class File(NamedTuple):
+    """One version of a file. ``modified`` counts milliseconds from 1970."""
+
+    path: str
+    modified: int
+    length: int
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -19,6 +36,66 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def list_files(spark: SparkSession, location: str) -> Iterator[File]:
+    """The files at or below a location, empty ones too, without those that Spark treats as hidden."""
+    file_system, root = hadoop_path(spark, location)
+    pending = [root]
+    while pending:
+        for status in file_system.listStatus(pending.pop()):
+            path = status.getPath()
+            if path.getName().startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                pending.append(path)
+            else:
+                yield File(path.toString(), status.getModificationTime(), status.getLen())
+
+
+def file_table(spark: SparkSession, files: Iterable[File]) -> DataFrame:
+    """Files as rows of ``FILE_SCHEMA``."""
+    schema = StructType.fromDDL(FILE_SCHEMA)
+    rows = [dict(zip(File._fields, file)) for file in files]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def literal_path(location: str) -> str:
+    """A location in the form that Spark's readers take literally rather than as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files at or below a location."""
+    file_system, path = hadoop_path(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def read_lines(spark: SparkSession, location: str) -> Iterator[str]:
+    """The lines of a UTF-8 file, compressed or not, for reading no more than its beginning."""
+    file_system, path = hadoop_path(spark, location)
+    java = spark._jvm
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+    with closing(file_system.open(path)) as stream:
+        content = codec.createInputStream(stream) if codec else stream
+        reader = java.java.io.BufferedReader(java.java.io.InputStreamReader(content, "UTF-8"))
+        while (line := reader.readLine()) is not None:
+            yield f"{line}\n"
+
+
+def create_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)
+
+
+def publish_folder(spark: SparkSession, parent: str, prefix: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a new hidden folder, and only then give that a name which readers see."""
+    name = f"{prefix}-{uuid.uuid4().hex[:8]}"
+    write(f"{parent}/_{name}")
+    (file_system, hidden), (_, visible) = (hadoop_path(spark, f"{parent}/{each}") for each in (f"_{name}", name))
+    if not file_system.rename(hidden, visible):
+        raise OSError(f"Could not publish {parent}/{name}")
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which either exists or does not, on object stores too."""
     file_system, path = hadoop_path(spark, location)

@@ -4,23 +4,49 @@ Every write goes to a folder of its own and counts only once an empty marker of
 under ``_commits``. Readers thus never see half a write. A write whose number is already committed is
 skipped, which makes repeating a batch harmless. Nothing is ever deleted here.
 
+A table at ``catalog:database.name/part`` keeps its files in the database's folder, and any Spark job can
+read its current rows as the view ``database.name_part``.
+
 A table has one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waymark.operators.selection import first_per_key
-from waymark.sources.files import create_marker, list_names
+from waymark.operators.selection import first_per_key, key_ranges
+from waymark.operators.skew import restrict_to
+from waymark.sources.catalog import CATALOG
+from waymark.sources.files import create_marker, list_names, read_lines, total_bytes, write_bytes
+
+# Small pages let a search for a few keys skip nearly all of a sorted file.
+_ROWS_PER_SORTED_PAGE = 2_000
+
+
+def location_of(spark: SparkSession, target: str) -> str:
+    """The folder of a target, which is itself a folder or a name in the catalog."""
+    if not target.startswith(CATALOG):
+        return target
+    name, slash, part = target.removeprefix(CATALOG).partition("/")
+    database, _, table = name.rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{table}{slash}{part}"
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows of a schema, in a form that the optimizer removes from any plan."""
+    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)
 
 
 class Commit(NamedTuple):
-    """One finished write. A ``full`` commit holds the whole table, a ``delta`` adds to the ones before."""
+    """One finished write. A ``full`` commit holds the whole table, and a ``delta`` adds to the ones before.
+
+    A ``delta2`` replaces the run of deltas before it, a ``delta3`` a run of those, and so on.
+    """
 
     number: int
     kind: str
@@ -30,44 +56,58 @@ class Commit(NamedTuple):
 class Table:
     """A location with numbered commits."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+    def __init__(self, spark: SparkSession, target: str, schema: str | None = None):
         self.spark = spark
-        self.path = path
+        self.path = location_of(spark, target)
         self.schema = schema
+        self._view = target.removeprefix(CATALOG).replace("/", "_") if target.startswith(CATALOG) else None
 
     def commits(self, as_of: int | None = None) -> list[Commit]:
         """The commits that make up the table, now or as of a commit number, oldest first."""
         live: list[Commit] = []
-        for name in list_names(self.spark, f"{self.path}/_commits"):
-            number, kind, _ = name.split("-")
-            if as_of is None or int(number) <= as_of:
-                live = ([] if kind == "full" else live) + [Commit(int(number), kind, name)]
+        for commit in self._history():
+            if as_of is None or commit.number <= as_of:
+                live = [earlier for earlier in live if earlier.kind >= commit.kind != "full"] + [commit]
         return live
 
     def last_number(self) -> int | None:
         """The number of the newest commit, if there is one."""
-        return max((commit.number for commit in self.commits()), default=None)
+        return max((commit.number for commit in self._history()), default=None)
+
+    def next_number(self) -> int:
+        """A number that no commit has."""
+        last = self.last_number()
+        return 0 if last is None else last + 1
 
     def has_commit(self, number: int) -> bool:
         """Whether the write with this number is done."""
-        return any(commit.number == number for commit in self.commits(as_of=number))
+        return any(commit.number == number for commit in self._history())
 
-    def _next_number(self) -> int:
-        last = self.last_number()
-        return 0 if last is None else last + 1
+    def update_view(self) -> None:
+        """Point the table's name in the catalog, if it has one, at the current commits."""
+        if self._view and self.commits() and (query := self._view_query()):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
+
+    def _view_query(self) -> str | None:
+        return f"SELECT * FROM {self._files(self.commits())}"
+
+    def _files(self, commits: Sequence[Commit]) -> str:
+        return f"parquet.`{self.path}/{{{','.join(commit.name for commit in commits)}}}`"
+
+    def _history(self) -> list[Commit]:
+        names = list_names(self.spark, f"{self.path}/_commits")
+        return [Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in names]
 
     def _commit(self, number: int, kind: str, write: Callable[[str], None]) -> None:
         # The random part keeps a new attempt clear of whatever a stopped one left behind.
         name = f"{number:018d}-{kind}-{uuid.uuid4().hex[:8]}"
         write(name)
         create_marker(self.spark, f"{self.path}/_commits/{name}")
-
-    def _commit_rows(self, number: int, kind: str, rows: DataFrame) -> None:
-        self._commit(number, kind, lambda name: rows.write.parquet(f"{self.path}/{name}"))
+        self.update_view()
 
     def _read(self, commits: Sequence[Commit], schema: str) -> DataFrame:
         if not commits:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{commit.name}" for commit in commits))
 
 
@@ -82,7 +122,7 @@ class SnapshotTable(Table):
             if check:
                 check(self._load(f"{self.path}/{name}", rows.schema))
 
-        self._commit(self._next_number(), "full", write)
+        self._commit(self.next_number(), "full", write)
         return self._load(self.location(), rows.schema)
 
     def location(self) -> str:
@@ -102,65 +142,148 @@ class SnapshotTable(Table):
         return self.spark.read.load(folder, "parquet", written)
 
 
-class AppendLog(Table):
+class Journal(Table):
+    """One small JSON entry per commit, in which a job notes its progress."""
+
+    def record(self, number: int, entry: dict) -> None:
+        """Add an entry."""
+        content = json.dumps(entry).encode()
+        self._commit(number, "delta", lambda name: write_bytes(self.spark, f"{self.path}/{name}.json", content))
+
+    def entry(self, number: int) -> dict:
+        """The newest entry as of a commit number."""
+        return json.loads("".join(read_lines(self.spark, f"{self.path}/{self.commits(number)[-1].name}.json")))
+
+
+class _GrowingTable(Table):
+    """A table to which each write adds a delta. Every ``max_deltas`` deltas of one kind are merged into one.
+
+    The number of files to open so grows only with the logarithm of the number of writes. With ``sort_by`` the
+    files are sorted by that column, and ``seek`` reads little more than the rows it is asked for.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, schema: str, max_deltas: int = 16, sort_by: str | None = None):
+        super().__init__(spark, target, schema)
+        self.max_deltas = max_deltas
+        self.sort_by = sort_by
+
+    def read(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table, now or as of a commit number. ``where`` may test only columns that no write changes."""
+        return self._rows(self.commits(as_of), F.lit(True) if where is None else where)
+
+    def seek(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows whose integer in the column ``sort_by`` occurs in ``wanted``."""
+        if not self.commits(as_of):
+            return self.read(as_of)
+        return restrict_to(self.read(as_of, key_ranges(wanted, self.sort_by)), wanted, self.sort_by)
+
+    def _deltas(self, numbers: Sequence[int]) -> list[Commit]:
+        return [commit for commit in self._history() if commit.kind == "delta" and commit.number in numbers]
+
+    def _rows(self, commits: Sequence[Commit], where: Column) -> DataFrame:
+        return self._read(commits, self.schema).where(where)
+
+    def _merge(self, run: Sequence[Commit], kind: str) -> tuple[str, DataFrame]:
+        return kind, self._read(run, self.schema)
+
+    def _add(self, number: int, kind: str, rows: DataFrame) -> None:
+        writer = rows.write
+        if self.sort_by:
+            writer = rows.sortWithinPartitions(self.sort_by).write
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_SORTED_PAGE)
+        self._commit(number, kind, lambda name: writer.parquet(f"{self.path}/{name}"))
+
+        run = [commit for commit in self.commits(as_of=number) if commit.kind == kind != "full"]
+        if len(run) >= self.max_deltas:
+            kind, merged = self._merge(run, f"delta{int(kind.removeprefix('delta') or 1) + 1}")
+            self._add(number, kind, merged.repartitionByRange(self.sort_by) if self.sort_by else merged)
+
+
+class AppendLog(_GrowingTable):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Add ``rows`` as commit ``number`` and return what that commit holds."""
         if not self.has_commit(number):
-            self._commit_rows(number, "delta", rows)
-        return self._read(self.commits(as_of=number)[-1:], self.schema)
+            self._add(number, "delta", rows)
+        return self.added([number])
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """All rows, now or as of a commit number."""
-        return self._read(self.commits(as_of), self.schema)
+    def added(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows that the commits with these numbers added."""
+        return self._read(self._deltas(numbers), self.schema)
 
 
-class KeyedTable(Table):
+class KeyedTable(_GrowingTable):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the changed rows, and readers lay them over the last full copy. Once
-    ``max_deltas`` of them have piled up, they are folded into a new full copy.
+    An upsert writes only the changed rows, and readers lay them over the last full copy. When deltas are due to
+    be merged and have grown to half the size of that copy, they are folded into a new one instead.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], max_deltas: int = 16):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, target: str, schema: str, key: Sequence[str], **layout):
+        super().__init__(spark, target, schema, **layout)
         self.key = list(key)
-        self.max_deltas = max_deltas
 
     def upsert(self, rows: DataFrame, number: int | None = None, withdrawn: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` by key, and take out the other keys in ``withdrawn``."""
-        number = self._next_number() if number is None else number
+        number = self.next_number() if number is None else number
         if self.has_commit(number):
-            return
-        if not (earlier := self.commits(as_of=number)):
-            self._commit_rows(number, "full", rows)
-            return
-        changes = rows.withColumn("_withdrawn", F.lit(False))
-        if withdrawn is not None:
-            removals = withdrawn.select(*self.key, F.lit(True).alias("_withdrawn"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit_rows(number, "delta", changes.withColumn("_number", F.lit(number).cast("bigint")))
-        if len(earlier) >= self.max_deltas:
-            self._commit_rows(number, "full", self.read(as_of=number))
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table, now or as of a commit number."""
-        commits = self.commits(as_of)
-        base = self._read(commits[:1], self.schema)
+            self.update_view()
+        elif not self.commits(as_of=number):
+            self._add(number, "full", rows)
+        else:
+            changes = rows.withColumn("_withdrawn", F.lit(False))
+            if withdrawn is not None:
+                removals = withdrawn.select(*self.key, F.lit(True).alias("_withdrawn"))
+                changes = changes.unionByName(removals, allowMissingColumns=True)
+            self._add(number, "delta", changes.withColumn("_number", F.lit(number).cast("bigint")))
+
+    def keys_written(self, numbers: Sequence[int]) -> DataFrame:
+        """The keys that some upserts after the first wrote or withdrew."""
+        return self._changes(self._deltas(numbers)).select(self.key)
+
+    def _rows(self, commits: Sequence[Commit], where: Column) -> DataFrame:
+        base = super()._rows(commits[:1], where)
         if len(commits) <= 1:
             return base
-        changes = self._read(commits[1:], f"{self.schema}, _withdrawn boolean, _number bigint")
+        changes = self._changes(commits[1:]).where(where)
         untouched = base.join(changes.select(self.key), self.key, "left_anti")
-        newest = first_per_key(changes, self.key, [F.desc("_number")]).where(~F.col("_withdrawn"))
+        newest = self._newest(changes).where(~F.col("_withdrawn"))
         return untouched.select(base.columns).union(newest.select(base.columns))
 
+    def _merge(self, run: Sequence[Commit], kind: str) -> tuple[str, DataFrame]:
+        base, *deltas = (total_bytes(self.spark, f"{self.path}/{each.name}") for each in self.commits(run[-1].number))
+        if 2 * sum(deltas) >= base:
+            return "full", self.read(run[-1].number)
+        return kind, self._newest(self._changes(run))
+
+    def _changes(self, deltas: Sequence[Commit]) -> DataFrame:
+        return self._read(deltas, f"{self.schema}, _withdrawn boolean, _number bigint")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_key(changes, self.key, [F.desc("_number"), "_withdrawn"])
+
+    def _view_query(self) -> str:
+        base, *deltas = self.commits()
+        columns, key = ", ".join(StructType.fromDDL(self.schema).names), ", ".join(self.key)
+        if not deltas:
+            return f"SELECT {columns} FROM {self._files([base])}"
+        return f"""
+            SELECT {columns} FROM {self._files([base])} ANTI JOIN {self._files(deltas)} USING ({key})
+            UNION ALL
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY _number DESC, _withdrawn) AS _position
+                FROM {self._files(deltas)}
+            )
+            WHERE _position = 1 AND NOT _withdrawn
+        """
+
 
 class DailyTable(Table):
     """A table partitioned by day, in which a write replaces exactly the days it has rows for."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: str):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, target: str, schema: str, day: str):
+        super().__init__(spark, target, schema)
         self.day = day
 
     def replace_days(self, rows: DataFrame, number: int | None = None) -> None:
@@ -170,20 +293,33 @@ class DailyTable(Table):
             stamped = rows.hint("rebalance", self.day).withColumn("commit", F.lit(name))
             stamped.write.partitionBy(self.day, "commit").parquet(self.path, mode="append")
 
-        number = self._next_number() if number is None else number
+        number = self.next_number() if number is None else number
         if not self.has_commit(number):
             self._commit(number, "delta", write)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table, now or as of a commit number. Filters on the day skip whole folders."""
-        committed = {f"commit={commit.name}" for commit in self.commits(as_of)}
-        days = [name for name in list_names(self.spark, self.path) if name.startswith(f"{self.day}=")]
-        folders = [
-            f"{self.path}/{day}/{max(versions)}"
-            for day in days
-            if (versions := committed.intersection(list_names(self.spark, f"{self.path}/{day}")))
-        ]
+    def read(self, as_of: int | None = None, days: Sequence | None = None) -> DataFrame:
+        """The table or some ``days`` of it, now or as of a commit number. Filters on the day skip whole folders."""
+        folders = [f"{self.path}/{self.day}={day}/commit={name}" for day, name in self._versions(as_of, days).items()]
         empty = self._read([], self.schema)
         if not folders:
             return empty
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(empty.columns)
+
+    def _versions(self, as_of: int | None = None, days: Sequence | None = None) -> dict[str, str]:
+        """The name of the newest commit that wrote each day."""
+
+        def values(folder: str, column: str) -> list[str]:
+            return [name.partition("=")[2] for name in list_names(self.spark, folder) if name.startswith(f"{column}=")]
+
+        committed = {commit.name for commit in self.commits(as_of)}
+        return {
+            day: max(names)
+            for day in (values(self.path, self.day) if days is None else map(str, days))
+            if (names := committed.intersection(values(f"{self.path}/{self.day}={day}", "commit")))
+        }
+
+    def _view_query(self) -> str | None:
+        current = ", ".join(f"'{day} {name}'" for day, name in self._versions().items())
+        columns = ", ".join(StructType.fromDDL(self.schema).names)
+        query = f"SELECT {columns} FROM parquet.`{self.path}` WHERE concat({self.day}, ' ', commit) IN ({current})"
+        return query if current else None

@@ -1,8 +1,9 @@
 """Jobs that take in newly landed files, update their tables and stop, for a scheduler to call again.
 
 Rows reach the warehouse hours to weeks late with no known limit, so no job has a watermark: results are
-tables that later batches correct. Plain aggregates keep their state in Spark's state store. Jobs that
-must order or deduplicate keep it in tables, where hot keys can be split and copies folded before a shuffle.
+tables that later batches correct. A plain aggregate keeps its state in Spark's state store. Jobs that
+must join, order or deduplicate keep it in tables sorted by key, of which a batch reads only its own keys, and seek
+hot keys in the batch alone.
 
 Each job streams one table. Any other table is read as it stands when a streamed row is processed.
 """

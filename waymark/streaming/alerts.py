@@ -1,37 +1,41 @@
 """What is left waiting: submissions without a decision, and leads without activity. All times here are UTC.
 
 A late event can change any earlier finding about its document or lead. Each batch is therefore added to a
-log, and the findings of just the documents or leads that it touches are worked out again from that log.
+log that is sorted by that key, and the findings of just the documents or leads that the batch touches are
+worked out again from their rows of the log.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.times import days, timestamp_literal
 from waymark.operators.running import max_before, min_after, running
-from waymark.operators.skew import lookup, restrict_to
+from waymark.operators.skew import lookup, narrow, restrict_to
 from waymark.operators.temporal import earliest_after
-from waymark.plans.cycles.model import LEAD_TABLES, Cycles
+from waymark.plans.cycles.leads import leads_among
+from waymark.plans.cycles.model import LEAD_TABLES
 from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, REJECTION, SUBMISSION, CycleRules
 from waymark.sources.catalog import Sources
-from waymark.sources.scratch import materialize, scratch_scope
+from waymark.sources.scratch import materialize
 from waymark.sources.tables import AppendLog, KeyedTable, SnapshotTable
 from waymark.streaming.runs import drain
 
+_EVENT_SCHEMA = "doc_id bigint, type string, created_at timestamp_ntz"
+_ACTIVITY_SCHEMA = "sales_stage_id bigint, created_at timestamp_ntz, signs boolean"
 _TURNAROUND_SCHEMA = "doc_id bigint, submitted_at timestamp_ntz, decision string, decided_at timestamp_ntz"
 _SILENCE_SCHEMA = "sales_stage_id bigint, quiet_since timestamp_ntz, resumed_at timestamp_ntz"
 
 
 def track_review_turnaround(sources: Sources, target: str, within_days: int = 14) -> DataFrame:
     """Keep each submission paired with the first decision on its document within ``within_days``, if any."""
-    log = AppendLog(sources.spark, f"{target}/events", "doc_id bigint, type string, created_at timestamp_ntz")
-    pairs = KeyedTable(sources.spark, f"{target}/pairs", _TURNAROUND_SCHEMA, ["doc_id", "submitted_at"])
+    spark = sources.spark
+    log = AppendLog(spark, f"{target}/events", _EVENT_SCHEMA, sort_by="doc_id")
+    pairs = KeyedTable(spark, f"{target}/pairs", _TURNAROUND_SCHEMA, ["doc_id", "submitted_at"])
 
     def pair_batch(events: DataFrame, number: int) -> None:
-        pairs.upsert(pair_with_decisions(_with_history(log, events, number, "doc_id"), within_days), number)
+        pairs.upsert(pair_with_decisions(_with_history(log, events, number), within_days), number)
 
     reviews = sources.stream("crm_status").where(F.col("type").isin(SUBMISSION, APPROVAL, REJECTION))
     drain(reviews.select("doc_id", "type", "created_at").dropna(), target, pair_batch)
@@ -47,24 +51,21 @@ def track_stalled_leads(
     """
     sources.check(*LEAD_TABLES)
     spark = sources.spark
-    log = AppendLog(spark, f"{target}/activity", "sales_stage_id bigint, created_at timestamp_ntz, signs boolean")
-    stored = KeyedTable(spark, f"{target}/silences", _SILENCE_SCHEMA, ["sales_stage_id", "quiet_since"])
-
-    def watch_batch(lead_docs: DataFrame, events: DataFrame, number: int) -> None:
+    lead = "sales_stage_id"
+    log = AppendLog(spark, f"{target}/activity", _ACTIVITY_SCHEMA, sort_by=lead)
+    stored = KeyedTable(spark, f"{target}/silences", _SILENCE_SCHEMA, [lead, "quiet_since"], sort_by=lead)
+
+    def watch_batch(events: DataFrame, number: int) -> None:
+        docs = narrow(sources["crm_docs"].select("doc_id", "stage_id", "doc_type"), events, "doc_id")
+        leads = leads_among(narrow(sources["crm_stages"], docs, "stage_id"), sources, rules)
+        lead_docs = restrict_to(docs.withColumnRenamed("stage_id", lead), leads, lead)
         signs = (F.col("doc_type") == "signing") & (F.col("type") == APPROVAL)
-        activity = lookup(events, lead_docs, ["doc_id"], "inner").select(
-            "sales_stage_id", "created_at", signs.eqNullSafe(True).alias("signs")
-        )
-        history = _with_history(log, activity, number, "sales_stage_id")
-        current = materialize(unsigned_silences(history, quiet_days))
-        outdated = restrict_to(stored.read(number - 1), history, "sales_stage_id")
-        stored.upsert(current, number, withdrawn=outdated.join(current, stored.key, "left_anti"))
-
-    with scratch_scope(spark):
-        docs = sources["crm_docs"].selectExpr("doc_id", "stage_id AS sales_stage_id", "doc_type")
-        lead_docs = materialize(restrict_to(docs, Cycles(sources, rules).leads, "sales_stage_id"))
-        stream = sources.stream("crm_status").where("doc_id IS NOT NULL").select("doc_id", "type", "created_at")
-        drain(stream, target, partial(watch_batch, lead_docs))
+        activity = lookup(events, lead_docs, ["doc_id"], "inner").withColumn("signs", signs.eqNullSafe(True))
+        history = _with_history(log, activity.select(lead, "created_at", "signs"), number)
+        stored.upsert(unsigned_silences(history, quiet_days), number, stored.seek(log.added([number]), number - 1))
+
+    events = sources.stream("crm_status").where("doc_id IS NOT NULL").select("doc_id", "type", "created_at")
+    drain(events, target, watch_batch)
     quiet_until = F.coalesce("resumed_at", timestamp_literal(now))
     alerts = stored.read().where(quiet_until > F.col("quiet_since") + days(quiet_days))
     return SnapshotTable(spark, f"{target}/alerts").replace(alerts)
@@ -101,7 +102,7 @@ def unsigned_silences(activity: DataFrame, quiet_days: int) -> DataFrame:
     return silences.select("sales_stage_id", "quiet_since", "resumed_at")
 
 
-def _with_history(log: AppendLog, batch: DataFrame, number: int, key: str) -> DataFrame:
+def _with_history(log: AppendLog, batch: DataFrame, number: int) -> DataFrame:
     """Log a batch, and return it together with the earlier rows of its keys."""
     added = log.append(batch.distinct(), number)
-    return added.union(restrict_to(log.read(number - 1), added, key)) if number else added
+    return added.union(materialize(log.seek(added, number - 1))) if number else added

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.functions.times import local_time
-from waymark.operators.skew import lookup
+from waymark.operators.skew import lookup, narrow
+from waymark.plans.cycles.leads import leads_among
 from waymark.plans.cycles.milestones import lead_customer_approvals
-from waymark.plans.cycles.model import LEAD_TABLES, Cycles
+from waymark.plans.cycles.model import LEAD_TABLES
 from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, CycleRules
 from waymark.plans.process.reviews import known_doc_type
 from waymark.sources.catalog import Sources
-from waymark.sources.scratch import materialize, scratch_scope
-from waymark.streaming.runs import DistinctCounts, drain, drain_aggregate
+from waymark.sources.scratch import materialize
+from waymark.sources.tables import KeyedTable
+from waymark.streaming.runs import DistinctCounts, drain, merge_into
 
 # The board's column for each milestone document, in process order.
 BOARD_COLUMNS = {
@@ -22,35 +24,53 @@ BOARD_COLUMNS = {
     "completion": "completion_at",
 }
 
+_SPAN_SCHEMA = "doc_id bigint, doc_approved_date timestamp_ntz, last_approved_date timestamp_ntz"
+_BOARD_TIMES = ", ".join(f"{column} timestamp_ntz" for column in BOARD_COLUMNS.values())
+_BOARD_SCHEMA = f"stage_id bigint, stage_type string, {_BOARD_TIMES}, furthest_doc_type string"
+
 
 def track_first_approvals(sources: Sources, target: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Keep each document's first and last approval, in local time, for customers who have a lead."""
     sources.check(*LEAD_TABLES)
-    with scratch_scope(sources.spark):
-        leads = Cycles(sources, rules).leads
-        approvals = lead_customer_approvals(sources.stream("crm_status"), leads, rules, profile=sources["crm_status"])
-        spans = approvals.groupBy("doc_id").agg(
-            F.min("approved_at").alias("doc_approved_date"), F.max("approved_at").alias("last_approved_date")
-        )
-        return drain_aggregate(spans, target, "doc_id")
+    spans = KeyedTable(sources.spark, target, _SPAN_SCHEMA, ["doc_id"], sort_by="doc_id")
+
+    def fold(rows: DataFrame) -> DataFrame:
+        ends = {"doc_approved_date": F.min, "last_approved_date": F.max}
+        return rows.groupBy("doc_id").agg(*(end(name).alias(name) for name, end in ends.items()))
+
+    def merge_batch(events: DataFrame, number: int) -> None:
+        leads = leads_among(narrow(sources["crm_stages"], events, "macro_id"), sources, rules)
+        approvals = lead_customer_approvals(events, leads, rules)
+        moments = approvals.selectExpr("doc_id", "approved_at AS doc_approved_date", "approved_at AS last_approved_date")
+        merge_into(spans, moments, number, fold)
+
+    drain(sources.stream("crm_status").where(F.col("type") == APPROVAL).drop("loaded_at"), target, merge_batch)
+    return spans.read()
 
 
 def track_stage_progress(sources: Sources, target: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Keep a board of when each sales and delivery stage reached its milestones, and the furthest of them."""
     sources.check("crm_stages", "crm_docs")
+    board = KeyedTable(sources.spark, target, _BOARD_SCHEMA, ["stage_id"], sort_by="stage_id")
     stages = sources["crm_stages"].where(F.col("type").isin(rules.sales_stage_type, rules.delivery_stage_type))
+    stages = stages.selectExpr("stage_id", "type AS stage_type")
     docs = sources["crm_docs"].where(F.col("doc_type").isin(*BOARD_COLUMNS)).select("doc_id", "stage_id", "doc_type")
-    with scratch_scope(sources.spark):
-        filed = materialize(lookup(docs, stages.selectExpr("stage_id", "type AS stage_type"), ["stage_id"], "inner"))
-        events = _approvals(sources.stream("crm_status"))
-        approvals = lookup(events, filed, ["doc_id"], "inner", profile=_approvals(sources["crm_status"]))
-        firsts = (
-            F.min(F.when(F.col("doc_type") == doc_type, local_time("created_at", rules.time_zone))).alias(column)
-            for doc_type, column in BOARD_COLUMNS.items()
-        )
+
+    def fold(rows: DataFrame) -> DataFrame:
+        firsts = (F.min(column).alias(column) for column in BOARD_COLUMNS.values())
         reached = (F.when(F.col(column).isNotNull(), doc_type) for doc_type, column in reversed(BOARD_COLUMNS.items()))
-        board = approvals.groupBy("stage_id").agg(F.max("stage_type").alias("stage_type"), *firsts)
-        return drain_aggregate(board.withColumn("furthest_doc_type", F.coalesce(*reached)), target, "stage_id")
+        return rows.groupBy("stage_id", "stage_type").agg(*firsts).withColumn("furthest_doc_type", F.coalesce(*reached))
+
+    def merge_batch(events: DataFrame, number: int) -> None:
+        # One row per document, however many events a busy one has.
+        approved = events.groupBy("doc_id").agg(F.min(local_time("created_at", rules.time_zone)).alias("approved_at"))
+        filed = materialize(approved.join(narrow(docs, events, "doc_id"), "doc_id"))
+        staged = lookup(filed, narrow(stages, filed, "stage_id"), ["stage_id"], "inner")
+        times = {name: F.when(F.col("doc_type") == kind, F.col("approved_at")) for kind, name in BOARD_COLUMNS.items()}
+        merge_into(board, staged.withColumns(times), number, fold)
+
+    drain(_approvals(sources.stream("crm_status")), target, merge_batch)
+    return board.read()
 
 
 def track_daily_approvals(sources: Sources, target: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
@@ -66,7 +86,7 @@ def track_daily_approvals(sources: Sources, target: str, rules: CycleRules = DEF
     doc_types = sources["crm_docs"].select("doc_id", "doc_type")
 
     def count_batch(approvals: DataFrame, number: int) -> None:
-        typed = lookup(approvals.distinct(), doc_types, ["doc_id"], profile=approvals)
+        typed = lookup(approvals.distinct(), narrow(doc_types, approvals, "doc_id"), ["doc_id"], profile=approvals)
         day = F.to_date(local_time("created_at", rules.time_zone)).alias("approval_date")
         counts.add(typed.select(day, known_doc_type(), "doc_id", "created_at"), number)
 

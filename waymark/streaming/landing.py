@@ -1,24 +1,44 @@
 """Gathering responses that were saved one per file into the table that all other vacancy jobs read."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from waymark.sources.catalog import SCHEMAS, Sources
+from waymark.sources.files import file_table, list_files, list_names, literal_path
+from waymark.sources.tables import location_of
+
+_PAYLOAD_ID = "xxhash64(path, modified, length)"
 
 
 def collect_responses(sources: Sources, target: str, responses: str) -> DataFrame:
-    """Append each new file ``responses/<source>/<name>`` to the ``job_payloads`` table at ``target``, exactly once.
+    """Append each new fetch ``responses/<source>/<name>`` to the ``job_payloads`` table at ``target``, exactly once.
 
-    The file's modification time is taken as the time of the fetch, and a hash of its path as the id.
-    Spark skips files of length zero.
+    A fetch is one version of a file, so a response saved again under the same name is another, and an empty file
+    is one with an empty body. Its time is the file's modification time. The table is its own record of progress.
     """
-    files = sources.file_stream().format("binaryFile")
-    files = files.schema("path string, modificationTime timestamp, length bigint, content binary")
-    payloads = files.load(f"{responses}/*/*").selectExpr(
-        "xxhash64(path) AS payload_id",
+    spark, folder = sources.spark, location_of(sources.spark, target)
+    files = file_table(spark, list_files(spark, responses))
+    if list_names(spark, folder):
+        collected = spark.read.schema(SCHEMAS["job_payloads"]).parquet(folder).select("payload_id")
+        files = files.join(collected, F.expr(f"payload_id = {_PAYLOAD_ID}"), "left_anti")
+    # No more than the listing above, which any reader of files holds.
+    new = files.collect()
+
+    # Spark's readers give no row for an empty file.
+    empty = [file for file in new if not file.length]
+    if empty or not list_names(spark, folder):
+        _append(file_table(spark, empty).withColumn("content", F.lit("")), folder)
+    paths = [literal_path(file.path) for file in new if file.length]
+    for first in range(0, len(paths), sources.files_per_batch):
+        batch = spark.read.format("binaryFile").load(paths[first : first + sources.files_per_batch])
+        _append(batch.withColumn("modified", F.unix_millis("modificationTime")), folder)
+    return spark.read.schema(SCHEMAS["job_payloads"]).parquet(folder)
+
+
+def _append(files: DataFrame, folder: str) -> None:
+    files.selectExpr(
+        f"{_PAYLOAD_ID} AS payload_id",
         "split_part(path, '/', -2) AS source",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
+        "timestampadd(MILLISECOND, modified, TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
         "make_valid_utf8(string(content)) AS body",
-    )
-    writer = payloads.writeStream.format("parquet").option("checkpointLocation", f"{target}/_progress")
-    writer.trigger(availableNow=True).start(target).awaitTermination()
-    return sources.spark.read.schema(SCHEMAS["job_payloads"]).parquet(target)
+    ).write.parquet(folder, mode="append")

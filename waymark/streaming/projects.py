@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.operators.skew import lookup, restrict_to
-from waymark.plans.cycles.leads import LEAD_SCHEMA, LINK_SCHEMA, find_delivery_stages, find_leads, link_to_latest_lead
-from waymark.plans.cycles.rules import DEFAULT_RULES, REQUEST_DOCUMENT, CycleRules
+from waymark.operators.skew import lookup
+from waymark.plans.cycles.leads import LEAD_SCHEMA, LINK_SCHEMA, find_delivery_stages, leads_among, link_to_latest_lead
+from waymark.plans.cycles.rules import DEFAULT_RULES, CycleRules
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import materialize
 from waymark.sources.tables import AppendLog, KeyedTable
@@ -15,17 +15,16 @@ from waymark.streaming.runs import drain, drain_aggregate
 def track_delivery_links(sources: Sources, target: str, rules: CycleRules = DEFAULT_RULES) -> DataFrame:
     """Keep every delivery stage linked to the latest earlier lead, also when that lead arrives after it."""
     sources.check("crm_main", "crm_docs")
-    leads = AppendLog(sources.spark, f"{target}/leads", LEAD_SCHEMA)
-    links = KeyedTable(sources.spark, f"{target}/links", LINK_SCHEMA, ["delivery_stage_id"])
-    requests = sources["crm_docs"].where(F.col("doc_type") == REQUEST_DOCUMENT).select("stage_id", "doc_type", "data")
+    leads = AppendLog(sources.spark, f"{target}/leads", LEAD_SCHEMA, sort_by="macro_id")
+    links = KeyedTable(sources.spark, f"{target}/links", LINK_SCHEMA, ["delivery_stage_id"], sort_by="macro_id")
 
     def link_batch(stages: DataFrame, number: int) -> None:
         stages = materialize(stages)
-        found = find_leads(stages, sources["crm_main"], restrict_to(requests, stages, "stage_id"), rules)
+        new_leads = leads.append(leads_among(stages, sources, rules), number)
         arrived = find_delivery_stages(stages, rules)
-        contested = _contested(links.read(number - 1), leads.append(found, number)).select(arrived.columns)
+        contested = _contested(links.seek(new_leads, number - 1), new_leads).select(arrived.columns)
         pending = materialize(arrived.union(contested))
-        links.upsert(link_to_latest_lead(pending, restrict_to(leads.read(number), pending, "macro_id")), number)
+        links.upsert(link_to_latest_lead(pending, leads.seek(pending, number)), number)
 
     drain(sources.stream("crm_stages").drop("loaded_at"), target, link_batch)
     return links.read()

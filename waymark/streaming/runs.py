@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waymark.sources.scratch import materialize, scratch_scope
-from waymark.sources.tables import AppendLog, KeyedTable
+from waymark.sources.tables import AppendLog, KeyedTable, location_of
 
 
 def drain(stream: DataFrame, target: str, apply_batch: Callable[[DataFrame, int], None]) -> None:
@@ -22,7 +22,8 @@ def drain(stream: DataFrame, target: str, apply_batch: Callable[[DataFrame, int]
         with scratch_scope(rows.sparkSession):
             apply_batch(rows, number)
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{target}/_progress")
+    progress = f"{location_of(stream.sparkSession, target)}/_progress"
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
     writer.foreachBatch(apply_and_clean_up).trigger(availableNow=True).start().awaitTermination()
 
 
@@ -40,6 +41,15 @@ def drain_aggregate(aggregate: DataFrame, target: str, key: str) -> DataFrame:
     return table.read()
 
 
+def merge_into(table: KeyedTable, rows: DataFrame, number: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold a batch's rows, and then those with the stored rows of their keys, into one row per key of ``table``."""
+    changed = fold(rows)
+    if table.commits(as_of=number - 1):
+        changed = materialize(changed)
+        changed = fold(changed.unionByName(table.seek(changed, number - 1)))
+    table.upsert(changed, number)
+
+
 class DistinctCounts:
     """Exact counts of distinct members per group, over facts that may come late and more than once.
 
@@ -50,7 +60,7 @@ class DistinctCounts:
     def __init__(self, spark: SparkSession, target: str, group: str, member: str, count: str):
         self._group = StructType.fromDDL(group).names
         self._count = count
-        self._seen = AppendLog(spark, f"{target}/seen", f"{group}, {member}")
+        self._seen = AppendLog(spark, f"{target}/seen", f"{group}, {member}", sort_by=self._group[0])
         self.table = KeyedTable(spark, f"{target}/counts", f"{group}, {count} bigint", self._group)
 
     def add(self, facts: DataFrame, number: int) -> None:
@@ -61,7 +71,7 @@ class DistinctCounts:
             unseen = materialize(unseen)
             days = [row[day] for row in unseen.select(day).distinct().collect()]
             unseen = unseen.join(self._seen.read(number - 1).where(F.col(day).isin(days)), facts.columns, "left_anti")
-        added = self._seen.append(unseen.sortWithinPartitions(day), number).groupBy(self._group).count()
+        added = self._seen.append(unseen, number).groupBy(self._group).count()
         totals = added.join(self.table.read(number - 1), self._group, "left").select(
             *self._group, (F.col("count") + F.coalesce(self._count, F.lit(0))).alias(self._count)
         )

@@ -1,14 +1,16 @@
 """The job market over time, kept current from newly landed pages and extracts."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waymark.plans.market.vocabulary import Vocabulary
 from waymark.sources.boards import BOARDS, REJECT_SCHEMA, Board, newest_records, read_vacancies, split_rejects
 from waymark.sources.catalog import Sources
-from waymark.sources.tables import AppendLog, DailyTable, SnapshotTable
+from waymark.sources.scratch import materialize
+from waymark.sources.tables import AppendLog, DailyTable, KeyedTable, SnapshotTable
 from waymark.streaming.runs import DistinctCounts, drain
 
 SNAPSHOT_SCHEMA = (
@@ -16,41 +18,55 @@ SNAPSHOT_SCHEMA = (
     " payload_id bigint, position int"
 )
 
+_VACANCY = ["source", "job_id"]
+_FIRST_SEEN_SCHEMA = "source string, job_id bigint, first_day date"
+_COUNT_SCHEMA = "snapshot_date date, source string, role string, vacancies bigint, new_vacancies bigint"
+
 
 def track_vacancies(sources: Sources, target: str, boards: Sequence[Board] = BOARDS) -> DataFrame:
     """Add newly landed pages to the dated ``target/snapshots``, and publish ``target/role_counts`` from them.
 
-    A late page goes into the snapshot of its own day. Unusable pages and records go to ``target/rejected``.
+    A late page goes into the snapshot of its own day. Only that day is counted again, and any on which one of its
+    vacancies had passed for new. Unusable pages and records go to ``target/rejected``.
     """
     sources.check("job_terms")
     spark = sources.spark
     vocabulary = Vocabulary(sources["job_terms"])
     snapshots = DailyTable(spark, f"{target}/snapshots", SNAPSHOT_SCHEMA, "snapshot_date")
+    first_seen = KeyedTable(spark, f"{target}/first_seen", _FIRST_SEEN_SCHEMA, _VACANCY, sort_by="job_id")
+    counts = KeyedTable(spark, f"{target}/daily_counts", _COUNT_SCHEMA, ["snapshot_date", "source", "role"])
     rejected = AppendLog(spark, f"{target}/rejected", REJECT_SCHEMA)
 
     def snapshot_batch(payloads: DataFrame, number: int) -> None:
         records, rejects = split_rejects(read_vacancies(payloads, boards, ["title"]))
         rejected.append(rejects, number)
         dated = records.withColumn("snapshot_date", F.to_date("fetched_at"))
-        days = [row.snapshot_date for row in dated.select("snapshot_date").distinct().collect()]
-        stored = snapshots.read(number - 1).where(F.col("snapshot_date").isin(days)).drop("role")
-        newest = newest_records(dated.unionByName(stored), ["snapshot_date", "source", "job_id"])
+        days = _distinct_days(dated, "snapshot_date")
+        stored = snapshots.read(number - 1, days).drop("role")
+        newest = newest_records(dated.unionByName(stored), ["snapshot_date", *_VACANCY])
         classified = vocabulary.classify(newest, "role", keep=stored.columns)
         snapshots.replace_days(classified.select(*stored.columns, "role"), number)
 
+        sighted = dated.groupBy(_VACANCY).agg(F.min("snapshot_date").alias("snapshot_date"))
+        compared = sighted.join(first_seen.seek(dated, number - 1), _VACANCY, "left")
+        earlier = materialize(compared.where("first_day IS NULL OR snapshot_date < first_day"))
+        first_seen.upsert(earlier.selectExpr(*_VACANCY, "snapshot_date AS first_day"), number)
+
+        days = sorted({*days, *_distinct_days(earlier, "first_day")})
+        listed = snapshots.read(number, days)
+        outdated = counts.read(number - 1, F.col("snapshot_date").isin(days))
+        counts.upsert(role_counts(listed, first_seen.seek(listed, number)), number, withdrawn=outdated)
+
     drain(sources.stream("job_payloads"), target, snapshot_batch)
-    return SnapshotTable(spark, f"{target}/role_counts").replace(role_counts(snapshots.read()))
+    return SnapshotTable(spark, f"{target}/role_counts").replace(counts.read())
 
 
-def role_counts(snapshots: DataFrame) -> DataFrame:
+def role_counts(snapshots: DataFrame, first_seen: DataFrame) -> DataFrame:
     """Vacancies per day, board and role, and how many of them had not been seen on an earlier day."""
-    # A vacancy has one row per day at most.
-    first_day = F.min("snapshot_date").over(Window.partitionBy("source", "job_id"))
-    return (
-        snapshots.withColumn("is_new", F.col("snapshot_date") == first_day)
-        .groupBy("snapshot_date", "source", "role")
-        .agg(F.count("*").alias("vacancies"), F.count_if("is_new").alias("new_vacancies"))
-    )
+    is_new = F.col("snapshot_date") == F.col("first_day")
+    # A vacancy has one row per day at most, so no key of this join is hot.
+    by_role = snapshots.join(first_seen, _VACANCY).groupBy("snapshot_date", "source", "role")
+    return by_role.agg(F.count("*").alias("vacancies"), F.count_if(is_new).alias("new_vacancies"))
 
 
 def track_skill_demand(sources: Sources, target: str) -> DataFrame:
@@ -74,3 +90,7 @@ def track_skill_demand(sources: Sources, target: str) -> DataFrame:
     searched = sources.stream("job_postings").select("job_id", "fetched_at", "title", "tags", "description", "location")
     drain(searched, target, count_batch)
     return counts.table.read()
+
+
+def _distinct_days(rows: DataFrame, column: str) -> list[date]:
+    return [day for (day,) in rows.select(column).dropna().distinct().collect()]
