@@ -9,8 +9,9 @@ import pytest
 from tests.builders import day, land, read_rows, write_tables
 from tests.comparison import assert_matches_sql, defined_rows, rows_of
 from tests.crm_scenario import Crm
+from waymark.plans.customers.queries import owner_scorecard
 from waymark.plans.cycles import queries
-from waymark.plans.cycles.model import TIMELINE_TABLES
+from waymark.plans.cycles.model import TIMELINE_TABLES, Cycles
 from waymark.plans.cycles.publish import RepeatedCycleError, publish_cycle_table
 from waymark.plans.cycles.rules import CycleRules
 from waymark.sources.catalog import Sources
@@ -197,6 +198,34 @@ def test_delivery_stages_imported_at_one_instant(spark, awkward_dir, splitting,
     assert_matches_sql(timeline, sql_definition("cycle_timeline"), folder)
 
 
+def test_the_cycle_table_seeks_all_its_hot_keys_in_two_jobs(spark, awkward_dir, splitting, monkeypatch):
+    searches, frames = [], type(spark.range(0))
+    count_samples = frames.groupingSets
+    monkeypatch.setattr(frames, "groupingSets", lambda *arguments: searches.append(1) or count_samples(*arguments))
+    assert Cycles.in_folder(spark, awkward_dir).table.columns
+    assert len(searches) == 2
+
+
+def test_the_scorecard_does_not_spell_out_a_proposal_list_that_no_contract_can_match(spark, tmp_path):
+    crm = Crm()
+    crm.customer_with_lead(1)
+    crm.add("macros", (1, '{"salesOwner": 7}'))
+    crm.add("contracts", (1, "P1", 1, True))
+    # Spelled out, the list would have 20 billion entries.
+    for number in range(2, 201):
+        crm.account(1, main_id=number)
+    for number in range(10_000):
+        crm.document(1, "documentation", type="newProduct")
+        crm.document(1, "signing", day(1), ProposalId=f"P{number}")
+    assert rows_of(owner_scorecard(spark, crm.write(tmp_path)), "signed", "active_contracts") == [(1, 0)]
+
+
+def test_only_the_documents_of_leads_name_proposals(spark, awkward_dir):
+    cycles = Cycles.in_folder(spark, awkward_dir)
+    naming = rows_of(cycles.documents.where("proposal_id IS NOT NULL"), "stage_id")
+    assert naming and set(naming) <= set(rows_of(cycles.leads, "sales_stage_id"))
+
+
 def test_a_table_with_a_repeated_cycle_is_not_published(spark, tmp_path):
     crm = Crm()
     crm.customer_with_lead(1)

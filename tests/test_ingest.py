@@ -2,15 +2,16 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, datetime
 from itertools import permutations
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_data import TERMS
-from tests.builders import day, frame, write_tables
+from tests.builders import Stopped, day, frame, land, stop_at_commit, write_tables
 from tests.comparison import assert_same_rows, rows_of
+from waymark.plans.ingest.archive import update_vacancy_archive
 from waymark.plans.ingest.extracts import extract_vacancies, load_extracts
 from waymark.plans.ingest.inspection import validate_payloads
 from waymark.plans.ingest.merging import StoredVacancies, merge_boards
@@ -61,7 +62,7 @@ def test_the_extract_takes_its_columns_from_the_records_and_replaces_the_last_on
         {"id": "2", "a.`b": True, "title": "t", "": "e"},
     ]
     sources = sources_with(spark, tmp_path / "new", page(1, *jobs), (2, "global_board", day(0), "[]"))
-    result = extract_vacancies(sources, str(target))
+    result = extract_vacancies(sources, str(target), dated=False)
 
     assert csv_rows(spark, target / "extract") == [
         ["id", "title", "tags", "", "Title_2", "a.`b", "perks"],
@@ -72,6 +73,50 @@ def test_the_extract_takes_its_columns_from_the_records_and_replaces_the_last_on
     assert published(spark, target / "rejected", "payload_id", "problem") == [(2, "not_object")]
 
 
+def test_the_extract_keeps_numbers_as_the_page_had_them(spark, tmp_path):
+    long_id = "1234567890" * 4 + "123"
+    body = f'{{"jobs": [{{"id": {long_id}, "title": "1.50, \\"2.50]", "url": -0, "salary": 5e4, "company": [1.50]}}, 2.50]}}'
+    result = extract_vacancies(sources_with(spark, tmp_path, (1, "global_board", day(0), body)), f"{tmp_path}/out")
+    assert rows_of(result, "id", "title", "url", "salary", "company") == [(long_id, '1.50, "2.50]', "-0", "5e4", "[1.50]")]
+    assert published(spark, tmp_path / "out/rejected", "raw_text") == [("2.50",)]
+
+
+def test_an_extract_may_have_any_number_of_keys(spark, tmp_path):
+    job = {"id": 1, "title": "wide"} | {f"key{number:05}": number for number in range(20_500)}
+    result = extract_vacancies(sources_with(spark, tmp_path, page(1, job)), f"{tmp_path}/out", dated=False)
+    assert rows_of(result, "id", "title") == [("1", "wide")]
+    assert csv_rows(spark, tmp_path / "out/extract") == [list(job), list(map(str, job.values()))]
+
+
+def test_an_extract_can_be_loaded(spark, tmp_path):
+    job = {"id": "7", "tags": "no list", "published_at": "2024-10-01T12:00+02:00", "fetched_at": "theirs", "job_id": 8}
+    sources = sources_with(spark, tmp_path, page(1, job))
+    extract_vacancies(sources, f"{tmp_path}/out")
+    loaded = load_extracts(sources, f"{tmp_path}/table", SnapshotTable(spark, f"{tmp_path}/out/extract").location())
+    assert rows_of(loaded, "job_id", "fetched_at", "tags", "published_at") == [(7, day(0), None, datetime(2024, 10, 1, 10))]
+
+
+def test_the_archive_takes_in_late_pages_and_added_keys_and_sets_foreign_files_aside(spark, tmp_path):
+    past = [{"job_id": 1, "fetched_at": day(0), "title": "COBOL"}, {"job_id": 2, "fetched_at": day(0), "title": "SQL"}]
+    folder = write_tables(tmp_path, job_postings=past, job_terms=TERMS, job_payloads=[page(5, {"id": 1, "title": "Java"})])
+    extracts = tmp_path / "extracts"
+
+    def run() -> list[tuple]:
+        demand = update_vacancy_archive(Sources.in_folder(spark, folder), f"{tmp_path}/out", str(extracts))
+        return rows_of(demand, "skill", "vacancies")
+
+    assert run() == [("Java", 1), ("SQL", 1)]
+    (extracts / "again.csv").write_bytes(next(extracts.glob("*/*.csv")).read_bytes())
+    (extracts / "foreign [1].csv").write_text("name,price\nchair,3\n")
+    land(folder, "job_payloads", [page(4, {"id": 1, "title": "C#"}, {"id": 3, "tags": ["sql"], "perks": 1}, {"id": "x"})])
+    with stop_at_commit("loaded_files"), pytest.raises(Stopped):
+        run()
+    assert run() == [("Java", 1), ("SQL", 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/rejected_pages/0*"), "payload_id", "problem") == [(4, "bad_id")]
+    ((file, problem),) = rows_of(spark.read.parquet(f"{tmp_path}/out/rejected_lines/0*"), "file", "problem")
+    assert (Path(file).name, problem) == ("foreign [1].csv", "foreign_header")
+
+
 def test_postings_survive_the_trip_through_csv_extracts(spark, awkward_dir, tmp_path):
     sources = Sources.in_folder(spark, awkward_dir)
     write_csv(sources["job_postings"], f"{tmp_path}/extracts")

@@ -44,6 +44,10 @@ def test_skills_are_whole_words_outside_markup_anywhere_in_the_text(spark, terms
     assert findings(spark, terms, "skill", "description", expected, "skills") == list(expected.values())
 
 
+def test_a_vocabulary_of_any_size_lists_its_labels(terms):
+    assert terms.labels("role") == ["Data Analyst", "Data Engineer", "Database Administrator", "Team Lead"]
+
+
 def test_an_alias_does_not_span_two_tags(spark, terms):
     tags = [["power", "bi"], [None, "Power_BI"]]
     assert findings(spark, terms, "skill", "tags", tags, "skills") == [[], ["Power BI"]]
@@ -84,7 +88,30 @@ def test_pay_is_read_from_free_text(spark):
         "£50–70K": ("GBP", 60_000),
         "USD 60,000-80k": ("USD", 70_000),
         "€12.50/hour": ("EUR", 26_000),
-        "R$ 9,000 per month": (None, 108_000),
+        "R$ 9,000 per month": ("BRL", 108_000),
+        "€50.000 - €60.000": ("EUR", 55_000),
+        "€60 000": ("EUR", 60_000),
+        "3.500,50\xa0€ monthly": ("EUR", 42_006),
+        "45k€": ("EUR", 45_000),
+        "$90,000 per year, 4 day week": ("USD", 90_000),
+        "40 hours/week, $60k": ("USD", 60_000),
+        "401k match, $120,000": ("USD", 120_000),
+        "401k $120,000": ("USD", 120_000),
+        "$45/h": ("USD", 93_600),
+        "$40/hr to $50/hr": ("USD", 93_600),
+        "Hourly rate: $45": ("USD", 93_600),
+        "$5,000/mo": ("USD", 60_000),
+        "USD 60000 - USD 80000": ("USD", 70_000),
+        "$80,000 CAD": ("CAD", 80_000),
+        "$80,000 a year (CAD)": ("CAD", 80_000),
+        "$45": (None, None),
+        "60,000": (None, None),
+        "S$90,000": (None, None),
+        "$30,000 per quarter": (None, None),
+        "$12,000 bi-weekly": (None, None),
+        "$50k - €60k": (None, None),
+        "$90k - $50k": (None, None),
+        "$100k plus $20k bonus": (None, None),
         "competitive": (None, None),
         None: (None, None),
     }

@@ -14,7 +14,7 @@ from tests.comparison import defined_rows, rows_of
 from waymark.models import cycle_outcomes, queries, stage_linking
 from waymark.models.skill_discovery import discover_skills
 from waymark.models.vacancy_roles import predict_roles
-from waymark.plans.market.vacancies import Market
+from waymark.plans.market.vacancies import Market, latest_postings
 from waymark.plans.market.vocabulary import Vocabulary
 from waymark.sources.catalog import SCHEMAS
 
@@ -24,7 +24,8 @@ CYCLE_SCHEMA = (
     " new_proposal_attributes decimal(18,2)"
 )
 LEAD_SCHEMA = (
-    "macro_id bigint, sales_stage_id bigint, sales_creation_date timestamp_ntz, new_signing_date timestamp_ntz"
+    "macro_id bigint, sales_stage_id bigint, sales_creation_date timestamp_ntz, new_signing_date timestamp_ntz,"
+    " delivery_start timestamp_ntz"
 )
 STAGE_SCHEMA = "delivery_stage_id bigint, macro_id bigint, delivery_creation_date timestamp_ntz"
 
@@ -110,11 +111,30 @@ def test_skills_taken_out_of_the_vocabulary_are_discovered(spark, sample_dir):
     is_hidden = F.col("label").isin("Tableau", "Airflow", "Data Governance")
     hidden = {alias for (alias,) in rows_of(market.vocabulary.terms.where(is_hidden), "alias")}
     unknown = {term for (term,) in rows_of(queries.emerging_skill_discovery(spark, sample_dir), "term")}
-    found = discover_skills(market.vacancies, Vocabulary(market.vocabulary.terms.where(~is_hidden)), 0.5, 2, 3)
+    found = discover_skills(market.vacancies, Vocabulary(market.vocabulary.terms.where(~is_hidden)), 0.5, 2)
     assert hidden <= {term for (term,) in rows_of(found, "term")} <= hidden | unknown
     assert 0 < len(unknown) <= 10
 
 
+def test_a_skill_of_many_words_is_discovered(spark):
+    skills = ["SQL", "Java", "Power BI", "C++", "COBOL"] * 2 + ["Very Large Scale Data Plumbing"]
+    rows = [
+        {"job_id": number, "fetched_at": day(0), "description": f"We work with {skill}. You know {skill} well."}
+        for number, skill in enumerate(skills)
+    ]
+    vacancies = latest_postings(frame(spark, SCHEMAS["job_postings"], rows))
+    found = discover_skills(vacancies, Vocabulary(frame(spark, SCHEMAS["job_terms"], TERMS)), 0.5, 2)
+    assert rows_of(found, "term", "contexts", "vacancies") == [("very large scale data plumbing", 2, 1)]
+
+
+def test_rates_are_stages_per_day_observed(spark):
+    # One lead is watched for 100 days and one for 70, so their band from 64 days on is seen for 36 and 6 days.
+    leads = frame(spark, LEAD_SCHEMA, [(1, 1, day(0)), (2, 2, day(30)), (3, 3, day(90), day(91), day(99))])
+    rates = stage_linking.learn_rates(frame(spark, STAGE_SCHEMA, [(7, 1, day(100)), (8, 3, day(99.5))]), leads)
+    assert rates[stage_linking.CREATED][stage_linking.AGE_BANDS.index(64)] == pytest.approx(1.5 / (36 + 6 + 64))
+    assert rates[stage_linking.VISITED][0] == pytest.approx(1.5 / (1 + 1))
+
+
 def test_learned_links_beat_the_latest_lead_when_customers_are_pooled(spark, sample_dir):
     """Customers with one lead have certain links. Half of them teach; the rest are pooled into busy customers."""
     only_leads = "QUALIFY count(*) OVER (PARTITION BY macro_id) = 1 ORDER BY macro_id"
@@ -136,13 +156,13 @@ def test_learned_links_beat_the_latest_lead_when_customers_are_pooled(spark, sam
 
 def test_banded_linking_equals_weighing_every_earlier_trigger(spark, awkward_dir, either_strategy):
     leads, stages = (defined_rows(name, awkward_dir) for name in ("cycle_timeline", "delivery_stage_links"))
-    rates = np.random.default_rng(1).random((2, len(stage_linking.AGE_BANDS))).tolist()
+    rates = np.random.default_rng(1).random((len(stage_linking.TRIGGERS), len(stage_linking.AGE_BANDS))).tolist()
     expected = {}
     for stage in stages:
         weighed = []
         for lead in (lead for lead in leads if lead["macro_id"] == stage["macro_id"]):
-            created, signed = lead["sales_creation_date"], lead["new_signing_date"]
-            for kind, moment in enumerate([created, signed and max(created, signed)]):
+            created, *later = (lead[name] for name in ("sales_creation_date", "new_signing_date", "delivery_start"))
+            for kind, moment in enumerate([created, *(moment and max(created, moment) for moment in later)]):
                 if moment and (age := (stage["delivery_creation_date"] - moment).total_seconds() / 86400) > 0:
                     band = sum(age > youngest for youngest in stage_linking.AGE_BANDS[1:])
                     weighed.append((rates[kind][band], moment, lead["sales_stage_id"]))

@@ -2,18 +2,24 @@
 
 import json
 import os
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.awkward_data import TERMS
-from tests.builders import day, land, read_rows, stop_at_commit, write_tables
+from tests.awkward_data import REQUEST, TERMS
+from tests.builders import day, land, read_rows, settings, stop_at_commit, write_tables
 from tests.comparison import assert_matches_sql, rows_of
 from tests.crm_scenario import Crm
-from waymark.sources.catalog import SourceError, Sources
+from waymark.functions.times import timestamp_literal
+from waymark.operators.skew import SMALL_INPUT_BYTES
+from waymark.plans.ingest.inspection import validate_payloads
+from waymark.sources.catalog import SCHEMAS, SourceError, Sources
 from waymark.sql_definitions import sql_definition
 from waymark.streaming import alerts, approvals, landing, projects, vacancies
 
@@ -94,18 +100,80 @@ def test_late_and_repeated_pages_go_into_the_snapshot_of_their_own_day(spark, tm
     assert rows_of(spark.read.parquet(f"{folder}/target/rejected/0*"), "payload_id", "problem") == [(3, "bad_id")]
 
 
-def test_response_files_are_collected_once_however_old(spark, tmp_path):
+def test_every_fetch_is_collected_once_however_old_or_empty(spark, tmp_path):
     def save_and_collect(source: str, fetched_at: datetime, body: str):
-        file = tmp_path / "responses" / source / "page.json"
-        file.parent.mkdir(parents=True)
+        file = tmp_path / "responses" / source / "page [1].json"
+        file.parent.mkdir(parents=True, exist_ok=True)
         file.write_text(body, encoding="utf-8")
         os.utime(file, (0, fetched_at.replace(tzinfo=UTC).timestamp()))
         return landing.collect_responses(Sources(spark, {}), f"{tmp_path}/payloads", f"{tmp_path}/responses")
 
-    recent, late = ("global_board", day(100), '{\n "jobs": ["é"]\n}'), ("regional_board", day(0), "<html>")
-    save_and_collect(*recent)
-    assert rows_of(save_and_collect(*late), "source", "fetched_at", "body") == [recent, late]
-    Sources(spark, {"job_payloads": f"{tmp_path}/payloads"}).check("job_payloads")
+    recent, saved_again = ("global_board", day(100), '{\n "jobs": ["é"]\n}'), ("global_board", day(101), "{}")
+    late, empty = ("regional_board", day(0), "<html>"), ("third_board", day(1), "")
+    for fetch in (recent, saved_again, late, empty):
+        save_and_collect(*fetch)
+    assert rows_of(save_and_collect(*empty), "source", "fetched_at", "body") == [recent, saved_again, late, empty]
+    verdicts = validate_payloads(Sources(spark, {"job_payloads": f"{tmp_path}/payloads"}), f"{tmp_path}/verdicts")
+    assert rows_of(verdicts.where("source = 'third_board'"), "verdict") == [("empty",)]
+
+
+def unrelated_history(spark, folder: str, size: int) -> None:
+    """Land a lead, a delivery stage, a document, two events and a vacancy for each of many other customers."""
+    others = spark.range(1000, 1000 + size, numPartitions=1).withColumn("at", timestamp_literal(day(-50)))
+    tables = {
+        "crm_main": ["id", "id", "id", "id"],
+        "crm_stages": ["2 * id + step", "id", "if(step = 0, 'postSales', 'deliveryStage')", "at", "at"],
+        "crm_docs": ["2 * id + step", "2 * id", "if(step = 0, 'documentation', 'schedule')", "''", "''", repr(REQUEST), "at"],
+        "crm_status": ["2 * id + 1", "id", "if(step = 0, 'document_submission', 'document_approval')", "at", "at"],
+        "job_payloads": ["id", "'global_board'", "at", "to_json(named_struct('jobs', array(struct(id))))"],
+    }
+    for name, values in tables.items():
+        rows = others.withColumn("step", F.explode(F.lit([0] if name in ("crm_main", "job_payloads") else [0, 1])))
+        writer = rows.selectExpr(*values).toDF(*StructType.fromDDL(SCHEMAS[name]).names).write
+        writer.parquet(f"{folder}/{name}.parquet", mode="append")
+
+
+def rows_read(spark, work: Callable[[], None]) -> int:
+    """The number of rows that the stages of some work take from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first = newest_stage()
+    work()
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in range(first, newest_stage()))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        approvals.track_first_approvals,
+        approvals.track_stage_progress,
+        alerts.track_review_turnaround,
+        JOBS["stream_stalled_leads"][0],
+        projects.track_delivery_links,
+        vacancies.track_vacancies,
+    ],
+)
+def test_a_small_batch_does_not_read_unrelated_history(spark, tmp_path, job):
+    history, crm = 5000, Crm()
+    crm.customer_with_lead(1)
+    crm.stage(2, 1, day(1))
+    crm.event(crm.document(1, "schedule", day(3)), 1, day(2), "submission")
+    crm.tables["job_payloads"].append((1, "global_board", day(0), '{"jobs": [{"id": 1}]}'))
+
+    def run() -> None:
+        job(Sources.in_folder(spark, str(tmp_path)), f"{tmp_path}/target")
+
+    unrelated_history(spark, write_tables(tmp_path, job_terms=TERMS), history)
+    run()
+    crm.write(tmp_path)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k", SMALL_INPUT_BYTES: "20000"}):
+        # Every other customer is stalled, and the list of alerts is published whole.
+        assert rows_read(spark, run) < 500 + history * (job is JOBS["stream_stalled_leads"][0])
 
 
 def test_a_job_refuses_a_static_table_that_lacks_a_column(spark, awkward_dir, tmp_path):
