@@ -18,7 +18,7 @@ def assert_like_brute_force(spark, rows: list[tuple], depth: int, **options) ->
     assert same_rows(result, [(doc_id, *outcome, "mine") for (doc_id, _), outcome in zip(rows, expected)])
 
 
-@pytest.mark.parametrize("parsing", Parsing.coarse_to_fine(200), ids=str)
+@pytest.mark.parametrize("parsing", list(Parsing.coarse_to_fine(200)), ids=str)
 def test_each_position_belongs_to_one_phrase_whatever_the_text(parsing):
     texts = [prose(1, 500).encode(), b"a" * 300, b"abc" * 200, bytes(range(200)), Random(1).randbytes(999)]
     ends = np.cumsum([len(text) for text in texts])

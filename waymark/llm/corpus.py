@@ -1,6 +1,6 @@
 """What the operators share: the identity of a document, and ways to add results to its row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from waymark.sources.scratch import materialize
 KEY = ["doc_key", "text_key"]
 
 _NULL_ID = -(2**63)
+_MOST_FILTER_WORDS = 2**21
 
 
 def whole_text(column: str = "text") -> Column:
@@ -56,11 +57,31 @@ def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Colum
     return joined.withColumns(results(F.col(found))).drop(key, found)
 
 
+def sift(rows: DataFrame, keys: DataFrame, key: Sequence[Column | str] = tuple(KEY)) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` into those whose ``key`` may be a ``KEY`` of the stored table ``keys``, and those whose is not.
+
+    Only the first need be shuffled for a join. The test is a Bloom filter with one word of bits per probe, which is
+    broadcast and never has more than ``_MOST_FILTER_WORDS`` words. Keys that would fill it let every row through.
+    """
+    count = keys.count()
+    if count > 32 * _MOST_FILTER_WORDS:
+        return rows, rows.limit(0)
+    words = min(count // 6 + 1, _MOST_FILTER_WORDS)
+    word, bits, hashed = (spare_name(rows, name) for name in ("_word", "_bits", "_hash"))
+    place = F.pmod(F.shiftright(hashed, 24), F.lit(words))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {shift} & 63))" for shift in (0, 6, 12, 18)))
+    table = keys.select(F.xxhash64(*KEY).alias(hashed)).groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.withColumn(hashed, F.xxhash64(*key)).join(F.broadcast(table), place == F.col(word), "left")
+    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).drop(word, bits, hashed), probed.where(~passes).drop(word, bits, hashed)
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose ``KEY`` is not in ``unwanted``. If its stored keys prove few, no text is shuffled."""
-    key = spare_name(docs, "_key")
-    keys = materialize(unwanted.select(*KEY).distinct()).select(F.struct(*KEY).alias(key))
-    return docs.withColumn(key, F.struct(*key_columns())).join(keys, key, "left_anti").drop(key)
+    """The rows whose ``KEY`` is not in ``unwanted``. Most of them go straight through, without a shuffle."""
+    key, keys = spare_name(docs, "_key"), materialize(unwanted.select(*KEY).distinct())
+    suspects, others = sift(docs, keys, key_columns())
+    cleared = suspects.withColumn(key, F.struct(*key_columns())).join(keys.select(F.struct(*KEY).alias(key)), key, "left_anti")
+    return others.union(cleared.drop(key))
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
