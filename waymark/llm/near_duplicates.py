@@ -11,17 +11,20 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waymark.llm.corpus import KEY, id_of, key_columns, keyed_texts, with_fields, without_documents
+from waymark.llm.corpus import KEY, id_of, key_columns, keyed_texts, sift, with_fields, without_documents
 from waymark.llm.minhash import SKETCH_SCHEMA, MinHash
 from waymark.llm.tasks import map_texts
 from waymark.operators.graphs import connected_components
 from waymark.operators.selection import first_per_key
-from waymark.operators.skew import lookup
+from waymark.operators.skew import KeyProfile, lookup
 from waymark.sources.scratch import materialize
 
+# Roughly how many ordinary rows take as much room as one shingle set.
+_ROWS_PER_SET = 100
+
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), crowd: int = 6) -> DataFrame:
     """Give each row's ``doc_id``, its ``n_shingles``, its ``component_id`` and whether it is ``kept``.
@@ -68,6 +71,7 @@ def _components(docs: DataFrame, minhash: MinHash, crowd: int) -> DataFrame:
     involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct())
     involved = materialize(nodes.join(involved, "node").select(*KEY, "node", "size"))
     shingles = map_texts(spark, minhash.shingles, "array<bigint>", data).alias("shingles")
+    texts, _ = sift(texts, involved)
     sets = materialize(texts.join(involved, KEY).dropDuplicates(KEY).select("node", "size", shingles))
 
     entries = _rare_shingles(sets.join(crowded, "node"), minhash.percent)
@@ -151,6 +155,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose full sets are similar enough. A node may be in very many."""
     pairs = materialize(pairs.toDF("a", "b").distinct())
     with_one = lookup(pairs, sets.toDF("a", "size_a", "set_a"), ["a"], "inner")
-    with_both = lookup(with_one, sets.toDF("b", "size_b", "set_b"), ["b"], "inner", profile=pairs)
+    hubs = KeyProfile(pairs.select("b"), weight=_ROWS_PER_SET)
+    with_both = lookup(with_one, sets.toDF("b", "size_b", "set_b"), ["b"], "inner", hubs)
     overlap = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
     return with_both.where(overlap * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
