@@ -103,7 +103,11 @@ def base_spans(text: str | None) -> list[tuple]:
         luhn = sum(digit if at % 2 == 0 else sum(divmod(2 * digit, 10)) for at, digit in enumerate(digits[::-1]))
         if kind == "ip":
             return all(float(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 16 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+        return {
+            "email": True,
+            "card": 16 <= len(digits) <= 19 and luhn % 10 == 0,
+            "phone": 8 <= len(digits) <= 15,
+        }[kind]
 
     return [
         (kind, *found.span())

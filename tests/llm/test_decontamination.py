@@ -16,7 +16,14 @@ ITEMS = "item_id bigint, text string"
 def test_hits_equal_brute_force(spark, plan):
     pieces = ["a ", "A,", "b-", "É ", "é ", "7_", "\n", "k ", "\u212a "]
     quote = prose(1, 30)
-    items = [*enumerate(jumbles(pieces, 25, 12, seed=2)), (100, quote), (100, quote), (None, "only here"), (101, None), (102, "?!")]
+    items = [
+        *enumerate(jumbles(pieces, 25, 12, seed=2)),
+        (100, quote),
+        (100, quote),
+        (None, "only here"),
+        (101, None),
+        (102, "?!"),
+    ]
     texts = [None, "", "...", "only HERE", f"{prose(2, 60_000)} {quote}", quote.upper(), *jumbles(pieces, 200, 25)]
     rows = [*enumerate(texts), (None, quote), (None, "clean"), (0, quote), *[(500, quote[20:])] * 30]
     with settings(spark, plan):
@@ -29,7 +36,9 @@ def test_hits_equal_brute_force(spark, plan):
 def test_a_whole_index_answers_phrase_and_proximity_searches(spark):
     texts = ["x the rare cat sat", "the rare old cat sat", "the rare sat cat", "the rare x x x cat sat", "the cat sat"]
     postings = build_index(corpus(spark, enumerate(texts)))
-    phrases = store_phrases(frame(spark, "phrase int, terms array<string>", [(1, "the rare cat sat".split()), (2, ["dog"])]))
+    phrases = store_phrases(
+        frame(spark, "phrase int, terms array<string>", [(1, "the rare cat sat".split()), (2, ["dog"])])
+    )
     assert rows_of(find_phrases(postings, phrases), "doc_key", "phrase", "start", "distance") == [(0, 1, 1, 0)]
     assert rows_of(find_phrases(postings, phrases, slop=2), "doc_key", "distance") == [(0, 0), (1, 1), (2, 1)]
 

@@ -32,13 +32,19 @@ def test_what_surrounds_or_interrupts_an_article_is_left_out(container, other):
     "page, blocks",
     [
         (f"<div><div>Today only</div><div>{BODY}</div><div>All rights</div></div>", ["Title", ONE, "Short.", TWO]),
-        (f"<div><h1>T</h1><div><p>{ONE}<p>{TWO}</div><div><p>{THREE}</div><p>End.</div>", ["T", ONE, TWO, THREE, "End."]),
+        (
+            f"<div><h1>T</h1><div><p>{ONE}<p>{TWO}</div><div><p>{THREE}</div><p>End.</div>",
+            ["T", ONE, TWO, THREE, "End."],
+        ),
         (f"<header><h1>Site</h1><p>{NOISE}</p></header><div><p>{ONE}</div>", [ONE]),
         (f"<article><header><h1>T</h1></header><div><div><p>{ONE}</div></div><p>End.</article>", ["T", ONE, "End."]),
         (f"<table><tr><td>{LINKS}<td>{ONE}<br><br>{TWO}</table>", [ONE, TWO]),
         (f"<form><div class='has-sidebar'>{BODY}</div></form>", ["Title", ONE, "Short.", TWO]),
         (f"<article><p>{ONE}<ul><li>a<li>b</ul><blockquote>c</blockquote><table><tr><td>d<td>e", [ONE, *"abcde"]),
-        ("<p> a \n\t<b>b</b>c <a href='>'>d</a> &lt;i&gt; &amp;amp; &#233;&#x1F389; 1 < 2", ["a bc d <i> &amp; é🎉 1 < 2"]),
+        (
+            "<p> a \n\t<b>b</b>c <a href='>'>d</a> &lt;i&gt; &amp;amp; &#233;&#x1F389; 1 < 2",
+            ["a bc d <i> &amp; é🎉 1 < 2"],
+        ),
         (f"<article><p><b>{ONE}<br><p>{TWO}</i></div><p cla", [ONE, TWO]),
         ("plain text", ["plain text"]),
         ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["\ufffd A"]),
@@ -56,7 +62,7 @@ def test_hostile_markup_takes_linear_time(unit):
 
 
 def test_any_jumble_of_markup_gives_trimmed_blocks():
-    pieces = ["<p>", "</p>", "<div>", "</div>", "<a href=x>", "<li>", "<td>", "<br/>", "<nav>", "<head>", "<", ">", "a,", " "]
+    pieces = "<p>|</p>|<div>|</div>|<a href=x>|<li>|<td>|<br/>|<nav>|<head>|<|>|a,| ".split("|")
     for page in jumbles(pieces, 3000, 14):
         assert all(block == " ".join(block.split()) != "" for block in main_text(page).splitlines())
 

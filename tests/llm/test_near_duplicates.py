@@ -23,7 +23,8 @@ def test_groups_equal_brute_force(spark, plan, crowd):
     texts += [edited(prose(2, 150), random, random.randrange(9)) for _ in range(150)] + [prose(3)] * 100
     texts += [f"{prose(100 + seed, seed % 25 + 1)} {passage}" for seed in range(100)]
     texts += [numbered(start, start + 100, "chain") for start in range(0, 300, 10)]
-    texts += [numbered(0, length, prefix) for prefix, lengths in {"at": (83, 103), "below": (82, 103)}.items() for length in lengths]
+    # Similarities of exactly 80 and of 79 percent.
+    texts += [numbered(0, 83, "at"), numbered(0, 103, "at"), numbered(0, 82, "below"), numbered(0, 103, "below")]
     texts += [prose(4, 50_000), edited(prose(4, 50_000), random, 100)]
     rows = list(zip(random.sample(range(-500, 500), len(texts)), texts))
     with settings(spark, plan):
@@ -39,13 +40,17 @@ def test_halves_agree_as_often_as_the_similarity_predicts():
         return int((one == other).sum())
 
     counts = [agreeing(f"p{pair}-") for pair in range(2000)]
-    assert sum(counts) / len(counts) == pytest.approx(minhash.collections * 0.8**minhash.hashes_per_collection, rel=0.02)
+    assert sum(counts) / len(counts) == pytest.approx(
+        minhash.collections * 0.8**minhash.hashes_per_collection, rel=0.02
+    )
     assert min(counts) >= 2 and minhash.miss_chance(0.8) < 2e-5
 
 
 def test_one_row_of_each_group_stays(spark):
     one, two, three = map(prose, range(3))
-    docs = corpus(spark, [(2, one), (1, one), (1, one), (2, two), (5, three), (None, three), (7, None), (7, None), (8, "")])
+    docs = corpus(
+        spark, [(2, one), (1, one), (1, one), (2, two), (5, three), (None, three), (7, None), (7, None), (8, "")]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == [(None, three), (1, one), (2, two), (7, None), (7, None), (8, "")]

@@ -29,8 +29,12 @@ def test_every_id_lies_in_one_piece_with_little_padding(spark, tokenizer_path, e
     assert max(lengths) <= 2048 and sum(lengths) > 0.98 * 2048 * len(lengths)
 
     sequences = {row.sequence_id: row for row in assemble_sequences(spark.createDataFrame(packed), 2048, PAD).collect()}
-    assert all(sequences[piece["sequence_id"]].ids.startswith(piece["ids"], ID_BYTES * piece["offset"]) for piece in pieces)
-    assert all(array("I", row.ids)[row.n_tokens :].tolist() == [PAD] * (2048 - row.n_tokens) for row in sequences.values())
+    assert all(
+        sequences[piece["sequence_id"]].ids.startswith(piece["ids"], ID_BYTES * piece["offset"]) for piece in pieces
+    )
+    assert all(
+        array("I", row.ids)[row.n_tokens :].tolist() == [PAD] * (2048 - row.n_tokens) for row in sequences.values()
+    )
 
 
 def test_a_class_fills_its_sequences_with_a_fixed_count():
@@ -51,7 +55,9 @@ def test_no_layout_loses_a_token_or_overfills_a_sequence(layout):
 
 def test_repeated_rows_are_all_packed_whatever_their_order(spark, tokenizer_path):
     rows = [(None, "a"), (None, "a"), (1, "a b"), (1, None)]
-    first, second = (pack_documents(corpus(spark, order).coalesce(1), tokenizer_path, END).collect() for order in (rows, rows[::-1]))
+    first, second = (
+        pack_documents(corpus(spark, order).coalesce(1), tokenizer_path, END).collect() for order in (rows, rows[::-1])
+    )
     assert first == second
     assert same_rows([(piece.doc_id, piece.length) for piece in first], [(None, 2), (None, 2), (1, 3), (1, 1)])
     assert pack_documents(corpus(spark, []), tokenizer_path, END).isEmpty()

@@ -10,7 +10,7 @@ CARD = "4111111111111111"
 
 
 def test_base_spans_equal_the_leftmost_matches_of_their_patterns():
-    pieces = ["a", "é", "@", "@b.c", ".", "-", "+", " ", "(", "1", "0", "255", "256", ".1.2", "+49", CARD, "4111 ", "٣", "token="]
+    pieces = [*"aé@.-+ (10٣", "@b.c", "255", "256", ".1.2", "+49", CARD, "4111 ", "token="]
     for text in jumbles(pieces, 30_000, 14):
         assert [span for span in find_spans(text) if span.kind in BASE_KINDS] == brute_force.base_spans(text), text
 
@@ -24,7 +24,10 @@ def test_base_spans_equal_the_leftmost_matches_of_their_patterns():
         ("+1 (555) 555-0100 or +1 555", "[PHONE] or +1 555"),
         (f"+1 (555) 555-0100 {CARD} 10.0.0.1", "[PHONE] [CARD] [IP]"),
         ("ftp://jo:hunter2@10.0.0.1/x https://example.com/", "ftp://[LOGIN]/x https://example.com/"),
-        ("IBAN: GB82 WEST 1234 5698 7654 32, IBAN GB83WEST12345698765432", "IBAN: [ACCOUNT], IBAN GB83WEST12345698765432"),
+        (
+            "IBAN: GB82 WEST 1234 5698 7654 32, IBAN GB83WEST12345698765432",
+            "IBAN: [ACCOUNT], IBAN GB83WEST12345698765432",
+        ),
         ("Account no. 12345678, an account of 1999", "Account no. [ACCOUNT], an account of 1999"),
         ('API_KEY = "0123abcd4567" is a token of thanks', 'API_KEY = "[SECRET]" is a token of thanks'),
     ],
@@ -43,7 +46,13 @@ def test_odd_rows_and_a_long_text(spark):
     docs = corpus(spark, [(1, None), (2, ""), (None, "a@b.c"), (None, "a@b.c"), (3, f"{long} {CARD}")])
     found = find_personal_data(docs).select("doc_id", "spans", "redacted").collect()
     email = (None, [("email", 0, 5)], "[EMAIL]")
-    expected = [(1, [], None), (2, [], ""), email, email, (3, [("card", len(long) + 1, len(long) + 17)], f"{long} [CARD]")]
+    expected = [
+        (1, [], None),
+        (2, [], ""),
+        email,
+        email,
+        (3, [("card", len(long) + 1, len(long) + 17)], f"{long} [CARD]"),
+    ]
     assert same_rows(found, expected)
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns

@@ -34,7 +34,9 @@ def test_quality_measures_equal_their_definition_without_a_shuffle(spark, sample
 def test_shard_slots(spark, sample_dir, texts):
     with forbid_in_plans(*NOT_NATIVE) as check:
         rows = rows_of(check(queries.shard_slots(spark, sample_dir)))
-    assert [row[:4] for row in rows] == [(key, len(text.encode()) + 1, crc32(text.encode()), "key") for key, text in texts.items()]
+    assert [row[:4] for row in rows] == [
+        (key, len(text.encode()) + 1, crc32(text.encode()), "key") for key, text in texts.items()
+    ]
     assert all(grown in (shard, 8) for *_, shard, _, grown in rows)
 
 

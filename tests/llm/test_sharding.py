@@ -16,13 +16,17 @@ ROWS = [*((number, f"text {number}") for number in range(400)), *[(None, None)]
 
 
 def moves(spark, before: list[Shard], after: list[Shard]) -> Counter:
-    shards = spark.range(IDS).groupBy(*(shard_of(F.col("id"), tree).alias(f"in{at}") for at, tree in enumerate((before, after))))
+    shards = spark.range(IDS).groupBy(
+        *(shard_of(F.col("id"), tree).alias(f"in{at}") for at, tree in enumerate((before, after)))
+    )
     return Counter({(old, new): count for old, new, count in shards.count().collect()})
 
 
 def test_shares_follow_the_weights(spark):
     tree = [Shard(0, "east", "a", 1), Shard(1, "east", "a", 2), Shard(2, "east", "b", 3), Shard(7, "west", "a", 4)]
-    shares = {old: count / IDS for (old, _), count in moves(spark, [*tree, Shard(9, "north", "a", 0)], tree[::-1]).items()}
+    shares = {
+        old: count / IDS for (old, _), count in moves(spark, [*tree, Shard(9, "north", "a", 0)], tree[::-1]).items()
+    }
     assert shares == pytest.approx({0: 0.1, 1: 0.2, 2: 0.3, 7: 0.4}, abs=0.01)
 
 

@@ -23,7 +23,7 @@ def test_nested_rules_and_odd_urls(spark, splitting):
 
     rules = [(random.choice([ALLOW, BLOCK]), host(), path()) for _ in range(120)]
     urls = [f"http://{host()}/{path()}{random.choice(['', '?a=/en', '#/en'])}" for _ in range(400)]
-    urls += [None, "", "net/", "://", "x://?", "x://A.NET", "x://É.net/", "x://a.net:80/", "x://anet/", "a/?b=c://a.net/"]
+    urls += [None, "", *"net/ :// x://? x://A.NET x://É.net/ x://a.net:80/ x://anet/ a/?b=c://a.net/".split()]
     urls += ["http://a.net/en/"] * 200 + ["http://" + "a." * 50_000 + "net/" + "n" * 100_000]
     pages = corpus(spark, [(None, url) for url in urls], PAGES)
 

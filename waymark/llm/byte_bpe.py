@@ -126,6 +126,8 @@ def _is_plain_byte_bpe(description: dict) -> bool:
         model.get("type") == "BPE"
         and not any(map(model.get, variations))
         and not description.get("normalizer")
-        and (split.get("type"), split.get("add_prefix_space"), split.get("use_regex", True)) == ("ByteLevel", False, True)
+        and split.get("type") == "ByteLevel"
+        and split.get("use_regex", True)
+        and not split["add_prefix_space"]
         and all(map(stays_in_one_chunk, description["added_tokens"]))
     )

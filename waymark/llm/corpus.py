@@ -80,7 +80,8 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``KEY`` is not in ``unwanted``. Most of them go straight through, without a shuffle."""
     key, keys = spare_name(docs, "_key"), materialize(unwanted.select(*KEY).distinct())
     suspects, others = sift(docs, keys, key_columns())
-    cleared = suspects.withColumn(key, F.struct(*key_columns())).join(keys.select(F.struct(*KEY).alias(key)), key, "left_anti")
+    listed = keys.select(F.struct(*KEY).alias(key))
+    cleared = suspects.withColumn(key, F.struct(*key_columns())).join(listed, key, "left_anti")
     return others.union(cleared.drop(key))
 
 

@@ -57,7 +57,7 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``elements`` and ``blocks`` of a page in document order, without the text of elements that ``hides`` names."""
+    """The ``elements`` and ``blocks`` of a page in order, without the text of elements that ``hides`` picks."""
 
     def __init__(self, source: str, hides: Callable[[Element], bool]):
         root = Element("html", "", None)
@@ -111,10 +111,12 @@ class Page:
         if tag in BLOCK_LEVEL:
             self._end_block()
             self._close(self._depth("p"))
-        if tag in VOID or attributes.endswith(("'/", '"/', " /")) and tag not in BLOCK_LEVEL or attributes == "/":
+        closes_itself = f" {attributes}".endswith(("'/", '"/', " /"))
+        if tag in VOID or closes_itself:
             return
         parent = self._open[-1]
-        element = Element(tag, attributes, parent, in_link=parent.in_link or tag == "a" and "href" in attributes.lower())
+        element = Element(tag, attributes, parent)
+        element.in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
         element.container = element if tag in BLOCK_LEVEL else parent.container
         element.hidden = parent.hidden or self._hides(element)
         self._depths.setdefault(tag, []).append(len(self._open))

@@ -84,9 +84,10 @@ def _components(docs: DataFrame, minhash: MinHash, crowd: int) -> DataFrame:
     members = nodes.join(labels, "node")
     firsts = materialize(members.groupBy("component").agg(F.min("doc_key").alias("first_key")))
     linked = lookup(labels, firsts, ["component"], "inner")
-    named = nodes.join(linked, "node", "left").select("fingerprint", F.coalesce("first_key", "doc_key").alias("first_key"))
+    first_key = F.coalesce("first_key", "doc_key").alias("first_key")
+    named = nodes.join(linked, "node", "left").select("fingerprint", first_key)
     rows = lookup(sketches.drop("halves"), materialize(named), ["fingerprint"])
-    return rows.select(*KEY, "size", F.coalesce("first_key", "doc_key").alias("first_key"))
+    return rows.select(*KEY, "size", first_key)
 
 
 def _candidates(nodes: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
@@ -107,7 +108,8 @@ def _candidates(nodes: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
     buckets = heads.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     buckets = materialize(buckets.where("size(nodes) > 1"))
 
-    ends = (F.struct(F.get("nodes", b).alias("a"), F.get("nodes", a).alias("b")) for a, b in combinations(range(crowd + 1), 2))
+    members = [F.get("nodes", index) for index in range(crowd + 1)]
+    ends = (F.struct(larger.alias("a"), smaller.alias("b")) for smaller, larger in combinations(members, 2))
     pairs = buckets.where(F.size("nodes") <= crowd).select("nodes").distinct().select(F.inline(F.array(*ends))).dropna()
     crowded = lookup(tables, buckets.where(F.size("nodes") > crowd).select("bucket"), ["bucket"], "left_semi")
     return materialize(pairs), materialize(crowded.select("node").distinct())
@@ -130,7 +132,9 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
         )
     )
     bounds = entries.groupBy("shingle").agg(
-        F.max(F.struct("reach", "size", "node")).alias("hub"), F.min("size").alias("smallest"), F.count("*").alias("sets")
+        F.max(
+            F.struct("reach", "size", "node")
+        ).alias("hub"), F.min("size").alias("smallest"), F.count("*").alias("sets")
     )
     bounded = lookup(entries, materialize(bounds.where("sets > 1")), ["shingle"], "inner")
     return materialize(bounded.where("smallest <= reach AND size <= hub.reach").drop("smallest", "sets"))

@@ -7,7 +7,7 @@ validates what it finds. Work is linear in the text, and nothing is shuffled.
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from string import ascii_letters, digits
 from typing import NamedTuple
@@ -107,7 +107,7 @@ def _automaton() -> ahocorasick.Automaton:
     A parser gets the text, the anchor's last position, and the end of what it has already consumed. It yields what
     it consumes now, with an empty kind if that is not valid.
     """
-    parsers: dict[str, list[Callable[[str, int, int], Iterator[Span]]]] = {"@": [_email], "+": [_phone], "://": [_login]}
+    parsers = {"@": [_email], "+": [_phone], "://": [_login]}
     parsers |= {digit: [_ip, _card] for digit in digits}
     for cues, parse in ((ACCOUNT_CUES, _account), (SECRET_CUES, _secret)):
         parsers |= {spelling: [parse] for cue in cues for spelling in (cue, cue.title(), cue.upper())}

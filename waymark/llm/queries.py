@@ -18,7 +18,12 @@ from waymark.llm.sharding import assign_shards, even_tree, shard_of, stored_size
 from waymark.llm.token_counts import count_tokens
 from waymark.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 
-URL_RULES = ((BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/"))
+URL_RULES = (
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 

@@ -91,7 +91,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 2_000) ->
     """
 
     def results(found: Column) -> dict[str, Column]:
-        return {"spans": F.coalesce(found.spans, F.array()), "kept": F.coalesce(found.kept, whole_text().cast("binary"))}
+        whole = whole_text().cast("binary")
+        return {"spans": F.coalesce(found.spans, F.array()), "kept": F.coalesce(found.kept, whole)}
 
     return with_findings(docs, find_repeats(docs, min_bytes, crowd), results)
 
@@ -154,7 +155,8 @@ def _order_suffixes(dictionary: DataFrame, parsing: Parsing, size: int) -> DataF
     def order(contexts: pa.Table) -> pa.Table:
         row, first, last = parsing.repeated_runs(contexts["data"].to_pylist(), contexts["lead"].to_numpy())
         origin = contexts["origin"].to_numpy()[row]
-        return pa.table({name: contexts[name].take(row) for name in KEY} | {"first": origin + first, "last": origin + last})
+        keys = {name: contexts[name].take(row) for name in KEY}
+        return pa.table(keys | {"first": origin + first, "last": origin + last})
 
     sorts = max(math.ceil(size / _CONTEXTS_PER_SORT), 8 * shuffle_partitions(dictionary.sparkSession))
     return dictionary.groupBy(F.pmod("core", F.lit(sorts))).applyInArrow(order, _RUN_SCHEMA)

@@ -94,10 +94,8 @@ def _descend(seed: Column, shards: Sequence[Shard], levels: Sequence[str]) -> Co
     children = defaultdict(list)
     for shard in shards:
         children[f"{levels[0]} {getattr(shard, levels[0])}"].append(shard)
-    draws = (
-        F.struct((_exponential(seed, name) / sum(shard.weight for shard in below)).alias("time"), F.lit(name).alias("name"))
-        for name, below in children.items()
-    )
+    times = {name: _exponential(seed, name) / sum(shard.weight for shard in below) for name, below in children.items()}
+    draws = (F.struct(time.alias("time"), F.lit(name).alias("name")) for name, time in times.items())
     winner = F.array_min(F.array(*draws))["name"]
     ways = [(name, _descend(seed, below, levels[1:])) for name, below in children.items()]
     return F.coalesce(*(F.when(winner == name, shard) for name, shard in ways[:-1]), ways[-1][1])
