@@ -23,9 +23,8 @@ CRM = Crm()
 CRM.loaded_at = day(1)
 CRM.add("macros", (1, '{"salesOwner": 7, "segment": "home", "channel": "web"}'), (2, '{"salesOwner": "8"}'))
 CRM.add("macros", (3, '{"cut": "of'), (4, '{"salesOwner": ""}'), (5, None))
-CRM.add("project_history", *((key, number, Decimal(size), "current", day(at)) for key, number, size, at in [
-    (1, 1, 100, -1), (1, 2, 150, 0), (2, 3, 10, 10)
-]))
+for project, contract, size, entered in [(1, 1, 100, -1), (1, 2, 150, 0), (2, 3, 10, 10)]:
+    CRM.add("project_history", (project, contract, Decimal(size), "current", day(entered)))
 CRM.add("proposals", ("P1", Decimal(200)), ("P2", Decimal(0)))
 CRM.add("contracts", (100, "P1", 1, True))
 for customer in (1, 2, 3):
@@ -42,7 +41,8 @@ CRM.document(11, "designAttributes", someAttributes="0.005")
 for stage_id, created in {12: 90, 13: 91, 14: 92, 15: -0.5}.items():
     CRM.stage(stage_id, 1, day(created))
 SALES_SCHEDULE, DELIVERY_SCHEDULE = CRM.document(11, "schedule", day(2)), CRM.document(12, "schedule", day(4))
-UNAPPROVED, UNLINKED, MISPLACED = CRM.document(14, "schedule"), CRM.document(15, "schedule"), CRM.document(12, "signing")
+UNAPPROVED, UNLINKED = CRM.document(14, "schedule"), CRM.document(15, "schedule")
+MISPLACED = CRM.document(12, "signing")
 CRM.document(12, "completion", day(95))
 CRM.document(13, "validation", day(92))
 CRM.visit(1, day(5))
@@ -77,11 +77,16 @@ def report(spark, tmp_path_factory):
 
 def test_integrity_counts_nulls_orphan_rows_and_orphan_ids(report):
     expected = [("crm_deliveries.main_id", 4, 1, 2, 1), ("crm_project_history.contract_id", 3, 0, 3, 3)]
-    report(audits.source_integrity_report, [*expected, ("crm_status.macro_id", 15, 2, 0, 0)], "null_rows + orphan_rows > 0")
+    report(
+        audits.source_integrity_report, [*expected, ("crm_status.macro_id", 15, 2, 0, 0)], "null_rows + orphan_rows > 0"
+    )
 
 
 def test_a_delay_of_exactly_a_day_is_not_late(report):
-    expected = [("crm_stages", day(1).date(), 8, 1, 36.0, day(-0.5), day(92)), ("crm_status", day(1).date(), 15, 0, 0.0, day(1), day(95))]
+    expected = [
+        ("crm_stages", day(1).date(), 8, 1, 36.0, day(-0.5), day(92)),
+        ("crm_status", day(1).date(), 15, 0, 0.0, day(1), day(95)),
+    ]
     report(audits.source_freshness, expected)
 
 
@@ -182,11 +187,19 @@ def test_review_transitions_put_simultaneous_events_in_process_order(report):
         ("unknown", "rejection", "approval", 0.0),
         ("unknown", "approval", "rejection", 24.0),
     ]
-    report(process.review_transitions, [(kind, f"document_{a}", f"document_{b}", 1, 1, hours) for kind, a, b, hours in steps])
+    report(
+        process.review_transitions,
+        [(kind, f"document_{a}", f"document_{b}", 1, 1, hours) for kind, a, b, hours in steps],
+    )
 
 
 def test_needs_keep_negatives_and_skip_nulls(report):
-    levels = [("segment_channel", "home", "web"), ("segment", "home", "all"), ("channel", "all", "web"), ("total", "all", "all")]
+    levels = [
+        ("segment_channel", "home", "web"),
+        ("segment", "home", "all"),
+        ("channel", "all", "web"),
+        ("total", "all", "all"),
+    ]
     report(customers.needs_by_segment, [(2021, *level, 2, 1, 150, 75.0, 75.0) for level in levels])
 
 
@@ -204,4 +217,7 @@ def test_adoption_includes_customers_without_a_lead_or_history(report):
 
 
 def test_a_signing_at_the_instant_of_creation_is_not_before_it(report):
-    report(customers.repeat_cycles, [(10, 1, 1, None, None, 0), (11, 1, 2, 10, 0, 0), (20, 2, 1, None, None, 0), (21, 2, 2, 20, 30, 0)])
+    report(
+        customers.repeat_cycles,
+        [(10, 1, 1, None, None, 0), (11, 1, 2, 10, 0, 0), (20, 2, 1, None, None, 0), (21, 2, 2, 20, 30, 0)],
+    )

@@ -30,13 +30,16 @@ def rewind(data_dir: str, cutoff: datetime, folder: Path) -> str:
     for doc in tables["crm_docs"]:
         doc["status"] = statuses.get(doc["doc_id"], doc["status"])
 
-    changes = sorted(read_rows(data_dir, "crm_changes"), key=lambda row: (row["loaded_at"], row["change_id"]), reverse=True)
+    changes = sorted(
+        read_rows(data_dir, "crm_changes"), key=lambda row: (row["loaded_at"], row["change_id"]), reverse=True
+    )
     for name, columns in LOGGED_KEYS.items():
         by_key = {}
         for row in read_rows(data_dir, name):
             by_key.setdefault(tuple(map(row.get, columns)), []).append(row)
         for change in changes:
-            if change["source"] == name and change["loaded_at"] >= cutoff and None not in (key := tuple(map(change.get, columns))):
+            key = tuple(map(change.get, columns))
+            if change["source"] == name and change["loaded_at"] >= cutoff and None not in key:
                 before = change | {"attributes": change["macro_attributes"]} if name == "crm_macros" else change
                 by_key[key] = [] if change["operation"] == "insert" else [before]
         tables[name] = [row for rows in by_key.values() for row in rows]
@@ -89,10 +92,11 @@ def test_catalog_tables_in_and_out_with_a_stop_and_a_repeat(spark, database, tmp
     files = sorted(tmp_path.rglob("*"))
     assert len(run()) == spark.table(f"{database}.sales_feed").count() == 2
     assert sorted(tmp_path.rglob("*")) == files
-    assert rows_of(spark.newSession().table(f"{database}.sales_cycles"), "sales_stage_id", "new_contract_active") == [(1, False)]
+    current = spark.newSession().table(f"{database}.sales_cycles")
+    assert rows_of(current, "sales_stage_id", "new_contract_active") == [(1, False)]
 
     for cutoff in (day(10), day(30)):
         publish_cycle_table_as_of(sources, target, cutoff, UTC)
     past = spark.table(f"{database}.sales_as_of_20210611_120000")
     assert rows_of(past, "sales_stage_id", "new_contract_active") == [(1, True), (2, False)]
-    assert rows_of(spark.table(f"{database}.sales_as_of_20210701_120000")) == rows_of(spark.table(f"{database}.sales_cycles"))
+    assert rows_of(spark.table(f"{database}.sales_as_of_20210701_120000")) == rows_of(current)

@@ -54,7 +54,9 @@ def test_valid_json_is_read_beyond_the_limits_of_the_fast_parser(spark):
     text = F.concat(F.lit('{"key": "a", "notes": '), "notes", "ending")
     rows = spark.range(1).select(notes).select("notes", endings)
     parsed = rows.select("ending", parse_object(text, ["key"], lists=["list"]).alias("parsed"))
-    read = rows_of(parsed.select(is_object("parsed"), object_field("parsed", "key"), F.array_size(object_field("parsed", "list"))))
+    read = rows_of(
+        parsed.select(is_object("parsed"), object_field("parsed", "key"), F.array_size(object_field("parsed", "list")))
+    )
     assert read == [(False, None, None)] * 9 + [(True, "a", 2)] * 3
 
 

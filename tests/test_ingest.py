@@ -75,9 +75,12 @@ def test_the_extract_takes_its_columns_from_the_records_and_replaces_the_last_on
 
 def test_the_extract_keeps_numbers_as_the_page_had_them(spark, tmp_path):
     long_id = "1234567890" * 4 + "123"
-    body = f'{{"jobs": [{{"id": {long_id}, "title": "1.50, \\"2.50]", "url": -0, "salary": 5e4, "company": [1.50]}}, 2.50]}}'
+    job = f'{{"id": {long_id}, "title": "1.50, \\"2.50]", "url": -0, "salary": 5e4, "company": [1.50]}}'
+    body = f'{{"jobs": [{job}, 2.50]}}'
     result = extract_vacancies(sources_with(spark, tmp_path, (1, "global_board", day(0), body)), f"{tmp_path}/out")
-    assert rows_of(result, "id", "title", "url", "salary", "company") == [(long_id, '1.50, "2.50]', "-0", "5e4", "[1.50]")]
+    assert rows_of(
+        result, "id", "title", "url", "salary", "company"
+    ) == [(long_id, '1.50, "2.50]', "-0", "5e4", "[1.50]")]
     assert published(spark, tmp_path / "out/rejected", "raw_text") == [("2.50",)]
 
 
@@ -93,12 +96,16 @@ def test_an_extract_can_be_loaded(spark, tmp_path):
     sources = sources_with(spark, tmp_path, page(1, job))
     extract_vacancies(sources, f"{tmp_path}/out")
     loaded = load_extracts(sources, f"{tmp_path}/table", SnapshotTable(spark, f"{tmp_path}/out/extract").location())
-    assert rows_of(loaded, "job_id", "fetched_at", "tags", "published_at") == [(7, day(0), None, datetime(2024, 10, 1, 10))]
+    assert rows_of(
+        loaded, "job_id", "fetched_at", "tags", "published_at"
+    ) == [(7, day(0), None, datetime(2024, 10, 1, 10))]
 
 
 def test_the_archive_takes_in_late_pages_and_added_keys_and_sets_foreign_files_aside(spark, tmp_path):
     past = [{"job_id": 1, "fetched_at": day(0), "title": "COBOL"}, {"job_id": 2, "fetched_at": day(0), "title": "SQL"}]
-    folder = write_tables(tmp_path, job_postings=past, job_terms=TERMS, job_payloads=[page(5, {"id": 1, "title": "Java"})])
+    folder = write_tables(
+        tmp_path, job_postings=past, job_terms=TERMS, job_payloads=[page(5, {"id": 1, "title": "Java"})]
+    )
     extracts = tmp_path / "extracts"
 
     def run() -> list[tuple]:
@@ -108,7 +115,9 @@ def test_the_archive_takes_in_late_pages_and_added_keys_and_sets_foreign_files_a
     assert run() == [("Java", 1), ("SQL", 1)]
     (extracts / "again.csv").write_bytes(next(extracts.glob("*/*.csv")).read_bytes())
     (extracts / "foreign [1].csv").write_text("name,price\nchair,3\n")
-    land(folder, "job_payloads", [page(4, {"id": 1, "title": "C#"}, {"id": 3, "tags": ["sql"], "perks": 1}, {"id": "x"})])
+    land(
+        folder, "job_payloads", [page(4, {"id": 1, "title": "C#"}, {"id": 3, "tags": ["sql"], "perks": 1}, {"id": "x"})]
+    )
     with stop_at_commit("loaded_files"), pytest.raises(Stopped):
         run()
     assert run() == [("Java", 1), ("SQL", 2)]

@@ -37,7 +37,14 @@ def report(spark, tmp_path_factory):
         *fetched(four | {"salary": "competitive"}, THIRD),
     ]
     jobs = [
-        {"id": 3, "title": "DBA", "company": "Acme", "location": "Peru", "published_at": "2024-02-01T00:00", "tags": ["java"]},
+        {
+            "id": 3,
+            "title": "DBA",
+            "company": "Acme",
+            "location": "Peru",
+            "published_at": "2024-02-01T00:00",
+            "tags": ["java"],
+        },
         {"id": "5", "title": "Data Analyst SQL", "location": "Mars", "perks": None},
     ]
     copy = {"ref": 3, "headline": "dba", "employer": {"name": "ACME"}, "created": "2024-02-15T00:00:00Z"}
@@ -49,7 +56,9 @@ def report(spark, tmp_path_factory):
         (1, "global_board", datetime(2024, 2, 20), json.dumps({"jobs": jobs})),
         *((number, "regional_board", datetime(2024, 2, 21), json.dumps({"results": results})) for number in (2, 3)),
     ]
-    folder = write_tables(tmp_path_factory.mktemp("market"), job_postings=postings, job_payloads=payloads, job_terms=TERMS)
+    folder = write_tables(
+        tmp_path_factory.mktemp("market"), job_postings=postings, job_payloads=payloads, job_terms=TERMS
+    )
 
     def compare(query, expected: list[tuple], where: str = "true", **parameters) -> None:
         assert_same_rows(rows_of(query(spark, folder, **parameters).where(where)), expected)
@@ -131,7 +140,11 @@ def test_lift_counts_the_vacancies_without_skills(report):
 
 
 def test_a_keyword_is_a_whole_word_and_counts_in_repeated_tags(report):
-    expected = [(1, ANALYST, "Acme, Inc.", 2, True), (2, "data analyst (SQL)", "acme inc", 1, True), (3, "DBA", None, 2, False)]
+    expected = [
+        (1, ANALYST, "Acme, Inc.", 2, True),
+        (2, "data analyst (SQL)", "acme inc", 1, True),
+        (3, "DBA", None, 2, False),
+    ]
     report(queries.vacancy_keyword_search, expected)
 
 
@@ -188,6 +201,11 @@ def test_the_archive_reads_each_month_from_its_own_latest_rows(report):
 
 
 def test_schema_drift_tells_a_quoted_number_and_a_null_from_a_missing_key(report):
-    fields = [("id", "number", 1, 0.5), ("id", "string", 1, 0.5), ("perks", "null", 1, 0.5), ("title", "string", 2, 1.0)]
+    fields = [
+        ("id", "number", 1, 0.5),
+        ("id", "string", 1, 0.5),
+        ("perks", "null", 1, 0.5),
+        ("title", "string", 2, 1.0),
+    ]
     expected = [("global_board", *field, datetime(2024, 2, 20), datetime(2024, 2, 20)) for field in fields]
     report(ingest.payload_schema_drift, expected, where="field IN ('id', 'perks', 'title', 'name')")

@@ -123,7 +123,15 @@ def unrelated_history(spark, folder: str, size: int) -> None:
     tables = {
         "crm_main": ["id", "id", "id", "id"],
         "crm_stages": ["2 * id + step", "id", "if(step = 0, 'postSales', 'deliveryStage')", "at", "at"],
-        "crm_docs": ["2 * id + step", "2 * id", "if(step = 0, 'documentation', 'schedule')", "''", "''", repr(REQUEST), "at"],
+        "crm_docs": [
+            "2 * id + step",
+            "2 * id",
+            "if(step = 0, 'documentation', 'schedule')",
+            "''",
+            "''",
+            repr(REQUEST),
+            "at",
+        ],
         "crm_status": ["2 * id + 1", "id", "if(step = 0, 'document_submission', 'document_approval')", "at", "at"],
         "job_payloads": ["id", "'global_board'", "at", "to_json(named_struct('jobs', array(struct(id))))"],
     }
@@ -144,7 +152,9 @@ def rows_read(spark, work: Callable[[], None]) -> int:
 
     first = newest_stage()
     work()
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in range(first, newest_stage()))
+    # Spark forgets skipped stages first, and those read nothing.
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, newest_stage()))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 @pytest.mark.parametrize(

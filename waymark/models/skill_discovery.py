@@ -28,8 +28,7 @@ def discover_skills(vacancies: DataFrame, vocabulary: Vocabulary, min_score: flo
     that reach ``min_score``, and ``best_context`` shows the most reliable. ``vacancies``, ``companies`` and
     ``first_month`` describe the demand for it.
     """
-    texts = vacancies.select(F.array_prepend(clause_tokens("description"), CLAUSE_END).alias("words"))
-    texts = materialize(texts)
+    texts = materialize(vacancies.select(F.array_prepend(clause_tokens("description"), CLAUSE_END).alias("words")))
     fillers = materialize(_fillers(texts, materialize(_contexts(texts, vocabulary))))
     fillers = vocabulary.join(fillers, vocabulary.terms.selectExpr("alias AS term", "kind"), ["term"], "left")
     skill_uses = F.sum(F.when(F.col("kind") == "skill", F.col("count")))
@@ -59,7 +58,8 @@ def discover_skills(vacancies: DataFrame, vocabulary: Vocabulary, min_score: flo
             F.min("publish_month").alias("first_month"),
         )
     )
-    return scored.where(F.col("score") >= min_score).select("term", "score", "contexts", "best_context").join(demand, "term")
+    accepted = scored.where(F.col("score") >= min_score)
+    return accepted.select("term", "score", "contexts", "best_context").join(demand, "term")
 
 
 def _contexts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:

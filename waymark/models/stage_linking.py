@@ -107,7 +107,9 @@ def link_by_rates(delivery_stages: DataFrame, leads: DataFrame, rates: Rates) ->
 
 def _triggers(leads: DataFrame) -> DataFrame:
     created = F.col("sales_creation_date")
-    later = (F.when(F.col(name).isNotNull(), F.greatest(name, created)) for name in ("new_signing_date", "delivery_start"))
+    later = (
+        F.when(F.col(name).isNotNull(), F.greatest(name, created)) for name in ("new_signing_date", "delivery_start")
+    )
     moments = F.posexplode(F.array(created, *later)).alias("kind", "triggered_at")
     return leads.select("macro_id", moments, "sales_stage_id").dropna()
 

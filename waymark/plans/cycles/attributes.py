@@ -68,7 +68,8 @@ def previous_per_project(
     newest_lead = F.max("sales_creation_date").alias("sales_creation_date")
     per_customer = leads.groupBy("macro_id").agg(newest_lead)
     owned = accounts.select("main_id", "macro_id", "project_id")
-    per_project = lookup(owned, per_customer, ["macro_id"], "inner", hot_customers).groupBy("project_id").agg(newest_lead)
+    projects = lookup(owned, per_customer, ["macro_id"], "inner", hot_customers)
+    per_project = projects.groupBy("project_id").agg(newest_lead)
 
     entries = lookup(history.select("project_id", *_ENTRY_RANK), per_project, ["project_id"], "inner", hot_projects)
     earlier = entries.where(local_time("created_at", rules.time_zone) < F.col("sales_creation_date"))

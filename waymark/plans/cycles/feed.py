@@ -27,7 +27,8 @@ def publish_cycle_changes(
     only the customers it can affect. Cutoffs that the table has passed are skipped, so a run can be repeated, or
     resumed after a stop. With a target in the catalog, other jobs can read both tables by name. Returns the feed.
     """
-    sources.check(*CRM_TABLES, *["crm_changes"] * bool(cutoffs))
+    if cutoffs:
+        sources.check(*CRM_TABLES, "crm_changes")
     stored = StoredCycles(sources.spark, target, rules)
     feed = AppendLog(sources.spark, f"{target}/feed", FEED_SCHEMA)
     for cutoff in (*sorted(set(cutoffs)), None):
@@ -50,11 +51,12 @@ def differences(older: DataFrame, newer: DataFrame) -> DataFrame:
 
     A deleted cycle shows its older values and any other its newer ones. ``crm_url`` is never compared.
     """
-    sides = (rows.select("sales_stage_id", F.struct("*").alias(name)) for name, rows in (("old", older), ("new", newer)))
+    before = older.select("sales_stage_id", F.struct("*").alias("old"))
+    after = newer.select("sales_stage_id", F.struct("*").alias("new"))
     old, new = F.col("old"), F.col("new")
     compared = sorted(set(newer.columns) - {"crm_url"})
     changed = F.array_compact(F.array(*(F.when(~old[name].eqNullSafe(new[name]), name) for name in compared)))
-    described = DataFrame.join(*sides, "sales_stage_id", "full").select(
+    described = before.join(after, "sales_stage_id", "full").select(
         F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated").alias("change_kind"),
         F.when(old.isNull() | new.isNull(), F.array()).otherwise(changed).alias("changed_columns"),
         F.coalesce(new, old).alias("cycle"),

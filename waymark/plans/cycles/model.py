@@ -187,7 +187,8 @@ class Cycles:
         ``incremental_needs`` uses the design rather than the proposal, since that is what gets delivered.
         """
         accounts = self.sources["crm_main"].select("main_id", "project_id", "customer_id")
-        accounts = lookup(accounts, self.previous_attributes, ["project_id"], profile=self.hot("project_id", "crm_main"))
+        hot_projects = self.hot("project_id", "crm_main")
+        accounts = lookup(accounts, self.previous_attributes, ["project_id"], profile=hot_projects)
         sized = lookup(self.with_design_size(cycles), accounts, ["main_id"], profile=self.likely_accounts)
         return sized.withColumn("incremental_needs", F.col("new_design_attributes") - F.col("original_attributes"))
 

@@ -1,8 +1,8 @@
 """Keeping a stored cycle table current by rebuilding only the customers that a load can affect.
 
 Stages, documents and events carry ``loaded_at``. Each of the three has a mark of its own, and its last load is
-read again, so a table may lag behind the others and a load may land in parts. The other six sources are compared
-with a stored digest per customer, account, project or proposal, which shows any change however it was made.
+read again if it has grown, so a table may lag behind the others and a load may land in parts. The other six sources
+are compared with a stored digest per customer, account, project or proposal, which shows a change however it was made.
 """
 
 from datetime import datetime, timedelta
@@ -115,11 +115,8 @@ class StoredCycles:
         return None
 
     def _apply(self, visible: Sources, end: datetime | None, last: Load | None) -> None:
-        marks = last.marks if last else {}
-        since = {name: timestamp_literal(datetime.fromisoformat(mark)) for name, (mark, _) in marks.items()}
-        arrived = visible.with_tables(**{name: visible[name].where(F.col("loaded_at") >= since[name]) for name in since})
-        # Taken before any cycle is built, so that whatever lands meanwhile shows as new next time.
-        marks = marks | _newest_loads(arrived)
+        # Both are taken before any cycle is built, so that whatever lands meanwhile shows as new next time.
+        arrived, marks = _arrivals(visible, last.marks if last else {})
         changes = materialize(_digest_changes(visible, self._digests.read()))
 
         number = max(table.next_number() for table in (self._journal, self._rebuilt))
@@ -169,7 +166,8 @@ class StoredCycles:
 
         # A project's previous size follows its newest lead, whichever of its customers that belongs to.
         accounts = visible["crm_main"]
-        projects = restrict_to(accounts, active, "macro_id").select("project_id").union(changed("project_id", "project"))
+        projects = restrict_to(accounts, active, "macro_id").select("project_id")
+        projects = projects.union(changed("project_id", "project"))
         # Approvals count while the customer they are logged under has a lead, also for other people's documents.
         newcomers = active.join(self._newest_leads.read(), "macro_id", "left_anti").union(holders)
         causes = changes.select("kind", "key").union(newcomers.select(F.lit("approver"), "macro_id"))
@@ -224,11 +222,21 @@ class _CustomerCycles(Cycles):
         return attributes.previous_per_project(history, leads, accounts, self.rules, hot_projects=hot_projects)
 
 
-def _newest_loads(arrived: Sources) -> dict[str, list]:
-    loads = reduce(DataFrame.union, (arrived[name].select(F.lit(name), "loaded_at") for name in LOADED_TABLES))
-    sizes = loads.toDF("table", "loaded_at").groupBy("table", "loaded_at").count()
-    newest = sizes.groupBy("table").agg(F.max("loaded_at"), F.max_by("count", "loaded_at"))
-    return {table: [loaded_at.isoformat(), rows] for table, loaded_at, rows in newest.collect()}
+def _arrivals(visible: Sources, marks: dict[str, list]) -> tuple[Sources, dict[str, list]]:
+    """The sources with only the rows that may have arrived since ``marks``, and the marks that hold now."""
+    since = {name: datetime.fromisoformat(marks[name][0]) if name in marks else datetime.min for name in LOADED_TABLES}
+
+    def recent(name: str) -> DataFrame:
+        return visible[name].where(F.col("loaded_at") >= timestamp_literal(since[name]))
+
+    loads = reduce(DataFrame.union, (recent(name).select(F.lit(name).alias("table"), "loaded_at") for name in since))
+    sizes = loads.groupBy("table", "loaded_at").count().select("table", F.struct("loaded_at", "count").alias("load"))
+    now = dict(marks)
+    for name, *ends in sizes.groupBy("table").agg(F.min("load"), F.max("load")).collect():
+        oldest, now[name] = ([loaded_at.isoformat(), rows] for loaded_at, rows in ends)
+        if oldest == marks.get(name):
+            since[name] += _TICK
+    return visible.with_tables(**{name: recent(name) for name in since}), now
 
 
 def _digest_changes(sources: Sources, stored: DataFrame) -> DataFrame:
@@ -250,9 +258,11 @@ def _newest_leads(leads: DataFrame) -> DataFrame:
 def _dependencies(model: Cycles) -> DataFrame:
     """The proposals that each customer's documents name, and the other customers under whom they were approved."""
     sources = model.sources
-    named = model.documents.dropna(subset="proposal_id").select(F.lit("proposal"), F.xxhash64("proposal_id"), "macro_id")
+    naming = model.documents.dropna(subset="proposal_id")
+    named = naming.select(F.lit("proposal"), F.xxhash64("proposal_id"), "macro_id")
     approvers = sources["crm_status"].where(F.col("type") == APPROVAL).selectExpr("doc_id", "macro_id AS key").dropna()
-    docs, stages = sources["crm_docs"].select("doc_id", "stage_id"), sources["crm_stages"].select("stage_id", "macro_id")
+    docs = sources["crm_docs"].select("doc_id", "stage_id")
+    stages = sources["crm_stages"].select("stage_id", "macro_id")
     owned = lookup(docs, stages, ["stage_id"], "inner", model.hot("stage_id", "crm_docs"))
     misfiled = lookup(approvers, owned, ["doc_id"], "inner").where("key != macro_id")
     return misfiled.select(F.lit("approver").alias("kind"), "key", "macro_id").union(named).distinct()

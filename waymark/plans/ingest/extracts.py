@@ -38,8 +38,9 @@ STANDARD_KEYS = (
 ORIGIN = {"fetched_at": "timestamp_ntz", "payload_id": "bigint", "page_position": "int"}
 LOADED_POSTING_SCHEMA = SCHEMAS["job_postings"].replace("url string", "fetch_date date, url string")
 
-_POSTING_COLUMNS = ("job_id", "fetched_at", *STANDARD_KEYS[1:])
-_CSV_TYPES = dict.fromkeys(STANDARD_KEYS, "string") | ORIGIN | {"job_id": "bigint"}
+_TEXT_TYPES = dict.fromkeys(STANDARD_KEYS[1:], "string")
+_DATED_TYPES = ORIGIN | {"id": "string"} | _TEXT_TYPES
+_POSTING_TYPES = {"job_id": "bigint", "fetched_at": "timestamp_ntz"} | _TEXT_TYPES | {"published_at": "timestamp_ntz"}
 
 
 def extract_vacancies(sources: Sources, target: str, board: Board = GLOBAL_BOARD, dated: bool = True) -> DataFrame:
@@ -54,9 +55,8 @@ def extract_vacancies(sources: Sources, target: str, board: Board = GLOBAL_BOARD
         records, rejects = split_rejects(with_cells(elements))
         SnapshotTable(sources.spark, f"{target}/rejected").replace(rejects)
         extract = CsvExport(sources.spark, f"{target}/extract").replace(extract_rows(records, dated))
-    present = set(extract.columns)
-    standard = extract.select(*(key if key in present else F.lit(None).cast("string").alias(key) for key in STANDARD_KEYS))
-    return standard.withColumn("tags", F.from_json("tags", "array<string>"))
+    standard = _with_missing_keys(extract.select([key for key in STANDARD_KEYS if key in extract.columns]))
+    return standard.select(*STANDARD_KEYS).withColumn("tags", F.from_json("tags", "array<string>"))
 
 
 def with_cells(elements: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def read_extracts(spark: SparkSession, files: Iterable[File]) -> Intake:
     layouts, foreign = defaultdict(list), []
     for file in files:
         header = read_header(spark, file.path)
-        if (header[: len(ORIGIN)] == tuple(ORIGIN) and "id" in header) or set(_POSTING_COLUMNS) <= set(header):
+        if _is_dated(header) or _POSTING_TYPES.keys() <= set(header):
             layouts[header].append(literal_path(file.path))
         else:
             foreign.append(file)
@@ -119,19 +119,28 @@ def read_extracts(spark: SparkSession, files: Iterable[File]) -> Intake:
 def one_per_fetch(postings: DataFrame) -> DataFrame:
     """One row per vacancy and fetch: from the last page and position, and from a page rather than from none."""
     # Should two rows still tie and differ, the hash makes every run keep the same one.
-    order = [F.desc_nulls_last("payload_id"), F.desc("page_position"), F.xxhash64(*_POSTING_COLUMNS)]
+    order = [F.desc_nulls_last("payload_id"), F.desc("page_position"), F.xxhash64(*_POSTING_TYPES)]
     return first_per_key(postings, ["job_id", "fetched_at"], order)
 
 
-def _read_layout(spark: SparkSession, header: Sequence[str], paths: Sequence[str]) -> DataFrame:
-    is_dated = header[: len(ORIGIN)] == tuple(ORIGIN)
-    types = _CSV_TYPES if is_dated else _CSV_TYPES | {"published_at": "timestamp_ntz"}
-    places = {header.index(name): name for name in (*ORIGIN, *STANDARD_KEYS) if is_dated and name in header}
-    places = places or {header.index(name): name for name in _POSTING_COLUMNS}
-    fields = (f"{places[at]} {types[places[at]]}" if at in places else f"other_{at} string" for at in range(len(header)))
-    rows = read_csv(spark, paths, ", ".join(fields)).select(*places.values(), UNPARSED, F.input_file_name().alias("file"))
-    rows = rows.withColumn("raw_text", F.coalesce(UNPARSED, F.to_json(F.struct(*places.values()))))
-    rows = rows.withColumns({key: F.lit(None).cast("string") for key in STANDARD_KEYS if key not in rows.columns})
+def _is_dated(header: tuple[str, ...]) -> bool:
+    return header[: len(ORIGIN)] == tuple(ORIGIN) and "id" in header
+
+
+def _with_missing_keys(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({key: F.lit(None).cast("string") for key in STANDARD_KEYS if key not in rows.columns})
+
+
+def _read_layout(spark: SparkSession, header: tuple[str, ...], paths: Sequence[str]) -> DataFrame:
+    """The records of files that share a header, each with its ``problem`` if it has one."""
+    is_dated = _is_dated(header)
+    types = _DATED_TYPES if is_dated else _POSTING_TYPES
+    known = [name for name in types if name in header]
+    fields = [f"other_{place} string" for place in range(len(header))]
+    for name in known:
+        fields[header.index(name)] = f"{name} {types[name]}"
+    rows = read_csv(spark, paths, ", ".join(fields)).select(*known, UNPARSED, F.input_file_name().alias("file"))
+    rows = _with_missing_keys(rows).withColumn("raw_text", F.coalesce(UNPARSED, F.to_json(F.struct(*known))))
     if is_dated:
         rows = rows.withColumns({"job_id": to_bigint(F.col("id")), "published_at": iso_to_utc("published_at")})
 

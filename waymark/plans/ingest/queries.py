@@ -29,7 +29,8 @@ def vacancy_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vacancy_archive_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly skill demand over past postings and new responses, once those have gone through CSV into the archive."""
-    return archive.update_vacancy_archive(Sources.in_folder(spark, data_dir), scratch_folder(spark), scratch_folder(spark))
+    sources = Sources.in_folder(spark, data_dir)
+    return archive.update_vacancy_archive(sources, scratch_folder(spark), extracts=scratch_folder(spark))
 
 
 def vacancy_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,10 @@ def role_areas(openings: DataFrame) -> DataFrame:
         "role_region": (role, F.col("regions")),
         "role_place": (role, F.col("places")),
     }
-    cells = (F.struct(F.lit(name).alias("grain"), by.alias("role"), areas.alias("areas")) for name, (by, areas) in levels.items())
+    cells = (
+        F.struct(F.lit(name).alias("grain"), by.alias("role"), areas.alias("areas"))
+        for name, (by, areas) in levels.items()
+    )
     counted = (
         openings.select(F.inline(F.array(*cells)), "regional_only", "on_both")
         .withColumn("area", F.explode("areas"))

@@ -62,7 +62,8 @@ def publish_role_regions(
     spark, opening = sources.spark, ["opening_source", "opening_id"]
     fields = ("title", "company", "location", "published_at")
     with scratch_scope(spark):
-        records, rejects = split_rejects(read_vacancies(sources["job_payloads"], [global_board, regional_board], fields))
+        pages = sources["job_payloads"]
+        records, rejects = split_rejects(read_vacancies(pages, [global_board, regional_board], fields))
         SnapshotTable(spark, f"{target}/rejected").replace(rejects)
         vacancies = newest_records(records, ["source", "job_id"]).select("source", "job_id", *fields)
         listings = materialize(with_openings(vacancies, regional_board.source, global_board.source, within_days))

@@ -15,7 +15,7 @@ from waymark.sources.scratch import materialize
 
 UNREADABLE = "unreadable"
 # ISO 4217 codes, and the signs that stand for one unless a code says otherwise.
-CURRENCY_CODES = "ARS AUD BRL CAD CHF CLP CNY COP CZK DKK EUR GBP HKD INR JPY MXN NOK NZD PEN PLN SEK SGD USD ZAR".split()
+CURRENCY_CODES = "ARS AUD BRL CAD CHF CLP CNY COP CZK DKK EUR GBP HKD INR JPY MXN NOK NZD PEN PLN SEK SGD USD".split()
 CURRENCY_SIGNS = {
     "$": "USD",
     "us$": "USD",
@@ -56,7 +56,9 @@ _CURRENCY = f"(?:{_CODE}|{_SIGN})"
 _NUMBER = r"(?<![\d.,])(?:\d{1,3}(?:[,.' ]\d{3}(?!\d))++|\d++)(?:[.,]\d{1,2}+)?(?![.,]?\d)(?: ?k(?!\p{L}))?"
 _PERIOD_WORD = rf"(?<!\p{{L}})(?:{_any_of(_PER_YEAR)})(?!\p{{L}})"
 _PERIOD_BEFORE = r"(?:(?<![\p{L}-])(?:annual|yearly|monthly|weekly|daily|hourly)(?: (?:pay|rate|salary))?(?::| of)? )?"
-_PERIOD_AFTER = rf"(?:(?: gross| net)?(?:(?: ?/ ?| per )\p{{L}}++| \(?(?:an? |al |por )?{_PERIOD_WORD}| [\p{{L}}-]+ly\b))?"
+# Unknown periods, as in "per quarter" or "fortnightly", belong to the offer too, and make it unreadable.
+_PERIOD = rf"(?: ?/ ?| per )\p{{L}}++| \(?(?:an? |al |por )?{_PERIOD_WORD}| [\p{{L}}-]+ly\b"
+_PERIOD_AFTER = f"(?:(?: gross| net)?(?:{_PERIOD}))?"
 _AMOUNT = rf"(?:{_CURRENCY} ?){{0,2}}{_NUMBER}\+?(?: ?{_CURRENCY}(?! ?\d)){{0,2}}{_PERIOD_AFTER}"
 _OFFER = rf"{_PERIOD_BEFORE}{_AMOUNT}(?: ?(?:[-–—]|to|and) ?{_AMOUNT})?(?: \(?{_CODE}(?! ?\d))?"
 

@@ -34,7 +34,7 @@ class Vocabulary:
         return sorted({row.label for row in self.of_kind(kind).select("label").collect()})
 
     def join(self, rows: DataFrame, derived: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join to a table with a few rows per term: by broadcast if the vocabulary is small, else splitting hot keys."""
+        """Join to a table with a few rows per term: by broadcast if there are few terms, else splitting hot keys."""
         if self._size.terms <= MAX_BROADCAST_TERMS:
             return rows.join(F.broadcast(derived), list(on), how)
         return lookup(rows, derived, on, how)

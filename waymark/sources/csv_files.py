@@ -54,7 +54,8 @@ def read_csv(spark: SparkSession, location: str | Sequence[str], schema: str) ->
     Empty fields are null. A record that does not fit has its raw text in the extra column ``UNPARSED``.
     """
     fields = StructType.fromDDL(f"{schema}, {UNPARSED} string")
-    return _reader(spark, len(fields)).csv(location, fields, columnNameOfCorruptRecord=UNPARSED, recursiveFileLookup=True)
+    reader = _reader(spark, len(fields))
+    return reader.csv(location, fields, columnNameOfCorruptRecord=UNPARSED, recursiveFileLookup=True)
 
 
 class CsvExport(SnapshotTable):
@@ -65,7 +66,8 @@ class CsvExport(SnapshotTable):
 
     def _load(self, folder: str, written: StructType | None = None) -> DataFrame:
         names = written.names if written else read_header(self.spark, next(list_files(self.spark, folder)).path)
-        return _reader(self.spark, len(names)).csv(folder, StructType([StructField(name, StringType()) for name in names]))
+        as_text = StructType([StructField(name, StringType()) for name in names])
+        return _reader(self.spark, len(names)).csv(folder, as_text)
 
     def _view_query(self) -> None:
         """A view cannot state the dialect, so an export is only files."""

@@ -33,15 +33,15 @@ def track_first_approvals(sources: Sources, target: str, rules: CycleRules = DEF
     """Keep each document's first and last approval, in local time, for customers who have a lead."""
     sources.check(*LEAD_TABLES)
     spans = KeyedTable(sources.spark, target, _SPAN_SCHEMA, ["doc_id"], sort_by="doc_id")
+    ends = {"doc_approved_date": F.min, "last_approved_date": F.max}
 
     def fold(rows: DataFrame) -> DataFrame:
-        ends = {"doc_approved_date": F.min, "last_approved_date": F.max}
         return rows.groupBy("doc_id").agg(*(end(name).alias(name) for name, end in ends.items()))
 
     def merge_batch(events: DataFrame, number: int) -> None:
         leads = leads_among(narrow(sources["crm_stages"], events, "macro_id"), sources, rules)
         approvals = lead_customer_approvals(events, leads, rules)
-        moments = approvals.selectExpr("doc_id", "approved_at AS doc_approved_date", "approved_at AS last_approved_date")
+        moments = approvals.withColumns(dict.fromkeys(ends, F.col("approved_at")))
         merge_into(spans, moments, number, fold)
 
     drain(sources.stream("crm_status").where(F.col("type") == APPROVAL).drop("loaded_at"), target, merge_batch)
