@@ -61,6 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     while size := edges.count():
         stars = _contract_pieces(_pieces(edges, size, ["a", "b"]), seed=len(levels))
+        if _piece_count(edges, size) == 1:
+            levels.append(materialize(stars.toDF("node", "component")))
+            break
         # A node has at most one root per piece.
         level = materialize(stars.groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("roots")))
         levels.append(level.select("node", F.col("roots")[0].alias("component")))
@@ -105,11 +108,15 @@ def tree_roots(nodes: DataFrame, node: str, parent: str, locality: Sequence[str]
     raise ValueError(f"Following {parent} leads into a loop")
 
 
-def _pieces(rows: DataFrame, size: int, order: Sequence[str]) -> DataFrame:
+def _piece_count(rows: DataFrame, size: int) -> int:
     spark = rows.sparkSession
     needed = size / int(spark.conf.get(GRAPH_ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
     useful = min(shuffle_partitions(spark), size / _MIN_ROWS_PER_TASK)
-    return rows.repartitionByRange(math.ceil(max(1, needed, useful)), *order)
+    return math.ceil(max(1, needed, useful))
+
+
+def _pieces(rows: DataFrame, size: int, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(_piece_count(rows, size), *order)
 
 
 def _contract_pieces(edges: DataFrame, seed: int) -> DataFrame:

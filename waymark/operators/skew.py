@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.operators.selection import key_ranges
@@ -101,10 +101,10 @@ def find_hot_keys(*profiles: KeyProfile) -> None:
     ]
     sizes = defaultdict(dict)
     if drawn:
-        rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("count")))
         counts = reduce(DataFrame.union, drawn).groupingSets([["number", "hash"], ["number"]], "number", "hash").count()
-        frequent = counts.where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)).withColumn("rank", rank)
-        for number, key_hash, size, _ in frequent.where(F.col("rank") <= most_keys + 1).collect():
+        frequent = counts.where(F.col("count") >= min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY))
+        # A key that misses this cut is smaller than one that a larger table takes in its stride.
+        for number, key_hash, size in frequent.orderBy(F.desc("count")).take(len(drawn) * (most_keys + 1)):
             sizes[number][key_hash] = size
     for number, sample in enumerate(pending):
         total = sizes[number].pop(None, 0)
