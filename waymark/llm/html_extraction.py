@@ -7,6 +7,8 @@ together with the siblings that look like more of the same. Pages are independen
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,9 @@ CONTENT_WORDS = frozenset("article articlebody body content entry main post stor
 _PARAGRAPH_TAGS = HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
-_SIBLING_SHARE = 0.2
+_INHERITED_SHARE = 0.7
+_FULL_PARAGRAPH_POINTS = 5
+_SIBLING_SHARE = 0.3
 _RIVAL_SHARE = 0.75
 _LINK_LIST_DENSITY = 0.5
 
@@ -55,6 +59,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(source: str) -> str:
     """The article in one page."""
     page = Page(source, hides=_is_furniture)
+    # A wrapper around the article may be named after something else that it holds, as in content-sidebar-wrap.
+    marked = next(filter(_marks_hidden_article, page.elements), None)
+    if wrappers := {(each.tag, each.attributes) for each in _ancestors(marked)}:
+        page = Page(source, lambda each: (each.tag, each.attributes) not in wrappers and _is_furniture(each))
     scores = _Scores(page)
     kept = scores.article()
     for element in page.elements:
@@ -73,7 +81,7 @@ class _Scores:
 
     def __init__(self, page: Page):
         self._page = page
-        self._points, self._length, self._linked = Counter(), Counter(), Counter()
+        self._points, self._own_points, self._length, self._linked = Counter(), Counter(), Counter(), Counter()
         for block in page.blocks:
             self._length[block.container] += len(block.text)
             self._linked[block.container] += block.linked
@@ -85,39 +93,46 @@ class _Scores:
 
     def article(self) -> set[Element]:
         """The best container, and those of its siblings that continue it."""
-        discarded = set()
-        for element in self._page.elements:
-            if element.parent in discarded or self._is_small_form(element):
-                discarded.add(element)
-        scores = {element: self._score(element) for element in self._points if element not in discarded}
+        scores = self._scores()
         best = max(scores, key=scores.get, default=None)
         if best is None or not scores[best]:
             return set()
-        least = _SIBLING_SHARE * scores[best]
+        points = self._points[best]
         rivals = [element for element, score in scores.items() if score >= _RIVAL_SHARE * scores[best]]
-        best = _enclosing(best, "article") or _shared_ancestor(best, rivals)
+        articles = [element for element in (best, *_ancestors(best)) if element.tag == "article"]
+        best = articles[-1] if articles else _shared_ancestor(best, rivals)
         while best.parent and self._length[best.parent] == self._length[best] and best.tag not in CONTENT_TAGS:
             best = best.parent
         siblings = (element for element in self._page.elements if element.parent is best.parent)
-        return {best, *(element for element in siblings if self._continues(element, best, least))}
+        return {best, *(element for element in siblings if self._continues(element, best, points))}
 
     def is_clutter(self, element: Element) -> bool:
-        """Whether an element inside the article is a form or a list of links."""
+        """Whether an element inside the article is a form, a list of links, or another article, such as a reply."""
         is_link_list = element.tag in ("div", "ol", "section", "ul") and self._density(element) > _LINK_LIST_DENSITY
-        return is_link_list or self._is_small_form(element)
+        return is_link_list or element.tag == "article" or self._is_small_form(element)
 
     def _pass_up(self, block: Block) -> None:
-        points = min(len(block.text) / 25, 1) + min(len(block.text) / 100, 3) + sum(map(block.text.count, ",，、"))
-        ancestor = block.container.parent if block.container.tag in _PARAGRAPH_TAGS else block.container
+        points = min(len(block.text) / 25, 1) + min(len(block.text) / 100, 10) + sum(map(block.text.count, ",，、"))
+        ancestor = block.container.parent.container if block.container.tag in _PARAGRAPH_TAGS else block.container
+        self._own_points[ancestor] += points
         for share in _ANCESTOR_SHARES:
-            if ancestor is None:
+            self._points[ancestor] += share * points
+            if ancestor.parent is None:
                 break
-            self._points[ancestor.container] += share * points
-            ancestor = ancestor.container.parent
+            ancestor = ancestor.parent.container
 
-    def _score(self, element: Element) -> float:
-        marked = element.tag in CONTENT_TAGS or not CONTENT_WORDS.isdisjoint(_naming_words(_attributes(element)))
-        return (self._points[element] + _CONTENT_BONUS * marked) * (1 - self._density(element))
+    def _scores(self) -> dict[Element, float]:
+        """Points less link density. Paragraphs of its own in or under an element marked as content earn a bonus."""
+        scores, bonus, in_forms = {}, Counter(), set()
+        for element in self._page.elements:
+            if element.parent in in_forms or self._is_small_form(element):
+                in_forms.add(element)
+            elif element in self._length:
+                bonus[element] = _CONTENT_BONUS if _is_content(element) else bonus[element.parent] * _INHERITED_SHARE
+                if element in self._points:
+                    earned = bonus[element] * min(1, self._own_points[element] / _FULL_PARAGRAPH_POINTS)
+                    scores[element] = (self._points[element] + earned) * (1 - self._density(element))
+        return scores
 
     def _density(self, element: Element) -> float:
         return self._linked[element] / max(self._length[element], 1)
@@ -126,37 +141,44 @@ class _Scores:
         # Some frameworks wrap the whole page in a form.
         return element.tag == "form" and self._length[element] < max(250, self._length[self._page.elements[0]] / 2)
 
-    def _continues(self, sibling: Element, best: Element, least: float) -> bool:
+    def _continues(self, sibling: Element, best: Element, best_points: float) -> bool:
         if not self._length[sibling] or self.is_clutter(sibling):
             return False
-        if sibling.tag == "h1":
-            return True
-        if best.tag in CONTENT_TAGS:
-            return sibling.tag == best.tag and self._points[sibling] >= least
+        if best.tag in CONTENT_TAGS or sibling.tag == "h1":
+            return sibling.tag == "h1"
         if sibling.tag in _PARAGRAPH_TAGS:
             return self._density(sibling) < 0.25
-        alike = sibling.tag == best.tag and sibling.attributes == best.attributes
-        points = self._points[sibling] * (1 - self._density(sibling))
-        return points >= least or alike and (best.tag == "section" or bool(best.attributes))
+        if (sibling.tag, sibling.attributes) == (best.tag, best.attributes) and (best.attributes or best.tag != "div"):
+            return True
+        # Its own paragraphs must earn the points, or a list of comments would pass for more of the article.
+        return self._own_points[sibling] * (1 - self._density(sibling)) >= _SIBLING_SHARE * best_points
 
 
-def _enclosing(element: Element | None, *tags: str) -> Element | None:
-    while element and element.tag not in tags:
-        element = element.parent
-    return element
+def _ancestors(element: Element | None) -> Iterator[Element]:
+    while element and (element := element.parent):
+        yield element
+
+
+def _near_ancestors(element: Element) -> Iterator[Element]:
+    return islice(_ancestors(element), len(_ANCESTOR_SHARES))
 
 
 def _shared_ancestor(best: Element, rivals: list[Element]) -> Element:
-    """The nearest ancestor that holds three or more top containers, as when an article comes in sections."""
-    held = Counter(ancestor for rival in rivals for ancestor in _near_ancestors(rival))
+    """The nearest ancestor of three or more top containers like the best, as when an article comes in sections."""
+    alike = (rival for rival in rivals if (rival.tag, rival.attributes) == (best.tag, best.attributes))
+    held = Counter(ancestor for rival in alike for ancestor in _near_ancestors(rival))
     return next((ancestor for ancestor in _near_ancestors(best) if held[ancestor] >= 3 and ancestor.parent), best)
 
 
-def _near_ancestors(element: Element) -> list[Element]:
-    ancestors = []
-    while (element := element.parent) and len(ancestors) < len(_ANCESTOR_SHARES):
-        ancestors.append(element)
-    return ancestors
+def _marks_hidden_article(element: Element) -> bool:
+    if element.tag == "h1":
+        return any(ancestor.hidden and ancestor.tag == "article" for ancestor in _near_ancestors(element))
+    return element.hidden and element.tag == "main"
+
+
+def _is_content(element: Element) -> bool:
+    is_named = element.container is element and not CONTENT_WORDS.isdisjoint(_naming_words(_attributes(element)))
+    return is_named or element.tag in CONTENT_TAGS
 
 
 def _is_furniture(element: Element) -> bool:
