@@ -59,6 +59,21 @@ def test_the_process_reports_share_one_run(spark, awkward_dir, tmp_path):
         assert_matches_sql(SnapshotTable(spark, f"{tmp_path}/{table}").read(), sql_definition(definition), awkward_dir)
 
 
+def test_the_demand_reports_share_one_classification_and_appear_in_the_catalog(spark, awkward_dir, database):
+    cli.main(["job", "publish_demand_reports", "--data", awkward_dir, "--target", f"catalog:{database}.jobs"])
+    reports = {table.name.removeprefix("jobs_") for table in spark.catalog.listTables(database)} - {"vacancies"}
+    assert len(reports) == 8
+    for report in reports:
+        assert_matches_sql(spark.table(f"{database}.jobs_{report}"), sql_definition(report), awkward_dir)
+
+
+def test_a_stream_reads_and_writes_catalog_tables(spark, awkward_dir, database):
+    spark.read.parquet(f"{awkward_dir}/crm_project_history.parquet").write.saveAsTable(f"{database}.history")
+    source = f"crm_project_history=catalog:{database}.history"
+    cli.main(["job", "track_project_state", "--source", source, "--target", f"catalog:{database}.projects"])
+    assert_matches_sql(spark.table(f"{database}.projects"), sql_definition("stream_project_state"), awkward_dir)
+
+
 def test_a_query_is_published_with_its_parameters(spark, sample_dir, tmp_path, capsys):
     query = ["query", "top_skills_by_role_region", "--data", sample_dir]
     cli.main([*query, "--set", "top=2", "--csv", "--target", str(tmp_path)])

@@ -28,7 +28,10 @@ def discover_skills(vacancies: DataFrame, vocabulary: Vocabulary, min_score: flo
     that reach ``min_score``, and ``best_context`` shows the most reliable. ``vacancies``, ``companies`` and
     ``first_month`` describe the demand for it.
     """
-    texts = materialize(vacancies.select(F.array_prepend(clause_tokens("description"), CLAUSE_END).alias("words")))
+    details = ["job_id", "employer", "publish_month"]
+    tokens = F.array_prepend(clause_tokens("description"), CLAUSE_END).alias("words")
+    vacancies = materialize(vacancies.select(*details, "title", "tags", tokens))
+    texts = vacancies.select("words")
     fillers = materialize(_fillers(texts, materialize(_contexts(texts, vocabulary))))
     fillers = vocabulary.join(fillers, vocabulary.terms.selectExpr("alias AS term", "kind"), ["term"], "left")
     skill_uses = F.sum(F.when(F.col("kind") == "skill", F.col("count")))
@@ -49,7 +52,7 @@ def discover_skills(vacancies: DataFrame, vocabulary: Vocabulary, min_score: flo
     uses = proposed.occurrences(texts, ["skill"]).groupBy(F.col("alias").alias("term")).count()
     scored = promising.join(uses, "term").withColumn("score", F.expr("round(support / count, 6)"))
     demand = (
-        proposed.classify(vacancies, "skill", keep=["job_id", "employer", "publish_month"])
+        proposed.classify(vacancies.withColumn("description", F.array_join("words", " ")), "skill", keep=details)
         .withColumn("term", F.explode("skills"))
         .groupBy("term")
         .agg(

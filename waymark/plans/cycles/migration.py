@@ -9,7 +9,7 @@ from waymark.plans.cycles.model import LEAD_TABLES, Cycles
 from waymark.plans.cycles.rules import DEFAULT_RULES, MILESTONE_DOCUMENTS, SHARED_MILESTONES, CycleRules
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import materialize, scratch_scope
-from waymark.sources.tables import SnapshotTable
+from waymark.sources.tables import publish_all
 
 
 class MigrationError(ValueError):
@@ -32,10 +32,10 @@ def migrate_to_unified_stages(sources: Sources, target: str, rules: CycleRules =
         documents = materialize(with_dispositions(staged))
         _check_each_once(staged, documents)
 
-        SnapshotTable(spark, f"{target}/stages").replace(stages.dropna(subset="sales_stage_id"))
-        is_unlinked = F.col("disposition") == "unlinked"
-        unlinked = SnapshotTable(spark, f"{target}/unlinked").replace(documents.where(is_unlinked))
-        return SnapshotTable(spark, f"{target}/documents").replace(documents.where(~is_unlinked)).union(unlinked)
+        is_linked = F.col("sales_stage_id").isNotNull()
+        moved, unlinked = documents.where(is_linked), documents.where(~is_linked)
+        moved, unlinked, _ = publish_all(target, documents=moved, unlinked=unlinked, stages=stages.where(is_linked))
+        return moved.union(unlinked)
 
 
 def unified_stages(leads: DataFrame, links: DataFrame) -> DataFrame:

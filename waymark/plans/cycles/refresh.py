@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.concurrency import concurrently
 from waymark.functions.times import timestamp_literal
 from waymark.operators.skew import lookup, restrict_to
 from waymark.plans.cycles import attributes, milestones
@@ -116,8 +117,11 @@ class StoredCycles:
 
     def _apply(self, visible: Sources, end: datetime | None, last: Load | None) -> None:
         # Both are taken before any cycle is built, so that whatever lands meanwhile shows as new next time.
-        arrived, marks = _arrivals(visible, last.marks if last else {})
-        changes = materialize(_digest_changes(visible, self._digests.read()))
+        (arrived, marks), changes = concurrently(
+            visible.spark,
+            lambda: _arrivals(visible, last.marks if last else {}),
+            lambda: materialize(_digest_changes(visible, self._digests.read())),
+        )
 
         number = max(table.next_number() for table in (self._journal, self._rebuilt))
         unfinished = range(last.number + 1 if last else 0, number)
@@ -139,18 +143,25 @@ class StoredCycles:
         self._rebuilt.append(self._rebuilt.read(), number)
         model = Cycles(visible, self.rules)
         table = model.table
-        self._newest_leads.upsert(_newest_leads(model.leads), number)
-        self._dependencies.append(_dependencies(model), number)
-        self.cycles.upsert(table, number)
+        concurrently(
+            visible.spark,
+            lambda: self.cycles.upsert(table, number),
+            lambda: self._newest_leads.upsert(_newest_leads(model.leads), number),
+            lambda: self._dependencies.append(_dependencies(model), number),
+        )
 
     def _rebuild(self, visible: Sources, customers: DataFrame, number: int) -> None:
         model = _CustomerCycles(visible, self.rules, customers, self._newest_leads)
         self._newest_leads.upsert(_newest_leads(model.leads), number, withdrawn=customers)
-        self._dependencies.append(_dependencies(model), number)
+        table = model.table
         # A stage stops being a lead only when its customer loses the last account.
         stages, holders = model.sources["crm_stages"], model.sources["crm_main"].select("macro_id").distinct()
         orphans = lookup(stages, holders, ["macro_id"], "left_anti", model.hot("macro_id", "crm_stages"))
-        self.cycles.upsert(model.table, number, withdrawn=orphans.selectExpr("stage_id AS sales_stage_id"))
+        concurrently(
+            visible.spark,
+            lambda: self.cycles.upsert(table, number, withdrawn=orphans.selectExpr("stage_id AS sales_stage_id")),
+            lambda: self._dependencies.append(_dependencies(model), number),
+        )
 
     def _affected(self, visible: Sources, arrived: Sources, changes: DataFrame) -> DataFrame:
         """The ``macro_id`` of every customer with a cycle that the arrived rows or changed digests may alter."""
@@ -189,22 +200,26 @@ class _CustomerCycles(Cycles):
     """
 
     def __init__(self, sources: Sources, rules: CycleRules, customers: DataFrame, newest_leads: KeyedTable):
-        def own(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-            return materialize(restrict_to(rows, wanted.select(key), key))
-
-        stages, accounts = (own(sources[name], customers, "macro_id") for name in ("crm_stages", "crm_main"))
-        docs = own(sources["crm_docs"], stages, "stage_id")
-        narrowed = sources.with_tables(
-            crm_stages=stages,
-            crm_main=accounts,
-            crm_docs=docs,
-            crm_status=own(sources["crm_status"].where(F.col("type") == APPROVAL), docs, "doc_id"),
-            crm_deliveries=own(sources["crm_deliveries"], accounts, "main_id"),
-            crm_project_history=own(sources["crm_project_history"], accounts, "project_id"),
-            crm_macros=restrict_to(sources["crm_macros"], customers, "macro_id"),
-            crm_contracts=restrict_to(sources["crm_contracts"], customers, "macro_id"),
-        )
-        super().__init__(narrowed, rules)
+        tables = {name: sources[name] for name in CRM_TABLES}
+        tables["crm_status"] = tables["crm_status"].where(F.col("type") == APPROVAL)
+
+        def narrow(name: str, wanted: DataFrame, key: str) -> DataFrame:
+            tables[name] = materialize(restrict_to(tables[name], wanted, key))
+            return tables[name]
+
+        def follow_stages() -> None:
+            docs = narrow("crm_docs", narrow("crm_stages", customers, "macro_id"), "stage_id")
+            narrow("crm_status", docs, "doc_id")
+
+        def follow_accounts() -> None:
+            accounts = narrow("crm_main", customers, "macro_id")
+            narrow("crm_deliveries", accounts, "main_id")
+            narrow("crm_project_history", accounts, "project_id")
+
+        concurrently(sources.spark, follow_stages, follow_accounts)
+        for name in ("crm_macros", "crm_contracts"):
+            tables[name] = restrict_to(tables[name], customers, "macro_id")
+        super().__init__(sources.with_tables(**tables), rules)
         self._newest_leads = newest_leads
         self._all_accounts = sources["crm_main"]
 

@@ -17,7 +17,7 @@ from waymark.sources.boards import (
 )
 from waymark.sources.catalog import Sources
 from waymark.sources.scratch import scratch_scope
-from waymark.sources.tables import KeyedTable, SnapshotTable
+from waymark.sources.tables import KeyedTable, publish_all
 
 MERGED_FIELDS = ("title", "company", "location", "description", "work_mode", "published_at")
 
@@ -37,9 +37,8 @@ def merge_boards(sources: Sources, target: str, boards: Sequence[Board] = BOARDS
     sources.check("job_payloads")
     with scratch_scope(sources.spark):
         records, rejects = split_rejects(read_vacancies(sources["job_payloads"], boards, MERGED_FIELDS))
-        SnapshotTable(sources.spark, f"{target}/rejected").replace(rejects)
         merged = newest_records(records, ["source", "job_id"]).select("source", "job_id", *MERGED_FIELDS, "fetched_at")
-        return SnapshotTable(sources.spark, f"{target}/vacancies").replace(merged)
+        return publish_all(target, vacancies=merged, rejected=rejects)[0]
 
 
 def upsert_vacancies(sources: Sources, target: str, board: Board = GLOBAL_BOARD) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.plans.market.demand import cube, rank_by_vacancies, role_areas, vacancy_shares
+from waymark.plans.market import demand, salaries, trends
 from waymark.plans.market.duplicates import with_openings
 from waymark.plans.market.vacancies import Market
 from waymark.plans.market.vocabulary import Vocabulary
@@ -11,7 +11,7 @@ from waymark.sources.boards import GLOBAL_BOARD, REGIONAL_BOARD, Board, newest_r
 from waymark.sources.catalog import Sources
 from waymark.sources.csv_files import CsvExport
 from waymark.sources.scratch import materialize, scratch_scope
-from waymark.sources.tables import SnapshotTable
+from waymark.sources.tables import SnapshotTable, publish_all
 
 # Each summary file, with the SQL for a cleaned vacancy's labels in it.
 DIMENSIONS = {"skill": "skills", "role": "array(role)", "place": "places", "region": "regions"}
@@ -30,18 +30,20 @@ def publish_market_report(sources: Sources, target: str, board: Board = GLOBAL_B
     pages = sources["job_payloads"].where(F.col("source") == board.source)
     with scratch_scope(spark):
         records, rejects = split_rejects(read_vacancies(pages, [board]))
-        SnapshotTable(spark, f"{target}/rejected").replace(rejects)
         classified = Vocabulary(sources["job_terms"]).classify(
             newest_records(records, ["job_id"]), "skill", "role", "place", keep=_KEPT_FIELDS
         )
-        vacancies = SnapshotTable(spark, f"{target}/vacancies").replace(classified)
+        vacancies, _ = publish_all(target, vacancies=classified, rejected=rejects)
+
+    skills = vacancies.select("job_id", F.explode("skills").alias("skill"))
+    summary, _ = publish_all(target, summary=summarise(vacancies), skills=skills)
 
-    SnapshotTable(spark, f"{target}/skills").replace(vacancies.select("job_id", F.explode("skills").alias("skill")))
-    summary = SnapshotTable(spark, f"{target}/summary").replace(summarise(vacancies))
-    for dimension in DIMENSIONS:
+    def ranking(dimension: str) -> DataFrame:
         # No longer than the vocabulary, so each summary is one sorted file.
-        labels = summary.where(F.col("dimension") == dimension).drop("dimension").coalesce(1)
-        CsvExport(spark, f"{target}/{dimension}_summary").replace(labels.sortWithinPartitions("demand_rank", "label"))
+        labels = summary.where(F.col("dimension") == dimension).drop("dimension")
+        return labels.coalesce(1).sortWithinPartitions("demand_rank", "label")
+
+    publish_all(target, CsvExport, **{f"{dimension}_summary": ranking(dimension) for dimension in DIMENSIONS})
     return summary
 
 
@@ -73,18 +75,43 @@ def publish_role_regions(
         openings = openings.join(copied, opening, "left").withColumns(
             {"regional_only": F.col("opening_source") == regional_board.source, "on_both": F.col("is_copy").isNotNull()}
         )
-        return SnapshotTable(spark, f"{target}/role_regions").replace(role_areas(openings))
+        return SnapshotTable(spark, f"{target}/role_regions").replace(demand.role_areas(openings))
+
+
+def publish_demand_reports(sources: Sources, target: str, top: int = 5) -> DataFrame:
+    """Classify the stored postings once into ``target/vacancies``, and publish the demand reports from that table.
+
+    No report reads a description again. Returns the classified vacancies.
+    """
+    sources.check("job_postings", "job_terms")
+    market = Market(sources)
+    classified = market.classified("skill", "role", "place", keep=["employer", "work_mode", "publish_month", "salary"])
+    vacancies = SnapshotTable(sources.spark, f"{target}/vacancies").replace(classified)
+    with scratch_scope(sources.spark):
+        publish_all(
+            target,
+            skill_demand=demand.skill_ranking(vacancies, market.vocabulary),
+            role_volume=demand.role_ranking(vacancies),
+            region_share=demand.regional_spread(vacancies),
+            top_skills_by_role_region=demand.top_skills(vacancies, top),
+            tool_family_share=demand.family_shares(vacancies, market.vocabulary),
+            skill_trends=trends.monthly_skill_shares(vacancies),
+            role_place_trends=trends.monthly_role_places(vacancies),
+            salary_by_role=salaries.pay_by_role(vacancies),
+        )
+    return vacancies
 
 
 def publish_demand_cube(sources: Sources, target: str) -> DataFrame:
     """Publish the stored postings' distinct vacancies for every combination of skill, role and place."""
     sources.check("job_postings", "job_terms")
-    return SnapshotTable(sources.spark, target).replace(cube(Market(sources).classified("skill", "role", "place")))
+    classified = Market(sources).classified("skill", "role", "place")
+    return SnapshotTable(sources.spark, target).replace(demand.cube(classified))
 
 
 def summarise(vacancies: DataFrame) -> DataFrame:
     """Count, share and rank of every label in each of ``DIMENSIONS``."""
     lists = F.create_map(*(part for name, labels in DIMENSIONS.items() for part in (F.lit(name), F.expr(labels))))
     labelled = vacancies.select(F.explode(lists).alias("dimension", "labels"))
-    shares = vacancy_shares(labelled, "labels", "label", "dimension")
-    return shares.drop("total").withColumn("demand_rank", rank_by_vacancies("dimension"))
+    shares = demand.vacancy_shares(labelled, "labels", "label", "dimension")
+    return shares.drop("total").withColumn("demand_rank", demand.rank_by_vacancies("dimension"))

@@ -16,7 +16,12 @@ from waymark.plans.ingest.archive import update_vacancy_archive
 from waymark.plans.ingest.extracts import extract_vacancies, load_extracts
 from waymark.plans.ingest.inspection import validate_payloads
 from waymark.plans.ingest.merging import merge_boards, upsert_vacancies
-from waymark.plans.market.report import publish_demand_cube, publish_market_report, publish_role_regions
+from waymark.plans.market.report import (
+    publish_demand_cube,
+    publish_demand_reports,
+    publish_market_report,
+    publish_role_regions,
+)
 from waymark.plans.process.publish import publish_event_log, publish_process_reports
 from waymark.streaming.alerts import track_review_turnaround, track_stalled_leads
 from waymark.streaming.approvals import track_daily_approvals, track_first_approvals, track_stage_progress
@@ -45,6 +50,7 @@ JOBS = {
         upsert_vacancies,
         publish_market_report,
         publish_role_regions,
+        publish_demand_reports,
         publish_demand_cube,
         track_first_approvals,
         track_stage_progress,

@@ -13,12 +13,14 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waymark.concurrency import concurrently
 from waymark.operators.selection import first_per_key, key_ranges
 from waymark.operators.skew import restrict_to
 from waymark.sources.catalog import CATALOG
@@ -142,6 +144,13 @@ class SnapshotTable(Table):
         return self.spark.read.load(folder, "parquet", written)
 
 
+def publish_all(target: str, kind: type[SnapshotTable] = SnapshotTable, **tables: DataFrame) -> list[DataFrame]:
+    """Replace several tables under ``target`` at the same time, each on its own, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(kind(spark, f"{target}/{name}").replace, rows) for name, rows in tables.items())
+    return concurrently(spark, *writes)
+
+
 class Journal(Table):
     """One small JSON entry per commit, in which a job notes its progress."""
 
