@@ -60,10 +60,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.toDF("a", "b").where("a != b").distinct())
     levels = []
     while size := edges.count():
-        stars = _contract_pieces(_pieces(edges, size, ["a", "b"]), seed=len(levels))
         if _piece_count(edges, size) == 1:
-            levels.append(materialize(stars.toDF("node", "component")))
+            # What is left fits in one piece, whose roots are final.
+            levels.append(materialize(_contract_pieces(edges.repartition(1), len(levels)).toDF("node", "component")))
             break
+        stars = _contract_pieces(_pieces(edges, size, ["a", "b"]), seed=len(levels))
         # A node has at most one root per piece.
         level = materialize(stars.groupBy("node").agg(F.array_sort(F.collect_set("root")).alias("roots")))
         levels.append(level.select("node", F.col("roots")[0].alias("component")))
