@@ -20,8 +20,9 @@ from waymark.llm.corpus import whole_text, with_fields
 from waymark.llm.tasks import map_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-# A card or phone number amid other digits, the user and password in a URL, a bank or other account, and a key.
-KINDS = (*BASE_KINDS, "card_in_run", "phone_in_run", "login", "account", "secret")
+# A card (pan) or phone number (tel) amid other digits, the user and password in a URL, an account, and a key.
+KINDS = (*BASE_KINDS, "pan", "tel", "login", "account", "secret")
+TAGS = {kind: f"[{kind.upper()}]" for kind in KINDS} | {"pan": "[CARD]", "tel": "[PHONE]"}
 # Words that announce an identifier.
 ACCOUNT_CUES = ("account", "acct", "compte", "cuenta", "iban", "konto", "passport", "ssn")
 SECRET_CUES = ("_key", "-key", "api key", "apikey", "bearer", "passwd", "password", "secret", "token")
@@ -38,9 +39,7 @@ _ACCOUNT = re.compile(
     r"(?i: ?(?:number|nummer|no\.?|nr\.?|id))?[ :#=]{1,4}+"
     r"(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?|[0-9](?:[ -]?[0-9]){7,19})\b"
 )
-_SECRET = re.compile(
-    r"""(?:(?P<assigned>["']? ?[:=] ?["']?)| )(?P<value>[^\s"',;]{7,}[^\s"',;.])""",
-)
+_SECRET = re.compile(r"""(?:(?P<assigned>["']? ?[:=] ?["']?)| )(?P<value>[^\s"',;]{7,}[^\s"',;.])""")
 
 
 class Span(NamedTuple):
@@ -85,7 +84,7 @@ def redact(text: str, spans: Sequence[Span]) -> str:
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: span.start):
         if start >= done:
-            parts += [text[done:start], f"[{kind.removesuffix('_in_run').upper()}]"]
+            parts += [text[done:start], TAGS[kind]]
         done = max(done, end)
     return "".join([*parts, text[done:]])
 
@@ -138,7 +137,7 @@ def _card(text: str, at: int, _floor: int) -> Iterator[Span]:
             yield Span("card", *run.span())
         else:
             inside = _WHOLE_CARD.finditer(text, *run.span())
-            yield from (Span("card_in_run", *found.span()) for found in inside if _is_card(found[0]))
+            yield from (Span("pan", *found.span()) for found in inside if _is_card(found[0]))
             yield Span("", *run.span())
 
 
@@ -146,7 +145,7 @@ def _phone(text: str, at: int, _floor: int) -> Iterator[Span]:
     if run := _PHONE.match(text, at):
         count = sum(map(str.isdigit, run[0]))
         if count > 15 and (head := _PHONE_HEAD.match(text, at)):
-            yield Span("phone_in_run", *head.span())
+            yield Span("tel", *head.span())
         yield Span("phone" if 8 <= count <= 15 else "", *run.span())
 
 
