@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 return the columns they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from waymark.llm.packing import pack_documents
 from waymark.llm.pii import redact_personal_data
 from waymark.llm.quality import drop_low_quality
 from waymark.llm.queries import END_OF_DOCUMENT_ID, default_tokenizer, read_table
-from waymark.sources.scratch import materialize
+from waymark.session import build_session
+from waymark.sources.scratch import scratch_folder, scratch_scope
+from waymark.sources.tables import SnapshotTable
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +57,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing the result of each for the next to read."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, writing each result as Parquet for the next stage to read.
+
+    With a ``target`` the results stay there under their stages' names, and a run that was stopped resumes after the
+    last stage that it finished.
+    """
+    target = target or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = SnapshotTable(spark, f"{target}/{name}")
+        if not result.commits():
+            with scratch_scope(spark):
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--target", required=True, help="where to keep the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.target)

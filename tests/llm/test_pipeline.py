@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.builders import arrow_table
+from tests.builders import Stopped, arrow_table, stop_at_commit
 from tests.comparison import rows_of
 from tests.llm.corpora import corpus, prose
 
@@ -20,11 +20,13 @@ def folder(tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_takes_effect(spark, folder, encode):
+def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, folder, encode):
     texts = [prose(0), None, prose(1).upper(), f"{prose(0)} again", f"{prose(2)} {QUOTE}", f"{prose(3)} jo@example.com"]
     pq.write_table(arrow_table(DOCUMENTS, enumerate(texts)), f"{folder}/documents.parquet")
+    with stop_at_commit("personal_data"), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, f"{folder}/target")
     packed = {}
-    for doc_id, _, ids in rows_of(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids"):
+    for doc_id, _, ids in rows_of(corpus_pipeline.run(spark, folder, f"{folder}/target"), "doc_id", "start", "ids"):
         packed[doc_id] = packed.get(doc_id, []) + array("I", ids).tolist()
     assert packed == {0: [*encode(prose(0)), 1], 5: [*encode(f"{prose(3)} [EMAIL]"), 1]}
 
