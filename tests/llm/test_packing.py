@@ -4,10 +4,12 @@ from array import array
 from collections import defaultdict
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.brute_force import sequence_lengths
 from tests.llm.corpora import TOKENIZER_TRAPS, corpus, jumbles, prose, same_rows
+from waymark.llm import byte_bpe
 from waymark.llm.packing import ID_BYTES, Harmonic, assemble_sequences, pack_documents
 
 END, PAD = 1, 60_000
@@ -37,6 +39,14 @@ def test_every_id_lies_in_one_piece_with_little_padding(spark, tokenizer_path, e
     )
 
 
+def test_forgetting_chunks_changes_no_result(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 2000)
+    mapper = byte_bpe.ChunkMapper(str.encode)
+    for seed in range(20):
+        texts = ["", *jumbles(TOKENIZER_TRAPS, 10 * seed, 30, seed)]
+        assert mapper(pa.array(texts)).to_pylist() == [text.encode() for text in texts]
+
+
 def test_a_class_fills_its_sequences_with_a_fixed_count():
     layout = Harmonic(capacity=12, classes=5, max_slack=12)
     lengths = [7, 5, 4, 6, 4, 3, 4, 3, 3, 3, 12 + 8]

@@ -7,19 +7,19 @@ remembers what it has computed for them, and Arrow puts the results for whole te
 
 import hashlib
 import json
-import os
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_REMEMBERED_CHUNKS = 600_000
+_REMEMBERED_BYTES = 24 * 2**20
+_HASH_WEIGHTS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
 # The second to last byte of every white-space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -45,8 +45,7 @@ class Vocabulary:
         return json.loads(self._content.value)
 
     def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer, without truncation or padding. Spark runs a task per core, so it gets one thread."""
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        """The library's tokenizer, without truncation or padding."""
         tokenizer = Tokenizer.from_str(self._content.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -54,11 +53,17 @@ class Vocabulary:
 
 
 class ChunkMapper:
-    """Maps each text to the concatenation of the bytes that ``compute`` gives for its chunks."""
+    """Maps each text to the concatenation of the bytes that ``compute`` gives for its chunks.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
+    Known chunks and their results lie in flat arrays, which take a third of the room of a dict. A chunk is found by
+    its hash and then compared in full.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes]):
         self._compute = compute
-        self._known: dict[str, bytes] = {}
+        # No chunk is empty, so this entry only stops searches from running off the end.
+        self._chunks, self._results = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.LargeBinaryArray:
         offsets, data = buffers_of(texts.cast(pa.large_binary()))
@@ -67,20 +72,39 @@ class ChunkMapper:
         starts = np.flatnonzero(is_start)
         chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
         coded = chunks.dictionary_encode()
-        results = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ends, joined = buffers_of(results.take(coded.indices))
+        rows = self._learn(coded.dictionary)[coded.indices.to_numpy()]
+        ends, joined = buffers_of(self._results.take(rows))
+        self._forget()
         text_ends = ends[np.searchsorted(starts, offsets)]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *map(pa.py_buffer, (text_ends, joined))])
 
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            # Frequent chunks turn up early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
-        results = list(map(self._known.get, chunks))
-        missing = [index for index, result in enumerate(results) if result is None]
-        for index, result in zip(missing, self._compute([chunks[index] for index in missing])):
-            results[index] = self._known[chunks[index]] = result
-        return results
+    def _learn(self, chunks: pa.LargeStringArray) -> np.ndarray:
+        """The row of each of some distinct chunks, once the unknown ones have been computed and added."""
+        hashes = _hashes_of(chunks)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows = np.empty(len(chunks), np.int32)
+        rows[order] = self._rows[places]
+        is_new = pc.not_equal(self._chunks.take(rows), chunks).to_numpy(zero_copy_only=False)[order]
+        new, places = order[is_new], places[is_new]
+
+        added = chunks.take(new)
+        results = pa.array(list(map(self._compute, added.to_pylist())), pa.large_binary())
+        rows[new] = len(self._chunks) + np.arange(len(new))
+        self._chunks = pa.concat_arrays([self._chunks, added])
+        self._results = pa.concat_arrays([self._results, results])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._rows = np.insert(self._rows, places, rows[new])
+        return rows
+
+    def _forget(self) -> None:
+        # Frequent chunks turn up early, so the older half is the one to keep.
+        while self._chunks.nbytes + self._results.nbytes > _REMEMBERED_BYTES:
+            kept = len(self._chunks) // 2
+            self._chunks, self._results = self._chunks[:kept], self._results[:kept]
+            self._hashes, self._rows = self._hashes[self._rows < kept], self._rows[self._rows < kept]
+        # Arrow would otherwise hold on to every outgrown copy of the arrays.
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=1)
@@ -88,21 +112,25 @@ def encoder(vocabulary: Vocabulary) -> ChunkMapper:
     """This worker's mapper from texts to their token ids, as 32-bit unsigned integers."""
     tokenizer = vocabulary.tokenizer()
 
-    def encode(chunks: list[str]) -> Iterable[bytes]:
-        for first in range(0, len(chunks), 1000):
-            for encoding in tokenizer.encode_batch_fast(chunks[first : first + 1000], add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def encode(chunk: str) -> bytes:
+        return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     return ChunkMapper(encode)
 
 
-def buffers_of(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def buffers_of(values: pa.LargeBinaryArray | pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value starts, with the end of the last, and the bytes of all values."""
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
+def _hashes_of(chunks: pa.LargeStringArray) -> np.ndarray:
+    offsets, data = buffers_of(chunks)
+    places = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return np.add.reduceat(_HASH_WEIGHTS[places % len(_HASH_WEIGHTS)] * data, offsets[:-1])
+
+
 def _certain_splits(data: np.ndarray) -> np.ndarray:
     """Mark the spaces and line feeds after anything but white space, and the stops and commas after a to z."""
     before, at = data[:-1], data[1:]

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from waymark.llm.byte_bpe import Vocabulary, encoder
 from waymark.llm.corpus import whole_text
-from waymark.llm.tasks import PORTION_BYTES, gather, portions, ship_package
+from waymark.llm.tasks import PORTION_BYTES, gather, portions, prepare_executors
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, sequence_id bigint, offset bigint"
@@ -134,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, layout: Ha
         for group in gather(rows(), lambda row: len(Piece(*row[:-2]).ids), PORTION_BYTES):
             yield pa.RecordBatch.from_struct_array(pa.array(group, row_type))
 
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
     # After a shuffle, a task may get its rows in another order each time.
     ordered = texts.sortWithinPartitions("doc_id", "text").withColumn("task", F.spark_partition_id())

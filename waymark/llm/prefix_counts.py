@@ -27,7 +27,7 @@ def count_steps(vocabulary: Vocabulary) -> ChunkMapper:
         counts = counter.counts(chunk)
         return array("h", map(sub, counts, [0, *counts])).tobytes()
 
-    return ChunkMapper(lambda chunks: map(steps, chunks))
+    return ChunkMapper(steps)
 
 
 class PrefixCounter:

@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from waymark.llm.corpus import KEY, keyed_texts, whole_text, with_fields, with_findings
 from waymark.llm.prefix_free import LONGEST_GAP, Parsing
-from waymark.llm.tasks import gather, map_texts, ship_package
+from waymark.llm.tasks import gather, map_texts, prepare_executors
 from waymark.operators.skew import lookup, shuffle_partitions
 from waymark.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 2_000) -> D
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     stretches = keyed_texts(docs).select(
         *KEY, F.lit(0).alias("origin"), F.lit(False).alias("repeated"), F.col("text").cast("binary").alias("data")
     )

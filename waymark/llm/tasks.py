@@ -1,6 +1,7 @@
 """Running Python on the executors: sending them this package, and feeding it texts in portions of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -20,19 +21,25 @@ PORTION_BYTES = 2 * 2**20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHIPPING = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on all present and future executors, once per application."""
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    location = f"{lasting_scratch_folder(spark)}/{_ARCHIVE}"
-    context.addPyFile(write_bytes(spark, location, content.getvalue()))
+def prepare_executors(spark: SparkSession) -> None:
+    """Make this package importable on all present and future executors, and have them send Python small batches.
+
+    Spark's default batch of 10,000 rows is sized for short rows. A size that the session already sets is respected.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * PORTION_BYTES))
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            content = io.BytesIO()
+            with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+                for module in _PACKAGE.rglob("*.py"):
+                    archive.write(module, module.relative_to(_PACKAGE.parent))
+            location = f"{lasting_scratch_folder(spark)}/{_ARCHIVE}"
+            spark.sparkContext.addPyFile(write_bytes(spark, location, content.getvalue()))
 
 
 def portions(values: pa.Array) -> Iterator[slice]:
@@ -45,7 +52,7 @@ def portions(values: pa.Array) -> Iterator[slice]:
 
 def map_portions(spark: SparkSession, function: Callable[..., pa.Array], result: str, *columns: Column) -> Column:
     """A column of type ``result``, computed from Arrow arrays that hold one portion of the first column each."""
-    ship_package(spark)
+    prepare_executors(spark)
 
     def apply(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(array[part] for array in arrays)) for part in portions(arrays[0])])
