@@ -159,6 +159,13 @@ def the_previous_size_follows_the_projects_newest_lead(crm, n):
     return {"original_attributes": 2}
 
 
+@rule
+def a_request_counts_however_long_its_notes(crm, n):
+    crm.document(n, "documentation", notes="x" * 21_000_000, type="newProduct")
+    crm.document(n, "signing", day(1), ProposalId="P")
+    return {"new_proposal_id": "P, P"}
+
+
 def add_case(crm: Crm, case) -> tuple[int, dict]:
     number = 100 * (CASES.index(case) + 1)
     crm.customer_with_lead(number)

@@ -23,7 +23,7 @@ def test_only_exactly_one_json_object_is_valid(spark):
     valid = ["{}", ' \n{"a": [1, {"b": null}]}\t']
     invalid = [None, "", "[]", "null", '"{}"', '{"a": 1', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}']
     trailing = ["{} x", "{}{}", "{},{}", "{}]", "{},{}]", "{}}"]
-    forged = ['{},{"waymark: hash of the text":0}] junk', '{},{"waymark: hash of the text":null}]} junk']
+    forged = ['{},{"waymark: end of text":0}] junk', '{},{"":0}]} junk']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid + trailing + forged, False)
     check(spark, is_object(parse_object("value")), expected)
 
@@ -52,8 +52,8 @@ def test_valid_json_is_read_beyond_the_limits_of_the_fast_parser(spark):
     notes = F.explode(F.array(long_string, F.lit("9" * 5000), F.lit("[" * 5000 + "]" * 5000))).alias("notes")
     endings = F.explode(F.lit([', "list": [1, {}]}', ', "list": [1, {}', ", 'list': []}", "} junk"])).alias("ending")
     text = F.concat(F.lit('{"key": "a", "notes": '), "notes", "ending")
-    rows = spark.range(1).select(notes).select("notes", endings)
-    parsed = rows.select("ending", parse_object(text, ["key"], lists=["list"]).alias("parsed"))
+    rows = spark.range(1).select(notes).select("notes", endings).select(text.alias("text"))
+    parsed = rows.select(parse_object("text", ["key"], lists=["list"]).alias("parsed"))
     read = rows_of(
         parsed.select(is_object("parsed"), object_field("parsed", "key"), F.array_size(object_field("parsed", "list")))
     )

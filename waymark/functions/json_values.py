@@ -9,10 +9,9 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARK = "waymark: hash of the text"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-# Starts a string that stands for a number. No stored text can hold it, since it is drawn anew for each run.
-_NUMBER_TAG = uuid.uuid4().hex
+# Drawn anew for each run, so that no stored text can hold either.
+_END_MARK, _NUMBER_TAG = uuid.uuid4().hex, uuid.uuid4().hex
 _STRICT_AND_UNLIMITED = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,28 +21,26 @@ _STRICT_AND_UNLIMITED = {
 
 
 def parse_object(
-    text: Column | str, keys: Sequence[str] = (), verbatim: Sequence[str] = (), lists: Sequence[str] = ()
+    text: str, keys: Sequence[str] = (), verbatim: Sequence[str] = (), lists: Sequence[str] = ()
 ) -> Column:
     """Parse a text once, for any number of ``is_object`` calls and ``object_field`` calls on the keys given.
 
     The values of ``keys`` and ``verbatim`` are read as text, and those of ``lists`` as arrays of variants. A number
     under one of the ``verbatim`` keys keeps its exact digits, which parsing would normalise or round.
 
-    Spark's parsers stop at the end of the first value and ignore what follows. The text is therefore parsed inside
-    an array, between two marks, and counts only if both are in their places. The marks hold a hash of the text, so
-    no text can supply its own. The fast parser limits the length of strings and of the whole; a text that it turns
-    down is streamed through a parser without limits before it is called invalid.
+    Spark's parsers stop at the end of the first value and ignore what follows. The text is therefore parsed as the
+    first element of an array, and counts only if the end mark comes next. The fast parser limits the length of
+    strings and of the whole; a text that it turns down is streamed through one without limits before it is invalid.
     """
-    source = F.col(text) if isinstance(text, str) else text
-    mark = F.concat(F.lit(f'{{"{_MARK}":'), F.xxhash64(source).cast("string"), F.lit("}"))
+    source = F.col(text)
     opens_object = F.ltrim(source, F.lit(" \t\r\n")).startswith("{")
     if verbatim:
         names = "|".join(map(re.escape, verbatim))
         source = F.regexp_replace(source, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
-    marked = F.concat(F.lit("["), mark, F.lit(","), source, F.lit(","), mark, F.lit("]"))
+    marked = F.concat(F.lit("["), source, F.lit(f',{{"{_END_MARK}":0}}]'))
 
     def parts(types: dict[str, str]) -> str:
-        fields = (f"`{key.replace('`', '``')}`: {kind}" for key, kind in ({_MARK: "bigint"} | types).items())
+        fields = (f"`{key.replace('`', '``')}`: {kind}" for key, kind in ({_END_MARK: "variant"} | types).items())
         return f"array<struct<{', '.join(fields)}>>"
 
     def streamed(types: dict[str, str]) -> Column:
@@ -64,12 +61,12 @@ def may_hold(text: str, *words: str) -> Column:
 
 def is_object(parsed: Column | str) -> Column:
     """Whether the text given to ``parse_object`` was exactly one valid JSON object; never null."""
-    return F.coalesce(F.get(parsed, 0)[_MARK] == F.get(parsed, 2)[_MARK], F.lit(False))
+    return F.get(parsed, 1)[_END_MARK].isNotNull()
 
 
 def object_field(parsed: Column | str, key: str) -> Column:
     """A top-level value; null for invalid text, a missing key, JSON null, or a list key that holds no list."""
-    return F.when(is_object(parsed), F.get(parsed, 1)[key])
+    return F.when(is_object(parsed), F.get(parsed, 0)[key])
 
 
 def nested_field(value: Column | str, dotted_path: str, data_type: str = "string") -> Column:
@@ -78,9 +75,9 @@ def nested_field(value: Column | str, dotted_path: str, data_type: str = "string
     return F.try_variant_get(value, path, data_type)
 
 
-def protect_numbers(text: Column | str) -> Column:
+def protect_numbers(text: Column) -> Column:
     """Turn the numbers of a JSON text that parsing could rewrite, such as ``1.50`` or ``5e4``, into tagged strings."""
-    unchanged = r'''(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE]))*+'''
+    unchanged = r'(?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]{0,17}+)(?![0-9.eE]))*+'
     return F.regexp_replace(text, rf"\G({unchanged})({_JSON_NUMBER})(?=\s*+[,}}\]])", f'$1"{_NUMBER_TAG}$2"')
 
 

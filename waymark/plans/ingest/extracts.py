@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waymark.concurrency import concurrently
 from waymark.functions.json_values import nested_field, restore_numbers
 from waymark.functions.numbers import to_bigint
 from waymark.functions.times import iso_to_utc
@@ -53,8 +54,11 @@ def extract_vacancies(sources: Sources, target: str, board: Board = GLOBAL_BOARD
     elements = read_elements(sources["job_payloads"].where(F.col("source") == board.source), [board], verbatim=True)
     with scratch_scope(sources.spark):
         records, rejects = split_rejects(with_cells(elements))
-        SnapshotTable(sources.spark, f"{target}/rejected").replace(rejects)
-        extract = CsvExport(sources.spark, f"{target}/extract").replace(extract_rows(records, dated))
+        extract, _ = concurrently(
+            sources.spark,
+            lambda: CsvExport(sources.spark, f"{target}/extract").replace(extract_rows(records, dated)),
+            lambda: SnapshotTable(sources.spark, f"{target}/rejected").replace(rejects),
+        )
     standard = _with_missing_keys(extract.select([key for key in STANDARD_KEYS if key in extract.columns]))
     return standard.select(*STANDARD_KEYS).withColumn("tags", F.from_json("tags", "array<string>"))
 

@@ -81,8 +81,8 @@ def read_pages(payloads: DataFrame, boards: Sequence[Board] = BOARDS, verbatim:
         .when(F.col("body").rlike(r"[^ \t\r\n]"), "not_object")
         .otherwise("empty")
     )
-    body = protect_numbers("body") if verbatim else "body"
-    parsed = payloads.withColumn("page", parse_object(body, lists=[board.list_key for board in boards]))
+    parsed = payloads.withColumn("page", protect_numbers(F.col("body")) if verbatim else F.col("body"))
+    parsed = parsed.withColumn("page", parse_object("page", lists=[board.list_key for board in boards]))
     return parsed.withColumn("records", records).withColumn("verdict", verdict).drop("page")
 
 

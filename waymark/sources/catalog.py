@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from waymark.concurrency import concurrently
 from waymark.functions.times import timestamp_literal
 from waymark.session import accept_repeated_json_keys
 from waymark.sources.files import hadoop_path
@@ -117,8 +119,8 @@ class Sources:
     def check(self, *names: str) -> None:
         """Raise one ``SourceError`` naming every missing or mistyped column. Extra columns are fine."""
         problems = []
-        for name in names:
-            found = dict(self._as_stored(name).dtypes)
+        for name, table in zip(names, concurrently(self.spark, *(partial(self._as_stored, name) for name in names))):
+            found = dict(table.dtypes)
             for field in StructType.fromDDL(SCHEMAS[name]):
                 expected, actual = field.dataType.simpleString(), found.get(field.name, "missing")
                 if actual != expected:
