@@ -19,7 +19,7 @@ from waymark.llm.minhash import SKETCH_SCHEMA, MinHash
 from waymark.llm.tasks import map_texts
 from waymark.operators.graphs import connected_components
 from waymark.operators.selection import first_per_key
-from waymark.operators.skew import KeyProfile, lookup
+from waymark.operators.skew import KeyProfile, find_hot_keys, lookup
 from waymark.sources.scratch import materialize
 
 # Roughly how many ordinary rows take as much room as one shingle set.
@@ -67,34 +67,40 @@ def _components(docs: DataFrame, minhash: MinHash, crowd: int) -> DataFrame:
     nodes = first_per_key(sketches.where("size > 0"), ["fingerprint"], KEY)
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    pairs, crowded = _candidates(nodes, crowd)
-    involved = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowded).distinct())
-    involved = materialize(nodes.join(involved, "node").select(*KEY, "node", "size"))
-    shingles = map_texts(spark, minhash.shingles, "array<bigint>", data).alias("shingles")
+    pairs, candidates = _candidates(nodes, crowd)
+    involved = materialize(nodes.drop("halves").join(candidates, "node"))
     texts, _ = sift(texts, involved)
-    sets = materialize(texts.join(involved, KEY).dropDuplicates(KEY).select("node", "size", shingles))
+    shingles = map_texts(spark, minhash.shingles, "array<bigint>", data).alias("shingles")
+    sets = materialize(texts.join(involved, KEY).dropDuplicates(KEY).select("node", "size", "crowded", shingles))
 
-    entries = _rare_shingles(sets.join(crowded, "node"), minhash.percent)
+    crowded = sets.where("crowded")
+    entries, common = _rare_shingles(crowded, minhash.percent)
     to_hubs = entries.where("node != hub.node AND size <= hub.reach AND hub.size <= reach").select("node", "hub.node")
     labels = connected_components(_confirm(pairs.union(to_hubs), sets, minhash.percent))
-    further = materialize(_confirm(_across_groups(entries, labels), sets, minhash.percent))
-    if not further.isEmpty():
-        labels = connected_components(labels.union(further))
+    further = _confirm(_across_groups(entries, labels, common), crowded, minhash.percent)
+    labels = connected_components(labels.union(further))
 
-    members = nodes.join(labels, "node")
-    firsts = materialize(members.groupBy("component").agg(F.min("doc_key").alias("first_key")))
-    linked = lookup(labels, firsts, ["component"], "inner")
-    first_key = F.coalesce("first_key", "doc_key").alias("first_key")
-    named = nodes.join(linked, "node", "left").select("fingerprint", first_key)
-    rows = lookup(sketches.drop("halves"), materialize(named), ["fingerprint"])
-    return rows.select(*KEY, "size", first_key)
+    members = involved.select("node", "fingerprint", "doc_key").join(labels, "node")
+    firsts = members.groupBy("component").agg(F.min("doc_key").alias("first_key"))
+    linked = lookup(members, firsts, ["component"], "inner", labels).select("fingerprint", "first_key")
+    named = linked.union(nodes.select("fingerprint", "doc_key")).groupBy("fingerprint").agg(F.min("first_key"))
+    rows = lookup(sketches.drop("halves"), named.toDF(*linked.columns), ["fingerprint"])
+    return rows.select(*KEY, "size", F.coalesce("first_key", "doc_key").alias("first_key"))
 
 
 def _candidates(nodes: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs of nodes ``a`` and ``b`` that share an ordinary bucket, and each ``node`` of a crowded one."""
-    halves = nodes.select("node", F.explode("halves").alias("half"))
-    shared = materialize(halves.groupBy("half").count().where("count > 1").select("half"))
-    useful = lookup(halves, shared, ["half"], "left_semi").groupBy("node").agg(F.collect_list("half").alias("halves"))
+    """The pairs of nodes that share an ordinary bucket, and each ``node`` that shares any, ``crowded`` or not."""
+    # Finding the halves that a node has to itself takes no join, so a half that many share does no harm.
+    private = (
+        nodes.select("node", F.posexplode("halves").alias("collection", "half"))
+        .groupBy("collection", "half")
+        .agg(F.min("node").alias("node"), F.count("*").alias("nodes"))
+        .where("nodes = 1")
+        .groupBy("node")
+        .agg(F.collect_list("collection").alias("private"))
+    )
+    shared = F.filter("halves", lambda _, collection: ~F.array_contains("private", collection).eqNullSafe(True))
+    useful = nodes.join(private, "node", "left").select("node", shared.alias("halves"))
     tables = (
         materialize(useful.where("size(halves) > 1"))
         .select("node", "halves", F.explode("halves").alias("one"))
@@ -108,22 +114,25 @@ def _candidates(nodes: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
     buckets = heads.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     buckets = materialize(buckets.where("size(nodes) > 1"))
 
+    ordinary, large = (buckets.where(f"size(nodes) {test} {crowd}") for test in ("<=", ">"))
     members = [F.get("nodes", index) for index in range(crowd + 1)]
     ends = (F.struct(larger.alias("a"), smaller.alias("b")) for smaller, larger in combinations(members, 2))
-    pairs = buckets.where(F.size("nodes") <= crowd).select("nodes").distinct().select(F.inline(F.array(*ends))).dropna()
-    crowded = lookup(tables, buckets.where(F.size("nodes") > crowd).select("bucket"), ["bucket"], "left_semi")
-    return materialize(pairs), materialize(crowded.select("node").distinct())
+    crowded = lookup(tables, large.select("bucket"), ["bucket"], "left_semi").selectExpr("node", "true AS crowded")
+    sharing = crowded.union(ordinary.select(F.explode("nodes"), F.lit(False)))
+    candidates = sharing.groupBy("node").agg(F.max("crowded").alias("crowded"))
+    return ordinary.select(F.inline(F.array(*ends))).dropna(), candidates
 
 
-def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+def _rare_shingles(sets: DataFrame, percent: int) -> tuple[DataFrame, KeyProfile]:
     """The shingles through which two of the sets can be linked, each with its ``hub``, the set that reaches furthest.
 
     With all sets ordered from rare to common, two linked sets have a first shingle in common, and their overlap lies
     from there on. That limits the size of a partner met at a shingle to its ``reach``. A passage that many documents
     share comes last in each, where nothing is within reach unless the passage is nearly all of the document.
+    Also gives the profile of those shingles, which are common in a mass of near copies.
     """
     shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    frequencies = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    frequencies = shingles.groupBy("shingle").count().where("count > 1")
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
     ordered = lookup(shingles, frequencies, ["shingle"], "inner").withColumn("remaining", remaining.cast("bigint"))
     entries = materialize(
@@ -131,16 +140,14 @@ def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
             "shingle", "node", "size", f"remaining * {100 + percent} DIV {percent} - size AS reach"
         )
     )
-    bounds = entries.groupBy("shingle").agg(
-        F.max(
-            F.struct("reach", "size", "node")
-        ).alias("hub"), F.min("size").alias("smallest"), F.count("*").alias("sets")
-    )
-    bounded = lookup(entries, materialize(bounds.where("sets > 1")), ["shingle"], "inner")
-    return materialize(bounded.where("smallest <= reach AND size <= hub.reach").drop("smallest", "sets"))
+    hub = F.max(F.struct("reach", "size", "node")).alias("hub")
+    bounds = entries.groupBy("shingle").agg(hub, F.min("size").alias("smallest"), F.count("*").alias("sets"))
+    common = KeyProfile(entries.select("shingle"))
+    bounded = lookup(entries, bounds.where("sets > 1"), ["shingle"], "inner", common)
+    return materialize(bounded.where("smallest <= reach AND size <= hub.reach").drop("smallest", "sets")), common
 
 
-def _across_groups(entries: DataFrame, labels: DataFrame) -> DataFrame:
+def _across_groups(entries: DataFrame, labels: DataFrame, common: KeyProfile) -> DataFrame:
     """The pairs of nodes that are within each other's reach at a shingle and not yet connected.
 
     One of the two must lie outside the group of the shingle's hub, so that group is never paired with itself.
@@ -148,18 +155,19 @@ def _across_groups(entries: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = entries.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = materialize(labelled.withColumn("hub", F.col("hub.node")))
     hubs = labelled.where("node = hub").select("shingle", F.col("component").alias("main"))
-    outside = lookup(labelled, hubs, ["shingle"], "inner").where("component != main")
-    others = materialize(outside.select("shingle", F.struct("node", "size", "reach", "component").alias("other")))
-    met = lookup(labelled, others, ["shingle"], "inner")
+    outside = lookup(labelled, hubs, ["shingle"], "inner", common).where("component != main")
+    others = outside.select("shingle", F.struct("node", "size", "reach", "component").alias("other"))
+    met = lookup(labelled, others, ["shingle"], "inner", common)
     within_reach = met.where("component != other.component AND size <= other.reach AND other.size <= reach")
     return within_reach.select(F.greatest("node", "other.node"), F.least("node", "other.node"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes whose full sets are similar enough. A node may be in very many."""
-    pairs = materialize(pairs.toDF("a", "b").distinct())
-    with_one = lookup(pairs, sets.toDF("a", "size_a", "set_a"), ["a"], "inner")
-    hubs = KeyProfile(pairs.select("b"), weight=_ROWS_PER_SET)
-    with_both = lookup(with_one, sets.toDF("b", "size_b", "set_b"), ["b"], "inner", hubs)
+    pairs, sets = materialize(pairs.toDF("a", "b").distinct()), sets.select("node", "size", "shingles")
+    busy = {end: KeyProfile(pairs.select(end), weight=_ROWS_PER_SET) for end in ("a", "b")}
+    find_hot_keys(*busy.values())
+    for end, profile in busy.items():
+        pairs = lookup(pairs, sets.toDF(end, f"size_{end}", f"set_{end}"), [end], "inner", profile)
     overlap = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
-    return with_both.where(overlap * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
+    return pairs.where(overlap * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
