@@ -22,6 +22,11 @@ _REMEMBERED_BYTES = 24 * 2**20
 _HASH_WEIGHTS = np.random.default_rng(0).integers(2**64, size=64, dtype=np.uint64)
 # The second to last byte of every white-space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+# Below this, all versions of Unicode in use agree on what is a letter.
+_NEWER_SCRIPTS = "\u0530"
+# A vocabulary spells a visible Latin-1 byte as itself, and the others in turn as the characters from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SPELLING = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
 
 
 class Vocabulary:
@@ -111,13 +116,23 @@ class ChunkMapper:
 def encoder(vocabulary: Vocabulary) -> ChunkMapper:
     """This worker's mapper from texts to their token ids, as 32-bit unsigned integers."""
     tokenizer = vocabulary.tokenizer()
+    merge = tokenizer.model.tokenize
 
     def encode(chunk: str) -> bytes:
+        if piece := sole_piece(chunk):
+            return array("I", [token.id for token in merge(piece)]).tobytes()
         return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     return ChunkMapper(encode)
 
 
+def sole_piece(chunk: str) -> str | None:
+    """A chunk in the vocabulary's spelling, if it is one plain word, which the costly split would leave whole."""
+    if chunk.removeprefix(" ").isalpha() and (chunk.isascii() or max(chunk) < _NEWER_SCRIPTS):
+        return chunk.encode().decode("latin-1").translate(_BYTE_SPELLING)
+    return None
+
+
 def buffers_of(values: pa.LargeBinaryArray | pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """Where each value starts, with the end of the last, and the bytes of all values."""
     _, offsets, data = values.buffers()
@@ -146,9 +161,11 @@ def _is_plain_byte_bpe(description: dict) -> bool:
     model, split = description["model"], description.get("pre_tokenizer") or {}
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
-    def stays_in_one_chunk(added: dict) -> bool:
+    def stands_out(added: dict) -> bool:
         reaches_out = added["lstrip"] or added["rstrip"] or added["single_word"]
-        return not reaches_out and not _certain_splits(np.frombuffer(added["content"].encode(), np.uint8)).any()
+        is_plain_word = added["content"].strip(" ").isalpha() or added["content"].isspace()
+        content = np.frombuffer(added["content"].encode(), np.uint8)
+        return not (reaches_out or is_plain_word or _certain_splits(content).any())
 
     return (
         model.get("type") == "BPE"
@@ -157,5 +174,5 @@ def _is_plain_byte_bpe(description: dict) -> bool:
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)
         and not split["add_prefix_space"]
-        and all(map(stays_in_one_chunk, description["added_tokens"]))
+        and all(map(stands_out, description["added_tokens"]))
     )
