@@ -83,22 +83,27 @@ def find_phrases(postings: DataFrame, phrases: Phrases, slop: int = 0) -> DataFr
     if slop < 0:
         raise ValueError("slop cannot be negative")
     frequencies = phrases.join(postings.groupBy("term").count(), phrases.terms, "term")
-    of_phrase = Window.partitionBy("phrase")
-    ranked = frequencies.withColumns(
-        {"rarity": F.row_number().over(of_phrase.orderBy("count", "offset")), "known": F.count("*").over(of_phrase)}
-    )
+    by_rarity = Window.partitionBy("phrase").orderBy("count", "offset")
+    whole = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = frequencies.withColumns({"rarity": F.row_number().over(by_rarity), "known": F.count("*").over(whole)})
+    # A small number stands for the phrase in the largest shuffle. The task that gives it also stores it.
+    ranked = ranked.withColumn("number", F.monotonically_increasing_id())
+    ranked = ranked.withColumn("number", F.min("number").over(whole))
     leeway = F.when(F.col("rarity") == 1, 0).otherwise(slop)
     # A phrase with a term that the corpus lacks occurs nowhere.
-    terms = materialize(ranked.where("known = length").select(*phrases.terms.columns, "rarity", leeway.alias("leeway")))
+    terms = materialize(ranked.where("known = length").drop("known", "count").withColumn("leeway", leeway))
     shift = F.explode(F.sequence(-F.col("leeway"), "leeway"))
     place = [*KEY, "phrase", "start", "length"]
 
     rare = phrases.join(postings, terms.where(F.col("rarity") <= _RAREST_TERMS), "term").withColumn("shift", shift)
     adjusted = rare.withColumn("start", F.col("position") - F.col("offset") - F.col("shift"))
-    agreeing = adjusted.groupBy(*place).agg(F.expr("bit_count(bit_or(shiftleft(1, rarity)))").alias("lists"))
-    candidates = materialize(agreeing.where(F.col("lists") == F.least("length", F.lit(_RAREST_TERMS))).drop("lists"))
+    # Each list sets a bit. A phrase with too few terms starts with the missing bits set.
+    bits = F.expr("shiftleft(1, rarity - 1) | if(rarity = length, shiftleft(-1, length), 0)")
+    all_bits = 2**_RAREST_TERMS - 1
+    agreeing = adjusted.groupBy(*KEY, "number", "start").agg(F.bit_or(bits.bitwiseAND(all_bits)).alias("lists"))
+    candidates = materialize(agreeing.where(F.col("lists") == all_bits).drop("lists"))
 
-    expected = phrases.join(candidates, terms.drop("length"), "phrase").withColumn("shift", shift)
+    expected = phrases.join(candidates, terms, "number").withColumn("shift", shift)
     expected = expected.withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     # One row per document shows whether a key is repeated enough to be hot.
     documents = KeyProfile(postings.where(F.col("term") == _END).select(*KEY))
