@@ -49,11 +49,12 @@ def test_what_surrounds_or_interrupts_an_article_is_left_out(container, other):
         (f"<div class=content-sidebar-wrap><main><p>{ONE}</main><div class=sidebar><p>{NOISE}", [ONE]),
         (f"<main><div class=a><p>{ONE}<p>{TWO}</div><div class=b>" + f"<div><p>{NOISE}</div>" * 3, [ONE, TWO]),
         (f"<article><p>{ONE}</p><article><p>{NOISE}<p>{NOISE}</article></article><article><p>{NOISE}", [ONE]),
+        (f"<main><article><p>{ONE}<p>{TWO}</article>" + f"<article><p>{NOISE}</article>" * 30, [ONE, TWO]),
         ("plain text", ["plain text"]),
         ("<p>&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", ["\ufffd A"]),
         (LINKS, []),
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_blocks(page, blocks):
     assert main_text(page) == "\n".join(blocks)

@@ -117,7 +117,8 @@ class _Scores:
         self._own_points[ancestor] += points
         for share in _ANCESTOR_SHARES:
             self._points[ancestor] += share * points
-            if ancestor.parent is None:
+            # An article is complete in itself, so what holds several does not gain by them.
+            if ancestor.parent is None or ancestor.tag == "article":
                 break
             ancestor = ancestor.parent.container
 
