@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from waymark.llm.corpus import KEY, keyed_texts, whole_text, with_fields, with_findings
+from waymark.llm.corpus import KEY, keyed_texts, sift, whole_text, with_fields, with_findings
 from waymark.llm.prefix_free import LONGEST_GAP, Parsing
 from waymark.llm.tasks import gather, map_texts, prepare_executors
 from waymark.operators.skew import lookup, shuffle_partitions
@@ -59,12 +59,13 @@ def find_repeats(docs: DataFrame, min_bytes: int = 200, crowd: int = 2_000) -> D
     )
     touched, runs = None, []
     for parsing in Parsing.coarse_to_fine(min_bytes):
-        parsed = materialize(stretches.drop("repeated").join(_shared_phrases(stretches, parsing), _STRETCH))
+        shared = _shared_phrases(stretches, parsing)
+        likely, _ = sift(stretches.drop("repeated"), shared)
+        parsed = materialize(likely.join(shared, _STRETCH))
         touched = parsed if touched is None else touched
-        phrases = _unpack(parsed)
-        runs.append(phrases.where("repeated").select(*KEY, "first", "last"))
+        runs.append(_repeated_runs(shared))
 
-        dictionary = _contexts(phrases.where("contested"), parsing)
+        dictionary = _contexts(parsed, parsing)
         sizes = materialize(dictionary.groupBy("core").count())
         crowded = sizes.where(F.col("count") > crowd).select("core")
         total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
@@ -117,36 +118,34 @@ def _shared_phrases(stretches: DataFrame, parsing: Parsing) -> DataFrame:
     )
 
 
-def _field(name: str) -> Column:
-    return F.shiftright("place", _PLACE_SHIFT[name]).bitwiseAND(2 ** _PLACE_BITS[name] - 1)
+def _field(name: str, place: Column | str = "place") -> Column:
+    return F.shiftright(place, _PLACE_SHIFT[name]).bitwiseAND(2 ** _PLACE_BITS[name] - 1).cast("int")
 
 
-def _flag(name: str) -> Column:
-    return _field(name) == 1
+def _flag(name: str, place: Column | str = "place") -> Column:
+    return _field(name, place) == 1
 
 
-def _unpack(parsed: DataFrame) -> DataFrame:
-    first = F.col("origin") + _field("first")
-    return parsed.withColumn("place", F.explode("places")).select(
-        *_STRETCH,
-        "data",
-        first.alias("first"),
-        (first + _field("extent")).alias("last"),
-        _field("lead").alias("lead"),
-        *(_flag(name).alias(name) for name in ("repeated", "contested")),
-    )
+def _repeated_runs(shared: DataFrame) -> DataFrame:
+    """The runs of suffixes in repeated phrases. Where one phrase ends and the next begins, no run does either."""
+    repeated = F.filter(F.sort_array("places"), lambda place: _flag("repeated", place))
+    starts = F.transform(repeated, lambda place: _field("first", place))
+    ends = F.transform(repeated, lambda place: _field("first", place) + _field("extent", place) + 1)
+    runs = F.inline(F.arrays_zip(F.array_except(starts, ends), F.array_except(ends, starts))).alias("start", "end")
+    return shared.select(*_STRETCH, runs).selectExpr(*KEY, "origin + start AS first", "origin + end - 1 AS last")
 
 
-def _contexts(phrases: DataFrame, parsing: Parsing) -> DataFrame:
-    """The context of each phrase as a stretch of its own, with the ``lead`` of its trigger and its ``core``."""
-    contexts = phrases.selectExpr(
+def _contexts(parsed: DataFrame, parsing: Parsing) -> DataFrame:
+    """The context of each contested phrase as a stretch of its own, with its trigger's ``lead`` and its ``core``."""
+    phrases = parsed.withColumn("place", F.explode("places")).where(_flag("contested"))
+    contexts = phrases.select(
         *KEY,
-        "int(first) AS origin",
-        "repeated",
-        f"substring(data, int(first - origin + 1), int(last - first + {parsing.depth})) AS data",
-        "lead",
+        (F.col("origin") + _field("first")).alias("origin"),
+        _flag("repeated").alias("repeated"),
+        F.substring("data", _field("first") + 1, _field("extent") + parsing.depth).alias("data"),
+        _field("lead").alias("lead"),
     )
-    return contexts.withColumn("core", F.expr(f"xxhash64(substring(data, int(lead + 1), {parsing.core_bytes}))"))
+    return contexts.withColumn("core", F.xxhash64(F.substring("data", F.col("lead") + 1, parsing.core_bytes)))
 
 
 def _order_suffixes(dictionary: DataFrame, parsing: Parsing, size: int) -> DataFrame:
