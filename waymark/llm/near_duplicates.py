@@ -84,7 +84,8 @@ def _components(docs: DataFrame, minhash: MinHash, crowd: int) -> DataFrame:
     firsts = members.groupBy("component").agg(F.min("doc_key").alias("first_key"))
     linked = lookup(members, firsts, ["component"], "inner", labels).select("fingerprint", "first_key")
     named = linked.union(nodes.select("fingerprint", "doc_key")).groupBy("fingerprint").agg(F.min("first_key"))
-    rows = lookup(sketches.drop("halves"), named.toDF(*linked.columns), ["fingerprint"])
+    # Stored, so that Spark itself can split a group of copies that is too small to be salted.
+    rows = lookup(sketches.drop("halves"), materialize(named.toDF(*linked.columns)), ["fingerprint"])
     return rows.select(*KEY, "size", F.coalesce("first_key", "doc_key").alias("first_key"))
 
 
