@@ -12,7 +12,7 @@ from functools import lru_cache
 from itertools import accumulate
 from operator import sub
 
-from waymark.llm.byte_bpe import ChunkMapper, Vocabulary
+from waymark.llm.byte_bpe import ChunkMapper, Vocabulary, sole_piece
 
 _REMEMBERED_PAIRS = 400_000
 _NO_TOKEN = -1
@@ -66,16 +66,18 @@ class PrefixCounter:
 
     def _extend(self, counts: list[int], text: str) -> None:
         origin, previous = len(counts) - 1, 0
-        for piece, (start, end) in self._split(text):
+        word = sole_piece(text)
+        pieces = [(word, (0, len(text)))] if word else self._split(text)
+        for piece, (start, end) in pieces:
             by_byte = self._piece_counts(piece, counts[-1])
             if len(piece) == end - start:
                 counts += by_byte[1:]
             else:
                 counts += [by_byte[size] for size in accumulate(len(sign.encode()) for sign in text[start:end])]
         # The pattern looks ahead in white space and in contractions, so a text that ends there is split otherwise.
-        if "'" in text or re.search(r"\s\s", text):
+        if not word:
             whole = counts[origin:]
-            for _, (start, end) in self._split(text):
+            for _, (start, end) in pieces:
                 if start and text[start - 1 : start + 1].isspace():
                     counts[origin + start + 1] = whole[previous] + self._total(text[previous : start + 1])
                 elif text[start] == "'" and end - start == 3:
