@@ -3,12 +3,18 @@ WITH split AS (
         translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ),
 runs AS MATERIALIZED (
     SELECT is_item, id, place, total,
         list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
-    FROM (SELECT is_item, id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    FROM (
+        SELECT is_item, id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM split
+    )
 ),
 item_windows AS (
     SELECT id AS item_id, run AS wanted FROM runs WHERE is_item AND len(run) = least(total, 10)
