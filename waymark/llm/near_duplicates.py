@@ -7,6 +7,8 @@
    first with one hub per shingle, which connects a mass of copies in linear work, and then across the groups that
    are still apart.
 5. Every candidate link is confirmed on the two full sets, and the links are closed into components.
+
+Aggregates are stored before they are joined back, since only then can Spark split a group too small to be salted.
 """
 
 from itertools import combinations
@@ -81,10 +83,9 @@ def _components(docs: DataFrame, minhash: MinHash, crowd: int) -> DataFrame:
     labels = connected_components(labels.union(further))
 
     members = involved.select("node", "fingerprint", "doc_key").join(labels, "node")
-    firsts = members.groupBy("component").agg(F.min("doc_key").alias("first_key"))
+    firsts = materialize(members.groupBy("component").agg(F.min("doc_key").alias("first_key")))
     linked = lookup(members, firsts, ["component"], "inner", labels).select("fingerprint", "first_key")
     named = linked.union(nodes.select("fingerprint", "doc_key")).groupBy("fingerprint").agg(F.min("first_key"))
-    # Stored, so that Spark itself can split a group of copies that is too small to be salted.
     rows = lookup(sketches.drop("halves"), materialize(named.toDF(*linked.columns)), ["fingerprint"])
     return rows.select(*KEY, "size", F.coalesce("first_key", "doc_key").alias("first_key"))
 
@@ -133,7 +134,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> tuple[DataFrame, KeyProfile
     Also gives the profile of those shingles, which are common in a mass of near copies.
     """
     shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    frequencies = shingles.groupBy("shingle").count().where("count > 1")
+    frequencies = materialize(shingles.groupBy("shingle").count().where("count > 1"))
     remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle")))
     ordered = lookup(shingles, frequencies, ["shingle"], "inner").withColumn("remaining", remaining.cast("bigint"))
     entries = materialize(
@@ -144,7 +145,7 @@ def _rare_shingles(sets: DataFrame, percent: int) -> tuple[DataFrame, KeyProfile
     hub = F.max(F.struct("reach", "size", "node")).alias("hub")
     bounds = entries.groupBy("shingle").agg(hub, F.min("size").alias("smallest"), F.count("*").alias("sets"))
     common = KeyProfile(entries.select("shingle"))
-    bounded = lookup(entries, bounds.where("sets > 1"), ["shingle"], "inner", common)
+    bounded = lookup(entries, materialize(bounds.where("sets > 1")), ["shingle"], "inner", common)
     return materialize(bounded.where("smallest <= reach AND size <= hub.reach").drop("smallest", "sets")), common
 
 
@@ -158,7 +159,7 @@ def _across_groups(entries: DataFrame, labels: DataFrame, common: KeyProfile) ->
     hubs = labelled.where("node = hub").select("shingle", F.col("component").alias("main"))
     outside = lookup(labelled, hubs, ["shingle"], "inner", common).where("component != main")
     others = outside.select("shingle", F.struct("node", "size", "reach", "component").alias("other"))
-    met = lookup(labelled, others, ["shingle"], "inner", common)
+    met = lookup(labelled, materialize(others), ["shingle"], "inner", common)
     within_reach = met.where("component != other.component AND size <= other.reach AND other.size <= reach")
     return within_reach.select(F.greatest("node", "other.node"), F.least("node", "other.node"))
 
