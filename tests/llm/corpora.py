@@ -58,3 +58,13 @@ def same_rows(actual: Iterable, expected: Iterable) -> bool:
         return [plain(part) for part in value] if isinstance(value, list | tuple) else value
 
     return sorted(map(repr, map(plain, actual))) == sorted(map(repr, map(plain, expected)))
+
+
+def quoted_near_copies() -> list[str]:
+    """Made-up texts: 50 near copies of an article, 100 of some boilerplate, and a longer text that holds both."""
+    article, boilerplate, own = (
+        " ".join(f"{prefix}{number}" for number in range(length))
+        for prefix, length in (("article", 100), ("boilerplate", 750), ("own", 150))
+    )
+    copies = [f"{text} ending{number}" for number, text in enumerate([article] * 50 + [boilerplate] * 100)]
+    return [*copies, f"{own} {article} {boilerplate}"]

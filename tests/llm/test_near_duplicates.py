@@ -7,7 +7,8 @@ import pytest
 from tests.builders import SPLIT_EVERYTHING, settings
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import corpus, edited, prose
+from tests.llm.corpora import corpus, edited, prose, quoted_near_copies
+from waymark.llm import near_duplicates
 from waymark.llm.minhash import MinHash
 from waymark.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 
@@ -26,12 +27,27 @@ def test_groups_equal_brute_force(spark, plan, crowd):
     # Similarities of exactly 80 and of 79 percent.
     texts += [numbered(0, 83, "at"), numbered(0, 103, "at"), numbered(0, 82, "below"), numbered(0, 103, "below")]
     texts += [prose(4, 50_000), edited(prose(4, 50_000), random, 100)]
+    texts += quoted_near_copies()
     rows = list(zip(random.sample(range(-500, 500), len(texts)), texts))
     with settings(spark, plan):
         groups = rows_of(find_near_duplicates(corpus(spark, rows), MinHash(shingle_words=4), crowd))
     assert groups == sorted(brute_force.near_duplicate_groups(rows, 4))
 
 
+def test_near_copies_quoted_in_a_longer_text_link_in_linear_work(spark, monkeypatch):
+    compared, confirm = [], near_duplicates._confirm
+
+    def counting(pairs, *others):
+        compared.append(pairs.toDF("a", "b").distinct().count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    rows = list(enumerate(quoted_near_copies()))
+    groups = find_near_duplicates(corpus(spark, rows), MinHash(shingle_words=4))
+    assert rows_of(groups.where("kept"), "doc_id") == [(0,), (50,), (150,)]
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_halves_agree_as_often_as_the_similarity_predicts():
     minhash = MinHash(shingle_words=1)
 

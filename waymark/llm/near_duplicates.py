@@ -4,8 +4,8 @@
 2. A half key that no other node has can match in no table. The others are paired into table keys.
 3. The few nodes of an ordinary bucket are candidates for each other.
 4. A crowded bucket is never expanded into pairs. Its nodes are matched exactly, through their rarest shingles:
-   first with one hub per shingle, which connects a mass of copies in linear work, and then across the groups that
-   are still apart.
+   first with one hub per shingle and size class, which connects a mass of copies in linear work, and then across
+   the groups that are still apart. The choice of hubs affects only the work, never the result.
 5. Every candidate link is confirmed on the two full sets, and the links are closed into components.
 
 Aggregates are stored before they are joined back, since only then can Spark split a group too small to be salted.
@@ -26,6 +26,8 @@ from waymark.sources.scratch import materialize
 
 # Roughly how many ordinary rows take as much room as one shingle set.
 _ROWS_PER_SET = 100
+# Sets of one class differ in size by less than a tenth, so a longer text that quotes some copies is not their only hub.
+_SIZE_CLASSES_PER_DOUBLING = 8
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), crowd: int = 6) -> DataFrame:
@@ -77,7 +79,7 @@ def _components(docs: DataFrame, minhash: MinHash, crowd: int) -> DataFrame:
 
     crowded = sets.where("crowded")
     entries, common = _rare_shingles(crowded, minhash.percent)
-    to_hubs = entries.where("node != hub.node AND size <= hub.reach AND hub.size <= reach").select("node", "hub.node")
+    to_hubs = entries.select("node", F.explode("hubs").alias("hub")).where("node != hub")
     labels = connected_components(_confirm(pairs.union(to_hubs), sets, minhash.percent))
     further = _confirm(_across_groups(entries, labels, common), crowded, minhash.percent)
     labels = connected_components(labels.union(further))
@@ -126,11 +128,12 @@ def _candidates(nodes: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _rare_shingles(sets: DataFrame, percent: int) -> tuple[DataFrame, KeyProfile]:
-    """The shingles through which two of the sets can be linked, each with its ``hub``, the set that reaches furthest.
+    """The shingles through which two of the sets can be linked, each with the ``hubs`` within reach of its set.
 
     With all sets ordered from rare to common, two linked sets have a first shingle in common, and their overlap lies
     from there on. That limits the size of a partner met at a shingle to its ``reach``. A passage that many documents
     share comes last in each, where nothing is within reach unless the passage is nearly all of the document.
+    A shingle has one hub in each size class: the set that reaches furthest there.
     Also gives the profile of those shingles, which are common in a mass of near copies.
     """
     shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
@@ -142,26 +145,39 @@ def _rare_shingles(sets: DataFrame, percent: int) -> tuple[DataFrame, KeyProfile
             "shingle", "node", "size", f"remaining * {100 + percent} DIV {percent} - size AS reach"
         )
     )
+    size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING)
     hub = F.max(F.struct("reach", "size", "node")).alias("hub")
-    bounds = entries.groupBy("shingle").agg(hub, F.min("size").alias("smallest"), F.count("*").alias("sets"))
+    bounds = (
+        entries.groupBy("shingle", size_class)
+        .agg(hub, F.min("size").alias("smallest"), F.count("*").alias("sets"))
+        .groupBy("shingle")
+        .agg(F.collect_list(F.struct("hub.*", "smallest")).alias("hubs"), F.sum("sets").alias("sets"))
+    )
     common = KeyProfile(entries.select("shingle"))
     bounded = lookup(entries, materialize(bounds.where("sets > 1")), ["shingle"], "inner", common)
-    return materialize(bounded.where("smallest <= reach AND size <= hub.reach").drop("smallest", "sets")), common
+    # A partner is no smaller than the smallest set of its class, and reaches no further than the hub.
+    linkable = bounded.where("exists(hubs, hub -> hub.smallest <= reach AND size <= hub.reach)")
+    hubs = F.expr("filter(hubs, hub -> hub.size <= reach AND size <= hub.reach)")["node"].alias("hubs")
+    return materialize(linkable.select("shingle", "node", "size", "reach", hubs)), common
 
 
 def _across_groups(entries: DataFrame, labels: DataFrame, common: KeyProfile) -> DataFrame:
     """The pairs of nodes that are within each other's reach at a shingle and not yet connected.
 
-    One of the two must lie outside the group of the shingle's hub, so that group is never paired with itself.
+    A node first meets the other groups as wholes and only then their members, so no group is paired with itself.
     """
-    labelled = entries.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = materialize(labelled.withColumn("hub", F.col("hub.node")))
-    hubs = labelled.where("node = hub").select("shingle", F.col("component").alias("main"))
-    outside = lookup(labelled, hubs, ["shingle"], "inner", common).where("component != main")
-    others = outside.select("shingle", F.struct("node", "size", "reach", "component").alias("other"))
-    met = lookup(labelled, materialize(others), ["shingle"], "inner", common)
-    within_reach = met.where("component != other.component AND size <= other.reach AND other.size <= reach")
-    return within_reach.select(F.greatest("node", "other.node"), F.least("node", "other.node"))
+    labelled = entries.drop("hubs").join(labels, "node", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
+    groups = labelled.groupBy("shingle", F.col("component").alias("host")).agg(
+        F.min("size").alias("smallest"), F.max("reach").alias("furthest")
+    )
+    visitors = (
+        lookup(labelled, materialize(groups), ["shingle"], "inner", common)
+        .where("component > host AND smallest <= reach AND size <= furthest")
+        .select("shingle", F.col("host").alias("component"), F.struct("node", "size", "reach").alias("other"))
+    )
+    met = lookup(labelled, materialize(visitors), ["shingle", "component"], "inner")
+    return met.where("size <= other.reach AND other.size <= reach").select("node", "other.node")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
