@@ -127,6 +127,17 @@ def test_a_skill_of_many_words_is_discovered(spark):
     assert rows_of(found, "term", "contexts", "vacancies") == [("very large scale data plumbing", 2, 1)]
 
 
+@pytest.mark.parametrize("unknown", [["windows server"], ["java server", "windows server"]], ids=["nested", "closer"])
+def test_a_skill_is_not_cut_at_a_word_that_follows_a_known_one(spark, unknown):
+    rows = [
+        {"job_id": number, "fetched_at": day(0), "description": f"We work with {skill}. You know {skill} well."}
+        for number, skill in enumerate(["SQL Server"] * 8 + unknown)
+    ]
+    vacancies = latest_postings(frame(spark, SCHEMAS["job_postings"], rows))
+    found = discover_skills(vacancies, Vocabulary(frame(spark, SCHEMAS["job_terms"], TERMS)), 0.5, 2)
+    assert rows_of(found, "term", "contexts", "vacancies") == [(term, 2, 1) for term in unknown]
+
+
 def test_rates_are_stages_per_day_observed(spark):
     # One lead is watched for 100 days and one for 70, so their band from 64 days on is seen for 36 and 6 days.
     leads = frame(spark, LEAD_SCHEMA, [(1, 1, day(0)), (2, 2, day(30)), (3, 3, day(90), day(91), day(99))])

@@ -30,15 +30,18 @@ def discover_skills(vacancies: DataFrame, vocabulary: Vocabulary, min_score: flo
     """
     details = ["job_id", "employer", "publish_month"]
     tokens = F.array_prepend(clause_tokens("description"), CLAUSE_END).alias("words")
-    vacancies = materialize(vacancies.select(*details, "title", "tags", tokens))
-    texts = vacancies.select("words")
-    fillers = materialize(_fillers(texts, materialize(_contexts(texts, vocabulary))))
-    fillers = vocabulary.join(fillers, vocabulary.terms.selectExpr("alias AS term", "kind"), ["term"], "left")
-    skill_uses = F.sum(F.when(F.col("kind") == "skill", F.col("count")))
-    contexts = fillers.groupBy(_CONTEXT).agg((skill_uses / (F.sum("count") + _DOUBT)).alias("reliability")).dropna()
+    number = F.monotonically_increasing_id().alias("text_number")
+    vacancies = materialize(vacancies.select(*details, "title", "tags", tokens, number))
+    texts = vacancies.select("text_number", "words")
+    known = materialize(_contexts(texts, vocabulary))
+    fillers = materialize(_fillers(texts, known))
+    reliability = (F.col("skill_uses") / (F.col("phrases") + _DOUBT)).alias("reliability")
+    phrases = fillers.groupBy(_CONTEXT).agg(F.sum("count").alias("phrases"))
+    contexts = phrases.join(known, _CONTEXT).select(*_CONTEXT, reliability)
+    unknown = vocabulary.join(fillers, vocabulary.terms.selectExpr("alias AS term"), ["term"], "left_anti")
     shown = F.concat_ws(" _ ", *_CONTEXT).alias("context")
     promising = materialize(
-        lookup(fillers.where("kind IS NULL"), contexts, _CONTEXT, "inner")
+        lookup(unknown, contexts, _CONTEXT, "inner")
         .groupBy("term")
         .agg(
             F.expr("sum(count * reliability) AS support"),
@@ -66,14 +69,17 @@ def discover_skills(vacancies: DataFrame, vocabulary: Vocabulary, min_score: flo
 
 
 def _contexts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each two tokens seen ``before`` a known skill, with the ``closers`` seen after it then."""
+    """The ``skill_uses`` of each context. Of the aliases that start at one place, only the longest is used there."""
     found = vocabulary.occurrences(texts, ["skill"], margin=2)
     before = F.array_join(F.slice("words", 1, 2), " ").alias("before")
-    return found.groupBy(before).agg(F.collect_set(F.get("words", F.col("length") + 2)).alias("closers"))
+    after = F.get("words", F.col("length") + 2).alias("after")
+    places = found.groupBy("text_number", "word_number").agg(F.max_by(F.struct(before, after), "length").alias("use"))
+    return places.select("use.*").groupBy(_CONTEXT).agg(F.count("*").alias("skill_uses"))
 
 
 def _fillers(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """How often each ``term`` fills a context. It runs to the first token of its clause that can close the context."""
+    """How often each ``term`` fills a context. One ends at every token of its clause that can close the context."""
+    closers = materialize(contexts.groupBy("before").agg(F.collect_set("after").alias("closers")))
     # Each clause with the token before it and its end, so that no row carries more than a phrase can span.
     clauses = F.regexp_extract_all(F.array_join("words", " "), F.lit(r"(?<!\S)(?=(\S++ \| [^|]++\|))"), 1)
     starts = (
@@ -82,8 +88,7 @@ def _fillers(texts: DataFrame, contexts: DataFrame) -> DataFrame:
         .select("words", F.explode(F.sequence(F.lit(2), F.size("words") - 2)).alias("start"))
         .withColumn("before", F.expr("concat_ws(' ', words[start - 2], words[start - 1])"))
     )
-    rest = F.slice("words", F.col("start") + 2, F.size("words"))
-    length = F.array_position(F.transform(rest, lambda word: F.array_contains("closers", word)), True).cast("int")
-    filled = lookup(starts, contexts, ["before"], "inner").withColumn("length", length).where("length > 0")
-    term = F.expr("array_join(slice(words, start + 1, length), ' ') AS term")
-    return filled.groupBy(term, "before", F.expr("words[start + length] AS after")).count()
+    lengths = "filter(sequence(1, size(words) - start - 1), n -> array_contains(closers, words[start + n]))"
+    phrase = "struct(array_join(slice(words, start + 1, n), ' ') AS term, words[start + n] AS after)"
+    phrases = F.inline(F.expr(f"transform({lengths}, n -> {phrase})"))
+    return lookup(starts, closers, ["before"], "inner").select("before", phrases).groupBy("term", *_CONTEXT).count()
