@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from tests.builders import Stopped, arrow_table, stop_at_commit
 from tests.comparison import rows_of
-from tests.llm.corpora import corpus, prose
+from tests.llm.corpora import corpus, prose, quoted_near_copies
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUOTE = prose(9, 20)
@@ -38,3 +38,9 @@ def test_a_stage_keeps_the_columns_of_odd_and_empty_tables(spark, folder, name,
     result = stage(spark, docs, folder)
     assert (result.dtypes, len(result.collect())) == (docs.dtypes, kept)
     assert stage(spark, corpus(spark, [], DOCUMENTS), folder).isEmpty()
+
+
+def test_one_of_many_near_copies_stays_though_a_longer_text_quotes_them(spark, tmp_path):
+    stage = dict(corpus_pipeline.STAGES)["near_duplicates"]
+    kept = stage(spark, corpus(spark, list(enumerate(quoted_near_copies()))), str(tmp_path))
+    assert rows_of(kept, "doc_id") == [(0,), (50,), (150,)]
