@@ -5,6 +5,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import Stopped, day, read_rows, stop_at_commit, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, defined_rows, rows_of
@@ -67,6 +68,36 @@ def test_the_feed_is_the_difference_between_versions(spark, request, tmp_path, t
     assert_same_rows(rows_of(queries.cycle_change_feed(spark, data_dir)), expected)
 
 
+def test_a_run_compares_whole_sources_once_and_the_next_still_finds_unlogged_changes(spark, tmp_path, monkeypatch):
+    crm = Crm()
+    for number in (1, 2):
+        crm.customer_with_lead(number)
+    crm.add("macros", (1, '{"salesOwner": 12}'), (2, '{"salesOwner": 20}'))
+    for change_id, owner, loaded_at in ((1, 10, day(10)), (2, 11, day(20))):
+        change = {"change_id": change_id, "source": "crm_macros", "operation": "update", "loaded_at": loaded_at}
+        crm.add("changes", change | {"macro_id": 1, "macro_attributes": f'{{"salesOwner": {owner}}}'})
+    files_read, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        files_read.extend(writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    def run(folder: str) -> list[tuple]:
+        sources = Sources.in_folder(spark, crm.write(tmp_path / folder))
+        feed = publish_cycle_changes(sources, f"{tmp_path}/target", [day(10), day(15)], UTC)
+        return rows_of(feed, "load_number", "sales_stage_id", "sales_owner_id")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    assert run("before") == [(1, 1, 11), (2, 1, 12)]
+    assert not [file for file in files_read if "/state/digests/" in file]
+
+    crm.tables["crm_macros"][1] = (2, '{"salesOwner": 21}')
+    assert run("after") == [(1, 1, 11), (2, 1, 12), (3, 2, 21)]
+    assert [file for file in files_read if "/state/digests/" in file]
+    # The digests kept from the edits equal those of the whole sources, or customer 1 would be rebuilt too.
+    assert rows_of(spark.read.parquet(f"{tmp_path}/target/cycles/*3-delta-*"), "sales_stage_id") == [(2,)]
+
+
 def test_catalog_tables_in_and_out_with_a_stop_and_a_repeat(spark, database, tmp_path):
     crm = Crm()
     crm.customer_with_lead(1)

@@ -1,11 +1,14 @@
 """The sources as they could have been known at a past time, and the cycle table built from them for backtests."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waymark.concurrency import concurrently
 from waymark.functions.times import timestamp_literal
 from waymark.operators.selection import first_per_key
 from waymark.operators.skew import restrict_to
@@ -39,43 +42,100 @@ def publish_cycle_table_as_of(
         return publish_cycle_table(known_at(sources, cutoff), f"{target}/{name}", rules)
 
 
-def known_at(sources: Sources, cutoff: datetime) -> Sources:
+def known_at(sources: Sources, cutoff: datetime, logs: Sources | None = None) -> Sources:
     """The CRM sources without the effects of any load at or after ``cutoff``. Only load times decide.
 
     Later stages, documents and events are left out. A row of another source is undone by its first later change:
-    an insert removes it, and any other change holds it as it then was.
+    an insert removes it, and any other change holds it as it then was. Several cutoffs can share ``logs``, which
+    are the ``logs_since`` the earliest of them.
     """
+    logs = logs or sources
     is_later = F.col("loaded_at") >= timestamp_literal(cutoff)
-    undone = materialize(_first_changes(sources["crm_changes"].where(is_later)))
     earlier = sources.loaded_before(cutoff)
-    return earlier.with_tables(
-        crm_docs=_with_earlier_statuses(earlier["crm_docs"], sources["crm_status"].withColumn("is_later", is_later)),
-        **{name: _undo(name, sources[name], undone.where(F.col("source") == name)) for name in LOGGED_KEYS},
+    undone, docs = concurrently(
+        sources.spark,
+        lambda: materialize(_first_changes(logs["crm_changes"].where(is_later))),
+        lambda: _with_earlier_statuses(earlier["crm_docs"], logs["crm_status"].withColumn("is_later", is_later)),
     )
 
+    def rewound(name: str) -> DataFrame:
+        # Stored apart, one source's changes have their own size, and its rows need no shuffle while these are few.
+        rows = _undo(name, sources[name], materialize(_changes_of(name, undone)))
+        # Nearly every step towards the cycle table reads the accounts.
+        return materialize(rows) if name == "crm_main" else rows
 
-def _first_changes(changes: DataFrame) -> DataFrame:
+    return earlier.with_tables(crm_docs=docs, **_per_logged_source(sources.spark, rewound))
+
+
+def logs_since(sources: Sources, start: datetime) -> Sources:
+    """What the loads from ``start`` on touched: their changes, today's rows of those keys, and documents' events."""
+    is_later = F.col("loaded_at") >= timestamp_literal(start)
+    spark, status = sources.spark, sources["crm_status"]
+
+    def changed_tables() -> dict[str, DataFrame]:
+        changes = materialize(sources["crm_changes"].where(is_later))
+
+        def changed_rows(name: str) -> DataFrame:
+            return materialize(restrict_to(sources[name], _changes_of(name, changes), *LOGGED_KEYS[name]))
+
+        return {"crm_changes": changes} | _per_logged_source(spark, changed_rows)
+
+    tables, events = concurrently(
+        spark, changed_tables, lambda: materialize(restrict_to(status, status.where(is_later), "doc_id"))
+    )
+    return Sources(spark, tables | {"crm_status": events})
+
+
+def edits_between(logs: Sources, start: datetime, end: datetime | None) -> dict[str, DataFrame]:
+    """For each logged source, the rows that left (``sign`` -1) and came (1) from one cutoff to another or the present.
+
+    Only a key with a change in between can have other rows, so ``logs_since`` any time up to ``start`` are enough.
+    """
+    is_later = F.col("loaded_at") >= timestamp_literal(end) if end else F.lit(False)
+    changes = logs["crm_changes"].where(F.col("loaded_at") >= timestamp_literal(start))
+    firsts = materialize(_first_changes(changes, is_later))
+
+    def edits(name: str) -> DataFrame:
+        between = _changes_of(name, firsts.where(~is_later))
+        at_end = _undo(name, logs[name], _changes_of(name, firsts.where(is_later)))
+        came = restrict_to(at_end, between, *LOGGED_KEYS[name]).withColumn("sign", F.lit(1))
+        return came.union(between.where("operation != 'insert'").select(*at_end.columns, F.lit(-1)))
+
+    return _per_logged_source(logs.spark, edits)
+
+
+def _per_logged_source(spark: SparkSession, step: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    return dict(zip(LOGGED_KEYS, concurrently(spark, *(partial(step, name) for name in LOGGED_KEYS))))
+
+
+def _first_changes(changes: DataFrame, *within: Column) -> DataFrame:
     source = F.col("source")
     # A column counts only for the sources in whose key it is, so that one pass serves all six.
     masked = [
         F.when(source.isin([name for name, key in LOGGED_KEYS.items() if column in key]), F.col(column))
         for column in dict.fromkeys(column for key in LOGGED_KEYS.values() for column in key)
     ]
-    return first_per_key(changes, [source, *masked], ["loaded_at", "change_id"])
+    return first_per_key(changes, [source, *masked, *within], ["loaded_at", "change_id"])
+
+
+def _changes_of(name: str, changes: DataFrame) -> DataFrame:
+    own = changes.where(F.col("source") == name).dropna(subset=LOGGED_KEYS[name])
+    if name == "crm_macros":
+        own = own.withColumn("attributes", F.col("macro_attributes"))
+    return own.select("operation", *StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def _undo(name: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
     key, columns = LOGGED_KEYS[name], StructType.fromDDL(SCHEMAS[name]).names
-    changes = changes.dropna(subset=key)
-    if name == "crm_macros":
-        changes = changes.withColumn("attributes", F.col("macro_attributes"))
     standing = rows.join(changes.select(key), key, "left_anti")
     return standing.select(columns).union(changes.where("operation != 'insert'").select(columns))
 
 
 def _with_earlier_statuses(docs: DataFrame, events: DataFrame) -> DataFrame:
     """A document with any later event gets the status that its last earlier one implies."""
-    moved_on = restrict_to(events, events.where("is_later"), "doc_id")
+    # Most later events belong to later documents. Without those, what each read of ``docs`` joins stays small.
+    under_way = restrict_to(docs.select("doc_id"), events.where("is_later"), "doc_id")
+    moved_on = restrict_to(events, under_way, "doc_id")
     known = moved_on.withColumn("type", F.when(~F.col("is_later"), F.col("type")))
     implied = (F.when(F.col("last_event_type") == event, names[0]) for event, names in AGREEING_STATUSES.items())
     statuses = materialize(last_events(known).select("doc_id", F.coalesce(*implied, F.lit("draft")).alias("implied")))

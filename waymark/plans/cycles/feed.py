@@ -2,18 +2,20 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.plans.cycles.as_of import known_at
+from waymark.concurrency import concurrently
+from waymark.plans.cycles.as_of import edits_between, known_at, logs_since
 from waymark.plans.cycles.model import CYCLE_SCHEMA
 from waymark.plans.cycles.refresh import StoredCycles
 from waymark.plans.cycles.rules import DEFAULT_RULES, CycleRules
 from waymark.sources.catalog import CRM_TABLES, Sources
 from waymark.sources.scratch import scratch_scope
-from waymark.sources.tables import AppendLog
+from waymark.sources.tables import AppendLog, KeyedTable
 
 FEED_SCHEMA = f"load_number int, change_kind string, changed_columns array<string>, {CYCLE_SCHEMA}"
 
@@ -31,21 +33,45 @@ def publish_cycle_changes(
         sources.check(*CRM_TABLES, "crm_changes")
     stored = StoredCycles(sources.spark, target, rules)
     feed = AppendLog(sources.spark, f"{target}/feed", FEED_SCHEMA)
-    for cutoff in (*sorted(set(cutoffs)), None):
-        with scratch_scope(sources.spark):
-            if cutoff is None:
-                stored.refresh(sources, None)
-            elif cutoff > (stored.loaded_before() or datetime.min):
-                stored.refresh(known_at(sources, cutoff), cutoff)
-            done = feed.last_number() or 0
-            for load_number, (older, newer) in enumerate(pairwise(stored.load_numbers()[done:]), start=done + 1):
-                written = stored.cycles.keys_written(range(older + 1, newer + 1))
-                changes = differences(stored.cycles.seek(written, older), stored.cycles.seek(written, newer))
-                feed.append(changes.select(F.lit(load_number).alias("load_number"), "*"), load_number)
+    reached = stored.loaded_before() or datetime.min
+    pending = sorted({cutoff for cutoff in cutoffs if cutoff > reached})
+    with scratch_scope(sources.spark):
+        logs = logs_since(sources, pending[0]) if pending else sources
+        for start, end in pairwise([None, *pending, None]):
+            # Committed versions never change, so the feed catches up with them while the next one is built.
+            concurrently(
+                sources.spark,
+                partial(_append_changes, feed, stored.cycles, stored.load_numbers()),
+                partial(_advance, stored, sources, logs, start, end),
+            )
+    _append_changes(feed, stored.cycles, stored.load_numbers())
     feed.update_view()
     return feed.read()
 
 
+def _advance(
+    stored: StoredCycles, sources: Sources, logs: Sources, start: datetime | None, end: datetime | None
+) -> None:
+    """Apply one load. A run's first has no ``start`` and compares all sources, which may have changed unlogged."""
+    with scratch_scope(sources.spark):
+        known, edits = concurrently(
+            sources.spark,
+            lambda: known_at(sources, end, logs) if end else sources,
+            lambda: edits_between(logs, start, end) if start else None,
+        )
+        stored.refresh(known, end, edits=edits)
+
+
+def _append_changes(feed: AppendLog, cycles: KeyedTable, versions: Sequence[int]) -> None:
+    """Append what the feed lacks of the changes between consecutive versions, given as commit numbers."""
+    done = feed.last_number() or 0
+    for load_number, (older, newer) in enumerate(pairwise(versions[done:]), start=done + 1):
+        with scratch_scope(feed.spark):
+            upserts = range(older + 1, newer + 1)
+            changes = differences(cycles.seek(cycles.keys_written(upserts), older), cycles.rows_written(upserts))
+            feed.append(changes.select(F.lit(load_number).alias("load_number"), "*"), load_number)
+
+
 def differences(older: DataFrame, newer: DataFrame) -> DataFrame:
     """The cycles that differ between two versions, with ``change_kind`` and the sorted ``changed_columns``.
 

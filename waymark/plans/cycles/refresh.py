@@ -5,20 +5,22 @@ read again if it has grown, so a table may lag behind the others and a load may
 are compared with a stored digest per customer, account, project or proposal, which shows a change however it was made.
 """
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waymark.concurrency import concurrently
 from waymark.functions.times import timestamp_literal
 from waymark.operators.skew import lookup, restrict_to
 from waymark.plans.cycles import attributes, milestones
 from waymark.plans.cycles.model import CYCLE_SCHEMA, Cycles
-from waymark.plans.cycles.rules import APPROVAL, DEFAULT_RULES, CycleRules
-from waymark.sources.catalog import CRM_TABLES, LOADED_TABLES, Sources
+from waymark.plans.cycles.rules import APPROVAL, CYCLE_DOCUMENTS, DEFAULT_RULES, REQUEST_DOCUMENT, CycleRules
+from waymark.sources.catalog import CRM_TABLES, LOADED_TABLES, SCHEMAS, Sources
 from waymark.sources.scratch import materialize, scratch_scope
 from waymark.sources.tables import AppendLog, Journal, KeyedTable, location_of
 
@@ -34,6 +36,9 @@ _DIGESTS = (
 )
 _TICK = timedelta(microseconds=1)
 
+# By source table, the rows that have come or left, with a ``sign`` of 1 or -1. A table not named is unchanged.
+Edits = Mapping[str, DataFrame]
+
 
 class Load(NamedTuple):
     """A load that has been applied: its commit, its end, and each table's newest ``loaded_at`` with its row count."""
@@ -96,17 +101,19 @@ class StoredCycles:
         compared = current.join(earlier, "sales_stage_id", "left")
         return compared.select(*current.columns, kind.otherwise("updated").alias("change_kind"))
 
-    def refresh(self, sources: Sources, *load_ends: datetime | None) -> None:
+    def refresh(self, sources: Sources, *load_ends: datetime | None, edits: Edits | None = None) -> None:
         """Merge in, for each end in turn, the rows loaded before it; None means all rows.
 
-        The first load ever builds the table. An end before that of the last load is skipped.
+        The first load ever builds the table. An end before that of the last load is skipped. The six sources without
+        a load time are digested once per call: whole, or only their ``edits`` if all since the last load are given.
         """
         sources.check(*CRM_TABLES)
         for end in load_ends:
             last = self._last_load()
             if last is None or end is None or end >= last.end:
                 with scratch_scope(sources.spark):
-                    self._apply(sources.loaded_before(end) if end else sources, end, last)
+                    self._apply(sources.loaded_before(end) if end else sources, end, last, edits if last else None)
+                edits = {}
 
     def _last_load(self, ended_by: datetime = datetime.max) -> Load | None:
         for number in reversed(self.load_numbers()):
@@ -115,12 +122,12 @@ class StoredCycles:
                 return Load(number, end, entry["marks"])
         return None
 
-    def _apply(self, visible: Sources, end: datetime | None, last: Load | None) -> None:
+    def _apply(self, visible: Sources, end: datetime | None, last: Load | None, edits: Edits | None) -> None:
         # Both are taken before any cycle is built, so that whatever lands meanwhile shows as new next time.
         (arrived, marks), changes = concurrently(
             visible.spark,
             lambda: _arrivals(visible, last.marks if last else {}),
-            lambda: materialize(_digest_changes(visible, self._digests.read())),
+            lambda: materialize(_digest_changes(visible, self._digests.read(), edits)),
         )
 
         number = max(table.next_number() for table in (self._journal, self._rebuilt))
@@ -169,27 +176,30 @@ class StoredCycles:
         def changed(name: str, *kinds: str) -> DataFrame:
             return changes.where(F.col("kind").isin(*kinds)).select(F.col("key").alias(name))
 
-        docs = restrict_to(visible["crm_docs"].select("doc_id", "stage_id"), arrived["crm_status"], "doc_id")
-        stage_ids = docs.select("stage_id").union(arrived["crm_docs"].select("stage_id"))
-        stages = restrict_to(visible["crm_stages"].select("stage_id", "macro_id"), stage_ids, "stage_id")
-        active = materialize(stages.select("macro_id").union(arrived["crm_stages"].select("macro_id")).distinct())
+        visible, arrived = _cycle_records(visible, self.rules), _cycle_records(arrived, self.rules)
+        stages, accounts = visible["crm_stages"].select("stage_id", "macro_id"), visible["crm_main"]
+        new_docs = materialize(arrived["crm_docs"].select("stage_id", "doc_type"))
+        # Only a new stage, a new request or a change of accounts can alter which leads a customer has.
+        requested = restrict_to(stages, new_docs.where(F.col("doc_type") == REQUEST_DOCUMENT), "stage_id")
+        openers = materialize(requested.select("macro_id").union(arrived["crm_stages"].select("macro_id")).distinct())
         holders = changed("macro_id", "account holder")
 
+        # Approvals count while the customer they are logged under has a lead, also for other people's documents.
+        newcomers = openers.join(self._newest_leads.read(), "macro_id", "left_anti").union(holders)
+        approvals = visible["crm_status"].where(F.col("type") == APPROVAL).select("doc_id", "macro_id")
+        events = restrict_to(approvals, newcomers, "macro_id").union(arrived["crm_status"].select(approvals.columns))
+        docs = restrict_to(visible["crm_docs"].select("doc_id", "stage_id"), events, "doc_id")
         # A project's previous size follows its newest lead, whichever of its customers that belongs to.
-        accounts = visible["crm_main"]
-        projects = restrict_to(accounts, active, "macro_id").select("project_id")
+        projects = restrict_to(accounts, openers, "macro_id").select("project_id")
         projects = projects.union(changed("project_id", "project"))
-        # Approvals count while the customer they are logged under has a lead, also for other people's documents.
-        newcomers = active.join(self._newest_leads.read(), "macro_id", "left_anti").union(holders)
-        causes = changes.select("kind", "key").union(newcomers.select(F.lit("approver"), "macro_id"))
-        affected = (
-            active,
-            holders,
-            changed("macro_id", "customer"),
-            restrict_to(accounts, projects, "project_id"),
-            restrict_to(accounts, changed("main_id", "account"), "main_id"),
-            restrict_to(self._dependencies.read(), causes, "kind", "key"),
+        reached = concurrently(
+            visible.spark,
+            lambda: restrict_to(stages, docs.select("stage_id").union(new_docs.select("stage_id")), "stage_id"),
+            lambda: restrict_to(accounts, projects, "project_id"),
+            lambda: restrict_to(accounts, changed("main_id", "account"), "main_id"),
+            lambda: restrict_to(self._dependencies.read(), changed("key", "proposal"), "key"),
         )
+        affected = (openers, holders, changed("macro_id", "customer"), *reached)
         return reduce(DataFrame.union, (rows.select("macro_id") for rows in affected))
 
 
@@ -200,6 +210,7 @@ class _CustomerCycles(Cycles):
     """
 
     def __init__(self, sources: Sources, rules: CycleRules, customers: DataFrame, newest_leads: KeyedTable):
+        sources = _cycle_records(sources, rules)
         tables = {name: sources[name] for name in CRM_TABLES}
         tables["crm_status"] = tables["crm_status"].where(F.col("type") == APPROVAL)
 
@@ -237,6 +248,15 @@ class _CustomerCycles(Cycles):
         return attributes.previous_per_project(history, leads, accounts, self.rules, hot_projects=hot_projects)
 
 
+def _cycle_records(sources: Sources, rules: CycleRules) -> Sources:
+    """The CRM sources without the stages and documents of those types that play no part in a cycle."""
+    tables = {name: sources[name] for name in CRM_TABLES}
+    return sources.with_tables(**tables).with_tables(
+        crm_stages=tables["crm_stages"].where(F.col("type").isin(rules.sales_stage_type, rules.delivery_stage_type)),
+        crm_docs=tables["crm_docs"].where(F.col("doc_type").isin(*CYCLE_DOCUMENTS)),
+    )
+
+
 def _arrivals(visible: Sources, marks: dict[str, list]) -> tuple[Sources, dict[str, list]]:
     """The sources with only the rows that may have arrived since ``marks``, and the marks that hold now."""
     since = {name: datetime.fromisoformat(marks[name][0]) if name in marks else datetime.min for name in LOADED_TABLES}
@@ -254,14 +274,25 @@ def _arrivals(visible: Sources, marks: dict[str, list]) -> tuple[Sources, dict[s
     return visible.with_tables(**{name: recent(name) for name in since}), now
 
 
-def _digest_changes(sources: Sources, stored: DataFrame) -> DataFrame:
-    """By how much the sum of row hashes under each key differs from the stored sums, where it does."""
+def _digest_changes(sources: Sources, stored: DataFrame, edits: Edits | None) -> DataFrame:
+    """By how much the sum of row hashes under each key differs from the stored sums, where it does.
+
+    Rows that have stayed cancel out, so ``edits`` alone give the same differences as all rows and all stored sums.
+    """
 
     def row_hash(table: str) -> Column:
         # Hashed one by one, nulls keep their places. 36 bits leave room to add up the rows of any key.
-        return F.shiftright(F.xxhash64(*map(F.xxhash64, sources[table].columns)), 28)
-
-    current = (sources[table].select(F.lit(kind), F.expr(key), row_hash(table)) for table, kind, key in _DIGESTS)
+        return F.shiftright(F.xxhash64(*map(F.xxhash64, StructType.fromDDL(SCHEMAS[table]).names)), 28)
+
+    if edits is None:
+        edits = {table: sources[table].withColumn("sign", F.lit(1)) for table, _, _ in _DIGESTS}
+    else:
+        stored = stored.limit(0)
+    current = (
+        edits[table].select(F.lit(kind), F.expr(key), F.col("sign") * row_hash(table))
+        for table, kind, key in _DIGESTS
+        if table in edits
+    )
     both = reduce(DataFrame.union, current, stored.withColumn("digest", -F.col("digest"))).dropna()
     return both.groupBy("kind", "key").agg(F.sum("digest").alias("digest")).where("digest != 0")
 
@@ -271,13 +302,6 @@ def _newest_leads(leads: DataFrame) -> DataFrame:
 
 
 def _dependencies(model: Cycles) -> DataFrame:
-    """The proposals that each customer's documents name, and the other customers under whom they were approved."""
-    sources = model.sources
+    """The proposals that each customer's documents name."""
     naming = model.documents.dropna(subset="proposal_id")
-    named = naming.select(F.lit("proposal"), F.xxhash64("proposal_id"), "macro_id")
-    approvers = sources["crm_status"].where(F.col("type") == APPROVAL).selectExpr("doc_id", "macro_id AS key").dropna()
-    docs = sources["crm_docs"].select("doc_id", "stage_id")
-    stages = sources["crm_stages"].select("stage_id", "macro_id")
-    owned = lookup(docs, stages, ["stage_id"], "inner", model.hot("stage_id", "crm_docs"))
-    misfiled = lookup(approvers, owned, ["doc_id"], "inner").where("key != macro_id")
-    return misfiled.select(F.lit("approver").alias("kind"), "key", "macro_id").union(named).distinct()
+    return naming.selectExpr("'proposal' AS kind", "xxhash64(proposal_id) AS key", "macro_id").distinct()

@@ -25,6 +25,8 @@ DELIVERY_DOCUMENTS = (*SHARED_MILESTONES, "custom")
 # Document types that need no approval: a customer's request, and the design of what gets delivered.
 REQUEST_DOCUMENT = "documentation"
 DESIGN_DOCUMENT = "designAttributes"
+# All document types that a cycle draws on.
+CYCLE_DOCUMENTS = tuple(dict.fromkeys((*MILESTONE_DOCUMENTS, *DELIVERY_DOCUMENTS, REQUEST_DOCUMENT, DESIGN_DOCUMENT)))
 
 # Keys in the JSON of documents, and the one answer about interest that means a refusal.
 REQUEST_KEY = "type"

@@ -251,6 +251,11 @@ class KeyedTable(_GrowingTable):
         """The keys that some upserts after the first wrote or withdrew."""
         return self._changes(self._deltas(numbers)).select(self.key)
 
+    def rows_written(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows that some consecutive upserts after the first left under their keys. No other commit is read."""
+        newest = self._newest(self._changes(self._deltas(numbers))).where(~F.col("_withdrawn"))
+        return newest.drop("_withdrawn", "_number")
+
     def _rows(self, commits: Sequence[Commit], where: Column) -> DataFrame:
         base = super()._rows(commits[:1], where)
         if len(commits) <= 1:
